@@ -1,0 +1,29 @@
+-- The attack signatures with Unicode classes spelled out. Word edges stay ASCII in this dialect.
+SELECT replace(replace(COLUMNS(*), '\s', '[\t-\r\x{85}\p{Z}]'), '\w', '[\pL\pN_]')
+FROM (
+    SELECT
+        concat_ws('|',
+            '1\s*=\s*1\b',
+            'OR\s+1\s*=\s*1\b',
+            $$OR\s+'.*?'\s*=\s*'.*?'$$,
+            'UNION\s+SELECT\b',
+            '/\*.*?\*/',
+            'DROP\s+.*\bTABLE\b'
+        ) AS sql_only,
+        concat_ws('|',
+            '<script[^>]*?>.*?</script>',
+            'javascript\s*:',
+            'on\w+\s*=',
+            $$<img[^>]*?on\w+\s*=\s*["'].*?["']$$,
+            '<iframe[^>]*?>.*?</iframe>',
+            '<svg[^>]*?>.*?</svg>',
+            $$<a[^>]*?href\s*=\s*["']javascript:.*?["']$$,
+            '<object.*?>.*?</object>',
+            '<embed.*?>.*?</embed>',
+            '<form.*?>.*?</form>',
+            '&#[xX]?[0-9a-fA-F]+;',
+            'alert\s*\(.*?\)'
+        ) AS markup,
+        markup || '|<.*?alert\(.+?\);.*?>' AS xss,
+        sql_only || '|' || markup AS injection
+)

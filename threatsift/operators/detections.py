@@ -30,9 +30,6 @@ class RawLogs(NamedTuple):
     icmp_lines: DataFrame
 
 
-FEEDS = RawLogs(WEB_FEED, DATABASE_FEED, PACKET_FEED)._asdict()
-
-
 class Judge(Protocol):
     """Adds the verdict, as `prediction`, to each kind of event."""
 
@@ -101,6 +98,13 @@ class Detector:
         unknown = {"source_ip": F.lit(None).cast("string"), "count": F.lit(None).cast("bigint")}
         return _detections(judged.withColumns(unknown), DATABASE_FEED)
 
+    def rejudge_statements(self, detections: DataFrame) -> DataFrame:
+        """Judge database detections again from their line. The earlier verdict is `old_prediction`."""
+        lines = detections.withColumnsRenamed({"log_entry": "message", "prediction": "old_prediction"})
+        routed = database_logs.route_statements(database_logs.structure_statements(lines), self.rules)
+        judged = self.judge.statements(routed).withColumnRenamed("message", "log_entry")
+        return judged.select(*detections.columns, "old_prediction")
+
     def network(self, lines: DataFrame, row_bound: int | None = None) -> DataFrame:
         counted = trailing_counts(self.packets_in(lines), self.rules.window_seconds, row_bound)
         return self.counted_packets(counted)

@@ -26,6 +26,11 @@ def echo_line(direction: str) -> str:
     )
 
 
+def echo_direction(line: Column) -> Column:
+    """Whether a capture line speaks of a request or a reply, even if it is otherwise unreadable."""
+    return F.coalesce(*[F.when(line.contains(f"echo {kind}"), kind) for kind in (REQUEST, REPLY)])
+
+
 def parse_capture_lines(lines: DataFrame) -> DataFrame:
     """Add one layout of typed fields for requests and replies; `parsed` is false on a miss.
 
@@ -33,16 +38,15 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
     date takes `capture_date`, never today's. `relay_entry` is the JSON in which it is forwarded.
     """
     message, kind = F.col("message"), F.col("icmp_type")
-    direction = F.coalesce(*[F.when(message.contains(f"echo {d}"), d) for d in (REQUEST, REPLY)])
     matched = F.coalesce(
         *[F.when(kind == d, capture_groups(message, echo_line(d))) for d in (REQUEST, REPLY)]
     )
     remote_end = F.get("_matched", F.when(kind == REQUEST, 3).otherwise(4))
-    rows = with_computed(lines.withColumn("icmp_type", direction), "_matched", matched)
+    rows = with_computed(lines.withColumn("icmp_type", echo_direction(message)), "_matched", matched)
     rows = with_computed(rows, "_groups", F.when(is_ipv4(remote_end), F.col("_matched")))
 
     date, clock, source, target, number, seq, length = (F.get("_groups", n) for n in range(1, 8))
-    day = F.coalesce(date, F.col("capture_date").cast("string"))
+    day = F.coalesce(F.nullif(date, F.lit("")), F.col("capture_date").cast("string"))
     written = (clock, target, number, length, kind, seq, source)
     members = [value.alias(key) for key, value in zip(PACKET_KEYS, written, strict=True)]
     fields = {

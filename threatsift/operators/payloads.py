@@ -9,6 +9,9 @@ from threatsift.functions.evaluation import with_computed
 from threatsift.functions.text import capture_groups
 from threatsift.rules import INJECTION, ROUTE_INJECTION, ROUTE_XSS, SAFE, XSS, Rules
 
+# The corpora: one to train each statement model, and a check set that is never trained on.
+INJECTION_CORPUS, XSS_CORPUS, XSS_CHECK_CORPUS = "sqli", "xss", "xss_check"
+
 # One CSV record: a quoted or a bare text, a comma, a numeric label.
 PAYLOAD_RECORD = r'\A(?:"((?:[^"]++|"")++)"|([^,"\r\n]++)),(\d{1,9})\z'
 

@@ -27,6 +27,9 @@ from threatsift.runtime import materialize
 ROWS_PER_SLICE_SETTING = "spark.threatsift.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 250_000
 
+# The `ingest_seq` of rows that stand for state carried in from earlier deliveries.
+BEFORE_ALL_ROWS = -(2**63)
+
 _SLICES_PER_SHUFFLE_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 _SLICE, _VALUE, _RESTART, _INHERITED = "_slice", "_value", "_restart", "_inherited"

@@ -33,6 +33,11 @@ def route_to_topics(events: DataFrame) -> DataFrame:
     return addressed.select("event_id", "topic", F.col("message").alias("value"))
 
 
+def without_topic(events: DataFrame) -> DataFrame:
+    """The events that `route_to_topics` leaves out."""
+    return events.where(F.col("topic").isNull() | (F.col("topic") == ""))
+
+
 def topic_lines(records: DataFrame, topic: str) -> DataFrame:
     """The records of one topic, decoded as `message`. Invalid UTF-8 becomes U+FFFD."""
     text = F.make_valid_utf8(F.col("payload").cast("string"))

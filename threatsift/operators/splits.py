@@ -73,11 +73,10 @@ def class_balance(rows: DataFrame) -> DataFrame:
     return sizes.withColumns({"share": size / total, "weight": total / (classes * size)})
 
 
-def balanced_weights(rows: DataFrame) -> DataFrame:
-    """Add the `weight` of `class_balance` to every row."""
-    sizes = class_sizes(rows)
-    mean_size = sum(sizes.values()) / max(1, len(sizes))
-    return rows.withColumn("weight", _per_label({label: mean_size / n for label, n in sizes.items()}))
+def balanced_weight(sizes: Mapping[int, int]) -> Column:
+    """A row's weight as in `class_balance`, given the `class_sizes`."""
+    mean_size = sum(sizes.values()) / len(sizes)
+    return _per_label({label: mean_size / size for label, size in sizes.items()})
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:

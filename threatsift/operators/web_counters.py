@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.functions.times import MINUTE, is_later_by, utc_floor
-from threatsift.operators.running import OrderedGroups
+from threatsift.operators.running import BEFORE_ALL_ROWS, OrderedGroups
 from threatsift.operators.web_logs import structure_requests
 from threatsift.rules import Rules
 
 OPEN_STREAKS_SCHEMA = "ip string, streak bigint"
 OPEN_VISITS_SCHEMA = "ip string, url string, visit_seq bigint, hits bigint, last_seen timestamp"
 
-# The place in arrival order of state that is carried in from earlier deliveries.
-BEFORE_ALL_ROWS = -(2**63)
-
 
 def login_requests(lines: DataFrame, rules: Rules) -> DataFrame:
     """The login requests among raw access lines. A substring test spares the rest the parser."""

@@ -119,9 +119,7 @@ def client_group_folds(
     spark: SparkSession, data_dir: str, *, folds: int = 4, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Assign the labelled requests to balanced folds that never split a client."""
-    requests = Site(spark, data_dir, rules).four_class_requests()
-    labelled = materialize(requests.select("ingest_seq", "label", "logs"), "labels")
-    rows = splits.client_folds(labelled, folds)
+    rows = splits.client_folds(Site(spark, data_dir, rules).four_class_training_set(), folds)
     return rows.select("ingest_seq", "label", "client", "client_rows", "fold")
 
 

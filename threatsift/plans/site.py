@@ -62,6 +62,11 @@ class Site:
         requests = self.requests().select(*_LABELLING_COLUMNS, *also)
         return web_counters.label_with_streaks(requests, self.rules, self.access_rows)
 
+    def four_class_training_set(self) -> DataFrame:
+        """Stored, because training reads it many times."""
+        requests = self.four_class_requests().select("ingest_seq", "logs", "count", "label")
+        return materialize(requests, "labelled")
+
     def served_requests(self) -> DataFrame:
         """Four-class requests with the `served_label` that `prior` gives in place of the streak."""
         labelled = self.four_class_requests().drop("logs")
@@ -116,7 +121,8 @@ class Site:
         return clean_payloads(self.tables.read("payload_records"))
 
     def examples(self, corpus: str, attack: int) -> DataFrame:
-        return corpus_examples(self.tables.read("payload_records"), corpus, attack)
+        """One labelled corpus. Stored, because training reads it many times."""
+        return materialize(corpus_examples(self.tables.read("payload_records"), corpus, attack), "corpus")
 
     def detections(self, judge: Judge | None = None, keep_text: bool = True) -> DataFrame:
         detector = Detector(self.rules, judge, keep_text)

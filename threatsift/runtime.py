@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -52,9 +55,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared one. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/threatsift-{purpose}-{uuid.uuid4().hex}"
     filesystem.make_temporary_folder(spark, path)
+    _short_lived.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, as endless jobs must."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in made:
+            filesystem.remove_temporary_folder(spark, path)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or scratch space if only its result is wanted."""
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, "output")
@@ -87,8 +103,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ThreadPoolExecutor(at_once or max(1, len(actions))) as pool:
+        tasks = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(copy_context().run, task) for task in tasks]
         return [future.result() for future in running]

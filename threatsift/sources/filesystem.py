@@ -17,20 +17,28 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small note, such as a report or a progress marker."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, such as model weights, a report or a progress marker."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small note. One that was never written is empty."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file. One that was never written is empty."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
-        return ""
+        return b""
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode("utf-8")
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -42,6 +50,13 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove early what `make_temporary_folder` made in this run. Other paths are left alone."""
+    system, location = _resolve(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,10 +10,21 @@ from pyspark.sql.types import StructType
 
 from threatsift.functions.times import utc_date
 from threatsift.operators.techniques import TECHNIQUE_COLUMNS, attach_techniques
+from threatsift.rules import DATABASE_FEED, PACKET_FEED, WEB_FEED
 from threatsift.runtime import cached, small_frame
 from threatsift.sources import filesystem
 
 TECHNIQUE_SCHEMA = ", ".join(f"{name} string" for name in TECHNIQUE_COLUMNS)
+# What identifies a stored detection and what was found, without the line or the technique's details.
+VERDICT_COLUMNS = (
+    "event_type",
+    "ingest_seq",
+    "event_time",
+    "source_ip",
+    "count",
+    "prediction",
+    "mitre_id",
+)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -119,3 +130,32 @@ class DetectionStore(KeyedTable):
         """Detections in the layout of the store."""
         placed = {"event_date": utc_date(F.col("event_time")), "segment": F.lit(segment).cast("bigint")}
         return attach_techniques(detections).withColumns(placed)
+
+
+class RelayStore(KeyedTable):
+    """Relayed events with their verdicts and techniques, in folders by day, feed and micro-batch.
+
+    The sender is free to invent event types, so unknown ones share the feed "other".
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(
+            spark,
+            path,
+            schema=(
+                "ingest_seq bigint, received_at timestamp, event_type string, log_entry string, "
+                f"tag string, error string, count bigint, prediction string, {TECHNIQUE_SCHEMA}, "
+                "received_date date, feed string, segment bigint"
+            ),
+            key=("ingest_seq",),
+            partition_by=("received_date", "feed", "segment"),
+        )
+
+    def rows_for(self, events: DataFrame, segment: int) -> DataFrame:
+        kind = F.col("event_type")
+        placed = {
+            "received_date": utc_date(F.col("received_at")),
+            "feed": F.when(kind.isin(WEB_FEED, DATABASE_FEED, PACKET_FEED), kind).otherwise("other"),
+            "segment": F.lit(segment).cast("bigint"),
+        }
+        return attach_techniques(events).withColumns(placed).select(*self._columns)

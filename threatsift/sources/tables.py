@@ -51,8 +51,8 @@ class LogTables:
     def read(self, name: str) -> DataFrame:
         """The table, spread over the cores if it is too small for Spark to split."""
         if not filesystem.exists(self.spark, self.path(name)):
-            return self._scan(name)
-        table = self._scan(name)
+            return self.scan(name)
+        table = self.scan(name)
         size = filesystem.size_in_bytes(self.spark, self.path(name))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
@@ -62,7 +62,7 @@ class LogTables:
 
     def rows(self, *names: str) -> int:
         """The size of the largest of the tables, which Parquet answers without reading a column."""
-        return max(self._scan(name).count() for name in names)
+        return max(self.scan(name).count() for name in names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a Parquet table as files are added to it, oldest file first.
@@ -70,7 +70,7 @@ class LogTables:
         By default the whole backlog is one micro-batch, so the order of its files is free. With
         `files_per_batch`, files must have been added in `ingest_seq` order.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, under which a stream also accepts a single file.
@@ -78,15 +78,17 @@ class LogTables:
 
     def stop_words(self) -> tuple[str, ...]:
         """The hand-kept stop words. They become part of each saved model, so the list is bounded."""
-        words = self._scan("stop_words").where(F.col("word").isNotNull()).distinct()
+        words = self.scan("stop_words").where(F.col("word").isNotNull()).distinct()
         listed = words.limit(MAX_STOP_WORDS + 1).collect()
         if len(listed) > MAX_STOP_WORDS:
             raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} different words")
         return tuple(sorted(row.word for row in listed))
 
-    def _scan(self, name: str) -> DataFrame:
+    def scan(self, name: str) -> DataFrame:
+        """The table as it lies in its files."""
         if filesystem.exists(self.spark, self.path(name)):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            reader = self.spark.read.schema(SCHEMAS[name])
+            return reader.parquet(self.path(name), recursiveFileLookup=True)
         raw = f"{self.folder}/{name}"
         if not filesystem.exists(self.spark, raw):
             raise FileNotFoundError(f"Found neither {self.path(name)} nor {raw}")

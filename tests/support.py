@@ -1,18 +1,49 @@
-"""Helpers shared by the tests: DuckDB over a data folder, and order-free table comparison."""
+"""Helpers shared by the tests: writing input tables, and comparing results in any order."""
 
 from __future__ import annotations
 
+import json
 import math
-from datetime import UTC, datetime
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from threatsift.plans import sql
 from threatsift.sources.tables import SCHEMAS
 
 
+def add_rows(data_dir: Path, table: str, rows: Sequence[dict] | pa.Table) -> None:
+    """Add one file to an input table. Columns that the rows leave out are null."""
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def rows_of(df: DataFrame, *columns: str) -> list:
+    """Some columns in `ingest_seq` order: tuples, or bare values for a single column."""
+    table = df.toArrow().sort_by("ingest_seq")
+    values = [table[name].to_pylist() for name in columns]
+    return values[0] if len(columns) == 1 else list(zip(*values, strict=True))
+
+
+def lines_in(folder: Path, pattern: str = "**/part-*") -> list[str]:
+    """The lines of an output folder's files, in file name order."""
+    files = sorted(folder.glob(pattern))
+    return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]
+
+
+def records_in(folder: Path, pattern: str = "**/part-*") -> list[dict]:
+    return [json.loads(line) for line in lines_in(folder, pattern)]
+
+
 def expected_table(name: str, data_dir: str | Path) -> pa.Table:
     """The result of the plain SQL statement `name` over the tables in `data_dir`."""
     with duckdb.connect() as database:

@@ -26,8 +26,8 @@ def capture_groups(text: Column, pattern: str) -> Column:
 
 
 def if_matches(text: Column, pattern: str) -> Column:
-    """The text if all of it matches `pattern`, else null."""
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+    """A non-empty text if all of it matches `pattern`, else null."""
+    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def after_prefix(text: Column, prefix: str) -> Column:

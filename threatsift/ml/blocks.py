@@ -70,38 +70,38 @@ def training_block(batch: pa.RecordBatch, width: int, class_weights, kernel: dic
     return {"designs": designs, "labels": labels, "weights": np.float32(class_weights[labels])}
 
 
-def losses_and_gradients(block: dict, points: dict) -> dict:
-    """The block's weighted loss and its gradient for each `(kind, strength): weights` in `points`.
+def loss_totals(block: dict, points: dict, with_curvature: bool) -> dict:
+    """Sum over the block what the fits in `points` need for their next step.
 
-    All models on the same design share its two matrix products.
+    `points` maps `(kind, strength, classes)` to weights with a column for each of those classes.
+    A fit gets its loss, and per feature the sum of `x * slope`: the gradient. `with_curvature` adds
+    the sums of `x * curvature` and `x^2 * curvature`. Fits on one design share its matrix products.
     """
-    results, weights = {}, block["weights"][:, None]
+    totals = {}
     for uses_kernel, (design, transposed) in block["designs"].items():
         keys = [key for key in points if (key[0] == KERNEL_SVM) == uses_kernel]
         if not keys:
             continue
         stacked = np.hstack([points[key] for key in keys])
-        scores = np.hsplit(times(design, stacked[:-1]) + stacked[-1], len(keys))
-        is_class = block["labels"][:, None] == np.arange(scores[0].shape[1])
-        losses, slopes = zip(
-            *[
-                (_log_loss if kind == LOGISTIC else _squared_hinge)(score, is_class)
-                for (kind, _), score in zip(keys, scores, strict=True)
-            ],
-            strict=True,
-        )
-        slope = np.hstack(slopes) * weights
-        gradient = np.vstack([times(transposed or design.T, slope), slope.sum(axis=0)])
-        for key, loss, part in zip(keys, losses, np.hsplit(gradient, len(keys)), strict=True):
-            results[key] = (float((loss * weights).sum(dtype=np.float64)), part)
-    return results
+        ends = np.cumsum([len(classes) for _, _, classes in keys])[:-1]
+        scores = np.split(np.ascontiguousarray((times(design, stacked[:-1]) + stacked[-1]).T), ends)
+        per_row = [_loss_terms(key, own, block["labels"]) for key, own in zip(keys, scores, strict=True)]
+        losses, slopes, curvatures = (np.vstack(terms) * block["weights"] for terms in zip(*per_row))
+
+        by_feature = transposed or design.T
+        sums = [_feature_sums(by_feature, slopes)]
+        if with_curvature:
+            sums += [_feature_sums(x, curvatures) for x in (by_feature, _squared(by_feature))]
+        parts = zip(keys, np.split(losses, ends), np.split(np.stack(sums), ends, axis=2), strict=True)
+        totals.update({key: (loss.sum(dtype=np.float64), own) for key, loss, own in parts})
+    return totals
 
 
 def probabilities(positions: pa.Array, values: pa.Array, models: list, kernel: dict | None) -> pa.Array:
     """Per row, a list of class probabilities from each `(kind, weights)` in `models`."""
     cells, height = entries(positions, values), len(values)
     plain = sparse(*cells, height)
-    mapped = kernel_design(cells, height, kernel) if kernel else None
+    mapped = kernel_design(cells, height, kernel) if kernel else plain
     chances = []
     for kind, weights in models:
         scores = times(mapped if kind == KERNEL_SVM else plain, weights[:-1]) + weights[-1]
@@ -112,16 +112,28 @@ def probabilities(positions: pa.Array, values: pa.Array, models: list, kernel: d
     return nested
 
 
-def _squared_hinge(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    side = np.where(is_class, np.float32(1), np.float32(-1))
+def _loss_terms(key: tuple, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The loss and its first two derivatives, for scores that have a line per class."""
+    kind, _, classes = key
+    is_class = labels == np.array(classes)[:, None]
+    if kind == LOGISTIC:
+        shifted = scores - scores.max(axis=0)
+        log_chances = shifted - np.log(np.exp(shifted).sum(axis=0))
+        chances = np.exp(log_chances)
+        return -log_chances * is_class, chances - is_class, chances * (1 - chances)
+    side = np.float32(2) * is_class - 1
     shortfall = np.maximum(0, 1 - side * scores)
-    return shortfall**2, -2 * side * shortfall
+    return shortfall**2, -2 * side * shortfall, np.float32(2) * (shortfall > 0)
+
 
+def _feature_sums(by_feature, terms: np.ndarray) -> np.ndarray:
+    return np.vstack([times(by_feature, np.ascontiguousarray(terms.T)), terms.sum(axis=1)])
 
-def _log_loss(scores: np.ndarray, is_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shifted = scores - scores.max(axis=1, keepdims=True)
-    log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-    return -log_chances * is_class, np.exp(log_chances) - is_class
+
+def _squared(design):
+    if isinstance(design, np.ndarray):
+        return design**2
+    return design[0], [(rows, columns, values**2) for rows, columns, values in design[1]]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

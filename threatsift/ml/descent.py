@@ -8,96 +8,132 @@ of them, so the whole search reads the data as often as a single fit (Sparks et
 from __future__ import annotations
 
 import logging
+import math
 from collections import deque
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import RDD
 
-from threatsift.ml.blocks import losses_and_gradients
+from threatsift.ml.blocks import loss_totals
 
 log = logging.getLogger(__name__)
 
-MAX_PASSES = 100
-TOLERANCE = 1e-3
-_MEMORY = 10
+_STEPS_REMEMBERED = 10
+_PASSES_PER_CURVATURE = 3
+_RESULTS_MERGED_PER_TASK = 32
+# A full diagonal preconditioner over-corrects on text (Hsia, Chiang and Lin, 2018).
+_PRECONDITIONER_SHARE = 0.01
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """A fit ends when three steps improve it by less than `tolerance`, or after `max_passes`."""
+
+    tolerance: float = 1e-3
+    max_passes: int = 50
 
 
 class Descent:
     """L-BFGS on `|w|^2 / 2 + c * loss`, advanced one evaluation at a time so that fits can share it.
 
-    `squares` holds each feature's sum of squares. It evens out their scales, above all that of the
-    raw count, without changing the objective.
+    Weights have a row per feature and a last, unpenalised one for the intercepts. Steps are taken
+    as if the features were centred and scaled, which tames the raw count but moves no optimum.
     """
 
-    def __init__(self, c: float, squares: np.ndarray, classes: int):
-        self.c, self.done = c, False
-        self.best = self.trial = np.zeros((len(squares), classes))
-        self._scale = 1 / (1 + 0.01 * c * squares[:, None])
-        self._gradient = np.zeros_like(self.best)
-        self._values, self._history = deque([np.inf], maxlen=4), deque(maxlen=_MEMORY)
-
-    def advance(self, loss: float, loss_gradient: np.ndarray) -> None:
-        """Take the loss and its gradient at `trial`, and choose the next `trial`."""
-        value = self.c * loss + (self.trial[:-1] ** 2).sum() / 2
-        gradient = self.c * loss_gradient.astype(float)
+    def __init__(self, c: float, width: int, outputs: int, tolerance: float):
+        self.c, self.tolerance, self.done = c, tolerance, False
+        # Single precision halves the tasks' work and traffic, unless it is too coarse to stop on.
+        self.precision = np.float32 if tolerance > 1e-6 else np.float64
+        self.best = self.trial = self._gradient = np.zeros((width + 1, outputs))
+        self._values, self._history = deque([np.inf], maxlen=4), deque(maxlen=_STEPS_REMEMBERED)
+        self._centre = self._scale = None
+
+    def advance(self, loss: float, sums: np.ndarray) -> None:
+        """Take the `loss_totals` at `trial`, and choose the next `trial`."""
+        gradient, *curvature = self.c * sums.astype(float)
         gradient[:-1] += self.trial[:-1]
+        value = self.c * loss + _dot(self.trial[:-1], self.trial[:-1]) / 2
         step, change = self.trial - self.best, gradient - self._gradient
-        if not value <= self._values[-1] + 1e-4 * _dot(self._gradient, step):
-            self.trial = self.best + step / 4
+        expected, gained = _dot(self._gradient, step), value - self._values[-1]
+        if gained > 1e-4 * expected:
+            self.trial = self.best + step * np.clip(expected / (2 * (expected - gained)), 0.05, 0.5)
+            self.done = -expected <= np.finfo(self.precision).eps * self._values[-1]
             return
-        if (curvature := _dot(step, change)) > 0:
-            self._history.append((step, change, curvature))
+
+        if curvature:
+            self._rescale(*curvature)
+        if (bend := _dot(step, change)) > 0:
+            self._history.append((step, change, bend))
         self.best, self._gradient = self.trial, gradient
         self._values.append(value)
-        self.done = self._values[0] - value <= TOLERANCE * max(value, 1)
-        self.trial = self.best - self._newton_estimate(gradient)
+        self.done = not gradient.any() or self._values[0] - value <= self.tolerance * value
+        if not self.done:
+            self.trial = self.best - self._newton_step(gradient, value)
 
-    def _newton_estimate(self, gradient: np.ndarray) -> np.ndarray:
+    def _newton_step(self, gradient: np.ndarray, value: float) -> np.ndarray:
         if not self._history:
-            return 0.001 * self._scale * gradient
+            direction = self._precondition(gradient)
+            return direction * value / (2 * _dot(direction, gradient))
         direction, shares = gradient.copy(), []
-        for step, change, curvature in reversed(self._history):
-            shares.append(_dot(step, direction) / curvature)
+        for step, change, bend in reversed(self._history):
+            shares.append(_dot(step, direction) / bend)
             direction -= shares[-1] * change
-        _, change, curvature = self._history[-1]
-        direction *= self._scale * (curvature / _dot(change, self._scale * change))
-        for step, change, curvature in self._history:
-            direction += (shares.pop() - _dot(change, direction) / curvature) * step
+        _, change, bend = self._history[-1]
+        direction = self._precondition(direction) * (bend / _dot(change, self._precondition(change)))
+        for step, change, bend in self._history:
+            direction += (shares.pop() - _dot(change, direction) / bend) * step
         return direction
 
+    def _rescale(self, first: np.ndarray, second: np.ndarray) -> None:
+        self._centre = first[:-1] / np.maximum(first[-1], 1e-9)
+        second[:-1] = np.maximum(second[:-1] - first[:-1] * self._centre, 0)
+        self._scale = 1 / (1 + _PRECONDITIONER_SHARE * second)
 
-def descend_together(blocks: RDD, fits: Sequence[Mapping[tuple, Descent]]) -> None:
-    """Run all descents to the end. `blocks` holds `(n, block)` pairs, the data of `fits[n]`."""
+    def _precondition(self, vector: np.ndarray) -> np.ndarray:
+        scaled = np.vstack([vector[:-1] - self._centre * vector[-1], vector[-1]]) * self._scale
+        scaled[-1] -= (self._centre * scaled[:-1]).sum(axis=0)
+        return scaled
 
-    def add(totals: dict, more: dict) -> dict:
-        for key, (loss, gradient) in more.items():
-            known_loss, known_gradient = totals.get(key, (0, 0))
-            totals[key] = (known_loss + loss, known_gradient + gradient)
-        return totals
 
-    for passes in range(MAX_PASSES):
+def descend_together(blocks: RDD, fits: Sequence[Mapping[tuple, Descent]], max_passes: int) -> None:
+    """Run all descents to the end. `blocks` holds `(n, block)` pairs, the data of `fits[n]`."""
+    for passes in range(max_passes):
         trials = [
-            {tuple(key): np.float32(fit.trial) for key, fit in group.items() if not fit.done}
+            {key: fit.trial.astype(fit.precision) for key, fit in group.items() if not fit.done}
             for group in fits
         ]
         if not any(trials):
-            log.debug("All models converged after %d passes", passes)
             return
-        # Bounded by the width limit of the features, times classes and models.
-        points = blocks.context.broadcast(trials)
-
-        def add_block(totals: dict, numbered: tuple, points=points) -> dict:
-            number, block = numbered
-            results = losses_and_gradients(block, points.value[number])
-            return add(totals, {(number, key): result for key, result in results.items()})
-
-        # Each level of the tree merges about 32 partial results.
-        depth = max(1, int(np.ceil(np.log(blocks.getNumPartitions()) / np.log(32))))
-        for (number, key), result in blocks.treeAggregate({}, add_block, add, depth).items():
-            fits[number][key].advance(*result)
+        log.debug("Pass %d, for %d unfinished fits", passes + 1, sum(map(len, trials)))
+        with_curvature = passes % _PASSES_PER_CURVATURE == 0
+        for (number, key), totals in _one_pass(blocks, trials, with_curvature).items():
+            fits[number][key].advance(*totals)
+    if unfinished := sum(not fit.done for group in fits for fit in group.values()):
+        log.info("Stopped %d fits at the limit of %d passes", unfinished, max_passes)
+
+
+def _one_pass(blocks: RDD, trials: list[dict], with_curvature: bool) -> dict:
+    # Bounded by the width limit of the features, times the number of fits.
+    points = blocks.context.broadcast(trials)
+
+    def add(totals: dict, more: dict) -> dict:
+        for key, (loss, sums) in more.items():
+            known_loss, known_sums = totals.get(key, (0, 0))
+            totals[key] = (known_loss + loss, known_sums + sums)
+        return totals
+
+    def add_block(totals: dict, numbered: tuple[int, dict]) -> dict:
+        number, block = numbered
+        own = loss_totals(block, points.value[number], with_curvature)
+        return add(totals, {(number, key): result for key, result in own.items()})
+
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_MERGED_PER_TASK)))
+    try:
+        return blocks.treeAggregate({}, add_block, add, depth)
+    finally:
         points.destroy()
-    log.info("Stopped fitting at the limit of %d passes", MAX_PASSES)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

@@ -52,6 +52,9 @@ class TextFeatures:
     def fit(self, documents: DataFrame) -> PipelineModel:
         """Learn terms and their weights from the result of `with_terms`."""
         counter = self._fit_counter(documents.select(F.explode_outer("terms").alias("term")))
+        if counter is None:
+            # Vectors cannot be empty, so a corpus without terms gets one that no text contains.
+            return self.fit(documents.sparkSession.sql("SELECT array('') AS terms"))
         idf = IDF(inputCol="_counts").fit(counter.transform(documents)).idf
         unit_length = "_unit" if self.with_count else "features"
         stages = [
@@ -64,7 +67,7 @@ class TextFeatures:
             stages.append(VectorAssembler(inputCols=[unit_length, "count"], outputCol="features"))
         return PipelineModel(stages)
 
-    def _fit_counter(self, occurrences: DataFrame) -> Transformer:
+    def _fit_counter(self, occurrences: DataFrame) -> Transformer | None:
         terms = occurrences.dropna().groupBy("term").count()
         if self.max_terms:
             # Chosen here, because CountVectorizer breaks ties between equally common terms freely.
@@ -74,9 +77,7 @@ class TextFeatures:
             size = kept.count()
             if size > self.width_limit:
                 return HashingTF(numFeatures=self.width_limit, **columns)
-            # Vectors cannot be empty, so a corpus without terms gets one that no text contains.
-            listed = kept if size else kept.sparkSession.sql("SELECT array('') AS terms")
-            return CountVectorizer(vocabSize=max(1, size), **columns).fit(listed)
+            return CountVectorizer(vocabSize=size, **columns).fit(kept) if size else None
 
 
 def vector_entries(vector: Column) -> tuple[Column, Column]:
@@ -86,6 +87,11 @@ def vector_entries(vector: Column) -> tuple[Column, Column]:
     return F.coalesce(parts["indices"], every_position), parts["values"]
 
 
+def vector_width(fitted: PipelineModel) -> int:
+    _, weighting, _, *count_stage = fitted.stages
+    return len(weighting.getScalingVec()) + len(count_stage)
+
+
 def feature_name(position: Column, fitted: PipelineModel) -> Column:
     """The term at a vector position of a fitted, unhashed vocabulary, or the count after it."""
     names = "\n".join([*fitted.stages[0].vocabulary, COUNT_FEATURE])

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM
+from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC
 from threatsift.ml.classifier import Classifier
+from threatsift.ml.descent import Stopping
 from threatsift.ml.features import TextFeatures
 from threatsift.ml.training import MLlibRecipe, Recipe, VoteRecipe, fit_estimator
 from threatsift.ml.validation import Candidate, grid
@@ -23,6 +21,7 @@ from threatsift.operators.splits import DEFAULT_SEED, balanced_weight
 from threatsift.runtime import small_frame
 
 TREES = 100
+MIN_LEAF_SHARE = 0.01
 
 # The settings that the searches try.
 TWO_MEMBER_GRID = grid(svm_c=(0.1, 1.0, 10.0), nb_alpha=(0.1, 1.0, 10.0))
@@ -56,21 +55,18 @@ def web_svm(stop_words: tuple[str, ...]) -> Recipe:
 
 
 def web_naive_bayes(stop_words: tuple[str, ...]) -> Recipe:
-    return MLlibRecipe(small_request_features(stop_words), False, lambda _: NaiveBayes(smoothing=1.0))
+    return MLlibRecipe(small_request_features(stop_words), False, partial(NaiveBayes, smoothing=1.0))
 
 
 def web_logistic(stop_words: tuple[str, ...]) -> Recipe:
-    def estimator(rows: int) -> LogisticRegression:
-        return _logistic(rows, family="multinomial", maxIter=1_000, tol=1e-4)
-
-    return MLlibRecipe(request_features(stop_words), True, estimator)
+    stopping = Stopping(tolerance=1e-4, max_passes=1_000)
+    return VoteRecipe(request_features(stop_words), True, (Member(LOGISTIC, 1.0),), stopping)
 
 
 def web_forest(stop_words: tuple[str, ...], seed: int = DEFAULT_SEED) -> Recipe:
-    def estimator(rows: int) -> RandomForestClassifier:
-        return RandomForestClassifier(numTrees=TREES, maxDepth=16, seed=seed)
-
-    return MLlibRecipe(request_features(stop_words), True, estimator)
+    settings = {"numTrees": TREES, "maxDepth": 12, "minWeightFractionPerNode": MIN_LEAF_SHARE}
+    forest = partial(RandomForestClassifier, seed=seed, **settings)
+    return MLlibRecipe(request_features(stop_words), True, forest, MIN_LEAF_SHARE)
 
 
 def served_web_vote(stop_words: tuple[str, ...]) -> Recipe:
@@ -78,14 +74,12 @@ def served_web_vote(stop_words: tuple[str, ...]) -> Recipe:
 
 
 def xss_logistic(tolerance: float = 1e-4) -> Recipe:
-    return MLlibRecipe(XSS_TERMS, False, lambda rows: _logistic(rows, maxIter=1_000, tol=tolerance))
+    return VoteRecipe(XSS_TERMS, False, (Member(LOGISTIC, 1.0),), Stopping(tolerance, 1_000))
 
 
 def injection_boosting(seed: int = DEFAULT_SEED) -> Recipe:
-    def estimator(_: int) -> GBTClassifier:
-        return GBTClassifier(maxIter=8, maxDepth=5, stepSize=0.3, seed=seed)
-
-    return MLlibRecipe(INJECTION_TERMS, False, estimator)
+    boosting = partial(GBTClassifier, maxIter=8, maxDepth=5, stepSize=0.3, seed=seed)
+    return MLlibRecipe(INJECTION_TERMS, False, boosting)
 
 
 def fit_flood_forest(packets: DataFrame, seed: int = DEFAULT_SEED) -> Classifier:
@@ -108,10 +102,5 @@ def fit_flood_forest(packets: DataFrame, seed: int = DEFAULT_SEED) -> Classifier
     assembler = VectorAssembler(inputCols=["count"], outputCol="features")
     weighted = levels.coalesce(1).withColumn("weight", F.col("size") * balanced_weight(sizes))
     forest = RandomForestClassifier(numTrees=TREES, maxBins=len(tallies), seed=seed)
-    model = fit_estimator(forest, assembler.transform(weighted), sizes)
+    model = fit_estimator(forest, assembler.transform(weighted), tuple(sizes))
     return Classifier(tuple(sizes), pipeline=PipelineModel([assembler, model]))
-
-
-def _logistic(rows: int, **settings) -> LogisticRegression:
-    """L2 penalty with C = 1 on unscaled features. MLlib averages the loss, hence the `1 / rows`."""
-    return LogisticRegression(regParam=1 / rows, standardization=False, **settings)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml.classifier import Classifier
-from threatsift.ml.features import TextFeatures
-from threatsift.ml.vote import Member, fit_votes
+from threatsift.ml.descent import Stopping
+from threatsift.ml.features import TextFeatures, vector_entries, vector_width
+from threatsift.ml.vote import Member, VoteFit, fit_together
 from threatsift.operators.splits import balanced_weight, class_sizes
 from threatsift.runtime import cached, in_parallel
 
@@ -39,9 +40,7 @@ class Recipe(ABC):
         however the input was ordered or divided.
         """
         size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        if size == 0:
-            return [Classifier((0,)) for _ in subsets]
-        tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), math.ceil(size / _MOST_ROWS_PER_TASK))
+        tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
         laid_out = rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")
         with cached(self.text.with_terms(laid_out).drop(self.text.column)) as documents:
             return self._fit_all(documents, subsets, at_once=max(1, cores // tasks))
@@ -55,9 +54,14 @@ class Recipe(ABC):
 
 @dataclass(frozen=True)
 class MLlibRecipe(Recipe):
-    """`estimator` makes an MLlib classifier, given the number of training rows."""
+    """`estimator` makes the MLlib classifier to fit.
 
-    estimator: Callable[[int], Estimator]
+    MLlib's trees expand every row to all features, 20 kB a request. Trees whose leaves must hold a
+    share of the rows cannot split on rarer terms, so `min_term_share` leaves those out beforehand.
+    """
+
+    estimator: Callable[[], Estimator]
+    min_term_share: float = 0.0
 
     def _fit_all(self, documents, subsets, at_once):
         fits = [partial(self._fit_one, documents.where(subset)) for subset in subsets]
@@ -70,39 +74,59 @@ class MLlibRecipe(Recipe):
         features = self.text.fit(documents)
         weight = balanced_weight(sizes) if self.balanced else F.lit(1.0)
         vectors = features.transform(documents).withColumn("weight", weight)
-        model = fit_estimator(self.estimator(sum(sizes.values())), vectors, sizes)
-        return Classifier(tuple(sizes), self.text, PipelineModel([*features.stages, model]))
+        stages, column = features.stages, "features"
+        if self.min_term_share:
+            slicer = _keep_common(vectors, self.min_term_share * sum(sizes.values()))
+            stages, column, vectors = [*stages, slicer], slicer.getOutputCol(), slicer.transform(vectors)
+        model = fit_estimator(self.estimator().setFeaturesCol(column), vectors, tuple(sizes))
+        return Classifier(tuple(sizes), self.text, PipelineModel([*stages, model]))
 
 
 @dataclass(frozen=True)
 class VoteRecipe(Recipe):
-    """A soft vote of `members`, or with one member a plain support vector classifier."""
+    """A soft vote of `members`, which with one member is just that classifier."""
 
     members: tuple[Member, ...]
+    stopping: Stopping = Stopping()
 
     def _fit_all(self, documents, subsets, at_once):
-        classes, parts = tuple(class_sizes(documents)), [documents.where(s) for s in subsets]
-        features = in_parallel(documents.sparkSession, *[partial(self.text.fit, p) for p in parts])
-        vectors = [
-            fitted.transform(part).select("ingest_seq", *_learning_columns(classes))
-            for fitted, part in zip(features, parts, strict=True)
-        ]
-        votes = fit_votes(vectors, len(classes), self.members, self.balanced)
-        return [Classifier(classes, self.text, *pair) for pair in zip(features, votes, strict=True)]
-
-
-def fit_estimator(estimator: Estimator, vectors: DataFrame, sizes: Mapping[int, int]):
-    """Fit an MLlib classifier on `features`, `label` and `weight`, as `Classifier` expects it."""
-    rows = vectors.select("weight", *_learning_columns(tuple(sizes)))
+        classes = tuple(class_sizes(documents)) or (0,)
+        parts = [documents.where(subset) for subset in subsets]
+        columns = ["ingest_seq", *_learning_columns(classes)]
+
+        def prepare(part: DataFrame) -> tuple[PipelineModel, VoteFit]:
+            features = self.text.fit(part)
+            vectors = features.transform(part).select(*columns)
+            fit = VoteFit(vectors, vector_width(features), len(classes), self.balanced)
+            fit.start(self.members, self.stopping.tolerance)
+            return features, fit
+
+        prepared = in_parallel(documents.sparkSession, *[partial(prepare, part) for part in parts])
+        fit_together([fit for _, fit in prepared], self.stopping.max_passes)
+        return [Classifier(classes, self.text, stages, fit.model()) for stages, fit in prepared]
+
+
+def fit_estimator(estimator: Estimator, vectors: DataFrame, classes: Sequence[int]) -> Model:
+    """Fit an MLlib classifier on rows with a `label` and a `weight`, as `Classifier` expects it."""
+    rows = vectors.select("weight", *_learning_columns(classes, estimator.getFeaturesCol()))
     model = estimator.setWeightCol("weight").fit(rows)
     return model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
-def _learning_columns(classes: Sequence[int]) -> list[Column]:
+def _keep_common(vectors: DataFrame, min_weight: float) -> VectorSlicer:
+    """Select the features that rows of at least `min_weight` have, which bounds their number."""
+    positions, _ = vector_entries(F.col("features"))
+    used = vectors.select("weight", F.explode(positions).alias("position")).groupBy("position")
+    common = used.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
+    indices = sorted(row.position for row in common.collect())
+    return VectorSlicer(inputCol="features", outputCol="_common", indices=indices or [0])
+
+
+def _learning_columns(classes: Sequence[int], vector: str = "features") -> list[Column]:
     """Labels renumbered from 0, as MLlib wants them, and vectors without their bulky metadata."""
     place = F.array_position(F.lit(list(classes)), F.col("label")) - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
     return [
         place.cast("int").alias("label", metadata=nominal),
-        F.col("features").alias("features", metadata={"ml_attr": {}}),
+        F.col(vector).alias(vector, metadata={"ml_attr": {}}),
     ]

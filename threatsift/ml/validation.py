@@ -54,13 +54,11 @@ def random_draw(candidates: Sequence[Candidate], size: int, seed: int) -> list[C
 def cross_validate(recipe: Recipe, rows: DataFrame) -> tuple[DataFrame, Classifier]:
     """Score each row by a classifier fitted without its fold, and fit a last one on all rows."""
     folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
-    if len(folds) < 2:
-        raise ValueError(f"Cross-validation needs rows in two folds or more, but found {len(folds)}")
     *per_fold, final = recipe.fit_each(rows, [*[F.col("fold") != n for n in folds], F.lit(True)])
     held_out = [
         model.score(rows.where(F.col("fold") == n)) for n, model in zip(folds, per_fold, strict=True)
     ]
-    return merge_feeds(*held_out), final
+    return merge_feeds(*held_out) if folds else final.score(rows), final
 
 
 @dataclass(frozen=True)
@@ -92,7 +90,7 @@ def search_votes(
     )
     tallies = fold_accuracies(verdicts, by=["candidate"]).collect()
 
-    winner = min(tallies, key=lambda row: (-row.mean_accuracy, row.candidate)).candidate
+    _, winner = min([(-row.mean_accuracy, row.candidate) for row in tallies], default=(0, 0))
     total = sum(row.requests for row in tallies if row.candidate == winner)
     scores = [
         (row.candidate, row.fold, *candidates[row.candidate], total, row.requests)

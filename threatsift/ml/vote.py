@@ -1,9 +1,12 @@
-"""Support vector classifiers and soft votes, which MLlib lacks.
+"""Support vector classifiers, logistic regression, and soft votes among them and naive Bayes.
 
 MLlib's `LinearSVC` is binary and has neither probabilities nor kernels. Here a support vector
 classifier is one-versus-rest with a squared hinge loss, and the radial kernel is approximated from
 landmark rows (the Nystroem method; Williams and Seeger, 2001). Every member of a vote is then a
 linear model, so all of them are fitted together by `threatsift.ml.descent`.
+
+Logistic regression on its own takes the same path: with a penalty on unscaled TF-IDF weights,
+MLlib's needs hundreds of passes where this needs tens.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ import io
 import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.ml import blocks
-from threatsift.ml.blocks import KERNEL_SVM, NAIVE_BAYES
+from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.descent import Descent, descend_together
 from threatsift.ml.features import vector_entries
-from threatsift.runtime import in_parallel
 
 LANDMARKS = 240
 
@@ -85,57 +86,45 @@ def mean_probabilities(per_member: Column) -> Column:
     return F.transform(per_member[0], mean)
 
 
-def fit_votes(
-    training_sets: Sequence[DataFrame], classes: int, members: Sequence[Member], balanced: bool
-) -> list[VoteModel]:
-    """Fit all members on each non-empty training set, in shared passes.
+class VoteFit:
+    """The fitting of some members on one training set: `start`, `fit_together`, then `model`.
 
-    The sets hold `ingest_seq`, `features` and a `label` below `classes`. With `balanced`, all
-    members but naive Bayes weigh each class of a set equally.
+    The set holds `ingest_seq`, `features` of the given width, and a `label` below `classes`. With
+    `balanced`, all members but naive Bayes weigh each class equally.
     """
-    spark = training_sets[0].sparkSession
-    sets = in_parallel(
-        spark, *[partial(_TrainingSet, rows, classes, members, balanced) for rows in training_sets]
-    )
-    packed = in_parallel(spark, *[partial(one.packed, n) for n, one in enumerate(sets)])
-    tasks = max(spark.sparkContext.defaultParallelism, packed[0].getNumPartitions())
-    shared = spark.sparkContext.union(packed).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        descend_together(shared, [one.descents for one in sets])
-    finally:
-        shared.unpersist()
-    return [VoteModel({member: one.weights(member) for member in members}, one.kernel) for one in sets]
 
+    def __init__(self, rows: DataFrame, width: int, classes: int, balanced: bool):
+        entries = dict(zip(("positions", "values"), vector_entries(F.col("features")), strict=True))
+        self.rows = rows.withColumns(entries).drop("features")
+        self.members, self.descents, self.kernel, self.blocks = (), {}, None, None
 
-class _TrainingSet:
-    """One training set with its per-class feature totals, from which its fits are set up."""
-
-    def __init__(self, rows: DataFrame, classes: int, members: Sequence[Member], balanced: bool):
-        positions, values = vector_entries(F.col("features"))
-        self.rows = rows.select("ingest_seq", "label", positions.alias("positions"), values.alias("values"))
-
-        summary = Summarizer.metrics("count", "sum", "normL2").summary(F.col("features"))
-        per_class = rows.groupBy("label").agg(summary).collect()
         self.sizes = np.zeros(classes)
-        self.sums, self.squares = np.zeros((2, per_class[0][1]["sum"].size, classes))
-        for label, (size, sums, norms) in per_class:
+        self.sums, self.squares = np.zeros((2, width, classes))
+        summary = Summarizer.metrics("count", "sum", "normL2").summary(F.col("features"))
+        for label, (size, sums, norms) in rows.groupBy("label").agg(summary).collect():
             self.sizes[label] = size
             self.sums[:, label], self.squares[:, label] = sums.toArray(), norms.toArray() ** 2
+        mean_size = self.sizes.sum() / max(1, np.count_nonzero(self.sizes))
+        self.class_weights = mean_size / np.maximum(self.sizes, 1) if balanced else np.ones(classes)
 
-        total = self.sizes.sum()
-        even = total / np.count_nonzero(self.sizes) / np.maximum(self.sizes, 1)
-        self.class_weights = even if balanced else np.ones(classes)
-        self.kernel, self.descents = None, {}
-        for member in members:
+    def start(self, members: Sequence[Member], tolerance: float) -> None:
+        self.members = members
+        for member in members if self.sizes.any() else ():
+            width = len(self.sums)
             if member.kind == KERNEL_SVM:
                 self.kernel = self.kernel or self._fit_kernel()
-                squares = total * self.kernel["spectrum"]
-            else:
-                squares = self.squares @ self.class_weights
-            if member.kind != NAIVE_BAYES:
-                self.descents[member] = Descent(member.strength, np.append(squares, total), classes)
-
-    def packed(self, number: int) -> RDD:
+                width = self.kernel["projection"].shape[1]
+            for group in self._fitted_together(member):
+                # Two coupled classes each get half of the binary model's weights, and so together
+                # half of its penalty.
+                c = member.strength / 2 if len(group) == 2 else member.strength
+                self.descents[(*member, group)] = Descent(c, width, len(group), tolerance)
+        self.blocks = self._packed()
+
+    def model(self) -> VoteModel:
+        return VoteModel({member: self._weights(member) for member in self.members}, self.kernel)
+
+    def _packed(self) -> RDD:
         settings = len(self.sums), self.class_weights, self.kernel
 
         def pack(batches):
@@ -143,15 +132,26 @@ class _TrainingSet:
                 block = pickle.dumps(blocks.training_block(batch, *settings))
                 yield pa.RecordBatch.from_pydict({"block": [block]})
 
-        stored = self.rows.drop("ingest_seq").mapInArrow(pack, "block binary")
-        return stored.rdd.map(lambda row: (number, pickle.loads(row.block)))
+        packed = self.rows.drop("ingest_seq").mapInArrow(pack, "block binary")
+        return packed.rdd.map(lambda row: pickle.loads(row.block))
 
-    def weights(self, member: Member) -> np.ndarray:
+    def _weights(self, member: Member) -> np.ndarray:
+        if not self.sizes.any():
+            return np.zeros((len(self.sums) + 1, len(self.sizes)))
         if member.kind != NAIVE_BAYES:
-            return self.descents[member].best
+            groups = self._fitted_together(member)
+            return np.hstack([self.descents[(*member, group)].best for group in groups])
         smoothed = self.sums + member.strength
+        likelihoods, priors = smoothed / smoothed.sum(axis=0), self.sizes / self.sizes.sum()
         with np.errstate(divide="ignore"):
-            return np.log(np.vstack([smoothed / smoothed.sum(axis=0), self.sizes / self.sizes.sum()]))
+            return np.log(np.vstack([likelihoods, priors]))
+
+    def _fitted_together(self, member: Member) -> list[tuple[int, ...]]:
+        """Logistic regression couples all classes, while one-versus-rest fits each by itself."""
+        classes = tuple(range(len(self.sizes)))
+        if member.kind == NAIVE_BAYES:
+            return []
+        return [classes] if member.kind == LOGISTIC else [(one,) for one in classes]
 
     def _fit_kernel(self) -> dict[str, np.ndarray]:
         """Pick landmarks evenly from the classes, and whiten the similarities to them."""
@@ -172,5 +172,16 @@ class _TrainingSet:
         kernel = {"gamma": np.float64(gamma), "columns": used, "landmarks": landmarks}
         strengths, axes = np.linalg.eigh(blocks.radial_similarities(cells, len(chosen), kernel))
         kept = strengths > 1e-10 * strengths.max()
-        projection = axes[:, kept] / np.sqrt(strengths[kept])
-        return {**kernel, "projection": projection, "spectrum": strengths[kept] / len(chosen)}
+        return {**kernel, "projection": axes[:, kept] / np.sqrt(strengths[kept])}
+
+
+def fit_together(fits: Sequence[VoteFit], max_passes: int) -> None:
+    """Finish started fits in shared passes. Their blocks are cached, and rebuilt if lost."""
+    context = fits[0].blocks.context
+    numbered = [fit.blocks.map(lambda block, n=n: (n, block)) for n, fit in enumerate(fits)]
+    tasks = max(context.defaultParallelism, numbered[0].getNumPartitions())
+    shared = context.union(numbered).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        descend_together(shared, [fit.descents for fit in fits], max_passes)
+    finally:
+        shared.unpersist()

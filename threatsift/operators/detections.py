@@ -73,13 +73,6 @@ class Detector:
         self.judge = judge or RuleJudge(rules)
         self._text = (F.col("message") if keep_text else F.lit(None).cast("string")).alias("message")
 
-    def all_logs(self, logs: RawLogs, row_bound: int | None = None) -> DataFrame:
-        return merge_feeds(
-            self.web(logs.access_lines, row_bound),
-            self.database(logs.query_lines),
-            self.network(logs.icmp_lines, row_bound),
-        )
-
     def web(
         self, lines: DataFrame, row_bound: int | None = None, carried: DataFrame | None = None
     ) -> DataFrame:

@@ -30,8 +30,10 @@ DEFAULT_ROWS_PER_SLICE = 250_000
 # The `ingest_seq` of rows that stand for state carried in from earlier deliveries.
 BEFORE_ALL_ROWS = -(2**63)
 
-_SLICES_PER_SHUFFLE_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
+# Slices reach partitions by hash, so it takes many for each to get a near-equal share of a key.
+_SLICES_PER_SHUFFLE_PARTITION = 16
+# Together these two bound the sample from which the slices are cut.
+_MOST_SLICES, _SAMPLES_PER_SLICE = 2**14, 20
 _SLICE, _VALUE, _RESTART, _INHERITED = "_slice", "_value", "_restart", "_inherited"
 
 
@@ -121,7 +123,7 @@ class OrderedGroups:
         size = rows.count() if self.row_bound is None else self.row_bound
         needed = math.ceil(size / int(conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))))
         useful = _SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-        return max(1, min(needed, useful))
+        return max(1, min(needed, useful, _MOST_SLICES))
 
 
 def _through_this_row(window: WindowSpec) -> WindowSpec:

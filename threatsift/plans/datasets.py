@@ -129,6 +129,7 @@ def _labels(site: Site) -> DataFrame:
 
 def _export_labelled(requests: DataFrame, folder: str) -> DataFrame:
     labelled, path = materialize(requests, "labelled"), f"{folder}/labelled_requests"
-    if not exports.count_written(labelled.drop("ingest_seq", "ip"), exports.write_csv, path):
+    exports.write_csv(labelled.drop("ingest_seq", "ip"), path)
+    if labelled.isEmpty():
         log.warning("The access log holds no valid lines, so %s has only its header", path)
     return labelled

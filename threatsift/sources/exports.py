@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from threatsift.sources import filesystem
@@ -34,14 +32,9 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def write_rejects(lines: DataFrame, path: str) -> None:
     """Keep lines that a job could not use as JSON lines, and log how many there were."""
-    log.info("Set %d lines aside in %s", count_written(lines, write_json_lines, path), path)
-
-
-def count_written(df: DataFrame, write: Callable[[DataFrame, str], None], path: str) -> int:
-    """Call `write(df, path)` and return the number of rows, counted as they pass."""
-    seen = Observation()
-    write(df.observe(seen, F.count("*").alias("rows")), path)
-    return seen.get.get("rows", 0)
+    write_json_lines(lines, path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Set %d lines aside in %s", lines.sparkSession.read.text(path).count(), path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

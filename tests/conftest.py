@@ -18,8 +18,6 @@ def spark():
         "spark.driver.memory": "4g",
         # The tests run many tiny jobs, which finish before the optimising compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

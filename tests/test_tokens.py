@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -78,6 +79,13 @@ def test_an_attack_at_the_end_of_a_long_text_is_found(spark):
     assert (len(tokenized), tokenized[-1]) == (20_002, "<script>x</script>")
 
 
+def test_text_crafted_to_make_patterns_backtrack_is_scanned_quickly(spark):
+    crafted = lines(spark, "<alert(x);" * 400, "<form>" * 1_500)
+    started = time.monotonic()
+    sizes = rows_of(crafted.withColumn("size", F.size(tokens.xss_tokens(F.col("message")))), "size")
+    assert sizes == [1_200, 4_500] and time.monotonic() - started < 20
+
+
 def test_word_pairs_form_after_stop_words_are_gone(spark):
     terms = tokens.ngrams(tokens.word_tokens(F.col("message"), ["get"]), 3)
     result = lines(spark, "Ab GET /É_1/x cd", "ab", "").withColumn("terms", terms)

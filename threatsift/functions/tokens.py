@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -46,6 +47,8 @@ _WORD = r"[\p{L}\p{N}_]"
 _WORD_EDGE = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 # Unicode white space, and a dot that stops only at a line feed.
 _FLAGS = "(?Ud)"
+# A lazy wildcard up to a literal, where another lazy wildcard follows.
+_LAZY_HOP = re.compile(r"\.[*+]\?(?:[a-z>;]|\\[()])+(?=\.[*+]\?)")
 
 
 def word_tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
@@ -94,5 +97,10 @@ def ngrams(tokens: Column, longest: int) -> Column:
 
 
 def _any_of(signatures: Sequence[str]) -> str:
-    choices = "|".join(signatures).replace(r"\w", _WORD).replace(r"\b", _WORD_EDGE)
-    return f"(?:{choices})"
+    """One Java pattern for the signatures.
+
+    If what follows a hop fails from the hop's first landing, it fails from all later ones too.
+    Making hops atomic thus changes no match, but keeps crafted text from stalling a task.
+    """
+    choices = _LAZY_HOP.sub(r"(?>\g<0>)", "|".join(signatures))
+    return "(?:" + choices.replace(r"\w", _WORD).replace(r"\b", _WORD_EDGE) + ")"

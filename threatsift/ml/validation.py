@@ -16,8 +16,8 @@ from threatsift.ml.classifier import Classifier
 from threatsift.ml.features import TextFeatures
 from threatsift.ml.training import Recipe, VoteRecipe
 from threatsift.ml.vote import Member, mean_probabilities
+from threatsift.operators.merging import merge_feeds
 from threatsift.operators.metrics import fold_accuracies
-from threatsift.operators.relay import merge_feeds
 from threatsift.runtime import small_frame
 
 _SCORES_SCHEMA = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threatsift.operators import database_logs, packet_logs, web_logs
 from threatsift.operators.flood_windows import trailing_counts
-from threatsift.operators.relay import merge_feeds
+from threatsift.operators.merging import merge_feeds
 from threatsift.operators.web_counters import failed_login_streaks
 from threatsift.rules import (
     DATABASE_FEED,

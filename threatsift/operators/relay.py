@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from threatsift.functions.json_values import json_objects, json_string
 from threatsift.functions.text import after_prefix
 from threatsift.functions.times import DAY, HOUR, MICROS, clock_instant, is_later_by, utc_date
 from threatsift.operators import database_logs, packet_logs, web_logs
+from threatsift.operators.merging import merge_feeds
 from threatsift.rules import DATABASE_FEED, PACKET_FEED, WEB_FEED
 
 # Tags for faulty lines, and the error text that goes with the second.
@@ -23,11 +22,6 @@ MISSING_PACKET_DATA_ERROR = "No parsed data available"
 _WEB_ENTRY_FIELDS = 6
 
 
-def merge_feeds(*feeds: DataFrame) -> DataFrame:
-    """All rows of feeds with different columns; a column that a feed lacks is null."""
-    return reduce(lambda merged, feed: merged.unionByName(feed, allowMissingColumns=True), feeds)
-
-
 def tag_spool_lines(spool: DataFrame) -> DataFrame:
     """Flattened web and database lines as relay `message`s.
 

@@ -16,6 +16,7 @@ from threatsift.operators import (
     web_logs,
 )
 from threatsift.operators.detections import Detector, Judge, RawLogs
+from threatsift.operators.merging import merge_feeds
 from threatsift.operators.payloads import clean_payloads, corpus_examples
 from threatsift.rules import Rules
 from threatsift.runtime import materialize
@@ -126,7 +127,7 @@ class Site:
 
     def detections(self, judge: Judge | None = None, keep_text: bool = True) -> DataFrame:
         detector = Detector(self.rules, judge, keep_text)
-        return relay.merge_feeds(
+        return merge_feeds(
             self._sourced(detector), detector.database(self.tables.read("query_lines"))
         )
 
@@ -135,7 +136,7 @@ class Site:
         return self._sourced(Detector(self.rules, keep_text=False))
 
     def _sourced(self, detector: Detector) -> DataFrame:
-        return relay.merge_feeds(
+        return merge_feeds(
             detector.web(self.tables.read("access_lines"), self.access_rows),
             detector.network(self.tables.read("icmp_lines"), self.tables.rows("icmp_lines")),
         )

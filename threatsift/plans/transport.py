@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.operators import database_logs, relay, shipping, web_logs
+from threatsift.operators.merging import merge_feeds
 from threatsift.runtime import small_frame
 from threatsift.sources import broker, files
 from threatsift.sources.tables import SCHEMAS, LogTables
@@ -111,7 +112,7 @@ def forward_tagged_feed(
     tables = LogTables(spark, data_dir)
     spooled = relay.tag_spool_lines(tables.stream("spool_lines", stream.files_per_batch))
     captured = relay.tag_capture_lines(tables.stream("icmp_lines", stream.files_per_batch))
-    events, failed = relay.merge_feeds(spooled, captured), F.col("tag").isNotNull()
+    events, failed = merge_feeds(spooled, captured), F.col("tag").isNotNull()
     with StreamJob(spark, output_dir, stream) as job:
         job.append("feed", events.where(~failed).select("message"), "text")
         job.append("journal", events.where(~failed).drop("tag"), "parquet")

@@ -13,8 +13,8 @@ from threatsift.functions.times import DAY, period_number, utc_date
 from threatsift.operators import web_counters
 from threatsift.operators.detections import Detector, RawLogs
 from threatsift.operators.flood_windows import trailing_counts
+from threatsift.operators.merging import merge_feeds
 from threatsift.operators.packet_logs import echo_direction
-from threatsift.operators.relay import merge_feeds
 from threatsift.rules import PACKET_FEED, WEB_FEED
 from threatsift.runtime import in_parallel, materialize, short_lived_scratch, small_frame
 from threatsift.sources import filesystem

@@ -9,7 +9,9 @@ from threatsift import cli
 
 def test_flags_reach_the_rules_and_the_result_is_saved(spark, tmp_path):
     messages = [access(url=LOGIN), access(url=LOGIN), access(status=418), access(status=404)]
-    add_rows(tmp_path, "access_lines", [{"ingest_seq": n, "message": m} for n, m in enumerate(messages)])
+    add_rows(
+        tmp_path, "access_lines", [{"ingest_seq": n, "message": m} for n, m in enumerate(messages)]
+    )
     flags = "--streak-threshold 2 --suspicious-statuses 418 500 --save-as json".split()
     cli.main(["label_requests_with_streaks", str(tmp_path), "--output-dir", str(tmp_path), *flags])
     labels = {row["ingest_seq"]: row["label"] for row in records_in(tmp_path / "result")}
@@ -17,7 +19,9 @@ def test_flags_reach_the_rules_and_the_result_is_saved(spark, tmp_path):
 
 
 def test_times_without_a_zone_are_utc():
-    args = cli.build_parser().parse_args(["search_stored_detections", "in", "--start", "2025-03-01"])
+    args = cli.build_parser().parse_args(
+        ["search_stored_detections", "in", "--start", "2025-03-01"]
+    )
     assert args.start == START
 
 

@@ -41,7 +41,9 @@ def test_a_search_reads_only_the_days_in_its_range(spark, small_site, plan_of):
     assert "2025-02-28" in pruning and "2025-03-04" in pruning
 
 
-def test_a_dominant_client_is_split_when_clients_are_too_many_to_broadcast(spark, settings, plan_of):
+def test_a_dominant_client_is_split_when_clients_are_too_many_to_broadcast(
+    spark, settings, plan_of
+):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,7 +54,9 @@ def test_a_dominant_client_is_split_when_clients_are_too_many_to_broadcast(spark
     )
     client = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     logs = F.format_string("10.0.0.%d %s", client, F.md5(F.col("id").cast("string")))
-    rows = spark.range(30_000, numPartitions=8).select(F.col("id").alias("ingest_seq"), logs.alias("logs"))
+    rows = spark.range(30_000, numPartitions=8).select(
+        F.col("id").alias("ingest_seq"), logs.alias("logs")
+    )
     folded = splits.client_folds(rows, 4)
     assert len(folded.collect()) == 30_000
     assert "skew=true" in plan_of(folded)

@@ -36,8 +36,10 @@ def test_lines_keep_their_order_across_blocks_and_files(spark, settings, tmp_pat
 def test_jobs_accept_text_logs(spark, tmp_path):
     log = [access(url="/first"), "junk", access(url="/second")]
     raw_file(tmp_path, "access_lines/edge-01.log").write_text("\n".join(log))
-    raw_file(tmp_path, "icmp_lines/2025-03-02/gate.log").write_text(echo().removeprefix("2025-03-01 "))
-    assert rows_of(structuring.structure_access_log(spark, tmp_path), "url") == ["/first", "/second"]
+    undated = echo().removeprefix("2025-03-01 ")
+    raw_file(tmp_path, "icmp_lines/2025-03-02/gate.log").write_text(undated)
+    requests = structuring.structure_access_log(spark, tmp_path)
+    assert rows_of(requests, "url") == ["/first", "/second"]
     assert rows_of(structuring.structure_icmp_log(spark, tmp_path), "event_time") == [at(86_400)]
 
 
@@ -52,7 +54,8 @@ def test_jobs_accept_json_lines(spark, tmp_path):
 
 
 def test_jobs_accept_payload_csv(spark, tmp_path):
-    with raw_file(tmp_path, "payload_records/xss.csv").open("w", newline="", encoding="utf-8") as file:
+    path = raw_file(tmp_path, "payload_records/xss.csv")
+    with path.open("w", newline="", encoding="utf-8") as file:
         good = [(text, 2) for text in AWKWARD_TEXTS]
         bad = [("only text",), ("too", 1, "many"), ("", 1), ("worded", "unsure")]
         csv.writer(file, lineterminator="\n").writerows([("Query", "Label"), *bad, *good, good[0]])
@@ -84,7 +87,9 @@ def test_labelling_exports_what_it_returns(spark, small_site, tmp_path):
     result = datasets.label_requests_with_streaks(spark, small_site, output_dir=str(tmp_path))
     assert lines_in(tmp_path / "labelled_requests")[0] == "logs,count,label"
     exported = exports.read_labelled_requests(spark, str(tmp_path / "labelled_requests"))
-    assert sorted(exported.drop("ingest_seq").collect()) == sorted(result.drop("ingest_seq", "ip").collect())
+    assert sorted(exported.drop("ingest_seq").collect()) == sorted(
+        result.drop("ingest_seq", "ip").collect()
+    )
 
 
 def test_a_log_without_valid_lines_is_reported(spark, tmp_path, caplog):
@@ -95,7 +100,9 @@ def test_a_log_without_valid_lines_is_reported(spark, tmp_path, caplog):
 
 def test_merged_captures_are_in_time_order_across_files(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.enabled": "false"})
-    sent = [{**packet(seconds=(n * 37) % 50), f"own_key_{n}": n, "label": n % 2} for n in range(100)]
+    sent = [
+        {**packet(seconds=(n * 37) % 50), f"own_key_{n}": n, "label": n % 2} for n in range(100)
+    ]
     rows = [
         {"ingest_seq": n, "capture_date": START.date(), "message": json.dumps(one, indent=1)}
         for n, one in enumerate(sent)
@@ -114,8 +121,10 @@ def test_error_lines_are_either_written_or_skipped(spark, tmp_path):
 
 
 def test_unreadable_lines_are_set_aside(spark, tmp_path):
-    for table, good in {"access_lines": access(), "query_lines": None, "icmp_lines": echo()}.items():
-        add_rows(tmp_path, table, [{"ingest_seq": 1, "message": good}, {"ingest_seq": 2, "message": "?"}])
+    first_lines = {"access_lines": access(), "query_lines": None, "icmp_lines": echo()}
+    for table, first in first_lines.items():
+        rows = [{"ingest_seq": 1, "message": first}, {"ingest_seq": 2, "message": "?"}]
+        add_rows(tmp_path, table, rows)
     detection.rule_detections(spark, tmp_path, output_dir=str(tmp_path / "out"))
     assert len(records_in(tmp_path / "out/detections")) == 2
     assert len(records_in(tmp_path / "out/rejected")) == 4

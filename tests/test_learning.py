@@ -32,14 +32,16 @@ def examples(spark, classes: int, size: int = 90):
     for seq in range(size):
         label, fold = seq % classes, seq % 4 // 2
         words = [f"w{dice.choice([label, dice.randrange(8)])}" for _ in range(dice.randrange(4))]
-        rows.append((seq, " ".join([*words, f"fold{fold}"]), dice.randrange(2 + label), label, fold))
+        rows.append(
+            (seq, " ".join([*words, f"fold{fold}"]), dice.randrange(2 + label), label, fold)
+        )
     return small_frame(spark, rows, SCHEMA)
 
 
 def dense(classifier: Classifier, rows) -> tuple[np.ndarray, np.ndarray]:
     vectors = classifier.pipeline.transform(classifier.text.with_terms(rows))
-    features, labels = zip(*rows_of(vectors.select("ingest_seq", "label", vector_to_array("features").alias("x")), "x", "label"))
-    return np.array(features), np.array(labels)
+    arrays = vectors.select("ingest_seq", "label", vector_to_array("features").alias("x"))
+    return np.array(rows_of(arrays, "x")), np.array(rows_of(arrays, "label"))
 
 
 def newton(features: np.ndarray, derivatives) -> np.ndarray:
@@ -55,7 +57,9 @@ def newton(features: np.ndarray, derivatives) -> np.ndarray:
 
 def svm_probabilities(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     def margins(side: np.ndarray) -> np.ndarray:
-        return newton(features, lambda s: (-2 * side * np.maximum(0, 1 - side * s), 2 * (side * s < 1)))
+        return newton(
+            features, lambda s: (-2 * side * np.maximum(0, 1 - side * s), 2 * (side * s < 1))
+        )
 
     chances = np.clip([(margins(2.0 * (labels == n) - 1) + 1) / 2 for n in range(3)], 0, 1).T
     return chances / chances.sum(axis=1, keepdims=True)
@@ -107,7 +111,9 @@ def test_a_fold_is_scored_by_a_model_that_never_saw_it(spark):
     rows = examples(spark, 2).selectExpr("ingest_seq", "logs", "count", "fold as label", "fold")
     held_out, final = cross_validate(VoteRecipe(TEXT, False, (Member(NAIVE_BAYES, 0.1),)), rows)
     assert all(label != verdict for label, verdict in rows_of(held_out, "label", "prediction"))
-    assert all(label == verdict for label, verdict in rows_of(final.score(rows), "label", "prediction"))
+    assert all(
+        label == verdict for label, verdict in rows_of(final.score(rows), "label", "prediction")
+    )
 
 
 def test_a_vocabulary_beyond_the_width_limit_is_hashed(spark):
@@ -129,7 +135,9 @@ def test_one_class_gives_a_constant_model(spark, tmp_path):
 
 
 def test_the_flood_forest_finds_the_threshold_among_huge_counts(spark):
-    packets = spark.range(1, 300_000).selectExpr("id as ingest_seq", "id as count", "int(id >= 100) as label")
+    packets = spark.range(1, 300_000).selectExpr(
+        "id as ingest_seq", "id as count", "int(id >= 100) as label"
+    )
     scored = recipes.fit_flood_forest(packets).score(packets.where("count < 2000"))
     assert set(rows_of(scored.where("label != prediction"), "count")) <= {99, 100}
 

@@ -25,10 +25,13 @@ def packets() -> list[Packet]:
     dice, made = random.Random(1), []
     lags = [0, 0, 0, 0.000001, 30, 60, 60.000001, 600, 600.000001]
     for seq in range(600):
-        source, seconds = dice.choice("aab"), seq // 10 * 15 - dice.choice([*lags, 99 * dice.random()])
+        lag = dice.choice([*lags, 99 * dice.random()])
+        source, seconds = dice.choice("aab"), seq // 10 * 15 - lag
         if 200 <= seq < 400:
             source, seconds = "a", 280
-        made.append(Packet(seq, source, at(seconds), dice.choice(["request"] * 3 + ["reply", None])))
+        made.append(
+            Packet(seq, source, at(seconds), dice.choice(["request"] * 3 + ["reply", None]))
+        )
     return made
 
 
@@ -45,7 +48,9 @@ def test_running_aggregates(spark, either_layout):
     keys = [dice.choice(["hot", "hot", "hot", "cold", None, f"once {n}"]) for n in range(400)]
     values = [0 if dice.random() < 0.03 else dice.randrange(1, 10 + n) for n in range(400)]
     seqs = [-(2**63), *range(398), 2**63 - 1]
-    df = shuffled_frame(spark, [*zip(seqs, keys, values)], "ingest_seq long, key string, value long")
+    df = shuffled_frame(
+        spark, [*zip(seqs, keys, values)], "ingest_seq long, key string, value long"
+    )
 
     groups, value = OrderedGroups(["key"], ["ingest_seq"], 400), F.col("value")
     df = groups.sum(df, "total", value)
@@ -109,7 +114,9 @@ def test_arrival_counts(spark, packets, either_layout):
         if all(o.event_time - p.event_time <= LATENESS for o in accepted if o.src_ip == p.src_ip):
             accepted.append(p)
             times = [r.event_time for r in requests_of(p, accepted)]
-            expected.append((p.ingest_seq, sum(p.event_time - WINDOW <= t <= p.event_time for t in times)))
+            expected.append(
+                (p.ingest_seq, sum(p.event_time - WINDOW <= t <= p.event_time for t in times))
+            )
 
     marked = flood_windows.mark_late(shuffled_frame(spark, packets, PACKET_SCHEMA), 600)
     counted = flood_windows.arrival_counts(materialize(marked), 60)

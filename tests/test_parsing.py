@@ -77,7 +77,7 @@ def test_error_lines(spark):
         lines(
             spark,
             "d t [notice] 1#1:  start  worker #1: more",
-            "d t\t[error] 29#29:  *3   timed out",
+            "d\u00a0t\t[error] 29#29:  *3   timed out",
             "d t [warn]",
             "d t [warn] 1#1:",
             "d t",
@@ -162,7 +162,14 @@ def test_relayed_lists_keep_positions_and_find_their_day(spark):
     def sent(clock: str) -> dict:
         return {"src_ip": "a", "timestamp": clock}
 
-    call = [7, json.dumps(sent("00:00:01")), sent("12:00:00"), None, sent("12:00:00.1"), sent("25:00:00")]
+    call = [
+        7,
+        json.dumps(sent("00:00:01")),
+        sent("12:00:00"),
+        None,
+        sent("12:00:00.1"),
+        sent("25:00:00"),
+    ]
     relayed = lines(spark, f"firewall_log|{json.dumps(call)}", 'firewall_log|[{"src_ip":"a"}] x')
     assert rows_of(relay.packets(relayed), "pos", "event_time") == [
         (2, at(43_200)),
@@ -189,7 +196,8 @@ def test_triage(spark):
 
 
 def test_envelopes(spark):
-    whole = {"@timestamp": "2025-03-01T07:00:00+07:00", "message": 'a"b', "log": {"file": {"path": "/p"}}}
+    origin = {"file": {"path": "/p"}}
+    whole = {"@timestamp": "2025-03-01T07:00:00+07:00", "message": 'a"b', "log": origin}
     odd = {"@timestamp": "2025-03-01 07:00:00", "message": 7, "log": "flat"}
     events = lines(spark, json.dumps(whole), json.dumps(odd), json.dumps(whole)[:-1])
     unwrapped = shipping.unwrap_envelopes(events.withColumnRenamed("message", "envelope"))
@@ -201,13 +209,16 @@ def test_envelopes(spark):
 
 
 def test_invalid_bytes_from_the_broker_are_replaced(spark):
-    records = small_frame(spark, [(1, "t", b"a\xffb")], "ingest_seq long, topic string, payload binary")
-    assert rows_of(shipping.topic_lines(records, "t"), "message") == ["a�b"]
+    records = small_frame(
+        spark, [(1, "t", b"a\xffb")], "ingest_seq long, topic string, payload binary"
+    )
+    assert rows_of(shipping.topic_lines(records, "t"), "message") == ["a\ufffdb"]
 
 
 def test_payload_records(spark):
     long_text = 'a"' * 20_000
-    good = ['"a,""b""\nc",1', "x\\,0", '"x\\",00', "x\\,2", '"' + long_text.replace('"', '""') + '",2']
+    long_record = '"' + long_text.replace('"', '""') + '",2'
+    good = ['"a,""b""\nc",1', "x\\,0", '"x\\",00', "x\\,2", long_record]
     bad = [None, "Query,Label", ",1", '"",1', "x", "x,1,2", '"x,1', 'x"y,1', "x,1\n", "x,one"]
     records = lines(spark, *good, *bad).selectExpr("*", "'xss' as corpus")
     assert rows_of(payloads.clean_payloads(records), "query_text", "label", "copies") == [

@@ -43,7 +43,7 @@ def test_the_two_labellers_rank_and_match_bypass_differently(spark):
 
 
 def test_routes(spark):
-    allowed = "SELECT * FROM users WHERE id = ٣"
+    allowed = "SELECT * FROM users WHERE id =\u00a0٣"
     cases = {
         allowed: "Allowlisted",
         f"{allowed}\n": "SQLi",
@@ -60,7 +60,7 @@ def test_routes(spark):
 
 
 def test_statement_lists_drop_blank_pieces(spark):
-    lists = lines(spark, "a, b c ,,\t,a", " , ").withColumnRenamed("message", "statement")
+    lists = lines(spark, "a,\u2003b c ,,\t,a", " , ").withColumnRenamed("message", "statement")
     pieces = database_logs.explode_statement_lists(lists)
     assert rows_of(pieces, "pos", "statement") == [(0, "a"), (1, "b c"), (2, "a")]
 
@@ -87,4 +87,5 @@ def test_techniques_match_exactly_and_harmless_verdicts_get_none(spark):
 
 def test_flood_threshold_and_unknown_classes(spark):
     labels = [RULES.flood_label(F.lit(99)), RULES.flood_label(F.lit(100))]
-    assert spark.range(1).select(*labels, class_name(F.lit(4), WEB_CLASSES)).first() == (0, 1, "unknown")
+    name = class_name(F.lit(4), WEB_CLASSES)
+    assert spark.range(1).select(*labels, name).first() == (0, 1, "unknown")

@@ -16,9 +16,11 @@ def labelled(spark, partitions=1):
     """One client has a third of the rows, some rows name none, and one class has only two rows."""
     rows = []
     for seq in range(303):
-        client = "10.0.0.1" if seq % 3 == 0 else "unknown" if seq % 50 == 1 else f"10.0.1.{seq % 37}"
-        rows.append((seq * 11, 2 if seq < 2 else int(seq % 7 == 0), f"{client} GET /"))
-    return small_frame(spark, rows, "ingest_seq long, label int, logs string").repartition(partitions)
+        client = "10.0.0.1" if seq % 3 == 0 else f"10.0.1.{seq % 37}"
+        logs = "no address" if seq % 50 == 1 else f"{client} GET /"
+        rows.append((seq * 11, 2 if seq < 2 else int(seq % 7 == 0), logs))
+    frame = small_frame(spark, rows, "ingest_seq long, label int, logs string")
+    return frame.repartition(partitions)
 
 
 def spread(sizes: Counter, folds: int) -> int:
@@ -33,7 +35,9 @@ def test_ordered_folds_equal_ntile(spark, either_layout):
 
 
 def test_shuffled_folds_are_even_and_repeatable(spark, either_layout):
-    once, again = (rows_of(splits.shuffled_folds(labelled(spark, n), 5), "label", "fold") for n in (1, 5))
+    once, again = (
+        rows_of(splits.shuffled_folds(labelled(spark, n), 5), "label", "fold") for n in (1, 5)
+    )
     assert once == again
     for label in range(3):
         assert spread(Counter(fold for own, fold in once if own == label), 5) <= 1

@@ -53,19 +53,25 @@ def test_daily_loads_carry_streaks_and_revise_what_late_lines_affect(spark, tmp_
     def deliver(day: int, **tables: dict[int, str]) -> None:
         for name, messages in tables.items():
             received = at(day * DAY + 100)
-            rows = [{"ingest_seq": n, "received_at": received, "message": m} for n, m in messages.items()]
+            rows = [
+                {"ingest_seq": n, "received_at": received, "message": m}
+                for n, m in messages.items()
+            ]
             add_rows(tmp_path, name, rows)
 
     def load_and_compare() -> None:
-        stored = detection.incremental_detection_load(spark, tmp_path, output_dir=str(tmp_path / "out"))
+        stored = detection.incremental_detection_load(
+            spark, tmp_path, output_dir=str(tmp_path / "out")
+        )
         assert_same_rows(stored.toArrow(), expected_table("incremental_detection_load", tmp_path))
 
     failure, store = access(url=LOGIN), tmp_path / "out/store"
+    undated = query("SELECT 2").replace("03-01", "02-30")
     # Nine failed logins, and 99 requests around midnight: each one short of an attack.
     deliver(
         0,
         access_lines={10 * n: failure for n in range(9)},
-        query_lines={1: query("SELECT 1", -3 * DAY), 2: query("SELECT 2").replace("03-01", "02-30")},
+        query_lines={1: query("SELECT 1", -3 * DAY), 2: undated},
         icmp_lines={0: echo(seconds=-80), **{n: echo(seconds=n / 4 - 10) for n in range(1, 100)}},
     )
     deliver(1, access_lines={100: failure, 110: failure}, icmp_lines={200: echo(seconds=-11)})

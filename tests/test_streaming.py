@@ -88,15 +88,19 @@ def test_any_topic_name_gets_its_own_compressed_folder(spark, tmp_path):
     )
     assert sorted(row.topic for row in published.collect()) == sorted(topics)
     parts = (tmp_path / "out/published").glob("destination=*/part-*.gz")
-    assert sorted(json.loads(gzip.decompress(part.read_bytes()))["topic"] for part in parts) == sorted(topics)
+    filed = [json.loads(gzip.decompress(part.read_bytes()))["topic"] for part in parts]
+    assert sorted(filed) == sorted(topics)
     assert len(records_in(tmp_path / "out/withheld")) == 2
 
 
 def test_idle_clients_are_forgotten(spark, tmp_path):
     def entry(seq: int, ip: str, seconds: int) -> dict:
-        return {"ingest_seq": seq, "received_at": at(seconds), "message": f"nginx_log|{ip}|GET|/|||"}
+        message = f"nginx_log|{ip}|GET|/|200|64|-"
+        return {"ingest_seq": seq, "received_at": at(seconds), "message": message}
 
-    add_rows(tmp_path, "relay_lines", [entry(1, "gone", 0), entry(2, "idle", 1), entry(3, "here", 71)])
+    add_rows(
+        tmp_path, "relay_lines", [entry(1, "gone", 0), entry(2, "idle", 1), entry(3, "here", 71)]
+    )
     live_counters.stream_hits_with_expiry(
         spark, tmp_path, output_dir=str(tmp_path / "out"), idle_seconds=60, clock_skew_seconds=10
     )
@@ -116,10 +120,12 @@ def test_late_packets_are_set_aside_and_old_ones_forgotten(spark, tmp_path):
 def test_imported_lines_are_numbered_on_across_batches(spark, tmp_path):
     (tmp_path / "access_lines").mkdir()
     log = [access(url=f"/{n}") for n in range(9)]
+    file_by_file = StreamOptions(files_per_batch=1)
     for start in (0, 3, 6):
         (tmp_path / f"access_lines/edge.{start}.log").write_text("\n".join(log[start : start + 3]))
         table = transport.import_log_files(
-            spark, tmp_path, output_dir=str(tmp_path / "out"), stream=StreamOptions(files_per_batch=1)
+            spark, tmp_path, output_dir=str(tmp_path / "out"), stream=file_by_file
         )
     assert rows_of(table, "ingest_seq", "message") == list(enumerate(log))
-    assert rows_of(live_counters.stream_request_counters(spark, tmp_path / "out"), "prior") == [0] * 9
+    followed = live_counters.stream_request_counters(spark, tmp_path / "out")
+    assert rows_of(followed, "prior") == [0] * 9

@@ -20,9 +20,10 @@ from threatsift.functions.tokens import INJECTION_SIGNATURES, XSS_SIGNATURES
 from threatsift.plans import text_features
 
 FRAGMENTS = [
-    *"<>'\";=()1xé_² \n\r ́",
-    *"<script </script> <img <a <svg </svg> <form </form> <embed </embed> href= on alert( );".split(),
-    *"javascript: &#x1f; -- /* */ OR UNION SELECT DROP TABLE OR\t' '='".split(" "),
+    *"<>'\";=()1xé_² \n\r\u00a0\u0301",
+    *("<script", "</script>", "<img", "<a", "<svg", "</svg>", "<form", "</form>"),
+    *("<embed", "</embed>", "href=", "on", "alert(", ");", "javascript:", "&#x1f;"),
+    *("--", "/*", "*/", "OR", "UNION", "SELECT", "DROP", "TABLE", "OR\t'", "'='"),
 ]
 
 

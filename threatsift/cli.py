@@ -30,14 +30,15 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All functions in `threatsift.plans` that take `(spark, data_dir)`, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
                 jobs[name] = job
     return jobs
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="threatsift", description="Security-log analytics on Spark.")
+    parser = argparse.ArgumentParser("threatsift", description="Security-log analytics on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():
         about = inspect.getdoc(job)
@@ -54,6 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         _add_flags(command, job)
     return parser
 
@@ -66,8 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("threatsift").setLevel(logging.INFO)
 
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
-        result = args.job(build_session(args.master), args.data_dir, **_chosen(args.job, args))
+        result = args.job(spark, args.data_dir, **_chosen(args.job, args))
     except FileNotFoundError as missing:
         parser.exit(1, f"threatsift: {missing}\n")
     if args.save_as:
@@ -79,7 +84,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _settings_of(target: Callable) -> dict[str, tuple[Any, Any]]:
     """The type and default of each optional parameter of a job, or field of a settings class."""
     types, parameters = typing.get_type_hints(target), inspect.signature(target).parameters
-    return {name: (types[name], p.default) for name, p in parameters.items() if p.default is not p.empty}
+    optional = [one for one in parameters.values() if one.default is not one.empty]
+    return {one.name: (types[one.name], one.default) for one in optional}
 
 
 def _add_flags(command: argparse.ArgumentParser, target: Callable) -> None:
@@ -103,8 +109,11 @@ def _add_flags(command: argparse.ArgumentParser, target: Callable) -> None:
 def _chosen(target: Callable, args: argparse.Namespace) -> dict[str, Any]:
     chosen = {}
     for name, (hint, _) in _settings_of(target).items():
-        value = hint(**_chosen(hint, args)) if dataclasses.is_dataclass(hint) else getattr(args, name)
-        chosen[name] = tuple(value) if isinstance(value, list) else value
+        if dataclasses.is_dataclass(hint):
+            chosen[name] = hint(**_chosen(hint, args))
+        else:
+            value = getattr(args, name)
+            chosen[name] = tuple(value) if isinstance(value, list) else value
     return chosen
 
 

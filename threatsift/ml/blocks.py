@@ -7,6 +7,7 @@ A *design* is a block's feature matrix: either a dense array, or a sparse matrix
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINEAR_SVM, KERNEL_SVM, LOGISTIC, NAIVE_BAYES = "linear", "rbf", "logistic", "naive_bayes"
 
+# Keeps what one multiplication gathers within the processor's cache.
+_CELLS_PER_BAND = 8_192
+
 
 def entries(positions: pa.ListArray, values: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row, column and value of everything that a batch of vectors stores."""
@@ -30,8 +34,11 @@ def sparse(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: in
     present, starts, lengths = np.unique(rows[by_row], return_index=True, return_counts=True)
     bands = []
     for length in np.unique(lengths):
-        cells = by_row[starts[lengths == length, None] + np.arange(length)]
-        bands.append((present[lengths == length], columns[cells], values[cells]))
+        alike = np.flatnonzero(lengths == length)
+        pieces = min(len(alike), 1 + len(alike) * length // _CELLS_PER_BAND)
+        for band in np.array_split(alike, pieces):
+            cells = by_row[starts[band, None] + np.arange(length)]
+            bands.append((present[band], columns[cells], values[cells]))
     return height, bands
 
 
@@ -60,10 +67,14 @@ def kernel_design(cells: tuple, height: int, kernel: dict) -> np.ndarray:
 
 
 def training_block(batch: pa.RecordBatch, width: int, class_weights, kernel: dict | None) -> dict:
-    """Pack rows once for many passes: each design with its transpose, the labels and weights."""
+    """Pack rows once for many passes.
+
+    `designs` is keyed by whether the kernel applies, and holds a sparse design with its transpose.
+    """
     cells = rows, columns, values = entries(batch["positions"], batch["values"])
     values, labels = values.astype(np.float32), batch["label"].to_numpy()
-    designs = {False: (sparse(rows, columns, values, len(labels)), sparse(columns, rows, values, width))}
+    by_row = sparse(rows, columns, values, len(labels))
+    designs = {False: (by_row, sparse(columns, rows, values, width))}
     if kernel:
         mapped = kernel_design(cells, len(labels), kernel).astype(np.float32)
         designs[True] = (mapped, None)
@@ -85,19 +96,24 @@ def loss_totals(block: dict, points: dict, with_curvature: bool) -> dict:
         stacked = np.hstack([points[key] for key in keys])
         ends = np.cumsum([len(classes) for _, _, classes in keys])[:-1]
         scores = np.split(np.ascontiguousarray((times(design, stacked[:-1]) + stacked[-1]).T), ends)
-        per_row = [_loss_terms(key, own, block["labels"]) for key, own in zip(keys, scores, strict=True)]
-        losses, slopes, curvatures = (np.vstack(terms) * block["weights"] for terms in zip(*per_row))
+        per_fit = map(partial(_loss_terms, labels=block["labels"]), keys, scores)
+        losses, slopes, curvatures = (
+            np.vstack(terms) * block["weights"] for terms in zip(*per_fit, strict=True)
+        )
 
         by_feature = transposed or design.T
         sums = [_feature_sums(by_feature, slopes)]
         if with_curvature:
             sums += [_feature_sums(x, curvatures) for x in (by_feature, _squared(by_feature))]
-        parts = zip(keys, np.split(losses, ends), np.split(np.stack(sums), ends, axis=2), strict=True)
-        totals.update({key: (loss.sum(dtype=np.float64), own) for key, loss, own in parts})
+        losses, sums = np.split(losses, ends), np.split(np.stack(sums), ends, axis=2)
+        for key, own_losses, own_sums in zip(keys, losses, sums, strict=True):
+            totals[key] = (own_losses.sum(dtype=np.float64), own_sums)
     return totals
 
 
-def probabilities(positions: pa.Array, values: pa.Array, models: list, kernel: dict | None) -> pa.Array:
+def probabilities(
+    positions: pa.Array, values: pa.Array, models: list, kernel: dict | None
+) -> pa.Array:
     """Per row, a list of class probabilities from each `(kind, weights)` in `models`."""
     cells, height = entries(positions, values), len(values)
     plain = sparse(*cells, height)
@@ -105,7 +121,8 @@ def probabilities(positions: pa.Array, values: pa.Array, models: list, kernel: d
     chances = []
     for kind, weights in models:
         scores = times(mapped if kind == KERNEL_SVM else plain, weights[:-1]) + weights[-1]
-        chances.append(_softmax(scores) if kind in (LOGISTIC, NAIVE_BAYES) else _from_margins(scores))
+        is_margin = kind in (LINEAR_SVM, KERNEL_SVM)
+        chances.append(_from_margins(scores) if is_margin else _softmax(scores))
     nested = pa.array(np.stack(chances, axis=1).ravel())
     for length in (chances[0].shape[1], len(models)):
         nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, length, np.int32), nested)

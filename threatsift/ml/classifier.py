@@ -55,7 +55,9 @@ class Classifier:
 
     def probability_of(self, code: int) -> Column:
         """The probability of one class in scored rows."""
-        return F.col("probabilities")[self.classes.index(code)] if code in self.classes else F.lit(0.0)
+        if code not in self.classes:
+            return F.lit(0.0)
+        return F.col("probabilities")[self.classes.index(code)]
 
     def with_members(self, members: Sequence[Member]) -> Classifier:
         return replace(self, vote=self.vote and self.vote.only(members))
@@ -78,7 +80,7 @@ class Classifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         if not (written := filesystem.read_text(spark, f"{path}/settings.json")):
-            raise FileNotFoundError(f"There is no saved model in {path}; run its training job first")
+            raise FileNotFoundError(f"There is no saved model in {path}; train it first")
         settings, text, pipeline, vote = json.loads(written), None, None, None
         if fields := settings["text"]:
             text = TextFeatures(**{**fields, "stop_words": tuple(fields["stop_words"])})

@@ -36,7 +36,7 @@ class Stopping:
 
 
 class Descent:
-    """L-BFGS on `|w|^2 / 2 + c * loss`, advanced one evaluation at a time so that fits can share it.
+    """L-BFGS on `|w|^2 / 2 + c * loss`, advanced a step at a time so that fits can share passes.
 
     Weights have a row per feature and a last, unpenalised one for the intercepts. Steps are taken
     as if the features were centred and scaled, which tames the raw count but moves no optimum.
@@ -81,7 +81,8 @@ class Descent:
             shares.append(_dot(step, direction) / bend)
             direction -= shares[-1] * change
         _, change, bend = self._history[-1]
-        direction = self._precondition(direction) * (bend / _dot(change, self._precondition(change)))
+        stretch = bend / _dot(change, self._precondition(change))
+        direction = stretch * self._precondition(direction)
         for step, change, bend in self._history:
             direction += (shares.pop() - _dot(change, direction) / bend) * step
         return direction

@@ -21,7 +21,7 @@ from threatsift.operators.splits import DEFAULT_SEED, balanced_weight
 from threatsift.runtime import small_frame
 
 TREES = 100
-MIN_LEAF_SHARE = 0.01
+MIN_LEAF_SHARE = 0.02
 
 # The settings that the searches try.
 TWO_MEMBER_GRID = grid(svm_c=(0.1, 1.0, 10.0), nb_alpha=(0.1, 1.0, 10.0))
@@ -43,7 +43,9 @@ KERNEL_WEB_SVM = VoteRecipe(ALL_WORD_PAIRS, balanced=False, members=(Member(KERN
 
 def request_features(stop_words: tuple[str, ...], with_count: bool = True) -> TextFeatures:
     """The 5,000 commonest words and word pairs of a request."""
-    return TextFeatures("logs", longest=2, max_terms=5_000, stop_words=stop_words, with_count=with_count)
+    return TextFeatures(
+        "logs", longest=2, max_terms=5_000, stop_words=stop_words, with_count=with_count
+    )
 
 
 def small_request_features(stop_words: tuple[str, ...]) -> TextFeatures:
@@ -51,35 +53,46 @@ def small_request_features(stop_words: tuple[str, ...]) -> TextFeatures:
 
 
 def web_svm(stop_words: tuple[str, ...]) -> Recipe:
-    return VoteRecipe(small_request_features(stop_words), True, (Member(LINEAR_SVM, 1.0),))
+    text = small_request_features(stop_words)
+    return VoteRecipe(text, balanced=True, members=(Member(LINEAR_SVM, 1.0),))
 
 
 def web_naive_bayes(stop_words: tuple[str, ...]) -> Recipe:
-    return MLlibRecipe(small_request_features(stop_words), False, partial(NaiveBayes, smoothing=1.0))
+    bayes = partial(NaiveBayes, smoothing=1.0)
+    return MLlibRecipe(small_request_features(stop_words), balanced=False, estimator=bayes)
 
 
 def web_logistic(stop_words: tuple[str, ...]) -> Recipe:
-    stopping = Stopping(tolerance=1e-4, max_passes=1_000)
-    return VoteRecipe(request_features(stop_words), True, (Member(LOGISTIC, 1.0),), stopping)
+    text, stopping = request_features(stop_words), Stopping(tolerance=1e-4, max_passes=1_000)
+    return VoteRecipe(text, balanced=True, members=(Member(LOGISTIC, 1.0),), stopping=stopping)
 
 
 def web_forest(stop_words: tuple[str, ...], seed: int = DEFAULT_SEED) -> Recipe:
-    settings = {"numTrees": TREES, "maxDepth": 12, "minWeightFractionPerNode": MIN_LEAF_SHARE}
-    forest = partial(RandomForestClassifier, seed=seed, **settings)
-    return MLlibRecipe(request_features(stop_words), True, forest, MIN_LEAF_SHARE)
+    """Few terms tell the classes apart, so shallow trees that weigh many at each node do best."""
+    forest = partial(
+        RandomForestClassifier,
+        numTrees=TREES,
+        maxDepth=5,
+        featureSubsetStrategy="0.5",
+        minWeightFractionPerNode=MIN_LEAF_SHARE,
+        seed=seed,
+    )
+    text = request_features(stop_words)
+    return MLlibRecipe(text, balanced=True, estimator=forest, min_term_share=MIN_LEAF_SHARE)
 
 
 def served_web_vote(stop_words: tuple[str, ...]) -> Recipe:
-    return VoteRecipe(request_features(stop_words), True, UNTUNED_VOTE.members)
+    return VoteRecipe(request_features(stop_words), balanced=True, members=UNTUNED_VOTE.members)
 
 
 def xss_logistic(tolerance: float = 1e-4) -> Recipe:
-    return VoteRecipe(XSS_TERMS, False, (Member(LOGISTIC, 1.0),), Stopping(tolerance, 1_000))
+    members, stopping = (Member(LOGISTIC, 1.0),), Stopping(tolerance, max_passes=1_000)
+    return VoteRecipe(XSS_TERMS, balanced=False, members=members, stopping=stopping)
 
 
 def injection_boosting(seed: int = DEFAULT_SEED) -> Recipe:
     boosting = partial(GBTClassifier, maxIter=8, maxDepth=5, stepSize=0.3, seed=seed)
-    return MLlibRecipe(INJECTION_TERMS, False, boosting)
+    return MLlibRecipe(INJECTION_TERMS, balanced=False, estimator=boosting)
 
 
 def fit_flood_forest(packets: DataFrame, seed: int = DEFAULT_SEED) -> Classifier:

@@ -28,6 +28,8 @@ STATEMENT_MODELS = (INJECTION_MODEL, XSS_MODEL)
 class ModelJudge:
     """A `threatsift.operators.detections.Judge` that asks the trained classifiers."""
 
+    request_columns = ("logs",)
+
     def __init__(self, models: Mapping[str, Classifier]):
         self.models = models
 

@@ -21,6 +21,8 @@ from threatsift.runtime import cached, in_parallel
 
 # Below the first size a task costs more to start than to run; the second bounds its memory.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 100_000
+# Side by side, MLlib fits fill each other's idle moments, but each caches its own copy of the rows.
+_FITS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -43,13 +45,11 @@ class Recipe(ABC):
         tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
         laid_out = rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")
         with cached(self.text.with_terms(laid_out).drop(self.text.column)) as documents:
-            return self._fit_all(documents, subsets, at_once=max(1, cores // tasks))
+            return self._fit_all(documents, subsets)
 
     @abstractmethod
-    def _fit_all(
-        self, documents: DataFrame, subsets: Sequence[Column], at_once: int
-    ) -> list[Classifier]:
-        """Fit on tokenised rows, of which `at_once` copies are enough to occupy the cluster."""
+    def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
+        """`fit_each` on rows that are tokenised and cached."""
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,9 @@ class MLlibRecipe(Recipe):
     estimator: Callable[[], Estimator]
     min_term_share: float = 0.0
 
-    def _fit_all(self, documents, subsets, at_once):
+    def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         fits = [partial(self._fit_one, documents.where(subset)) for subset in subsets]
-        return in_parallel(documents.sparkSession, *fits, at_once=at_once)
+        return in_parallel(documents.sparkSession, *fits, at_once=_FITS_AT_ONCE)
 
     def _fit_one(self, documents: DataFrame) -> Classifier:
         sizes = class_sizes(documents)
@@ -77,7 +77,8 @@ class MLlibRecipe(Recipe):
         stages, column = features.stages, "features"
         if self.min_term_share:
             slicer = _keep_common(vectors, self.min_term_share * sum(sizes.values()))
-            stages, column, vectors = [*stages, slicer], slicer.getOutputCol(), slicer.transform(vectors)
+            stages, column = [*stages, slicer], slicer.getOutputCol()
+            vectors = slicer.transform(vectors)
         model = fit_estimator(self.estimator().setFeaturesCol(column), vectors, tuple(sizes))
         return Classifier(tuple(sizes), self.text, PipelineModel([*stages, model]))
 
@@ -89,7 +90,7 @@ class VoteRecipe(Recipe):
     members: tuple[Member, ...]
     stopping: Stopping = Stopping()
 
-    def _fit_all(self, documents, subsets, at_once):
+    def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         classes = tuple(class_sizes(documents)) or (0,)
         parts = [documents.where(subset) for subset in subsets]
         columns = ["ingest_seq", *_learning_columns(classes)]

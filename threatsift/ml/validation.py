@@ -56,7 +56,8 @@ def cross_validate(recipe: Recipe, rows: DataFrame) -> tuple[DataFrame, Classifi
     folds = sorted(row.fold for row in rows.select("fold").distinct().collect())
     *per_fold, final = recipe.fit_each(rows, [*[F.col("fold") != n for n in folds], F.lit(True)])
     held_out = [
-        model.score(rows.where(F.col("fold") == n)) for n, model in zip(folds, per_fold, strict=True)
+        classifier.score(rows.where(F.col("fold") == fold))
+        for fold, classifier in zip(folds, per_fold, strict=True)
     ]
     return merge_feeds(*held_out) if folds else final.score(rows), final
 

@@ -47,8 +47,8 @@ class VoteModel:
     kernel: Mapping[str, np.ndarray] | None = None
 
     def only(self, members: Sequence[Member]) -> VoteModel:
-        needs_kernel = any(member.kind == KERNEL_SVM for member in members)
-        return VoteModel({m: self.weights[m] for m in members}, self.kernel if needs_kernel else None)
+        kernel = self.kernel if any(member.kind == KERNEL_SVM for member in members) else None
+        return VoteModel({member: self.weights[member] for member in members}, kernel)
 
     def member_probabilities(self, features: Column) -> Column:
         """For each member in turn, an array of class probabilities."""
@@ -60,7 +60,7 @@ class VoteModel:
         return F.arrow_udf(score, "array<array<double>>")(*vector_entries(features))
 
     def to_bytes(self) -> bytes:
-        arrays = {f"{kind} {strength}": weights for (kind, strength), weights in self.weights.items()}
+        arrays = {f"{kind} {strength}": array for (kind, strength), array in self.weights.items()}
         np.savez_compressed(content := io.BytesIO(), **arrays, **(self.kernel or {}))
         return content.getvalue()
 

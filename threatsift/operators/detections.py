@@ -33,6 +33,9 @@ class RawLogs(NamedTuple):
 class Judge(Protocol):
     """Adds the verdict, as `prediction`, to each kind of event."""
 
+    # What the judge reads of a web request, besides `url`, `status` and `count`.
+    request_columns: tuple[str, ...]
+
     def requests(self, requests: DataFrame) -> DataFrame:
         """For web requests with `count`, the behavioural feature."""
 
@@ -46,6 +49,8 @@ class Judge(Protocol):
 class RuleJudge:
     """Verdicts from thresholds and signatures alone, so that no trained model is needed."""
 
+    request_columns = ("referrer",)
+
     def __init__(self, rules: Rules):
         self.rules = rules
 
@@ -71,15 +76,14 @@ class Detector:
     def __init__(self, rules: Rules, judge: Judge | None = None, keep_text: bool = True):
         self.rules = rules
         self.judge = judge or RuleJudge(rules)
-        self._text = (F.col("message") if keep_text else F.lit(None).cast("string")).alias("message")
+        self._text = F.when(F.lit(keep_text), F.col("message")).alias("message")
 
     def web(
         self, lines: DataFrame, row_bound: int | None = None, carried: DataFrame | None = None
     ) -> DataFrame:
         """`carried` holds the failed-login streaks left open by earlier lines."""
-        requests = web_logs.structure_requests(lines).select(
-            "ingest_seq", "event_time", "ip", "url", "status", "referrer", "logs", self._text
-        )
+        needed = ("ingest_seq", "event_time", "ip", "url", "status", *self.judge.request_columns)
+        requests = web_logs.structure_requests(lines).select(*needed, self._text)
         streaks = failed_login_streaks(requests, self.rules, row_bound, carried)
         judged = self.judge.requests(streaks.withColumnRenamed("streak", "count"))
         return _detections(judged.withColumnRenamed("ip", "source_ip"), WEB_FEED)
@@ -92,10 +96,11 @@ class Detector:
         return _detections(judged.withColumns(unknown), DATABASE_FEED)
 
     def rejudge_statements(self, detections: DataFrame) -> DataFrame:
-        """Judge database detections again from their line. The earlier verdict is `old_prediction`."""
-        lines = detections.withColumnsRenamed({"log_entry": "message", "prediction": "old_prediction"})
-        routed = database_logs.route_statements(database_logs.structure_statements(lines), self.rules)
-        judged = self.judge.statements(routed).withColumnRenamed("message", "log_entry")
+        """Judge database detections anew from their line, keeping the `old_prediction`."""
+        lines = detections.withColumnRenamed("prediction", "old_prediction")
+        lines = lines.withColumn("message", F.col("log_entry"))
+        statements = database_logs.structure_statements(lines)
+        judged = self.judge.statements(database_logs.route_statements(statements, self.rules))
         return judged.select(*detections.columns, "old_prediction")
 
     def network(self, lines: DataFrame, row_bound: int | None = None) -> DataFrame:
@@ -113,6 +118,11 @@ class Detector:
         return _detections(judged.withColumnRenamed("src_ip", "source_ip"), PACKET_FEED)
 
 
+def as_streaks(web_detections: DataFrame) -> DataFrame:
+    """Web detections under the column names that `open_streaks` reads."""
+    return web_detections.withColumnsRenamed({"source_ip": "ip", "count": "streak"})
+
+
 def unreadable_lines(logs: RawLogs) -> DataFrame:
     """The lines that give no event because they are malformed, for someone to look into."""
     untimed, no_command = F.col("event_time").isNull(), F.col("command").isNull()

@@ -10,7 +10,9 @@ from threatsift.operators.running import OrderedGroups
 from threatsift.rules import Rules
 
 
-def brute_force_episodes(requests: DataFrame, rules: Rules, row_bound: int | None = None) -> DataFrame:
+def brute_force_episodes(
+    requests: DataFrame, rules: Rules, row_bound: int | None = None
+) -> DataFrame:
     """One row per run of failed logins long enough to be brute force, and whether it got in.
 
     Requests are grouped by their client's previous non-failure. That puts a run together with the

@@ -66,25 +66,26 @@ def mark_late(packets: DataFrame, lateness_seconds: int, row_bound: int | None =
 def arrival_counts(marked: DataFrame, seconds: int, row_bound: int | None = None) -> DataFrame:
     """Add `count`: like `trailing_counts`, but over only the packets that have arrived so far.
 
-    Takes the rows of `mark_late` and leaves out the late ones. `marked` is read three times, so
+    Takes the rows of `mark_late` and leaves out the late ones. `marked` is read many times, so
     store it first. A packet is *punctual* if it sets its source's clock and a *straggler* if not:
 
     - a punctual packet is the newest, so its count is that of a window ending at the clock;
     - every punctual request in a straggler's window arrived before it, so time alone finds them;
     - only among stragglers do both time and arrival decide.
     """
+    punctual, requests = F.col("_punctual"), F.col("requests")
     accepted = marked.where(~F.col("is_late"))
-    punctual, requests = F.col("event_time") == F.col("source_clock"), F.col("requests")
+    accepted = accepted.withColumn("_punctual", F.col("event_time") == F.col("source_clock"))
     on_time = _count_until(accepted, "source_clock", requests, seconds, row_bound).where(punctual)
 
-    punctual_requests = F.when(punctual, requests).otherwise(0)
-    stragglers = (
-        _count_until(accepted, "event_time", punctual_requests, seconds, row_bound)
-        .where(~punctual)
-        .join(_counts_among(accepted.where(~punctual), seconds), "ingest_seq")
-        .withColumn("count", F.col("count") + F.col("_among"))
-    )
-    return on_time.unionByName(stragglers.drop("_among"))
+    narrow = accepted.select("ingest_seq", "src_ip", "event_time", requests, punctual)
+    if_punctual = F.when(punctual, requests).otherwise(0)
+    punctual_part = _count_until(narrow, "event_time", if_punctual, seconds, row_bound)
+    parts = punctual_part.where(~punctual).select("ingest_seq", "count")
+    parts = parts.unionByName(_partial_counts_among(narrow.where(~punctual), seconds))
+    totals = parts.groupBy("ingest_seq").agg(F.sum("count").alias("count"))
+    stragglers = accepted.where(~punctual).join(totals, "ingest_seq")
+    return on_time.unionByName(stragglers).drop("_punctual")
 
 
 def _count_until(
@@ -114,8 +115,8 @@ def _count_until(
     return counted.where(~leaves).drop("_leaves", "_at", "_change")
 
 
-def _counts_among(packets: DataFrame, seconds: int) -> DataFrame:
-    """Per `ingest_seq`, the requests that lie in the packet's window and did not arrive after it.
+def _partial_counts_among(packets: DataFrame, seconds: int) -> DataFrame:
+    """Counts that add up, per packet, to the requests in its window that did not arrive later.
 
     Time is tiled with blocks of 1, 2, 4, ... microseconds. A request registers in its block of
     each size, and any window is an exact union of at most two blocks per size. Running sums per
@@ -128,7 +129,7 @@ def _counts_among(packets: DataFrame, seconds: int) -> DataFrame:
         return F.call_function("shiftright", micros, level)
 
     def visit(applies: Column, block: Column, adds: Column, asks: bool) -> Column:
-        fields = (block.alias("_block"), adds.alias("_adds"), F.lit(int(asks)).alias("_asks"))
+        fields = (block.alias("_block"), adds.alias("_adds"), F.lit(asks).alias("_asks"))
         return F.when(applies, F.struct(*fields))
 
     # The blocks from `first` up to, but excluding, `end` lie wholly inside the window. Those that
@@ -148,5 +149,5 @@ def _counts_among(packets: DataFrame, seconds: int) -> DataFrame:
     by_block = OrderedGroups(
         ["src_ip", "_level", "_block"], ["ingest_seq"], 2 * sizes * packets.count()
     )
-    answers = by_block.sum(blocks, "_seen", F.col("_adds")).where(F.col("_asks") == 1)
-    return answers.groupBy("ingest_seq").agg(F.sum("_seen").alias("_among"))
+    answers = by_block.sum(blocks, "count", F.col("_adds"))
+    return answers.where("_asks").select("ingest_seq", "count")

@@ -45,7 +45,9 @@ def class_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def class_report(scored: DataFrame, classes: Mapping[int, str], by: Sequence[str] = ()) -> DataFrame:
+def class_report(
+    scored: DataFrame, classes: Mapping[int, str], by: Sequence[str] = ()
+) -> DataFrame:
     """A row per class, then their plain and support-weighted means, all with the `accuracy`."""
     group, support = Window.partitionBy(*by), F.col("support")
     accuracy = F.sum("correct").over(group) / F.sum(support).over(group)
@@ -85,7 +87,8 @@ def confusion_matrix(
     """A row for each of `classes`, and a count for each predicted code named in `columns`."""
     columns = columns or {code: f"as {name}" for code, name in classes.items()}
     counts = [
-        F.count_if(F.col("prediction").eqNullSafe(code)).alias(name) for code, name in columns.items()
+        F.count_if(F.col("prediction").eqNullSafe(code)).alias(name)
+        for code, name in columns.items()
     ]
     every_class = small_frame(scored.sparkSession, classes.items(), "label int, class_name string")
     return every_class.join(scored.groupBy("label").agg(*counts), "label", "left").fillna(0)
@@ -93,8 +96,8 @@ def confusion_matrix(
 
 def fold_accuracies(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy per `fold`, with its unweighted mean and population deviation over the folds."""
-    correct = F.count_if(F.col("label") == F.col("prediction"))
-    folds = scored.groupBy(*by, "fold").agg(F.count("*").alias("requests"), correct.alias("correct"))
+    correct = F.count_if(F.col("label") == F.col("prediction")).alias("correct")
+    folds = scored.groupBy(*by, "fold").agg(F.count("*").alias("requests"), correct)
     group = Window.partitionBy(*by)
     return folds.withColumn("accuracy", F.col("correct") / F.col("requests")).withColumns(
         {

@@ -42,7 +42,8 @@ def parse_capture_lines(lines: DataFrame) -> DataFrame:
         *[F.when(kind == d, capture_groups(message, echo_line(d))) for d in (REQUEST, REPLY)]
     )
     remote_end = F.get("_matched", F.when(kind == REQUEST, 3).otherwise(4))
-    rows = with_computed(lines.withColumn("icmp_type", echo_direction(message)), "_matched", matched)
+    rows = lines.withColumn("icmp_type", echo_direction(message))
+    rows = with_computed(rows, "_matched", matched)
     rows = with_computed(rows, "_groups", F.when(is_ipv4(remote_end), F.col("_matched")))
 
     date, clock, source, target, number, seq, length = (F.get("_groups", n) for n in range(1, 8))
@@ -84,14 +85,14 @@ def structure_records(records: DataFrame) -> DataFrame:
     packet = F.col("_packet")
     fields = {
         **packet_fields(packet),
-        "event_time": clock_instant(F.col("capture_date"), F.col("_clock")),
         "src_host": json_string(packet["src_host"]),
         "dst_ip": json_string(packet["dst_ip"]),
         "label": json_integer(packet["label"]).cast("int"),
     }
-    objects = with_computed(records, "_packet", json_object(F.col("message"), RECORD_KEYS))
-    valid = with_computed(objects.where(packet.isNotNull()), "_clock", json_string(packet["timestamp"]))
-    return valid.withColumns(fields).drop("_packet", "_clock")
+    rows = with_computed(records, "_packet", json_object(F.col("message"), RECORD_KEYS))
+    time = clock_instant(F.col("capture_date"), json_string(packet["timestamp"]))
+    rows = with_computed(rows.where(packet.isNotNull()), "event_time", time)
+    return rows.withColumns(fields).drop("_packet")
 
 
 def countable(packets: DataFrame) -> DataFrame:

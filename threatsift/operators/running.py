@@ -121,7 +121,8 @@ class OrderedGroups:
     def _slice_count(self, rows: DataFrame) -> int:
         conf = rows.sparkSession.conf
         size = rows.count() if self.row_bound is None else self.row_bound
-        needed = math.ceil(size / int(conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE))))
+        rows_per_slice = int(conf.get(ROWS_PER_SLICE_SETTING, None) or DEFAULT_ROWS_PER_SLICE)
+        needed = math.ceil(size / rows_per_slice)
         useful = _SLICES_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
         return max(1, min(needed, useful, _MOST_SLICES))
 

@@ -54,10 +54,12 @@ def client_folds(rows: DataFrame, folds: int) -> DataFrame:
     """
     keyed = rows.withColumn("_client", F.coalesce(client_address(F.col("logs")), F.lit("")))
     clients = keyed.groupBy("_client").agg(
-        F.count("*").alias("client_rows"), F.min("ingest_seq").alias("_first")
+        F.count("*").alias("client_rows"),
+        (-F.count("*")).alias("_negated"),
+        F.min("ingest_seq").alias("_first"),
     )
     largest_first = OrderedGroups([], ["_negated", "_first"], rows.count())
-    ranked = largest_first.row_number(clients.withColumn("_negated", -F.col("client_rows")), "_rank")
+    ranked = largest_first.row_number(clients, "_rank")
     turn = F.pmod(F.col("_rank") - 1, 2 * folds)
     fold = F.least(turn, 2 * folds - 1 - turn).cast("int").alias("fold")
     assigned = materialize(ranked.select("_client", "client_rows", fold), "clients")
@@ -67,8 +69,8 @@ def client_folds(rows: DataFrame, folds: int) -> DataFrame:
 
 def class_balance(rows: DataFrame) -> DataFrame:
     """Per label, its `requests`, their `share`, and the `weight` that evens out the classes."""
-    sizes, everything = rows.groupBy("label").agg(F.count("*").alias("requests")), Window.partitionBy()
-    size = F.col("requests")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("requests"))
+    size, everything = F.col("requests"), Window.partitionBy()
     total, classes = F.sum(size).over(everything), F.count("*").over(everything)
     return sizes.withColumns({"share": size / total, "weight": total / (classes * size)})
 

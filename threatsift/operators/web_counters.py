@@ -81,9 +81,7 @@ def prior_hits_per_visit(
     `carried` holds the `open_visits` of earlier deliveries. They stay in the result, marked
     `is_carried`, so that the next `open_visits` can be taken from it.
     """
-    fresh = entries.select(
-        "ingest_seq", "ip", "url", "received_at", F.lit(1).alias("hits"), F.lit(False).alias("is_carried")
-    )
+    fresh = entries.withColumns({"hits": F.lit(1), "is_carried": F.lit(False)})
     earlier = carried.withColumnRenamed("last_seen", "received_at").withColumns(
         {"ingest_seq": F.lit(BEFORE_ALL_ROWS), "is_carried": F.lit(True)}
     )
@@ -116,7 +114,9 @@ def label_without_bursts(requests: DataFrame, bursts: DataFrame, rules: Rules) -
     return calm.withColumn("label", rules.three_class_label())
 
 
-def label_with_streaks(requests: DataFrame, rules: Rules, row_bound: int | None = None) -> DataFrame:
+def label_with_streaks(
+    requests: DataFrame, rules: Rules, row_bound: int | None = None
+) -> DataFrame:
     """The four-class training set: all requests, with their streak as `count` and a `label`."""
     streaks = failed_login_streaks(requests, rules, row_bound).withColumnRenamed("streak", "count")
     return streaks.withColumn("label", rules.four_class_label(F.col("count")))

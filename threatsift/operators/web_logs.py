@@ -22,6 +22,8 @@ ACCESS_FIELDS = ("ip", "time_text", "method", "path", "status", "size", "referre
 
 # What ends the process number in error lines written by the server's main process.
 MAIN_PROCESS_MARKER = "#1:"
+# The one spelling of an error entry: date, time, level, event number and text.
+CANONICAL_ERROR_LINE = '"%s %s %s %s #1: %s",'
 
 
 def extract_access_fields(lines: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def parse_error_lines(lines: DataFrame) -> DataFrame:
         with_computed(lines, "_head", words(sections[0]))
         .withColumns(fields)
         .withColumn("parsed", F.get(head, F.when(marked, 3).otherwise(2)).isNotNull())
-        .withColumn("canonical", F.format_string(f'"%s %s %s %s {MAIN_PROCESS_MARKER} %s",', *fields))
+        .withColumn("canonical", F.format_string(CANONICAL_ERROR_LINE, *fields))
         .drop("_head")
     )
 

@@ -12,7 +12,9 @@ from threatsift.runtime import job_folder, materialize
 from threatsift.sources.exports import report
 
 
-def served_count_skew(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def served_count_skew(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Show which verdicts change when the URL hit count stands in for the failed-login streak.
 
     The web model learns from the streak, but the relayed feed is scored with the hit count.
@@ -25,7 +27,7 @@ def served_count_skew(spark: SparkSession, data_dir: str, *, rules: Rules = DEFA
 def verdict_class_report(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Report precision, recall and F1 of hit-count verdicts, taking streak verdicts as the truth."""
+    """Report precision, recall and F1 of hit-count verdicts, with streak verdicts as the truth."""
     return metrics.class_report(_served_verdicts(Site(spark, data_dir, rules)), WEB_CLASSES)
 
 
@@ -66,7 +68,7 @@ def flood_threshold_sweep(
     thresholds: tuple[int, ...] = (25, 50, 100, 200, 400),
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Measure the flood rule at several thresholds against the labels recorded with the captures."""
+    """Measure the flood rule at several thresholds against the captures' recorded labels."""
     recorded = F.col("recorded_label")
     judged = Site(spark, data_dir, rules).counted_records().where(recorded.isin(0, 1))
     cutoffs = {threshold: threshold for threshold in thresholds}
@@ -76,4 +78,5 @@ def flood_threshold_sweep(
 
 
 def _served_verdicts(site: Site) -> DataFrame:
-    return site.served_requests().select("ingest_seq", "label", F.col("served_label").alias("prediction"))
+    served = site.served_requests().withColumnRenamed("served_label", "prediction")
+    return served.select("ingest_seq", "label", "prediction")

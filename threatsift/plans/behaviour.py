@@ -34,7 +34,9 @@ def batch_request_counts(
 ) -> DataFrame:
     """Count requests per source a relayed list at a time, up to the latest time seen so far."""
     packets = Site(spark, data_dir, rules).relayed_packets()
-    return packets.select("ingest_seq", "pos", "src_ip", "event_time", "window_end", "count", "label")
+    return packets.select(
+        "ingest_seq", "pos", "src_ip", "event_time", "window_end", "count", "label"
+    )
 
 
 def brute_force_episodes(

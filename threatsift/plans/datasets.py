@@ -46,7 +46,7 @@ def label_requests_with_streaks(
 
     Writes it as CSV with the header `logs,count,label` to `labelled_requests`.
     """
-    requests = Site(spark, data_dir, rules).four_class_requests()
+    requests = Site(spark, data_dir, rules).four_class_requests("logs")
     labelled = requests.select("ingest_seq", "ip", "logs", "count", "label")
     return _export_labelled(labelled, job_folder(spark, output_dir))
 
@@ -63,8 +63,9 @@ def merge_packet_captures(
     records = packet_logs.structure_records(tables.read("packet_records"))
     # Line breaks in valid JSON can only stand between tokens, where a space does as well.
     one_line = F.translate("message", "\r\n", "  ").alias("message")
-    timed = records.select("ingest_seq", "capture_set", "event_time", "label", one_line)
-    timed = timed.where(F.col("event_time").isNotNull()).withColumn("micros", F.unix_micros("event_time"))
+    micros = F.unix_micros("event_time").alias("micros")
+    timed = records.where(F.col("event_time").isNotNull())
+    timed = timed.select("ingest_seq", "capture_set", "event_time", "label", one_line, micros)
     in_time = OrderedGroups([], ["micros", "ingest_seq"], tables.rows("packet_records"))
     placed = materialize(in_time.row_number(timed, "place"), "packets")
 

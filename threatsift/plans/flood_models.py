@@ -29,7 +29,8 @@ def train_flood_model(
     """Train the flood classifier on sliding request counts, test it, and save it for serving."""
     classifier, rows = served.fit_flood(Site(spark, data_dir, rules), seed)
     experiment = Experiment(spark, output_dir, FLOOD_MODEL, PACKET_CLASSES)
-    return experiment.finish_holdout(classifier, rows).select(*_PACKET_COLUMNS, "is_test", "prediction")
+    scored = experiment.finish_holdout(classifier, rows)
+    return scored.select(*_PACKET_COLUMNS, "is_test", "prediction")
 
 
 def validate_flood_model(

@@ -36,7 +36,8 @@ def score_statements(
 ) -> DataFrame:
     """Classify relayed database statements: the allowlist first, then the model of their route."""
     site = Site(spark, data_dir, rules)
-    routed = database_logs.route_statements(relay.statements(site.tables.read("relay_lines")), rules)
+    statements = relay.statements(site.tables.read("relay_lines"))
+    routed = database_logs.route_statements(statements, rules)
     scored = load_judge(site, models_dir, STATEMENT_MODELS).statements(routed)
     return scored.select("ingest_seq", F.col("statement").alias("log"), "route", "prediction")
 

@@ -51,7 +51,8 @@ def fit_xss(site: Site, seed: int = DEFAULT_SEED) -> tuple[Classifier, DataFrame
 
 def fit_flood(site: Site, seed: int = DEFAULT_SEED) -> tuple[Classifier, DataFrame]:
     """The flood model, and the training capture marked with `is_test`."""
-    packets = site.counted_records("train").select("ingest_seq", "event_time", "src_ip", "count", "label")
+    packets = site.counted_records("train")
+    packets = packets.select("ingest_seq", "event_time", "src_ip", "count", "label")
     rows = holdout(materialize(packets, "packets"), PACKET_TEST_SHARE, seed)
     return recipes.fit_flood_forest(training_part(rows), seed), rows
 
@@ -64,7 +65,9 @@ _FITTERS = {
 }
 
 
-def load_judge(site: Site, models_dir: str | None, names: Sequence[str] = SERVED_MODELS) -> ModelJudge:
+def load_judge(
+    site: Site, models_dir: str | None, names: Sequence[str] = SERVED_MODELS
+) -> ModelJudge:
     """Load the named models, failing if one is missing from `models_dir`.
 
     With no folder at all, as on a first try, the models are fitted and saved to scratch space

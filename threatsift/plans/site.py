@@ -24,7 +24,7 @@ from threatsift.sources.tables import LogTables
 
 DEFAULT_RULES = Rules()
 
-_LABELLING_COLUMNS = ("ingest_seq", "ip", "url", "status", "referrer", "logs")
+_LABELLING_COLUMNS = ("ingest_seq", "ip", "url", "status", "referrer")
 
 
 class Site:
@@ -56,7 +56,7 @@ class Site:
         return materialize(web_counters.login_bursts(self.login_requests(), self.rules), "bursts")
 
     def three_class_requests(self) -> DataFrame:
-        requests = self.requests().select(*_LABELLING_COLUMNS, "event_time")
+        requests = self.requests().select(*_LABELLING_COLUMNS, "logs", "event_time")
         return web_counters.label_without_bursts(requests, self.login_bursts(), self.rules)
 
     def four_class_requests(self, *also: str) -> DataFrame:
@@ -65,13 +65,12 @@ class Site:
 
     def four_class_training_set(self) -> DataFrame:
         """Stored, because training reads it many times."""
-        requests = self.four_class_requests().select("ingest_seq", "logs", "count", "label")
+        requests = self.four_class_requests("logs").select("ingest_seq", "logs", "count", "label")
         return materialize(requests, "labelled")
 
     def served_requests(self) -> DataFrame:
         """Four-class requests with the `served_label` that `prior` gives in place of the streak."""
-        labelled = self.four_class_requests().drop("logs")
-        served = web_counters.prior_hits(labelled, self.access_rows)
+        served = web_counters.prior_hits(self.four_class_requests(), self.access_rows)
         return served.withColumn("served_label", self.rules.four_class_label(F.col("prior")))
 
     def routed_statements(self) -> DataFrame:
@@ -123,7 +122,8 @@ class Site:
 
     def examples(self, corpus: str, attack: int) -> DataFrame:
         """One labelled corpus. Stored, because training reads it many times."""
-        return materialize(corpus_examples(self.tables.read("payload_records"), corpus, attack), "corpus")
+        records = self.tables.read("payload_records")
+        return materialize(corpus_examples(records, corpus, attack), "corpus")
 
     def detections(self, judge: Judge | None = None, keep_text: bool = True) -> DataFrame:
         detector = Detector(self.rules, judge, keep_text)

@@ -10,7 +10,9 @@ from threatsift.rules import Rules
 from threatsift.sources.tables import LogTables
 
 
-def route_statements(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def route_statements(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Apply the allowlist and the keyword router that decide which model sees a statement."""
     routed = Site(spark, data_dir, rules).routed_statements()
     return routed.select("ingest_seq", "event_time", "statement", "route")

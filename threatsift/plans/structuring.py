@@ -42,7 +42,8 @@ def structure_error_log(
     """
     folder = job_folder(spark, output_dir)
     lines = web_logs.parse_error_lines(LogTables(spark, data_dir).read("error_lines"))
-    entries, skipped = lines.where("parsed"), lines.where("not parsed").select("ingest_seq", "message")
+    entries = lines.where("parsed")
+    skipped = lines.where("not parsed").select("ingest_seq", "message")
     in_parallel(
         spark,
         lambda: exports.write_text_lines(entries, "canonical", f"{folder}/canonical"),

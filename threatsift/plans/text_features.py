@@ -99,7 +99,7 @@ def _token_rows(payloads: DataFrame, tokenized: Column, signatures: Sequence[str
 def _request_vectors(site: Site):
     """Labelled requests with the text part of their features, and the stages that made it."""
     text = recipes.request_features(site.tables.stop_words(), with_count=False)
-    requests = site.four_class_requests().select("ingest_seq", "logs", "count", "label")
+    requests = site.four_class_requests("logs").select("ingest_seq", "logs", "count", "label")
     documents = materialize(text.with_terms(requests).drop("logs"), "terms")
     fitted = text.fit(documents)
     return fitted.transform(documents), fitted

@@ -86,14 +86,14 @@ def preprocess_log_streams(
         records = LogTables(spark, data_dir).stream("topic_records", stream.files_per_batch)
         return shipping.topic_lines(records, topic)
 
-    columns = ("ingest_seq", "topic", "log_entry")
-    web = web_logs.flatten_access_lines(lines(shipping.WEB_TOPIC)).select(*columns)
-    database = database_logs.flatten_statement_lines(lines(shipping.DATABASE_TOPIC)).select(*columns)
+    web = web_logs.flatten_access_lines(lines(shipping.WEB_TOPIC))
+    database = database_logs.flatten_statement_lines(lines(shipping.DATABASE_TOPIC))
+    entries = merge_feeds(web, database).select("ingest_seq", "topic", "log_entry")
     with StreamJob(spark, output_dir, stream) as job:
         job.append("web", web.select("log_entry"), "text")
         job.append("database", database.select("log_entry"), "text")
-        job.append("journal", web.union(database), "parquet")
-        job.echo(web.union(database))
+        job.append("journal", entries, "parquet")
+        job.echo(entries)
     return job.read("journal", "ingest_seq bigint, topic string, log_entry string")
 
 
@@ -122,6 +122,6 @@ def forward_tagged_feed(
 
 
 def _folder_name(topic: Column) -> Column:
-    """The topic if any file system can take it as a name, else a safe name that is still its own."""
+    """The topic if every file system can take it as a name, else a safe name of its own."""
     plain = F.substring(F.regexp_replace(topic, r"[^a-z0-9.-]", "_"), 1, 100)
     return F.when(plain == topic, topic).otherwise(F.concat_ws("-", plain, F.md5(topic)))

@@ -10,8 +10,8 @@ _PARTITION_BITS = 16
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Follow a topic from its start, in the layout of the `topic_records` table."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return as_topic_records(spark.readStream.format("kafka").options(**options).load())
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return as_topic_records(reader.load(subscribe=topic, startingOffsets="earliest"))
 
 
 def as_topic_records(consumed: DataFrame) -> DataFrame:

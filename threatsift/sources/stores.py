@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatsift.functions.times import utc_date
+from threatsift.operators.merging import merge_feeds
 from threatsift.operators.techniques import TECHNIQUE_COLUMNS, attach_techniques
 from threatsift.rules import DATABASE_FEED, PACKET_FEED, WEB_FEED
 from threatsift.runtime import cached, small_frame
 from threatsift.sources import filesystem
 
 TECHNIQUE_SCHEMA = ", ".join(f"{name} string" for name in TECHNIQUE_COLUMNS)
-# What identifies a stored detection and what was found, without the line or the technique's details.
+# A stored detection without its line and its technique's details.
 VERDICT_COLUMNS = (
     "event_type",
     "ingest_seq",
@@ -32,7 +33,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class KeyedTable:
     """A plain Parquet folder with one row per key, written by one job at a time.
 
-    A key must always fall into the same partition. Every write can be repeated safely.
+    A key must always fall into the same partition, and partition values must be dates, numbers or
+    plain names. Every write can be repeated safely.
     """
 
     def __init__(
@@ -86,9 +88,9 @@ class KeyedTable:
         if filesystem.read_text(self.spark, self._staged_flag):
             self._publish()
 
-    def _publish(self, further_rows: DataFrame | None = None) -> None:
+    def _publish(self, *further_rows: DataFrame) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staged_rows)
-        self.replace_partitions(staged if further_rows is None else staged.unionByName(further_rows))
+        self.replace_partitions(merge_feeds(staged, *further_rows))
         filesystem.write_text(self.spark, self._staged_flag, "")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
@@ -98,11 +100,11 @@ class KeyedTable:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _partition_folder(self) -> Column:
-        levels = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        ]
-        return F.concat_ws("/", F.lit(self.path), *levels)
+        levels = [F.lit(self.path)]
+        for name in self.partition_by:
+            value = F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION))
+            levels += [F.lit(f"/{name}="), value]
+        return F.concat(*levels)
 
 
 class DetectionStore(KeyedTable):
@@ -128,7 +130,10 @@ class DetectionStore(KeyedTable):
     @staticmethod
     def rows_for(detections: DataFrame, segment: int | Column = 0) -> DataFrame:
         """Detections in the layout of the store."""
-        placed = {"event_date": utc_date(F.col("event_time")), "segment": F.lit(segment).cast("bigint")}
+        placed = {
+            "event_date": utc_date(F.col("event_time")),
+            "segment": F.lit(segment).cast("bigint"),
+        }
         return attach_techniques(detections).withColumns(placed)
 
 
@@ -152,10 +157,10 @@ class RelayStore(KeyedTable):
         )
 
     def rows_for(self, events: DataFrame, segment: int) -> DataFrame:
-        kind = F.col("event_type")
+        is_known = F.col("event_type").isin(WEB_FEED, DATABASE_FEED, PACKET_FEED)
         placed = {
             "received_date": utc_date(F.col("received_at")),
-            "feed": F.when(kind.isin(WEB_FEED, DATABASE_FEED, PACKET_FEED), kind).otherwise("other"),
+            "feed": F.when(is_known, F.col("event_type")).otherwise("other"),
             "segment": F.lit(segment).cast("bigint"),
         }
         return attach_techniques(events).withColumns(placed).select(*self._columns)

@@ -77,7 +77,7 @@ class LogTables:
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def stop_words(self) -> tuple[str, ...]:
-        """The hand-kept stop words. They become part of each saved model, so the list is bounded."""
+        """The hand-kept stop words. They are saved with each model, so the list is bounded."""
         words = self.scan("stop_words").where(F.col("word").isNotNull()).distinct()
         listed = words.limit(MAX_STOP_WORDS + 1).collect()
         if len(listed) > MAX_STOP_WORDS:

@@ -6,12 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions.times import DAY, period_number, utc_date
 from threatsift.operators import web_counters
-from threatsift.operators.detections import Detector, RawLogs
+from threatsift.operators.detections import Detector, RawLogs, as_streaks
 from threatsift.operators.flood_windows import trailing_counts
 from threatsift.operators.merging import merge_feeds
 from threatsift.operators.packet_logs import echo_direction
@@ -55,19 +55,21 @@ class DailyLoader:
         """All days with lines, ascending. Reads only the two numeric columns of each log."""
         day = period_number(F.col("received_at"), DAY).alias("day")
         access, *others = map(self.tables.scan, RawLogs._fields)
-        lines = merge_feeds(access.select(day, "ingest_seq"), *[other.select(day) for other in others])
-        days = lines.groupBy("day").agg(
+        lines = merge_feeds(access, *[other.drop("ingest_seq") for other in others])
+        days = lines.groupBy(day).agg(
             F.count("*").alias("lines"),
-            F.min("ingest_seq").alias("first"),
+            F.min("ingest_seq").alias("first_access_seq"),
             F.max("ingest_seq").alias("last"),
         )
         so_far = Window.orderBy("day")
         earlier_last = F.max("last").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
-        in_order = F.coalesce(F.col("first") > earlier_last, F.lit(True))
-        listed = days.select(
-            "day", F.lag("day").over(so_far), "lines", F.sum("lines").over(so_far), "first", in_order
-        )
-        return [Delivery(*row) for row in sorted(listed.collect())]
+        history = {
+            "previous_day": F.lag("day").over(so_far),
+            "lines_so_far": F.sum("lines").over(so_far),
+            "in_order": F.coalesce(F.col("first_access_seq") > earlier_last, F.lit(True)),
+        }
+        listed = days.withColumns(history).drop("last").orderBy("day")
+        return [Delivery(**row.asDict()) for row in listed.collect()]
 
     def is_loaded(self, delivery: Delivery) -> bool:
         recorded = filesystem.read_text(self.spark, self._record(delivery.day, "finished"))
@@ -76,65 +78,72 @@ class DailyLoader:
     def load(self, delivery: Delivery) -> None:
         """Add a day's detections and revise those it affects. Repeating a load changes nothing."""
         log.info("Loading %d lines of %s", delivery.lines, _as_date(delivery.day))
-        start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (delivery.day, delivery.day + 1))
+        start, end = (F.timestamp_seconds(F.lit((delivery.day + n) * DAY)) for n in (0, 1))
         on_day = (F.col("received_at") >= start) & (F.col("received_at") < end)
         logs = RawLogs(*[self.tables.scan(name).where(on_day) for name in RawLogs._fields])
 
         self.store.recover()
         stored = self.store.read()
         with short_lived_scratch(self.spark):
-            changes = in_parallel(
+            found = in_parallel(
                 self.spark,
                 lambda: self._web(logs.access_lines, stored, delivery),
                 lambda: self._network(logs.icmp_lines, stored, delivery),
                 lambda: self.detector.database(logs.query_lines),
             )
             loaded_before = stored.where(F.col("segment") == delivery.day)
-            news = _unless_stored(merge_feeds(*changes), loaded_before)
-            self.store.upsert(self.store.rows_for(news, F.coalesce("segment", F.lit(delivery.day))))
-        filesystem.write_text(self.spark, self._record(delivery.day, "finished"), str(delivery.lines_so_far))
+            changes = _unless_stored(merge_feeds(*found), loaded_before)
+            segment = F.coalesce("segment", F.lit(delivery.day))
+            self.store.upsert(self.store.rows_for(changes, segment))
+        finished = self._record(delivery.day, "finished")
+        filesystem.write_text(self.spark, finished, str(delivery.lines_so_far))
 
     def _web(self, lines: DataFrame, stored: DataFrame, delivery: Delivery) -> DataFrame:
         """The day's web detections, and any stored ones whose streak the day's lines alter."""
-        bound = delivery.lines
         if delivery.in_order:
-            carried, overtaken = self._open_streaks(delivery.previous_day), None
-        else:
-            earlier = stored.where((F.col("event_type") == WEB_FEED) & (F.col("segment") < delivery.day))
-            comes_after = F.col("ingest_seq") > delivery.first_access_seq
-            carried = web_counters.open_streaks(_as_streaks(earlier.where(~comes_after)))
-            overtaken = earlier.where(comes_after)
-            lines = merge_feeds(lines, overtaken.select("ingest_seq", F.col("log_entry").alias("message")))
-            bound += overtaken.count()
-        found = materialize(self.detector.web(lines, bound, carried), "requests")
-        still_open = web_counters.open_streaks(_as_streaks(found), carried)
+            return self._streaks(lines, self._open_streaks(delivery.previous_day), delivery)
+
+        # Stored requests that follow the day's first one in arrival order are judged again.
+        earlier = stored.where(_is_feed(WEB_FEED) & (F.col("segment") < delivery.day))
+        follows = F.col("ingest_seq") > delivery.first_access_seq
+        carried = web_counters.open_streaks(as_streaks(earlier.where(~follows)))
+        overtaken = earlier.where(follows).withColumnRenamed("log_entry", "message")
+        together = merge_feeds(lines, overtaken.select("ingest_seq", "message"))
+        found = self._streaks(together, carried, delivery, overtaken.count())
+        unchanged = F.col("count").eqNullSafe(F.col("stored_count"))
+        return _beside_stored(found, overtaken).where(~unchanged)
+
+    def _streaks(
+        self, lines: DataFrame, carried: DataFrame, delivery: Delivery, stored_lines: int = 0
+    ) -> DataFrame:
+        found = materialize(self.detector.web(lines, delivery.lines + stored_lines, carried))
+        still_open = web_counters.open_streaks(as_streaks(found), carried)
         still_open.write.parquet(self._record(delivery.day, "open_streaks"), "overwrite")
-        if overtaken is None:
-            return found
-        return _beside_stored(found, overtaken).where(~F.col("count").eqNullSafe(F.col("stored_count")))
+        return found
 
     def _network(self, lines: DataFrame, stored: DataFrame, delivery: Delivery) -> DataFrame:
         """The day's packet detections, and stored ones into whose window a new packet falls."""
         seconds, time = self.detector.rules.window_seconds, F.col("event_time")
+        period = period_number(time, seconds).alias("period")
         packets = materialize(self.detector.packets_in(lines), "packets")
         reach = F.array(*[F.timestamp_add("SECOND", F.lit(n * seconds), time) for n in (-1, 0, 1)])
         nearby = packets.select("src_ip", F.explode(reach).alias("event_time"))
-        dates = [day for (day,) in nearby.select(utc_date(time)).distinct().collect()]
+        nearby = nearby.select("src_ip", period, utc_date(time).alias("date")).distinct()
+        dates = [row.date for row in nearby.select("date").distinct().collect()]
 
-        period = period_number(time, seconds).alias("period")
-        in_reach = (F.col("event_type") == PACKET_FEED) & F.col("event_date").isin(dates)
-        on_dates = stored.where(in_reach & (F.col("segment") != delivery.day))
+        others = stored.where(_is_feed(PACKET_FEED) & (F.col("segment") != delivery.day))
+        on_dates = others.where(F.col("event_date").isin(dates))
         neighbours = (
             on_dates.withColumnsRenamed({"source_ip": "src_ip", "log_entry": "message"})
             .select("*", period, echo_direction(F.col("message")).alias("icmp_type"))
-            .join(nearby.select("src_ip", period).distinct(), ["src_ip", "period"], "left_semi")
+            .join(nearby, ["src_ip", "period"], "left_semi")
         )
         together = packets.unionByName(neighbours.select(*packets.columns))
         counted = trailing_counts(together, seconds, delivery.lines + on_dates.count())
         # New packets only ever raise a count. Neighbours at the edge lack part of their window and
         # come out too low, which marks them as unaffected.
         found = _beside_stored(self.detector.counted_packets(counted), neighbours)
-        return found.where(F.col("stored_count").isNull() | (F.col("count") > F.col("stored_count")))
+        return found.where(F.col("count") > F.coalesce("stored_count", F.lit(-1)))
 
     def _open_streaks(self, day: int | None) -> DataFrame:
         if day is None:
@@ -153,12 +162,13 @@ def _beside_stored(found: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _unless_stored(found: DataFrame, stored: DataFrame) -> DataFrame:
-    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in ("event_type", "ingest_seq", "count")]
+    compared = ("event_type", "ingest_seq", "count", "prediction")
+    same = [F.expr(f"found.{name} <=> stored.{name}") for name in compared]
     return found.alias("found").join(stored.alias("stored"), same, "left_anti")
 
 
-def _as_streaks(detections: DataFrame) -> DataFrame:
-    return detections.withColumnsRenamed({"source_ip": "ip", "count": "streak"})
+def _is_feed(feed: str) -> Column:
+    return F.col("event_type") == feed
 
 
 def _as_date(day: int) -> date:

@@ -46,7 +46,7 @@ def test_a_dominant_client_is_split_when_clients_are_too_many_to_broadcast(
 ):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            runtime.BROADCAST_BYTES_SETTING: "1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -62,6 +62,12 @@ def test_a_dominant_client_is_split_when_clients_are_too_many_to_broadcast(
     assert "skew=true" in plan_of(folded)
 
 
+def test_the_lookup_is_broadcast_even_if_the_other_side_looks_smaller(spark, plan_of):
+    exploded = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(99_999))).alias("id"))
+    joined = exploded.join(runtime.as_lookup(spark.range(1_000), "ids"), "id")
+    assert "BroadcastHashJoin Inner BuildRight" in plan_of(joined)
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with runtime.short_lived_scratch(spark):
         (stored,) = runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3)))

@@ -87,8 +87,11 @@ def ngrams(tokens: Column, longest: int) -> Column:
     """Every run of one to `longest` adjacent tokens, joined by single spaces."""
 
     def runs(items: Column, length: int) -> Column:
+        def run_from(first: Column, place: Column) -> Column:
+            return F.concat_ws(" ", first, *[F.get(items, place + n) for n in range(1, length)])
+
         starts = F.slice(items, 1, F.greatest(F.size(items) - (length - 1), F.lit(0)))
-        return F.transform(starts, lambda _, i: F.array_join(F.slice(items, i + 1, length), " "))
+        return F.transform(starts, run_from)
 
     def all_runs(items: Column) -> Column:
         return F.concat(items, *[runs(items, length) for length in range(2, longest + 1)])

@@ -48,7 +48,7 @@ def times(design, dense: np.ndarray) -> np.ndarray:
     height, bands = design
     product = np.zeros((height, dense.shape[1]), dense.dtype)
     for rows, columns, values in bands:
-        product[rows] = np.einsum("rc,rco->ro", values, dense.take(columns, axis=0))
+        product[rows] = (values[:, None] @ dense.take(columns, axis=0))[:, 0]
     return product
 
 

@@ -16,6 +16,7 @@ size, such as the size of the table it was parsed from; without it the input is
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -144,9 +145,11 @@ def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame
     sample = sorted(map(tuple, rows.select(*order).sample(share, seed=0).collect()))
     cuts = sorted({sample[len(sample) * i // slices] for i in range(1, slices)}) if sample else []
 
-    listed = ", ".join("struct(" + ", ".join(f"{part}L" for part in cut) + ")" for cut in cuts)
-    cut_points = F.expr(f"array({listed})")
-    position = F.struct(*[F.col(name).cast("bigint") for name in order])
+    # As one JSON text, which Spark folds into a constant far faster than thousands of literals.
+    listed = json.dumps([dict(zip(order, cut, strict=True)) for cut in cuts])
+    fields = ", ".join(f"`{name}`: bigint" for name in order)
+    cut_points = F.from_json(F.lit(listed), f"array<struct<{fields}>>")
+    position = F.struct(*[F.col(name).cast("bigint").alias(name) for name in order])
     rows, passed = rows.withColumn(_SLICE, F.lit(0)), F.col(_SLICE)
     for power in reversed(range(len(cuts).bit_length())):
         further = passed + 2**power

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threatsift.operators.running import OrderedGroups
 from threatsift.operators.web_logs import client_address
-from threatsift.runtime import materialize
+from threatsift.runtime import as_lookup
 
 DEFAULT_SEED = 42
 MAX_CLASSES = 64
@@ -49,8 +49,7 @@ def client_folds(rows: DataFrame, folds: int) -> DataFrame:
     """Add `client`, `client_rows` and a `fold` that all of a client's rows share.
 
     Clients are dealt from the largest down, forth and back over the folds, so that fold sizes
-    differ by no more than the largest client. The table of clients is stored before the join:
-    Spark then broadcasts it only if it is small, and otherwise splits a dominant client's rows.
+    differ by no more than the largest client.
     """
     keyed = rows.withColumn("_client", F.coalesce(client_address(F.col("logs")), F.lit("")))
     clients = keyed.groupBy("_client").agg(
@@ -62,7 +61,7 @@ def client_folds(rows: DataFrame, folds: int) -> DataFrame:
     ranked = largest_first.row_number(clients, "_rank")
     turn = F.pmod(F.col("_rank") - 1, 2 * folds)
     fold = F.least(turn, 2 * folds - 1 - turn).cast("int").alias("fold")
-    assigned = materialize(ranked.select("_client", "client_rows", fold), "clients")
+    assigned = as_lookup(ranked.select("_client", "client_rows", fold), "clients")
     client = F.nullif(F.col("_client"), F.lit(""))
     return keyed.join(assigned, "_client").withColumn("client", client).drop("_client")
 

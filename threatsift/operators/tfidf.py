@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatsift.runtime import as_lookup
+
 
 def smooth_idf(total_documents: int, documents: Column) -> Column:
     """`ln((1 + N) / (1 + df)) + 1`. Spark's own IDF lacks the last term and zeroes common words."""
@@ -41,13 +43,11 @@ def commonest_terms(statistics: DataFrame, top: int) -> DataFrame:
 
 
 def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and known `term`, with its TF-IDF `weight` at unit length.
-
-    Pass a stored `vocabulary`: Spark then broadcasts it only if it is small, and otherwise splits
-    the rows of very common terms.
-    """
+    """One row per document and known `term`, with its TF-IDF `weight` at unit length."""
     terms = documents.select("ingest_seq", F.explode_outer("terms").alias("term"))
-    known = terms.join(vocabulary.select("term", "idf"), "term").repartition("ingest_seq")
+    known = terms.join(as_lookup(vocabulary.select("term", "idf"), "terms"), "term")
+    # One shuffle by document serves both the sum and the window.
+    known = known.repartition("ingest_seq")
     raw = known.groupBy("ingest_seq", "term").agg(F.sum("idf").alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("ingest_seq")))
     return raw.withColumn("weight", F.col("weight") / length)

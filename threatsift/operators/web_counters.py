@@ -12,6 +12,7 @@ from threatsift.functions.times import MINUTE, is_later_by, utc_floor
 from threatsift.operators.running import BEFORE_ALL_ROWS, OrderedGroups
 from threatsift.operators.web_logs import structure_requests
 from threatsift.rules import Rules
+from threatsift.runtime import as_lookup
 
 OPEN_STREAKS_SCHEMA = "ip string, streak bigint"
 OPEN_VISITS_SCHEMA = "ip string, url string, visit_seq bigint, hits bigint, last_seen timestamp"
@@ -33,7 +34,7 @@ def login_bursts(requests: DataFrame, rules: Rules) -> DataFrame:
 def mark_burst_minutes(requests: DataFrame, bursts: DataFrame) -> DataFrame:
     """Add `in_burst`, true for all that a client requested during one of its `login_bursts`."""
     timed = requests.withColumn("minute_start", utc_floor(F.col("event_time"), MINUTE))
-    joined = timed.join(bursts, ["ip", "minute_start"], "left")
+    joined = timed.join(as_lookup(bursts, "bursts"), ["ip", "minute_start"], "left")
     return joined.select(*requests.columns, F.col("logins").isNotNull().alias("in_burst"))
 
 
@@ -105,7 +106,7 @@ def open_visits(visits: DataFrame, active_since_micros: int) -> DataFrame:
         F.max("visit_seq").alias("visit_seq"), F.max("received_at").alias("last_seen")
     )
     active = latest.where(F.unix_micros("last_seen") >= active_since_micros)
-    return pages.join(active, ["ip", "visit_seq"])
+    return pages.join(as_lookup(active, "visitors"), ["ip", "visit_seq"])
 
 
 def label_without_bursts(requests: DataFrame, bursts: DataFrame, rules: Rules) -> DataFrame:

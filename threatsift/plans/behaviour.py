@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatsift.operators import episodes, web_counters
+from threatsift.operators import episodes
 from threatsift.plans.site import DEFAULT_RULES, Site
 from threatsift.rules import Rules
 
 
 def login_bursts(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find clients that ask for the login page too often within one clock minute."""
-    return web_counters.login_bursts(Site(spark, data_dir, rules).login_requests(), rules)
+    return Site(spark, data_dir, rules).login_bursts()
 
 
 def prior_url_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from threatsift.operators.running import OrderedGroups
 from threatsift.operators.splits import DEFAULT_SEED
 from threatsift.plans.site import DEFAULT_RULES, Site
 from threatsift.rules import Rules
-from threatsift.runtime import in_parallel, job_folder, materialize
+from threatsift.runtime import as_lookup, in_parallel, job_folder, materialize
 from threatsift.sources import exports
 from threatsift.sources.tables import LogTables
 
@@ -70,12 +70,12 @@ def merge_packet_captures(
     placed = materialize(in_time.row_number(timed, "place"), "packets")
 
     sizes = placed.groupBy(F.col("label").alias("class")).agg(F.count("*").alias("label_rows"))
+    sizes = as_lookup(sizes, "labels")
     in_parallel(
         spark,
         lambda: exports.write_text_lines(placed.orderBy("place"), "message", f"{folder}/packets"),
         lambda: exports.write_json_lines(sizes, f"{folder}/label_rows"),
     )
-    sizes = exports.read_json_lines(spark, f"{folder}/label_rows", sizes.schema)
     merged = placed.join(sizes, F.col("label").eqNullSafe(F.col("class")))
     return merged.select("ingest_seq", "place", "capture_set", "event_time", "label", "label_rows")
 

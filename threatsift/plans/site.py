@@ -48,12 +48,9 @@ class Site:
     def requests(self) -> DataFrame:
         return web_logs.structure_requests(self.tables.read("access_lines"))
 
-    def login_requests(self) -> DataFrame:
-        return web_counters.login_requests(self.tables.read("access_lines"), self.rules)
-
     def login_bursts(self) -> DataFrame:
-        """Stored, so that Spark broadcasts it only if it is small and else splits a hot minute."""
-        return materialize(web_counters.login_bursts(self.login_requests(), self.rules), "bursts")
+        logins = web_counters.login_requests(self.tables.read("access_lines"), self.rules)
+        return web_counters.login_bursts(logins, self.rules)
 
     def three_class_requests(self) -> DataFrame:
         requests = self.requests().select(*_LABELLING_COLUMNS, "logs", "event_time")

@@ -64,7 +64,7 @@ def statement_tfidf_features(
     corpus = site.examples(XSS_CORPUS, XSS)
     vocabulary = tfidf.term_statistics(text.with_terms(corpus), corpus.count())
     statements = text.with_terms(site.routed_statements().where(F.col("route") == ROUTE_XSS))
-    return tfidf.term_weights(statements, materialize(vocabulary.select("term", "idf"), "terms"))
+    return tfidf.term_weights(statements, vocabulary)
 
 
 def naive_bayes_parameters(

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from threatsift.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES_SETTING = "spark.threatsift.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -88,12 +90,24 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(df: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute `df` once into a shared Parquet table and read it back.
 
-    Unlike a cache, the table outlives any executor and needs no releasing. Later passes read
-    only the columns they use, and Spark knows the table's true size when it plans a join.
+    Unlike a cache, the table outlives any executor and needs no releasing, and later passes read
+    only the columns they use.
     """
-    path = f"{scratch_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, f"{scratch_folder(df.sparkSession, purpose)}/table")
+
+
+def as_lookup(df: DataFrame, purpose: str) -> DataFrame:
+    """Store the smaller side of a join, and choose the join by its measured size.
+
+    A small table is broadcast. A larger one is shuffled as a plain scan, which is the shape in
+    which adaptive execution can split a key that dominates the other side. Spark's own estimates
+    cannot make this choice: they ignore what parsing, exploding and grouping do to a table's size.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/table"
+    stored = _write_and_read(df, path)
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, None) or DEFAULT_BROADCAST_BYTES)
+    return stored.hint("broadcast" if filesystem.size_in_bytes(spark, path) <= limit else "merge")
 
 
 @contextmanager
@@ -120,3 +134,8 @@ def in_parallel(
         tasks = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, task) for task in tasks]
         return [future.result() for future in running]
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

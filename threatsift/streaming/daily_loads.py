@@ -16,7 +16,7 @@ from threatsift.operators.flood_windows import trailing_counts
 from threatsift.operators.merging import merge_feeds
 from threatsift.operators.packet_logs import echo_direction
 from threatsift.rules import PACKET_FEED, WEB_FEED
-from threatsift.runtime import in_parallel, materialize, short_lived_scratch, small_frame
+from threatsift.runtime import as_lookup, in_parallel, materialize, short_lived_scratch, small_frame
 from threatsift.sources import filesystem
 from threatsift.sources.stores import DetectionStore
 from threatsift.sources.tables import LogTables
@@ -128,7 +128,8 @@ class DailyLoader:
         packets = materialize(self.detector.packets_in(lines), "packets")
         reach = F.array(*[F.timestamp_add("SECOND", F.lit(n * seconds), time) for n in (-1, 0, 1)])
         nearby = packets.select("src_ip", F.explode(reach).alias("event_time"))
-        nearby = nearby.select("src_ip", period, utc_date(time).alias("date")).distinct()
+        nearby = nearby.select("src_ip", period, utc_date(time).alias("date"))
+        nearby = as_lookup(nearby.distinct(), "periods")
         dates = [row.date for row in nearby.select("date").distinct().collect()]
 
         others = stored.where(_is_feed(PACKET_FEED) & (F.col("segment") != delivery.day))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,14 @@ from threatsift.plans import sql
 from threatsift.sources.tables import SCHEMAS
 
 
+@contextmanager
+def side_by_side(run: Callable, cases: Iterable) -> Iterator[dict[object, Future]]:
+    """Start `run(case)` for all cases, a few at a time: jobs on tiny data mostly wait."""
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def add_rows(data_dir: Path, table: str, rows: Sequence[dict] | pa.Table) -> None:
     """Add one file to an input table. Columns that the rows leave out are null."""
     if not isinstance(rows, pa.Table):

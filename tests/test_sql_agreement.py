@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_same_rows, expected_table
+from tests.support import assert_same_rows, expected_table, side_by_side
 from threatsift.cli import find_jobs
 from threatsift.plans import sql
 
 JOBS = find_jobs()
+STATED_IN_SQL = sorted(set(JOBS) & set(sql.available()))
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) & set(sql.available())))
-def test_job_agrees_with_its_sql(spark, small_site, name):
-    assert_same_rows(JOBS[name](spark, small_site).toArrow(), expected_table(name, small_site))
+@pytest.fixture(scope="module")
+def results(spark, small_site):
+    with side_by_side(lambda name: JOBS[name](spark, small_site).toArrow(), STATED_IN_SQL) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_agrees_with_its_sql(results, small_site, name):
+    assert_same_rows(results[name].result(), expected_table(name, small_site))

@@ -4,59 +4,66 @@ from __future__ import annotations
 
 import gzip
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.logs import access, at, echo, unruly_site
-from tests.support import add_rows, assert_same_rows, expected_table, lines_in, records_in, rows_of
-from threatsift.plans import live_counters, live_detection, transport
-from threatsift.streaming import StreamJob, StreamOptions
-
-
-def crash_after_the_work_of_a_batch(monkeypatch) -> None:
-    """Let each batch write all of its outputs and state, then fail before Spark commits it."""
-    start = StreamJob.for_each_batch
-
-    def start_doomed(job, stream, process, **options):
-        def process_and_crash(batch):
-            process(batch)
-            raise ConnectionError
-
-        start(job, stream, process_and_crash, **options)
-
-    monkeypatch.setattr(StreamJob, "for_each_batch", start_doomed)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        live_counters.stream_request_counters,
-        live_counters.stream_hits_with_resets,
-        live_counters.stream_hits_with_expiry,
-        live_counters.stream_flood_verdicts,
-        live_counters.stream_login_bursts,
-        live_detection.stream_threat_dashboard,
-    ],
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    expected_table,
+    lines_in,
+    records_in,
+    rows_of,
+    side_by_side,
 )
-def test_counters_survive_restarts_and_a_replayed_batch(spark, tmp_path, monkeypatch, job):
-    tables, output = unruly_site(), str(tmp_path / "out")
-    resets = [at(9_000), at(9_000), None, at(20_000)]
-    add_rows(tmp_path, "counter_resets", [{"reset_at": time} for time in resets])
-
-    for delivery in (slice(0, 90), slice(90, 150), slice(150, None)):
-        for name, rows in tables.items():
-            add_rows(tmp_path, name, rows[delivery][::-1])
-        if delivery.start == 90:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                crash_after_the_work_of_a_batch(patch)
-                job(spark, tmp_path, output_dir=output)
-        result = job(spark, tmp_path, output_dir=output)
-
-    expected = expected_table(job.__name__, tmp_path)
-    assert expected.num_rows
-    assert_same_rows(result.toArrow(), expected)
+from threatsift.plans import live_counters, live_detection, transport
+from threatsift.streaming import StreamOptions
+
+COUNTING_JOBS = [
+    live_detection.stream_threat_dashboard,
+    live_counters.stream_flood_verdicts,
+    live_counters.stream_request_counters,
+    live_counters.stream_hits_with_resets,
+    live_counters.stream_hits_with_expiry,
+    live_counters.stream_login_bursts,
+]
+
+
+def forget_commit(output: Path, batch: int) -> None:
+    """Leave the job as if it had crashed with a batch fully written, but not yet committed."""
+    commits = output / "checkpoints/batches/commits"
+    (commits / str(batch)).unlink()
+    (commits / f".{batch}.crc").unlink(missing_ok=True)
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, tmp_path_factory):
+    """Each job's folder, and its result after three deliveries of which the second is replayed."""
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in COUNTING_JOBS}
+
+    def run(job):
+        folder, resets = folders[job], [at(9_000), at(9_000), None, at(20_000)]
+        add_rows(folder, "counter_resets", [{"reset_at": time} for time in resets])
+        for batch, delivery in enumerate((slice(0, 90), slice(90, 150), slice(150, None))):
+            for name, rows in unruly_site().items():
+                add_rows(folder, name, rows[delivery][::-1])
+            result = job(spark, folder, output_dir=str(folder / "out"))
+            if batch == 1:
+                forget_commit(folder / "out", batch)
+        return folder, result.toArrow()
+
+    with side_by_side(run, COUNTING_JOBS) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("job", COUNTING_JOBS)
+def test_counters_survive_restarts_and_a_replayed_batch(interrupted_runs, job):
+    folder, result = interrupted_runs[job].result()
+    assert result.num_rows
+    assert_same_rows(result, expected_table(job.__name__, folder))
 
 
 @pytest.mark.parametrize(

@@ -44,7 +44,7 @@ class Descent:
 
     def __init__(self, c: float, width: int, outputs: int, tolerance: float):
         self.c, self.tolerance, self.done = c, tolerance, False
-        # Single precision halves the tasks' work and traffic, unless it is too coarse to stop on.
+        # Single precision halves work and traffic, unless it is too coarse to stop on.
         self.precision = np.float32 if tolerance > 1e-6 else np.float64
         self.best = self.trial = self._gradient = np.zeros((width + 1, outputs))
         self._values, self._history = deque([np.inf], maxlen=4), deque(maxlen=_STEPS_REMEMBERED)
@@ -65,7 +65,7 @@ class Descent:
         if curvature:
             self._rescale(*curvature)
         if (bend := _dot(step, change)) > 0:
-            self._history.append((step, change, bend))
+            self._history.append((step.astype(self.precision), change.astype(self.precision), bend))
         self.best, self._gradient = self.trial, gradient
         self._values.append(value)
         self.done = not gradient.any() or self._values[0] - value <= self.tolerance * value
@@ -76,13 +76,13 @@ class Descent:
         if not self._history:
             direction = self._precondition(gradient)
             return direction * value / (2 * _dot(direction, gradient))
-        direction, shares = gradient.copy(), []
+        direction, shares = gradient.astype(self.precision), []
         for step, change, bend in reversed(self._history):
             shares.append(_dot(step, direction) / bend)
             direction -= shares[-1] * change
         _, change, bend = self._history[-1]
         stretch = bend / _dot(change, self._precondition(change))
-        direction = stretch * self._precondition(direction)
+        direction = (stretch * self._precondition(direction)).astype(self.precision)
         for step, change, bend in self._history:
             direction += (shares.pop() - _dot(change, direction) / bend) * step
         return direction

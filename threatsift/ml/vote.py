@@ -15,6 +15,8 @@ import io
 import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +30,12 @@ from threatsift.ml import blocks
 from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.descent import Descent, descend_together
 from threatsift.ml.features import vector_entries
+from threatsift.runtime import in_parallel, scratch_folder, short_lived_scratch
 
 LANDMARKS = 240
 
+_BATCHES_PER_BLOCK = 2
+
 
 class Member(NamedTuple):
     """One classifier in a vote. `strength` is the smoothing of naive Bayes, and else its C."""
@@ -96,7 +101,7 @@ class VoteFit:
     def __init__(self, rows: DataFrame, width: int, classes: int, balanced: bool):
         entries = dict(zip(("positions", "values"), vector_entries(F.col("features")), strict=True))
         self.rows = rows.withColumns(entries).drop("features")
-        self.members, self.descents, self.kernel, self.blocks = (), {}, None, None
+        self.members, self.descents, self.kernel = (), {}, None
 
         self.sizes = np.zeros(classes)
         self.sums, self.squares = np.zeros((2, width, classes))
@@ -108,8 +113,11 @@ class VoteFit:
         self.class_weights = mean_size / np.maximum(self.sizes, 1) if balanced else np.ones(classes)
 
     def start(self, members: Sequence[Member], tolerance: float) -> None:
+        """Set up a descent for every member but naive Bayes, which the totals already determine."""
         self.members = members
-        for member in members if self.sizes.any() else ():
+        if not self.sizes.any():
+            return
+        for member in members:
             width = len(self.sums)
             if member.kind == KERNEL_SVM:
                 self.kernel = self.kernel or self._fit_kernel()
@@ -119,17 +127,17 @@ class VoteFit:
                 # half of its penalty.
                 c = member.strength / 2 if len(group) == 2 else member.strength
                 self.descents[(*member, group)] = Descent(c, width, len(group), tolerance)
-        self.blocks = self._packed()
 
     def model(self) -> VoteModel:
         return VoteModel({member: self._weights(member) for member in self.members}, self.kernel)
 
-    def _packed(self) -> RDD:
+    def packed(self) -> RDD:
+        """The rows as NumPy blocks. As an RDD, a pass over them needs no query planning."""
         settings = len(self.sums), self.class_weights, self.kernel
 
         def pack(batches):
-            for batch in batches:
-                block = pickle.dumps(blocks.training_block(batch, *settings))
+            while group := list(islice(batches, _BATCHES_PER_BLOCK)):
+                block = pickle.dumps(blocks.training_block(pa.concat_batches(group), *settings))
                 yield pa.RecordBatch.from_pydict({"block": [block]})
 
         packed = self.rows.drop("ingest_seq").mapInArrow(pack, "block binary")
@@ -176,12 +184,25 @@ class VoteFit:
 
 
 def fit_together(fits: Sequence[VoteFit], max_passes: int) -> None:
-    """Finish started fits in shared passes. Their blocks are cached, and rebuilt if lost."""
-    context = fits[0].blocks.context
-    numbered = [fit.blocks.map(lambda block, n=n: (n, block)) for n, fit in enumerate(fits)]
-    tasks = max(context.defaultParallelism, numbered[0].getNumPartitions())
-    shared = context.union(numbered).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        descend_together(shared, [fit.descents for fit in fits], max_passes)
-    finally:
-        shared.unpersist()
+    """Finish started fits in shared passes.
+
+    The blocks are written to shared scratch space first. A lost executor then only has to read
+    them again, and no pass ships the vocabularies that made them to every task.
+    """
+    spark = fits[0].rows.sparkSession
+    context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
+    # A task holds blocks of one training set only, so it returns the gradients of that set only.
+    tasks_per_set = max(1, min(cores, 2 * cores // len(fits)))
+
+    def stored_blocks(number: int) -> RDD:
+        path = f"{scratch_folder(spark, 'blocks')}/blocks"
+        fits[number].packed().map(lambda block: (number, block)).saveAsPickleFile(path, batchSize=1)
+        return context.pickleFile(path, minPartitions=1).coalesce(tasks_per_set)
+
+    with short_lived_scratch(spark):
+        sets = in_parallel(spark, *[partial(stored_blocks, n) for n in range(len(fits))])
+        shared = context.union(sets).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            descend_together(shared, [fit.descents for fit in fits], max_passes)
+        finally:
+            shared.unpersist()

@@ -34,8 +34,8 @@ MAX_STOP_WORDS = 100_000
 
 # Log text compresses so well that this much of a file already keeps one core busy parsing.
 _BYTES_WORTH_A_TASK = 256 * 1024
-# From this many bytes per core on, Spark's own splitting of the files gives every core a share.
-_BYTES_SPARK_SPLITS_AT = 4 * 1024 * 1024
+# From this many bytes per core on, Spark's own splitting of the files beats an extra shuffle.
+_BYTES_SPARK_SPLITS_WELL = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,24 +45,19 @@ class LogTables:
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def read(self, name: str) -> DataFrame:
         """The table, spread over the cores if it is too small for Spark to split."""
-        if not filesystem.exists(self.spark, self.path(name)):
-            return self.scan(name)
         table = self.scan(name)
-        size = filesystem.size_in_bytes(self.spark, self.path(name))
+        size = filesystem.size_in_bytes(self.spark, self._locate(name))
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        if tasks > 1 and size < cores * _BYTES_SPARK_SPLITS_AT // 2:
+        if tasks > 1 and size < cores * _BYTES_SPARK_SPLITS_WELL:
             return table.repartition(tasks, table.columns[0])
         return table
 
-    def rows(self, *names: str) -> int:
-        """The size of the largest of the tables, which Parquet answers without reading a column."""
-        return max(self.scan(name).count() for name in names)
+    def rows(self, name: str) -> int:
+        """The size of a table, which Parquet answers without reading a column."""
+        return self.scan(name).count()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a Parquet table as files are added to it, oldest file first.
@@ -86,11 +81,15 @@ class LogTables:
 
     def scan(self, name: str) -> DataFrame:
         """The table as it lies in its files."""
-        if filesystem.exists(self.spark, self.path(name)):
-            reader = self.spark.read.schema(SCHEMAS[name])
-            return reader.parquet(self.path(name), recursiveFileLookup=True)
-        raw = f"{self.folder}/{name}"
-        if not filesystem.exists(self.spark, raw):
-            raise FileNotFoundError(f"Found neither {self.path(name)} nor {raw}")
+        path = self._locate(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
         read = files.read_payload_csv if name == "payload_records" else files.read_lines
-        return files.as_table(read(self.spark, raw), SCHEMAS[name])
+        return files.as_table(read(self.spark, path), SCHEMAS[name])
+
+    def _locate(self, name: str) -> str:
+        table, raw_files = f"{self.folder}/{name}.parquet", f"{self.folder}/{name}"
+        for path in (table, raw_files):
+            if filesystem.exists(self.spark, path):
+                return path
+        raise FileNotFoundError(f"Found neither {table} nor {raw_files}")

@@ -56,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument(
-            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
         )
         _add_flags(command, job)
     return parser
@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("threatsift").setLevel(logging.INFO)
 
-    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    spark = build_session(args.master, dict(args.conf))
     try:
         result = args.job(spark, args.data_dir, **_chosen(args.job, args))
     except FileNotFoundError as missing:
@@ -117,6 +117,13 @@ def _chosen(target: Callable, args: argparse.Namespace) -> dict[str, Any]:
     return chosen
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)

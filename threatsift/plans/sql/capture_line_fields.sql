@@ -1,3 +1,4 @@
+-- The captured texts of each echo line as g, which is null unless the line is readable.
 WITH typed AS (
     SELECT *, CASE
         WHEN contains(message, 'echo request') THEN 'request'

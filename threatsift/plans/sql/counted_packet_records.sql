@@ -1,3 +1,4 @@
+-- Labelled packets with their trailing request count within their own capture set.
 WITH packets AS (
     SELECT * FROM load_packet_records WHERE src_ip IS NOT NULL AND event_time IS NOT NULL
 )

@@ -1,3 +1,4 @@
+-- Rule detections with the five technique columns.
 SELECT
     detections.*,
     prediction NOT IN ('normal', 'Normal') AS is_threat,

@@ -1,3 +1,4 @@
+-- The captured texts of each flattened web line as g, which is null on a miss.
 SELECT ingest_seq, CASE WHEN groups.ip <> '' THEN groups END AS g
 FROM (
     SELECT ingest_seq, regexp_extract(

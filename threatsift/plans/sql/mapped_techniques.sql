@@ -1,3 +1,4 @@
+-- Verdicts with the id, name, tactics and mitigations of their ATT&CK technique.
 SELECT *, 'https://attack.mitre.org/techniques/' || mitre_id || '/' AS mitre_url
 FROM (VALUES
     ('SQL Injection', 'T1190', 'Exploit Public-Facing Application',

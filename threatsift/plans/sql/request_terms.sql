@@ -1,3 +1,4 @@
+-- One row per occurrence of a word or word pair in a request, stop words removed.
 WITH words AS (
     SELECT ingest_seq, unnest(tokens) AS word, generate_subscripts(tokens, 1) AS place
     FROM (

@@ -34,7 +34,12 @@ PROFILE_OF_USER = r"/profile\?user_id=\d"
 
 @dataclass(frozen=True)
 class Rules:
-    """The site's detection settings. Methods on web requests read `url`, `status`, `referrer`."""
+    """The site's detection settings. Methods on web requests read `url`, `status`, `referrer`.
+
+    More than `burst_limit` logins in a clock minute are a burst, and at least `streak_threshold`
+    failed ones in a row are brute force. At least `flood_threshold` echo requests within
+    `window_seconds` are a flood. A statement that matches an `allowlist` pattern is never judged.
+    """
 
     login_url: str = "/vulnerable_login"
     suspicious_statuses: tuple[int, ...] = (403, 404, 405, 500)

@@ -68,6 +68,11 @@ def test_the_lookup_is_broadcast_even_if_the_other_side_looks_smaller(spark, pla
     assert "BroadcastHashJoin Inner BuildRight" in plan_of(joined)
 
 
+def test_landmarks_are_drawn_before_a_class_is_shuffled(spark, plan_of):
+    rows = spark.range(100_000, numPartitions=4).selectExpr("id as ingest_seq", "id % 2 as label")
+    assert "row_number(), 240, Partial" in plan_of(splits.draw_per_label(rows, 240))
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with runtime.short_lived_scratch(spark):
         (stored,) = runtime.in_parallel(spark, lambda: runtime.materialize(spark.range(3)))

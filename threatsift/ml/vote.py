@@ -23,13 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml import blocks
 from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.descent import Descent, descend_together
 from threatsift.ml.features import vector_entries
+from threatsift.operators.splits import draw_per_label
 from threatsift.runtime import in_parallel, scratch_folder, short_lived_scratch
 
 LANDMARKS = 240
@@ -163,10 +164,8 @@ class VoteFit:
 
     def _fit_kernel(self) -> dict[str, np.ndarray]:
         """Pick landmarks evenly from the classes, and whiten the similarities to them."""
-        # Spark applies this rank limit within each partition, before it shuffles by label.
-        drawn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("ingest_seq")))
         per_class = LANDMARKS // int(np.count_nonzero(self.sizes))
-        chosen = self.rows.withColumn("drawn", drawn).where(F.col("drawn") <= per_class).toArrow()
+        chosen = draw_per_label(self.rows, per_class).toArrow()
         chosen = chosen.sort_by("ingest_seq").combine_chunks().to_batches()[0]
         cells = rows, columns, values = blocks.entries(chosen["positions"], chosen["values"])
         used, places = np.unique(columns, return_inverse=True)

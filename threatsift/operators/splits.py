@@ -66,6 +66,15 @@ def client_folds(rows: DataFrame, folds: int) -> DataFrame:
     return keyed.join(assigned, "_client").withColumn("client", client).drop("_client")
 
 
+def draw_per_label(rows: DataFrame, size: int) -> DataFrame:
+    """Up to `size` pseudo-random rows of each label.
+
+    For sizes up to a thousand, Spark cuts every partition to that size before it shuffles by label.
+    """
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("ingest_seq")))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_rank")
+
+
 def class_balance(rows: DataFrame) -> DataFrame:
     """Per label, its `requests`, their `share`, and the `weight` that evens out the classes."""
     sizes = rows.groupBy("label").agg(F.count("*").alias("requests"))

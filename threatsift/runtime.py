@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -93,21 +94,31 @@ def materialize(df: DataFrame, purpose: str = "rows") -> DataFrame:
     Unlike a cache, the table outlives any executor and needs no releasing, and later passes read
     only the columns they use.
     """
-    return _write_and_read(df, f"{scratch_folder(df.sparkSession, purpose)}/table")
+    path = f"{scratch_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def as_lookup(df: DataFrame, purpose: str) -> DataFrame:
     """Store the smaller side of a join, and choose the join by its measured size.
 
+    Spark's own estimates cannot make this choice: they ignore what parsing, exploding and grouping
+    do to a table's size.
+    """
+    return sized_for_join(materialize(df, purpose))
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Hint how to join a table that `materialize` returned, by the size of its files.
+
     A small table is broadcast. A larger one is shuffled as a plain scan, which is the shape in
-    which adaptive execution can split a key that dominates the other side. Spark's own estimates
-    cannot make this choice: they ignore what parsing, exploding and grouping do to a table's size.
+    which adaptive execution can split a key that dominates the other side.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/table"
-    stored = _write_and_read(df, path)
+    spark = stored.sparkSession
+    folders = {unquote(file.rpartition("/")[0]) for file in stored.inputFiles()}
+    size = sum(filesystem.size_in_bytes(spark, folder) for folder in folders)
     limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, None) or DEFAULT_BROADCAST_BYTES)
-    return stored.hint("broadcast" if filesystem.size_in_bytes(spark, path) <= limit else "merge")
+    return stored.hint("broadcast" if size <= limit else "merge")
 
 
 @contextmanager
@@ -134,8 +145,3 @@ def in_parallel(
         tasks = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, task) for task in tasks]
         return [future.result() for future in running]
-
-
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatsift.llm import corpus, language, mixing, repetition, url_filter, warc
+from threatsift.llm import (
+    corpus,
+    embedding_dedup,
+    jaccard,
+    language,
+    maxent,
+    mixing,
+    repetition,
+    url_filter,
+    warc,
+)
 from threatsift.llm.tasks import Columns, annotate
 from threatsift.llm.words import word_count
 from threatsift.runtime import job_folder, materialize, small_frame
@@ -66,6 +76,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by cosines of 0.98 or more."""
+    return embedding_dedup.find_duplicates(corpus.read_table(spark, data_dir, "embeddings")).vectors
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document's repeated n-grams and lines, and say whether it is kept."""
     docs = corpus.read_documents(spark, data_dir).select("doc_id", "text")
@@ -102,6 +117,18 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model, with a seventh of them held out of the learning."""
+    held_out = _held_out(folds=7)
+    docs = corpus.read_documents(spark, data_dir)
+    model = maxent.fit_maxent(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        *(train_tokens, "base_score", "score"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix of the corpus's own size takes."""
     docs = corpus.read_documents(spark, data_dir)
@@ -146,6 +173,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard.jaccard_classes(corpus.read_documents(spark, data_dir)).drop("n_rows")
+
+
 def _held_out(folds: int) -> Column:
     """One fold of the documents, the same in every table and run. A null id is not in it."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

@@ -129,3 +129,23 @@ def bounded_sample(df: DataFrame, limit: int, shape: Callable[[DataFrame], DataF
     share = min(1.0, limit / max(df.count(), 1))
     drawn = df.withColumn("draw", F.pmod(F.xxhash64(*df.columns), F.lit(2**52)) / 2**52)
     return shape(drawn.where(F.col("draw") < share)).orderBy("draw").limit(limit).toArrow()
+
+
+def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by non-null `keys` so that no group is split.
+
+    Yields each batch with the offsets of its groups. Many small groups share a batch, which is
+    what this saves over `applyInArrow`. The caller must keep the groups themselves bounded.
+    """
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        starts = np.arange(batch.num_rows) == 0
+        for key in keys:
+            starts[1:] |= np.asarray(pc.not_equal(batch[key][1:], batch[key][:-1]))
+        offsets = np.flatnonzero(starts)
+        if len(offsets) > 1:
+            yield batch.slice(0, offsets[-1]), offsets
+        unfinished = [batch.slice(offset) for offset in offsets[-1:]]
+    for batch in unfinished:
+        yield batch, np.array([0, batch.num_rows])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.logs import lines
 from tests.support import assert_same_rows, expected_table, rows_of
 from threatsift.functions import tokens
-from threatsift.functions.tokens import INJECTION_SIGNATURES, XSS_SIGNATURES
+from threatsift.functions.tokens import INJECTION_SIGNATURES, SQL_SIGNATURES, XSS_SIGNATURES
 from threatsift.plans import text_features
 
 FRAGMENTS = [
@@ -26,6 +26,29 @@ FRAGMENTS = [
     *("--", "/*", "*/", "OR", "UNION", "SELECT", "DROP", "TABLE", "OR\t'", "'='"),
 ]
 
+# For each signature in turn, pieces that lead it on but never let it finish.
+NEAR_MISSES = [
+    ("<script", ">", "</script"),
+    ("javascript", " "),
+    ("on", " "),
+    ("<img", "on"),
+    ("<iframe", ">", "</iframe"),
+    ("<svg", ">", "</svg"),
+    ("<a", "href ", "href='javascript:\n"),
+    ("<object", ">", "</object"),
+    ("<embed", ">", "</embed"),
+    ("<form", ">", "</form"),
+    ("&#x", "1"),
+    ("alert ", "("),
+    ("<", "alert(", ");"),
+    ("1", " ", "= "),
+    ("OR", " ", "1 "),
+    ("OR '", "' ", "' = "),
+    ("UNION", " ", "SELECTx"),
+    ("/*x", "*"),
+    ("DROP ", " ", "TABLEx"),
+]
+
 
 def scan(text: str, signatures) -> list[tuple[str, bool]]:
     """Cut the text at its signatures, and the stretches between them into words and delimiters."""
@@ -80,11 +103,22 @@ def test_an_attack_at_the_end_of_a_long_text_is_found(spark):
     assert (len(tokenized), tokenized[-1]) == (20_002, "<script>x</script>")
 
 
-def test_text_crafted_to_make_patterns_backtrack_is_scanned_quickly(spark):
-    crafted = lines(spark, "<alert(x);" * 400, "<form>" * 1_500)
+@pytest.mark.parametrize(
+    ("signature", "pieces"), list(zip(XSS_SIGNATURES + SQL_SIGNATURES, NEAR_MISSES, strict=True))
+)
+def test_text_crafted_to_make_a_signature_backtrack_is_scanned_quickly(spark, signature, pieces):
+    """Each piece fills its share of 4,800 characters; then they alternate. Cubic work takes minutes."""
+    in_blocks = "".join(piece * (4_800 // len(pieces) // len(piece)) for piece in pieces)
+    crafted = lines(spark, in_blocks, "".join(pieces) * (4_800 // len("".join(pieces))))
+    signatures = XSS_SIGNATURES if signature in XSS_SIGNATURES else INJECTION_SIGNATURES
     started = time.monotonic()
-    sizes = rows_of(crafted.withColumn("size", F.size(tokens.xss_tokens(F.col("message")))), "size")
-    assert sizes == [1_200, 4_500] and time.monotonic() - started < 20
+    crafted.select(tokens.signature_tokens(F.col("message"), signatures)).collect()
+    assert time.monotonic() - started < 3
+
+
+def test_a_handler_is_found_after_very_many_false_starts(spark):
+    attack = "<img " + "one " * 50_000 + "onerror='x'"
+    assert lines(spark, attack).select(tokens.xss_tokens(F.col("message"))).first()[0] == [attack]
 
 
 def test_word_pairs_form_after_stop_words_are_gone(spark):

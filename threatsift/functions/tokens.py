@@ -49,6 +49,8 @@ _WORD_EDGE = rf"(?:(?<={_WORD})(?!{_WORD})|(?<!{_WORD})(?={_WORD}))"
 _FLAGS = "(?Ud)"
 # A lazy wildcard up to a literal, where another lazy wildcard follows.
 _LAZY_HOP = re.compile(r"\.[*+]\?(?:[a-z>;]|\\[()])+(?=\.[*+]\?)")
+_HANDLER_SEARCH = r"[^>]*?on\w+"
+_RUN = re.compile(r"\\[sw][*+]")
 
 
 def word_tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
@@ -100,10 +102,16 @@ def ngrams(tokens: Column, longest: int) -> Column:
 
 
 def _any_of(signatures: Sequence[str]) -> str:
-    """One Java pattern for the signatures.
+    """One Java pattern that matches as the signatures do, but reads the text once per attempt.
 
-    If what follows a hop fails from the hop's first landing, it fails from all later ones too.
-    Making hops atomic thus changes no match, but keeps crafted text from stalling a task.
+    Attackers write this text, so no signature may backtrack through it again and again:
+
+    - If what follows a hop fails from the hop's first landing, it fails from all later ones too,
+      so hops are atomic.
+    - Every "on" in a word leads to that word's end, so a search for handlers tries a word once.
+    - Nothing that follows a run of spaces or word characters can use a part of it, so none is
+      given back.
     """
     choices = _LAZY_HOP.sub(r"(?>\g<0>)", "|".join(signatures))
+    choices = _RUN.sub(r"\g<0>+", choices.replace(_HANDLER_SEARCH, f"(?>{_HANDLER_SEARCH})+?"))
     return "(?:" + choices.replace(r"\w", _WORD).replace(r"\b", _WORD_EDGE) + ")"

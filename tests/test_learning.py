@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 
 from tests.support import rows_of
 from threatsift.ml import recipes
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
+from threatsift.ml.calibration import fit_sigmoids
 from threatsift.ml.classifier import Classifier
-from threatsift.ml.descent import Stopping
-from threatsift.ml.features import TextFeatures
+from threatsift.ml.features import BROADCAST_TERMS_SETTING, DEFAULT_BROADCAST_TERMS, TextFeatures
 from threatsift.ml.training import VoteRecipe
 from threatsift.ml.validation import cross_validate, search_votes
-from threatsift.ml.vote import Member
+from threatsift.ml.vote import MAX_PASSES_SETTING, Member
 from threatsift.runtime import small_frame
 
 SCHEMA = "ingest_seq long, logs string, count long, label int, fold int"
 TEXT = TextFeatures("logs", with_count=True)
-PRECISELY = Stopping(tolerance=1e-9, max_passes=300)
+PRECISELY = 1e-9
 
 
 def examples(spark, classes: int, size: int = 90):
@@ -116,11 +114,52 @@ def test_a_fold_is_scored_by_a_model_that_never_saw_it(spark):
     )
 
 
-def test_a_vocabulary_beyond_the_width_limit_is_hashed(spark):
-    documents = TEXT.with_terms(examples(spark, 2))
-    fitted = replace(TEXT, width_limit=4).fit(documents)
-    assert isinstance(fitted.stages[0], HashingTF)
-    assert fitted.transform(documents).first().features.size == 5
+def test_keeping_most_terms_in_tables_changes_no_probability(spark, settings, tmp_path):
+    rows = examples(spark, 3)
+    members = [Member(kind, 0.1) for kind in (LINEAR_SVM, KERNEL_SVM, NAIVE_BAYES, LOGISTIC)]
+    recipe = VoteRecipe(TEXT, True, tuple(members), 1e-7)
+    expected = np.array(rows_of(recipe.fit(rows).score(rows), "member_probabilities"))
+
+    settings({BROADCAST_TERMS_SETTING: "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    recipe.fit(rows).with_members(members[::-1]).save(spark, str(tmp_path))
+    divided = Classifier.load(spark, str(tmp_path))
+    assert divided.vote.rare.count() == 6
+    found = np.array(rows_of(divided.score(rows), "member_probabilities"))
+    np.testing.assert_allclose(found[:, ::-1], expected, atol=1e-3)
+
+
+def test_in_a_huge_vocabulary_rare_words_count_and_unseen_ones_do_not(spark):
+    words = "array_join(transform(sequence(1, 100), n -> concat('w', id, 'x', n)), ' ')"
+    rows = spark.range(2_700).selectExpr("id as ingest_seq", f"{words} as logs", "int(id % 2) as label")
+    classifier = VoteRecipe(TextFeatures("logs"), False, (Member(LOGISTIC, 10.0),)).fit(rows)
+    assert classifier.vote.rare.count() == 270_000 - DEFAULT_BROADCAST_TERMS
+
+    unseen = " ".join(f"unseen{n}" for n in range(60))
+    texts = ["w998x1", "w999x1", f"w999x1 {unseen}", unseen]
+    scored = classifier.score(small_frame(spark, enumerate(texts), "ingest_seq long, logs string"))
+    even, odd, padded, unknown = (chances[1] for chances in rows_of(scored, "probabilities"))
+    assert even < unknown < odd == padded
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, settings):
+    settings({MAX_PASSES_SETTING: "2"})
+    with pytest.raises(RuntimeError, match="not converged after 2 passes"):
+        VoteRecipe(TEXT, False, (Member(LOGISTIC, 1.0),)).fit(examples(spark, 2))
+
+
+def test_calibration_recovers_the_sigmoids_behind_the_labels(spark):
+    margins = spark.range(40_000).selectExpr("int(id % 2) as curve", "randn(1) as margin")
+    hit = "rand(2) < 1 / (1 + exp(-if(curve = 0, 3 * margin - 1, margin + 2))) as hit"
+    fitted = fit_sigmoids(margins.selectExpr("*", hit), 2)
+    np.testing.assert_allclose(fitted, [[3, -1], [1, 2]], atol=0.15)
+
+
+def test_a_rare_term_decides_a_class_in_the_web_forest(spark):
+    texts = [(f"page{n % 40} {'fine' if n % 2 else 'failed'}", n % 2) for n in range(1_000)]
+    texts += [(f"page{n} fine backdoor", 0) for n in range(10)]
+    rows = small_frame(spark, [(n, text, 0, label, 0) for n, (text, label) in enumerate(texts)], SCHEMA)
+    unseen = small_frame(spark, [(0, "page30 fine backdoor", 0, 0, 0), (1, "page30 fine", 0, 1, 0)], SCHEMA)
+    assert rows_of(recipes.web_forest(()).fit(rows).score(unseen), "prediction") == [0, 1]
 
 
 def test_a_search_without_rows_has_no_scores(spark):
@@ -134,12 +173,13 @@ def test_one_class_gives_a_constant_model(spark, tmp_path):
     assert set(rows_of(Classifier.load(spark, str(tmp_path)).score(rows), "prediction")) == {2}
 
 
-def test_the_flood_forest_finds_the_threshold_among_huge_counts(spark):
-    packets = spark.range(1, 300_000).selectExpr(
-        "id as ingest_seq", "id as count", "int(id >= 100) as label"
+@pytest.mark.parametrize(("threshold", "largest"), [(100, 300_000), (12_345, 14_000)])
+def test_the_flood_forest_finds_the_threshold_among_huge_counts(spark, threshold, largest):
+    packets = spark.range(1, largest).selectExpr(
+        "id as ingest_seq", "id as count", f"int(id >= {threshold}) as label"
     )
-    scored = recipes.fit_flood_forest(packets).score(packets.where("count < 2000"))
-    assert set(rows_of(scored.where("label != prediction"), "count")) <= {99, 100}
+    scored = recipes.fit_flood_forest(packets).score(packets.where("count < 14000"))
+    assert set(rows_of(scored.where("label != prediction"), "count")) <= {threshold - 1, threshold}
 
 
 def test_loading_a_missing_model_says_so(spark, tmp_path):

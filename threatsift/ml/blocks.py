@@ -1,4 +1,4 @@
-"""NumPy arithmetic on one block of rows. This is the only model code that runs in Python tasks.
+"""NumPy arithmetic on one block of rows.
 
 A *design* is a block's feature matrix: either a dense array, or a sparse matrix in the form that
 `sparse` builds. Weight matrices have one row per feature and then one for the intercepts.
@@ -6,18 +6,16 @@ A *design* is a block's feature matrix: either a dense array, or a sparse matrix
 
 from __future__ import annotations
 
-import sys
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive these functions with their closures, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINEAR_SVM, KERNEL_SVM, LOGISTIC, NAIVE_BAYES = "linear", "rbf", "logistic", "naive_bayes"
 
+# A feature's position holds its shard above this many bits. Common terms are shard 0.
+SHARD_BITS = 32
+
 # Keeps what one multiplication gathers within the processor's cache.
 _CELLS_PER_BAND = 8_192
 
@@ -70,15 +68,19 @@ def training_block(batch: pa.RecordBatch, width: int, class_weights, kernel: dic
     """Pack rows once for many passes.
 
     `designs` is keyed by whether the kernel applies, and holds a sparse design with its transpose.
+    Its columns are the `width` common features, and then the `rare` positions that occur here.
     """
     cells = rows, columns, values = entries(batch["positions"], batch["values"])
     values, labels = values.astype(np.float32), batch["label"].to_numpy()
+    rare, places = np.unique(columns[columns >= width], return_inverse=True)
+    columns = _after_common(columns, width, places)
     by_row = sparse(rows, columns, values, len(labels))
-    designs = {False: (by_row, sparse(columns, rows, values, width))}
+    designs = {False: (by_row, sparse(columns, rows, values, width + len(rare)))}
     if kernel:
         mapped = kernel_design(cells, len(labels), kernel).astype(np.float32)
         designs[True] = (mapped, None)
-    return {"designs": designs, "labels": labels, "weights": np.float32(class_weights[labels])}
+    weights = np.float32(class_weights[labels])
+    return {"designs": designs, "labels": labels, "weights": weights, "rare": rare}
 
 
 def loss_totals(block: dict, points: dict, with_curvature: bool) -> dict:
@@ -111,24 +113,50 @@ def loss_totals(block: dict, points: dict, with_curvature: bool) -> dict:
     return totals
 
 
-def probabilities(
-    positions: pa.Array, values: pa.Array, models: list, kernel: dict | None
-) -> pa.Array:
-    """Per row, a list of class probabilities from each `(kind, weights)` in `models`."""
+def member_scores(
+    positions: pa.Array, values: pa.Array, rare_weights: pa.Array, models: list, kernel: dict | None
+) -> list[np.ndarray]:
+    """The rows' class scores under each `(kind, weights)` in `models`.
+
+    `rare_weights` lists, for every rare term of a row, the weights of all models and classes.
+    """
     cells, height = entries(positions, values), len(values)
-    plain = sparse(*cells, height)
-    mapped = kernel_design(cells, height, kernel) if kernel else plain
-    chances = []
-    for kind, weights in models:
-        scores = times(mapped if kind == KERNEL_SVM else plain, weights[:-1]) + weights[-1]
-        is_margin = kind in (LINEAR_SVM, KERNEL_SVM)
-        chances.append(_from_margins(scores) if is_margin else _softmax(scores))
-    nested = pa.array(np.stack(chances, axis=1).ravel())
-    for length in (chances[0].shape[1], len(models)):
+    rows, columns, stored = cells
+    rare = rare_weights.flatten().to_numpy().reshape(-1, len(models), models[0][1].shape[1])
+    mapped, plain, scores = kernel and kernel_design(cells, height, kernel), None, []
+    for number, (kind, weights) in enumerate(models):
+        if kind == KERNEL_SVM and kernel:
+            scores.append(mapped @ weights[:-1] + weights[-1])
+            continue
+        if plain is None:
+            local = _after_common(columns, len(weights) - 1, np.arange(len(rare)))
+            plain = sparse(rows, local, stored, height)
+        scores.append(times(plain, np.vstack([weights[:-1], rare[:, number]])) + weights[-1])
+    return scores
+
+
+def probabilities(kind: str, scores: np.ndarray, sigmoids: np.ndarray | None) -> np.ndarray:
+    """Class probabilities from one member's scores, by its calibration if it has one."""
+    if sigmoids is not None:
+        return _softmax(-np.logaddexp(0, -(scores * sigmoids[:, 0] + sigmoids[:, 1])))
+    return _from_margins(scores) if kind in (LINEAR_SVM, KERNEL_SVM) else _softmax(scores)
+
+
+def per_row(matrices: list[np.ndarray]) -> pa.Array:
+    """For each row, the list of its lines in `matrices`."""
+    nested = pa.array(np.stack(matrices, axis=1).ravel())
+    for length in (matrices[0].shape[1], len(matrices)):
         nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, length, np.int32), nested)
     return nested
 
 
+def _after_common(columns: np.ndarray, width: int, rare_places: np.ndarray) -> np.ndarray:
+    """Renumber the rare columns so that they follow the common ones."""
+    local = columns.copy()
+    local[columns >= width] = width + rare_places
+    return local.astype(np.int32, copy=False)
+
+
 def _loss_terms(key: tuple, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
     """The loss and its first two derivatives, for scores that have a line per class."""
     kind, _, classes = key

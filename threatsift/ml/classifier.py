@@ -42,12 +42,18 @@ class Classifier:
             probabilities = vector_to_array(F.col("_probability"))
         if self.vote:
             kept = [*kept, "member_probabilities"]
-            scored = scored.withColumn(kept[-1], self.vote.member_probabilities(F.col("features")))
+            scored = self.vote.with_scores(scored, kept[-1], as_probabilities=True)
             probabilities = mean_probabilities(F.col(kept[-1]))
         scored = with_computed(scored, "probabilities", probabilities)
         prediction = self.likeliest(F.col("probabilities")).alias("prediction")
         return scored.select(*kept, "probabilities", prediction)
 
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """Add `margins`: for each member of the vote, its raw score for each of `classes`."""
+        vectors = self.pipeline.transform(self.text.with_terms(rows))
+        scored = self.vote.with_scores(vectors, "margins", as_probabilities=False)
+        return scored.select(*rows.columns, "margins")
+
     def likeliest(self, probabilities: Column) -> Column:
         """The class with the highest probability; ties go to the lowest."""
         place = F.array_position(probabilities, F.array_max(probabilities))
@@ -69,11 +75,15 @@ class Classifier:
             self.pipeline.write().overwrite().save(f"{path}/pipeline")
         if self.vote:
             filesystem.write_bytes(spark, f"{path}/vote.npz", self.vote.to_bytes())
+        has_rare_terms = bool(self.vote) and self.vote.rare is not None
+        if has_rare_terms:
+            self.vote.rare.write.parquet(f"{path}/rare_terms", "overwrite")
         settings = {
             "classes": self.classes,
             "text": self.text and asdict(self.text),
             "has_pipeline": bool(self.pipeline),
             "has_vote": bool(self.vote),
+            "has_rare_terms": has_rare_terms,
         }
         filesystem.write_text(spark, f"{path}/settings.json", json.dumps(settings, indent=2))
 
@@ -87,5 +97,7 @@ class Classifier:
         if settings["has_pipeline"]:
             pipeline = PipelineModel.load(f"{path}/pipeline")
         if settings["has_vote"]:
-            vote = VoteModel.from_bytes(filesystem.read_bytes(spark, f"{path}/vote.npz"))
+            has_rare_terms = settings.get("has_rare_terms")
+            rare = spark.read.parquet(f"{path}/rare_terms") if has_rare_terms else None
+            vote = VoteModel.from_bytes(filesystem.read_bytes(spark, f"{path}/vote.npz"), rare)
         return cls(tuple(settings["classes"]), text, pipeline, vote)

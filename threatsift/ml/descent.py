@@ -2,140 +2,217 @@
 
 A search over folds, penalties and classes needs well over a hundred convex fits. Run one by one,
 each makes its own hundred or so passes. Here one Spark job per step returns the gradients of all
-of them, so the whole search reads the data as often as a single fit (Sparks et al., 2015).
+of them, so the whole search reads the data as often as its slowest fit (Sparks et al., 2015).
+
+The weights of common terms, which every block needs, are broadcast. Those of rare terms stay in
+shards on the executors: a block is sent only the ones it uses, and sends their gradients back.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import deque
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, Broadcast, StorageLevel
 
-from threatsift.ml.blocks import loss_totals
+from threatsift.ml.blocks import KERNEL_SVM, SHARD_BITS, loss_totals
+from threatsift.ml.lbfgs import Descent, Move, WeightShard
 
 log = logging.getLogger(__name__)
 
-_STEPS_REMEMBERED = 10
 _PASSES_PER_CURVATURE = 3
-_RESULTS_MERGED_PER_TASK = 32
-# A full diagonal preconditioner over-corrects on text (Hsia, Chiang and Lin, 2018).
-_PRECONDITIONER_SHARE = 0.01
-
+_PASSES_PER_CHECKPOINT = 10
+_RESULTS_MERGED_PER_TASK = 16
 
-@dataclass(frozen=True)
-class Stopping:
-    """A fit ends when three steps improve it by less than `tolerance`, or after `max_passes`."""
 
-    tolerance: float = 1e-3
-    max_passes: int = 50
+@dataclass
+class Problem:
+    """The fits on one training set by key, with their `common` weights and the rare shards' sizes."""
 
+    shard_sizes: Mapping[int, int]
+    descents: dict[tuple, Descent] = field(default_factory=dict)
+    common: dict[tuple, WeightShard] = field(default_factory=dict)
 
-class Descent:
-    """L-BFGS on `|w|^2 / 2 + c * loss`, advanced a step at a time so that fits can share passes.
+    def trials(self) -> dict[tuple, np.ndarray]:
+        unfinished = ((key, fit) for key, fit in self.descents.items() if not fit.done)
+        return {key: self.common[key].trial.astype(fit.precision) for key, fit in unfinished}
 
-    Weights have a row per feature and a last, unpenalised one for the intercepts. Steps are taken
-    as if the features were centred and scaled, which tames the raw count but moves no optimum.
-    """
+    def on_terms(self) -> dict[tuple, Descent]:
+        """The fits that weigh terms. A kernel's weights belong to its landmarks."""
+        return {key: fit for key, fit in self.descents.items() if key[0] != KERNEL_SVM}
 
-    def __init__(self, c: float, width: int, outputs: int, tolerance: float):
-        self.c, self.tolerance, self.done = c, tolerance, False
-        # Single precision halves work and traffic, unless it is too coarse to stop on.
-        self.precision = np.float32 if tolerance > 1e-6 else np.float64
-        self.best = self.trial = self._gradient = np.zeros((width + 1, outputs))
-        self._values, self._history = deque([np.inf], maxlen=4), deque(maxlen=_STEPS_REMEMBERED)
-        self._centre = self._scale = None
-
-    def advance(self, loss: float, sums: np.ndarray) -> None:
-        """Take the `loss_totals` at `trial`, and choose the next `trial`."""
-        gradient, *curvature = self.c * sums.astype(float)
-        gradient[:-1] += self.trial[:-1]
-        value = self.c * loss + _dot(self.trial[:-1], self.trial[:-1]) / 2
-        step, change = self.trial - self.best, gradient - self._gradient
-        expected, gained = _dot(self._gradient, step), value - self._values[-1]
-        if gained > 1e-4 * expected:
-            self.trial = self.best + step * np.clip(expected / (2 * (expected - gained)), 0.05, 0.5)
-            self.done = -expected <= np.finfo(self.precision).eps * self._values[-1]
-            return
-
-        if curvature:
-            self._rescale(*curvature)
-        if (bend := _dot(step, change)) > 0:
-            self._history.append((step.astype(self.precision), change.astype(self.precision), bend))
-        self.best, self._gradient = self.trial, gradient
-        self._values.append(value)
-        self.done = not gradient.any() or self._values[0] - value <= self.tolerance * value
-        if not self.done:
-            self.trial = self.best - self._newton_step(gradient, value)
-
-    def _newton_step(self, gradient: np.ndarray, value: float) -> np.ndarray:
-        if not self._history:
-            direction = self._precondition(gradient)
-            return direction * value / (2 * _dot(direction, gradient))
-        direction, shares = gradient.astype(self.precision), []
-        for step, change, bend in reversed(self._history):
-            shares.append(_dot(step, direction) / bend)
-            direction -= shares[-1] * change
-        _, change, bend = self._history[-1]
-        stretch = bend / _dot(change, self._precondition(change))
-        direction = (stretch * self._precondition(direction)).astype(self.precision)
-        for step, change, bend in self._history:
-            direction += (shares.pop() - _dot(change, direction) / bend) * step
-        return direction
-
-    def _rescale(self, first: np.ndarray, second: np.ndarray) -> None:
-        self._centre = first[:-1] / np.maximum(first[-1], 1e-9)
-        second[:-1] = np.maximum(second[:-1] - first[:-1] * self._centre, 0)
-        self._scale = 1 / (1 + _PRECONDITIONER_SHARE * second)
-
-    def _precondition(self, vector: np.ndarray) -> np.ndarray:
-        scaled = np.vstack([vector[:-1] - self._centre * vector[-1], vector[-1]]) * self._scale
-        scaled[-1] -= (self._centre * scaled[:-1]).sum(axis=0)
-        return scaled
-
-
-def descend_together(blocks: RDD, fits: Sequence[Mapping[tuple, Descent]], max_passes: int) -> None:
-    """Run all descents to the end. `blocks` holds `(n, block)` pairs, the data of `fits[n]`."""
-    for passes in range(max_passes):
-        trials = [
-            {key: fit.trial.astype(fit.precision) for key, fit in group.items() if not fit.done}
-            for group in fits
-        ]
-        if not any(trials):
-            return
-        log.debug("Pass %d, for %d unfinished fits", passes + 1, sum(map(len, trials)))
-        with_curvature = passes % _PASSES_PER_CURVATURE == 0
-        for (number, key), totals in _one_pass(blocks, trials, with_curvature).items():
-            fits[number][key].advance(*totals)
-    if unfinished := sum(not fit.done for group in fits for fit in group.values()):
-        log.info("Stopped %d fits at the limit of %d passes", unfinished, max_passes)
-
-
-def _one_pass(blocks: RDD, trials: list[dict], with_curvature: bool) -> dict:
-    # Bounded by the width limit of the features, times the number of fits.
-    points = blocks.context.broadcast(trials)
-
-    def add(totals: dict, more: dict) -> dict:
-        for key, (loss, sums) in more.items():
-            known_loss, known_sums = totals.get(key, (0, 0))
-            totals[key] = (known_loss + loss, known_sums + sums)
-        return totals
 
-    def add_block(totals: dict, numbered: tuple[int, dict]) -> dict:
-        number, block = numbered
-        own = loss_totals(block, points.value[number], with_curvature)
-        return add(totals, {(number, key): result for key, result in own.items()})
+def descend_together(blocks: RDD, problems: Sequence[Problem], max_passes: int) -> RDD | None:
+    """Run every fit until it converges. `blocks` holds `(n, block)`, the data of `problems[n]`.
 
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), _RESULTS_MERGED_PER_TASK)))
+    Returns `((n, shard), {key: WeightShard})` for the rare terms, if there are any. A fit that
+    needs more than `max_passes` is an error, never a result.
+    """
+    sharded = any(problem.shard_sizes for problem in problems)
+    passes = _ShardedPasses(blocks, problems) if sharded else _Passes(blocks)
     try:
-        return blocks.treeAggregate({}, add_block, add, depth)
+        for number in range(max_passes + 1):
+            trials = [problem.trials() for problem in problems]
+            if not (unfinished := sum(map(len, trials))):
+                log.info("All fits converged within %d passes", number)
+                return passes.rare_weights
+            if number < max_passes:
+                log.debug("Pass %d, for %d unfinished fits", number + 1, unfinished)
+                passes.apply(_advance(problems, passes.run(trials, number)))
+        raise RuntimeError(f"{unfinished} fits have not converged after {max_passes} passes")
     finally:
-        points.destroy()
+        passes.blocks.unpersist()
+
+
+def _advance(problems: Sequence[Problem], totals: Mapping[tuple, dict]) -> dict[tuple, Move]:
+    moves = {}
+    for (number, key), total in totals.items():
+        common = problems[number].common[key]
+        products = common.observe(total["sums"]) + total.get("rare_products", 0)
+        moves[number, key] = problems[number].descents[key].advance(total["loss"], products)
+        common.apply(moves[number, key])
+    return moves
+
 
+class _Passes:
+    """Passes over blocks that hold only common terms: one stage each."""
+
+    rare_weights: RDD | None = None
+
+    def __init__(self, blocks: RDD):
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def run(self, trials: list[dict], number: int) -> dict[tuple, dict]:
+        # Bounded by the number of common terms, times the number of fits.
+        points = self.blocks.context.broadcast(trials)
+        try:
+            return _add_up(self.blocks.map(lambda block: _evaluate(points, number, block, ())[0]))
+        finally:
+            points.destroy()
+
+    def apply(self, moves: Mapping[tuple, Move]) -> None:
+        """Pass the moves on to the weights that the executors hold, of which there are none."""
+
+
+class _ShardedPasses(_Passes):
+    """Passes that also shuffle rare weights to their blocks, and their gradients to their shards."""
+
+    def __init__(self, blocks: RDD, problems: Sequence[Problem]):
+        numbered = blocks.zipWithUniqueId().map(lambda pair: pair[::-1])
+        super().__init__(numbered.partitionBy(blocks.getNumPartitions()))
+        shards = [
+            ((number, shard), (problem.on_terms(), size))
+            for number, problem in enumerate(problems)
+            for shard, size in problem.shard_sizes.items()
+        ]
+        self._tasks, self._observed, self._broadcasts = len(shards), None, []
+        self._routes = self.blocks.flatMap(_routes).partitionBy(self._tasks)
+        empty = blocks.context.parallelize(shards, self._tasks).partitionBy(self._tasks)
+        self.rare_weights = empty.mapValues(_new_shards)
+
+    def run(self, trials: list[dict], number: int) -> dict[tuple, dict]:
+        points, block_tasks = self.blocks.context.broadcast(trials), self.blocks.getNumPartitions()
+        sent = self.rare_weights.join(self._routes, self._tasks).map(partial(_send, points))
+        met = self.blocks.cogroup(sent.partitionBy(block_tasks), block_tasks).values()
+        results = met.map(lambda both: _evaluate(points, number, *both[0], both[1]))
+        results.persist(StorageLevel.MEMORY_AND_DISK)
+        gradients = results.flatMap(lambda result: result[1]).partitionBy(self._tasks)
+        observed = self.rare_weights.cogroup(gradients, self._tasks).mapValues(_observe)
+        observed.persist(StorageLevel.MEMORY_AND_DISK)
+        if (number + 1) % _PASSES_PER_CHECKPOINT == 0:
+            observed.checkpoint()
+        totals = _add(_add_up(observed.map(_rare_products)), _add_up(results.keys()))
+
+        for finished in filter(None, (results, self._observed)):
+            finished.unpersist()
+        self._observed = observed
+        # Lost shards are computed again from the last checkpoint, with the points sent since.
+        self._broadcasts.append(points)
+        while observed.isCheckpointed() and self._broadcasts:
+            self._broadcasts.pop().destroy()
+        return totals
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    return float(np.einsum("fc,fc->", left, right))
+    def apply(self, moves: Mapping[tuple, Move]) -> None:
+        self.rare_weights = self._observed.map(partial(_move, moves), preservesPartitioning=True)
+
+
+def _evaluate(
+    points: Broadcast, number: int, numbered_block: tuple[int, dict], received: Iterable[tuple]
+) -> tuple[dict, list]:
+    """One block's totals for the common terms, and its sums for each shard that it `received`."""
+    (problem, block), received = numbered_block, sorted(received, key=lambda one: one[0])
+    common = points.value[problem]
+    whole = {
+        key: np.vstack([point[:-1], *(rare[key] for *_, rare in received if key in rare), point[-1]])
+        for key, point in common.items()
+    }
+    totals, by_shard = {}, defaultdict(dict)
+    for key, (loss, sums) in loss_totals(block, whole, number % _PASSES_PER_CURVATURE == 0).items():
+        start = end = len(common[key]) - 1
+        for shard, places, rare in received:
+            if key in rare:
+                by_shard[problem, shard][key] = places, sums[:, end : end + len(places)]
+                end += len(places)
+        totals[problem, key] = {"loss": loss, "sums": np.delete(sums, slice(start, end), axis=1)}
+    return totals, list(by_shard.items())
+
+
+def _routes(entry: tuple) -> Iterator[tuple]:
+    """Which places of which shard a block uses."""
+    block_id, (problem, block) = entry
+    shards, starts = np.unique(block["rare"] >> SHARD_BITS, return_index=True)
+    for shard, places in zip(shards, np.split(block["rare"] % 2**SHARD_BITS, starts)[1:], strict=True):
+        yield (problem, int(shard)), (block_id, places)
+
+
+def _new_shards(plan: tuple[dict[tuple, Descent], int]) -> dict[tuple, WeightShard]:
+    fits, size = plan
+    return {key: WeightShard(fit, size) for key, fit in fits.items()}
+
+
+def _send(points: Broadcast, entry: tuple) -> tuple:
+    (problem, shard), (weights, (block_id, places)) = entry
+    wanted = {key: point.dtype for key, point in points.value[problem].items() if key in weights}
+    rare = {key: weights[key].trial[places].astype(dtype) for key, dtype in wanted.items()}
+    return block_id, (shard, places, rare)
+
+
+def _observe(grouped: tuple[Iterable, Iterable]) -> tuple[dict, dict]:
+    (weights,), gradients = grouped
+    totals = {}
+    for from_block in gradients:
+        for key, (places, sums) in from_block.items():
+            if key not in totals:
+                totals[key] = np.zeros((len(sums), *weights[key].trial.shape))
+            # The middle sum would centre the features, which rare ones nearly are already.
+            totals[key][::2, places] += sums[::2]
+    return weights, {key: weights[key].observe(sums) for key, sums in totals.items()}
+
+
+def _rare_products(entry: tuple) -> dict[tuple, dict]:
+    (problem, _), (_, products) = entry
+    return {(problem, key): {"rare_products": own} for key, own in products.items()}
+
+
+def _move(moves: Mapping[tuple, Move], entry: tuple) -> tuple:
+    (problem, shard), (weights, products) = entry
+    for key in products:
+        weights[key].apply(moves[problem, key])
+    return (problem, shard), weights
+
+
+def _add_up(totals: RDD) -> dict[tuple, dict]:
+    depth = max(1, math.ceil(math.log(totals.getNumPartitions(), _RESULTS_MERGED_PER_TASK)))
+    return totals.treeAggregate({}, _add, _add, depth)
+
+
+def _add(totals: dict[tuple, dict], more: Mapping[tuple, dict]) -> dict[tuple, dict]:
+    for fit, amounts in more.items():
+        known = totals.setdefault(fit, {})
+        known.update({name: known.get(name, 0) + amount for name, amount in amounts.items()})
+    return totals

@@ -1,25 +1,41 @@
-"""TF-IDF vectors for the classifiers, as a pipeline of MLlib stages."""
+"""TF-IDF vectors for the classifiers, over an exact vocabulary of any size.
+
+The commonest terms are looked up by MLlib stages, which are broadcast. All others stay in a table
+and are joined. Where the two are divided changes the plan, but no vector.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    ElementwiseProduct,
-    HashingTF,
-    Normalizer,
-    VectorAssembler,
-)
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatsift.functions import tokens
-from threatsift.runtime import cached
+from threatsift.functions.evaluation import with_computed
+from threatsift.ml.blocks import SHARD_BITS
+from threatsift.operators.tfidf import term_statistics
+from threatsift.runtime import as_lookup, cached, materialize, sized_for_join
 
 COUNT_FEATURE = "#count"
+BROADCAST_TERMS_SETTING = "spark.threatsift.maxBroadcastTerms"
+DEFAULT_BROADCAST_TERMS = 2**18
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The `pipeline` for the common terms, and the stored table of `rare` ones, if there are any.
+
+    That table has `term`, `idf` and `position`: one of the shards, and a place in it.
+    """
+
+    pipeline: PipelineModel
+    rare: DataFrame | None = None
+    shard_sizes: Mapping[int, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -28,8 +44,7 @@ class TextFeatures:
 
     Terms are runs of up to `longest` tokens. Their TF-IDF weights have unit length, and
     `with_count` appends the row's `count` unscaled. `max_terms` keeps the commonest terms. Without
-    it every term is kept: by name up to `width_limit` of them, and beyond that hashed into as many
-    slots, so that a model's size stays bounded whatever the corpus.
+    it every term is kept.
     """
 
     column: str
@@ -38,7 +53,6 @@ class TextFeatures:
     max_terms: int | None = None
     stop_words: tuple[str, ...] = ()
     with_count: bool = False
-    width_limit: int = 2**18
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         tokenize = {
@@ -49,12 +63,26 @@ class TextFeatures:
         }[self.tokenizer]
         return rows.withColumn("terms", tokens.ngrams(tokenize(F.col(self.column)), self.longest))
 
-    def fit(self, documents: DataFrame) -> PipelineModel:
+    def fit(self, documents: DataFrame) -> Vocabulary:
         """Learn terms and their weights from the result of `with_terms`."""
-        counter = self._fit_counter(documents.select(F.explode_outer("terms").alias("term")))
-        if counter is None:
-            # Vectors cannot be empty, so a corpus without terms gets one that no text contains.
-            return self.fit(documents.sparkSession.sql("SELECT array('') AS terms"))
+        spark = documents.sparkSession
+        configured = spark.conf.get(BROADCAST_TERMS_SETTING, None) or DEFAULT_BROADCAST_TERMS
+        limit = self.max_terms or int(configured)
+        terms = documents.select(F.explode_outer("terms").alias("term")).dropna().groupBy("term")
+        # Chosen here, because CountVectorizer breaks ties between equally common terms freely.
+        with cached(terms.count().orderBy(F.desc("count"), "term").limit(limit)) as common:
+            if not (size := common.count()):
+                # Vectors cannot be empty, so a corpus without terms gets one that no text contains.
+                return self.fit(spark.sql("SELECT array('') AS terms"))
+            pipeline = self._fit_stages(documents, common, size)
+            if self.max_terms or size < limit:
+                return Vocabulary(pipeline)
+            others = term_statistics(documents, documents.count()).join(common, "term", "anti")
+            return _with_rare_terms(pipeline, materialize(others, "rare-terms"), limit)
+
+    def _fit_stages(self, documents: DataFrame, common: DataFrame, size: int) -> PipelineModel:
+        counter = CountVectorizer(vocabSize=size, inputCol="terms", outputCol="_counts")
+        counter = counter.fit(common.select(F.array("term").alias("terms")))
         idf = IDF(inputCol="_counts").fit(counter.transform(documents)).idf
         unit_length = "_unit" if self.with_count else "features"
         stages = [
@@ -67,17 +95,45 @@ class TextFeatures:
             stages.append(VectorAssembler(inputCols=[unit_length, "count"], outputCol="features"))
         return PipelineModel(stages)
 
-    def _fit_counter(self, occurrences: DataFrame) -> Transformer | None:
-        terms = occurrences.dropna().groupBy("term").count()
-        if self.max_terms:
-            # Chosen here, because CountVectorizer breaks ties between equally common terms freely.
-            terms = terms.orderBy(F.desc("count"), "term").limit(self.max_terms)
-        columns = {"inputCol": "terms", "outputCol": "_counts"}
-        with cached(terms.select(F.array("term").alias("terms"))) as kept:
-            size = kept.count()
-            if size > self.width_limit:
-                return HashingTF(numFeatures=self.width_limit, **columns)
-            return CountVectorizer(vocabSize=size, **columns).fit(kept) if size else None
+
+def with_entries(vectors: DataFrame, rare: DataFrame | None) -> DataFrame:
+    """Add the `positions` and `values` of whole vectors to what the common terms' stages made.
+
+    If `rare` has a column `weights`, those of a row's rare terms are strung up in `rare_weights`.
+    """
+    positions, values = vector_entries(F.col("features"))
+    nothing = F.array().cast("array<double>")
+    if rare is None:
+        return vectors.withColumns({"positions": positions, "values": values, "rare_weights": nothing})
+
+    keyed = vectors.withColumn("_terms_key", F.sha2(F.to_json("terms"), 256))
+    terms = keyed.dropDuplicates(["_terms_key"]).select("_terms_key", F.explode("terms").alias("term"))
+    weights = (F.col("weights") if "weights" in rare.columns else nothing).alias("weights")
+    cells = terms.join(sized_for_join(rare), "term").groupBy("_terms_key", "position", weights)
+    lists = cells.agg(F.sum("idf").alias("value")).groupBy("_terms_key")
+    lists = lists.agg(F.collect_list(F.struct("position", "value", "weights")).alias("_rare"))
+    joined = keyed.join(as_lookup(lists, "rare-cells"), "_terms_key", "left")
+
+    def length(numbers: Column) -> Column:
+        return F.sqrt(F.aggregate(numbers, F.lit(0.0), lambda total, one: total + one * one))
+
+    listed = F.sort_array(F.coalesce("_rare", F.array().cast(lists.schema["_rare"].dataType)))
+    joined = with_computed(joined, "_cells", listed)
+    common, cell = F.unwrap_udt(F.col("_weighted")), F.col("_cells")
+    joined = with_computed(joined, "_common_length", length(common["values"]))
+    joined = with_computed(joined, "_length", F.hypot("_common_length", length(cell["value"])))
+
+    def at_whole_length(position: Column, value: Column) -> Column:
+        is_term = (position < common["size"]) & (F.col("_length") > 0)
+        return F.when(is_term, value * F.col("_common_length") / F.col("_length")).otherwise(value)
+
+    rare_values = F.transform(cell["value"], lambda value: value / F.col("_length"))
+    return joined.select(
+        *vectors.columns,
+        F.concat(positions, cell["position"]).alias("positions"),
+        F.concat(F.zip_with(positions, values, at_whole_length), rare_values).alias("values"),
+        F.flatten(cell["weights"]).alias("rare_weights"),
+    )
 
 
 def vector_entries(vector: Column) -> tuple[Column, Column]:
@@ -93,6 +149,16 @@ def vector_width(fitted: PipelineModel) -> int:
 
 
 def feature_name(position: Column, fitted: PipelineModel) -> Column:
-    """The term at a vector position of a fitted, unhashed vocabulary, or the count after it."""
+    """The term at a vector position of the common terms, or the count after them."""
     names = "\n".join([*fitted.stages[0].vocabulary, COUNT_FEATURE])
     return F.get(F.split(F.lit(names), "\n"), position)
+
+
+def _with_rare_terms(pipeline: PipelineModel, others: DataFrame, per_shard: int) -> Vocabulary:
+    if not (shards := math.ceil(others.count() / per_shard)):
+        return Vocabulary(pipeline)
+    shard = F.pmod(F.xxhash64("term"), F.lit(shards)) + 1
+    place = F.row_number().over(Window.partitionBy(shard).orderBy("term")) - 1
+    position = (F.shiftleft(shard, SHARD_BITS) + place).alias("position")
+    rare = materialize(others.select("term", "idf", position), "rare-terms")
+    return Vocabulary(pipeline, rare, dict(others.groupBy(shard).count().collect()))

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC
+from threatsift.ml.calibration import CalibratedVoteRecipe
 from threatsift.ml.classifier import Classifier
-from threatsift.ml.descent import Stopping
 from threatsift.ml.features import TextFeatures
-from threatsift.ml.training import MLlibRecipe, Recipe, VoteRecipe, fit_estimator
+from threatsift.ml.training import MLlibRecipe, Recipe, VoteRecipe, fit_estimator, laid_out
 from threatsift.ml.validation import Candidate, grid
 from threatsift.ml.vote import Member
-from threatsift.operators.splits import DEFAULT_SEED, balanced_weight
-from threatsift.runtime import small_frame
+from threatsift.operators.splits import DEFAULT_SEED, balanced_weight, class_sizes
 
 TREES = 100
-MIN_LEAF_SHARE = 0.02
+# The deepest trees that MLlib grows.
+FULL_DEPTH = 30
+# MLlib squares the number of bins in 32 bits.
+_MOST_BINS = 2**15
 
 # The settings that the searches try.
 TWO_MEMBER_GRID = grid(svm_c=(0.1, 1.0, 10.0), nb_alpha=(0.1, 1.0, 10.0))
@@ -33,11 +35,13 @@ UNTUNED_VOTE = Candidate(svm_c=1.0, kernel=LINEAR_SVM, nb_alpha=1.0, lr_c=1.0)
 
 ALL_WORDS = TextFeatures("logs")
 ALL_WORD_PAIRS = TextFeatures("logs", longest=2)
-XSS_TERMS = TextFeatures("statement", "xss", longest=3, width_limit=2**22)
+XSS_TERMS = TextFeatures("statement", "xss", longest=3)
 INJECTION_TERMS = TextFeatures("statement", "lower-case injection", longest=2, max_terms=500)
 
 WORD_SVM = VoteRecipe(ALL_WORDS, balanced=False, members=(Member(LINEAR_SVM, 10.0),))
 WORD_VOTE = VoteRecipe(ALL_WORDS, balanced=False, members=Candidate(10.0, LINEAR_SVM, 1.0).members)
+CALIBRATED_WORD_SVM = CalibratedVoteRecipe(ALL_WORDS, balanced=False, members=WORD_SVM.members)
+CALIBRATED_WORD_VOTE = CalibratedVoteRecipe(ALL_WORDS, balanced=False, members=WORD_VOTE.members)
 KERNEL_WEB_SVM = VoteRecipe(ALL_WORD_PAIRS, balanced=False, members=(Member(KERNEL_SVM, 1.0),))
 
 
@@ -63,22 +67,22 @@ def web_naive_bayes(stop_words: tuple[str, ...]) -> Recipe:
 
 
 def web_logistic(stop_words: tuple[str, ...]) -> Recipe:
-    text, stopping = request_features(stop_words), Stopping(tolerance=1e-4, max_passes=1_000)
-    return VoteRecipe(text, balanced=True, members=(Member(LOGISTIC, 1.0),), stopping=stopping)
+    members = (Member(LOGISTIC, 1.0),)
+    return VoteRecipe(request_features(stop_words), balanced=True, members=members, tolerance=1e-4)
 
 
-def web_forest(stop_words: tuple[str, ...], seed: int = DEFAULT_SEED) -> Recipe:
-    """Few terms tell the classes apart, so shallow trees that weigh many at each node do best."""
+def web_forest(
+    stop_words: tuple[str, ...], seed: int = DEFAULT_SEED, max_depth: int = FULL_DEPTH
+) -> Recipe:
+    """Every feature reaches the trees; each node weighs a random square root of their number."""
     forest = partial(
         RandomForestClassifier,
         numTrees=TREES,
-        maxDepth=5,
-        featureSubsetStrategy="0.5",
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
+        maxDepth=max_depth,
+        featureSubsetStrategy="sqrt",
         seed=seed,
     )
-    text = request_features(stop_words)
-    return MLlibRecipe(text, balanced=True, estimator=forest, min_term_share=MIN_LEAF_SHARE)
+    return MLlibRecipe(request_features(stop_words), balanced=True, estimator=forest)
 
 
 def served_web_vote(stop_words: tuple[str, ...]) -> Recipe:
@@ -86,8 +90,8 @@ def served_web_vote(stop_words: tuple[str, ...]) -> Recipe:
 
 
 def xss_logistic(tolerance: float = 1e-4) -> Recipe:
-    members, stopping = (Member(LOGISTIC, 1.0),), Stopping(tolerance, max_passes=1_000)
-    return VoteRecipe(XSS_TERMS, balanced=False, members=members, stopping=stopping)
+    members = (Member(LOGISTIC, 1.0),)
+    return VoteRecipe(XSS_TERMS, balanced=False, members=members, tolerance=tolerance)
 
 
 def injection_boosting(seed: int = DEFAULT_SEED) -> Recipe:
@@ -98,22 +102,15 @@ def injection_boosting(seed: int = DEFAULT_SEED) -> Recipe:
 def fit_flood_forest(packets: DataFrame, seed: int = DEFAULT_SEED) -> Classifier:
     """A class-balanced random forest that learns `label` from `count` alone.
 
-    With one feature, all packets reduce to a weighted row per count. Counts are cut to three
-    significant digits, which bounds those rows at 900 per power of ten. So every value can have
-    its own bin, where MLlib's default bins would blur the threshold.
+    Each different count gets its own bin, where MLlib's default bins would blur the threshold.
+    Beyond the most bins that MLlib allows, they are quantiles, half of them for each class.
     """
-    digits = F.col("count").cast("string")
-    level = F.rpad(F.substring(digits, 1, 3), F.length(digits), "0").cast("bigint").alias("level")
-    tallies = sorted(packets.groupBy(level, "label").count().collect())
-    sizes = {label: 0 for label in sorted({row.label for row in tallies})}
-    for _, label, size in tallies:
-        sizes[label] += size
+    sizes = class_sizes(packets)
     if len(sizes) < 2:
         return Classifier(tuple(sizes) or (0,))
-
-    levels = small_frame(packets.sparkSession, tallies, "count bigint, label int, size bigint")
+    bins = min(max(2, packets.select("count").distinct().count()), _MOST_BINS)
     assembler = VectorAssembler(inputCols=["count"], outputCol="features")
-    weighted = levels.coalesce(1).withColumn("weight", F.col("size") * balanced_weight(sizes))
-    forest = RandomForestClassifier(numTrees=TREES, maxBins=len(tallies), seed=seed)
+    weighted = laid_out(packets).withColumn("weight", balanced_weight(sizes))
+    forest = RandomForestClassifier(numTrees=TREES, maxBins=bins, seed=seed)
     model = fit_estimator(forest, assembler.transform(weighted), tuple(sizes))
     return Classifier(tuple(sizes), pipeline=PipelineModel([assembler, model]))

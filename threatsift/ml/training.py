@@ -8,19 +8,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml.classifier import Classifier
-from threatsift.ml.descent import Stopping
-from threatsift.ml.features import TextFeatures, vector_entries, vector_width
+from threatsift.ml.features import TextFeatures, with_entries
 from threatsift.ml.vote import Member, VoteFit, fit_together
 from threatsift.operators.splits import balanced_weight, class_sizes
 from threatsift.runtime import cached, in_parallel
 
 # Below the first size a task costs more to start than to run; the second bounds its memory.
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 100_000
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 4_000, 100_000
 # Side by side, MLlib fits fill each other's idle moments, but each caches its own copy of the rows.
 _FITS_AT_ONCE = 3
 
@@ -36,15 +34,8 @@ class Recipe(ABC):
         return self.fit_each(rows, [F.lit(True)])[0]
 
     def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
-        """One classifier per condition. Its vocabulary and weights see only the matching rows.
-
-        Rows are laid out by `ingest_seq` first, so that seeded learners repeat their result
-        however the input was ordered or divided.
-        """
-        size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
-        laid_out = rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")
-        with cached(self.text.with_terms(laid_out).drop(self.text.column)) as documents:
+        """One classifier per condition. Its vocabulary and weights see only the matching rows."""
+        with cached(self.text.with_terms(laid_out(rows)).drop(self.text.column)) as documents:
             return self._fit_all(documents, subsets)
 
     @abstractmethod
@@ -54,14 +45,13 @@ class Recipe(ABC):
 
 @dataclass(frozen=True)
 class MLlibRecipe(Recipe):
-    """`estimator` makes the MLlib classifier to fit.
-
-    MLlib's trees expand every row to all features, 20 kB a request. Trees whose leaves must hold a
-    share of the rows cannot split on rarer terms, so `min_term_share` leaves those out beforehand.
-    """
+    """`estimator` makes the MLlib classifier to fit, which needs a stated number of terms."""
 
     estimator: Callable[[], Estimator]
-    min_term_share: float = 0.0
+
+    def __post_init__(self) -> None:
+        if not self.text.max_terms:
+            raise ValueError("An MLlib model lives on one machine, so its features need max_terms")
 
     def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         fits = [partial(self._fit_one, documents.where(subset)) for subset in subsets]
@@ -71,63 +61,59 @@ class MLlibRecipe(Recipe):
         sizes = class_sizes(documents)
         if len(sizes) < 2:
             return Classifier(tuple(sizes) or (0,))
-        features = self.text.fit(documents)
+        features = self.text.fit(documents).pipeline
         weight = balanced_weight(sizes) if self.balanced else F.lit(1.0)
         vectors = features.transform(documents).withColumn("weight", weight)
-        stages, column = features.stages, "features"
-        if self.min_term_share:
-            slicer = _keep_common(vectors, self.min_term_share * sum(sizes.values()))
-            stages, column = [*stages, slicer], slicer.getOutputCol()
-            vectors = slicer.transform(vectors)
-        model = fit_estimator(self.estimator().setFeaturesCol(column), vectors, tuple(sizes))
-        return Classifier(tuple(sizes), self.text, PipelineModel([*stages, model]))
+        model = fit_estimator(self.estimator(), vectors, tuple(sizes))
+        return Classifier(tuple(sizes), self.text, PipelineModel([*features.stages, model]))
 
 
 @dataclass(frozen=True)
 class VoteRecipe(Recipe):
-    """A soft vote of `members`, which with one member is just that classifier."""
+    """A soft vote of `members`, which with one member is just that classifier.
+
+    A fit has converged when three steps improve its objective by less than the share `tolerance`.
+    """
 
     members: tuple[Member, ...]
-    stopping: Stopping = Stopping()
+    tolerance: float = 1e-3
 
     def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         classes = tuple(class_sizes(documents)) or (0,)
         parts = [documents.where(subset) for subset in subsets]
-        columns = ["ingest_seq", *_learning_columns(classes)]
 
-        def prepare(part: DataFrame) -> tuple[PipelineModel, VoteFit]:
-            features = self.text.fit(part)
-            vectors = features.transform(part).select(*columns)
-            fit = VoteFit(vectors, vector_width(features), len(classes), self.balanced)
-            fit.start(self.members, self.stopping.tolerance)
-            return features, fit
+        def prepare(part: DataFrame) -> VoteFit:
+            vocabulary = self.text.fit(part)
+            vectors = with_entries(vocabulary.pipeline.transform(part), vocabulary.rare)
+            rows = vectors.select("ingest_seq", _class_place(classes), "positions", "values")
+            fit = VoteFit(rows, vocabulary, len(classes), self.balanced)
+            fit.start(self.members, self.tolerance)
+            return fit
 
-        prepared = in_parallel(documents.sparkSession, *[partial(prepare, part) for part in parts])
-        fit_together([fit for _, fit in prepared], self.stopping.max_passes)
-        return [Classifier(classes, self.text, stages, fit.model()) for stages, fit in prepared]
+        fits = in_parallel(documents.sparkSession, *[partial(prepare, part) for part in parts])
+        return [
+            Classifier(classes, self.text, fit.vocabulary.pipeline, vote)
+            for fit, vote in zip(fits, fit_together(fits), strict=True)
+        ]
+
+
+def laid_out(rows: DataFrame) -> DataFrame:
+    """Rows arranged by `ingest_seq`, so that a seeded learner repeats its result on any input order."""
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
+    return rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")
 
 
 def fit_estimator(estimator: Estimator, vectors: DataFrame, classes: Sequence[int]) -> Model:
     """Fit an MLlib classifier on rows with a `label` and a `weight`, as `Classifier` expects it."""
-    rows = vectors.select("weight", *_learning_columns(classes, estimator.getFeaturesCol()))
+    without_metadata = F.col("features").alias("features", metadata={"ml_attr": {}})
+    rows = vectors.select("weight", _class_place(classes), without_metadata)
     model = estimator.setWeightCol("weight").fit(rows)
     return model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
-def _keep_common(vectors: DataFrame, min_weight: float) -> VectorSlicer:
-    """Select the features that rows of at least `min_weight` have, which bounds their number."""
-    positions, _ = vector_entries(F.col("features"))
-    used = vectors.select("weight", F.explode(positions).alias("position")).groupBy("position")
-    common = used.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
-    indices = sorted(row.position for row in common.collect())
-    return VectorSlicer(inputCol="features", outputCol="_common", indices=indices or [0])
-
-
-def _learning_columns(classes: Sequence[int], vector: str = "features") -> list[Column]:
-    """Labels renumbered from 0, as MLlib wants them, and vectors without their bulky metadata."""
+def _class_place(classes: Sequence[int]) -> Column:
+    """The `label` renumbered from 0, as MLlib wants it."""
     place = F.array_position(F.lit(list(classes)), F.col("label")) - 1
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    return [
-        place.cast("int").alias("label", metadata=nominal),
-        F.col(vector).alias(vector, metadata={"ml_attr": {}}),
-    ]
+    return place.cast("int").alias("label", metadata=nominal)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
+from threatsift.ml.calibration import CalibratedVoteRecipe
 from threatsift.ml.classifier import Classifier
 from threatsift.ml.features import TextFeatures
 from threatsift.ml.training import Recipe, VoteRecipe
@@ -72,7 +73,11 @@ class Search:
 
 
 def search_votes(
-    rows: DataFrame, text: TextFeatures, candidates: Sequence[Candidate], balanced: bool
+    rows: DataFrame,
+    text: TextFeatures,
+    candidates: Sequence[Candidate],
+    balanced: bool,
+    calibrated: bool = False,
 ) -> Search:
     """Pick the candidate with the best mean held-out accuracy; ties go to the earliest.
 
@@ -80,7 +85,8 @@ def search_votes(
     per fold, and a candidate costs no more than averaging its members' probabilities.
     """
     members = tuple(dict.fromkeys(member for one in candidates for member in one.members))
-    held_out, everyone = cross_validate(VoteRecipe(text, balanced, members), rows)
+    recipe = CalibratedVoteRecipe if calibrated else VoteRecipe
+    held_out, everyone = cross_validate(recipe(text, balanced, members), rows)
 
     line_ups = F.lit([[members.index(member) for member in one.members] for one in candidates])
     verdicts = (

@@ -13,27 +13,30 @@ from __future__ import annotations
 
 import io
 import pickle
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.ml.stat import Summarizer
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml import blocks
-from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES
-from threatsift.ml.descent import Descent, descend_together
-from threatsift.ml.features import vector_entries
+from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES, SHARD_BITS
+from threatsift.ml.descent import Problem, descend_together
+from threatsift.ml.features import Vocabulary, vector_width, with_entries
+from threatsift.ml.lbfgs import Descent, WeightShard
 from threatsift.operators.splits import draw_per_label
-from threatsift.runtime import in_parallel, scratch_folder, short_lived_scratch
+from threatsift.runtime import in_parallel, materialize, scratch_folder, ship_package
 
 LANDMARKS = 240
+# A guard against a fit that never ends. Reaching it fails the job.
+MAX_PASSES_SETTING = "spark.threatsift.maxFitPasses"
+DEFAULT_MAX_PASSES = 5_000
 
 _BATCHES_PER_BLOCK = 2
 
@@ -47,39 +50,61 @@ class Member(NamedTuple):
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The fitted weights of some members. A single classifier is a vote of one."""
+    """The fitted weights of some members. A single classifier is a vote of one.
+
+    `weights` cover the common features. `rare` is the vocabulary's table of other terms, with the
+    `weights` of each for all members and classes. `sigmoids` calibrate some members' margins.
+    """
 
     weights: Mapping[Member, np.ndarray]
     kernel: Mapping[str, np.ndarray] | None = None
+    rare: DataFrame | None = None
+    sigmoids: Mapping[Member, np.ndarray] = field(default_factory=dict)
 
     def only(self, members: Sequence[Member]) -> VoteModel:
         kernel = self.kernel if any(member.kind == KERNEL_SVM for member in members) else None
-        return VoteModel({member: self.weights[member] for member in members}, kernel)
-
-    def member_probabilities(self, features: Column) -> Column:
-        """For each member in turn, an array of class probabilities."""
+        classes, known, rare = self.weights[members[0]].shape[1], list(self.weights), self.rare
+        if rare is not None:
+            own = (F.slice("weights", known.index(one) * classes + 1, classes) for one in members)
+            rare = rare.withColumn("weights", F.concat(*own))
+        sigmoids = {member: self.sigmoids[member] for member in members if member in self.sigmoids}
+        return VoteModel({member: self.weights[member] for member in members}, kernel, rare, sigmoids)
+
+    def with_scores(self, vectors: DataFrame, name: str, as_probabilities: bool) -> DataFrame:
+        """Add the column `name`: for each member in turn, an array with a score per class."""
+        ship_package(vectors.sparkSession)
         models, kernel = [(m.kind, weights) for m, weights in self.weights.items()], self.kernel
+        curves = [(member.kind, self.sigmoids.get(member)) for member in self.weights]
 
-        def score(positions, values):
-            return blocks.probabilities(positions, values, models, kernel)
+        def score(positions, values, rare_weights):
+            scores = blocks.member_scores(positions, values, rare_weights, models, kernel)
+            if as_probabilities:
+                paired = zip(curves, scores, strict=True)
+                scores = [blocks.probabilities(kind, own, curve) for (kind, curve), own in paired]
+            return blocks.per_row(scores)
 
-        return F.arrow_udf(score, "array<array<double>>")(*vector_entries(features))
+        scores = F.arrow_udf(score, "array<array<double>>")("positions", "values", "rare_weights")
+        return with_entries(vectors, self.rare).withColumn(name, scores)
 
     def to_bytes(self) -> bytes:
+        """All but the table of rare terms."""
         arrays = {f"{kind} {strength}": array for (kind, strength), array in self.weights.items()}
+        arrays |= {f"{m.kind} {m.strength} sigmoids": array for m, array in self.sigmoids.items()}
         np.savez_compressed(content := io.BytesIO(), **arrays, **(self.kernel or {}))
         return content.getvalue()
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> VoteModel:
-        weights, kernel = {}, {}
+    def from_bytes(cls, content: bytes, rare: DataFrame | None) -> VoteModel:
+        weights, kernel, sigmoids = {}, {}, {}
         for name, array in np.load(io.BytesIO(content)).items():
-            kind, _, strength = name.partition(" ")
-            if strength:
-                weights[Member(kind, float(strength))] = array
-            else:
-                kernel[name] = array
-        return cls(weights, kernel or None)
+            match name.split():
+                case [kind, strength]:
+                    weights[Member(kind, float(strength))] = array
+                case [kind, strength, "sigmoids"]:
+                    sigmoids[Member(kind, float(strength))] = array
+                case _:
+                    kernel[name] = array
+        return cls(weights, kernel or None, rare, sigmoids)
 
 
 def mean_probabilities(per_member: Column) -> Column:
@@ -93,33 +118,34 @@ def mean_probabilities(per_member: Column) -> Column:
 
 
 class VoteFit:
-    """The fitting of some members on one training set: `start`, `fit_together`, then `model`.
+    """The fitting of some members on one training set, which `fit_together` finishes.
 
-    The set holds `ingest_seq`, `features` of the given width, and a `label` below `classes`. With
-    `balanced`, all members but naive Bayes weigh each class equally.
+    The set holds `ingest_seq`, the `positions` and `values` of its vectors, and a `label` below
+    `classes`. With `balanced`, all members but naive Bayes weigh each class equally.
     """
 
-    def __init__(self, rows: DataFrame, width: int, classes: int, balanced: bool):
-        entries = dict(zip(("positions", "values"), vector_entries(F.col("features")), strict=True))
-        self.rows = rows.withColumns(entries).drop("features")
-        self.members, self.descents, self.kernel = (), {}, None
-
-        self.sizes = np.zeros(classes)
-        self.sums, self.squares = np.zeros((2, width, classes))
-        summary = Summarizer.metrics("count", "sum", "normL2").summary(F.col("features"))
-        for label, (size, sums, norms) in rows.groupBy("label").agg(summary).collect():
-            self.sizes[label] = size
-            self.sums[:, label], self.squares[:, label] = sums.toArray(), norms.toArray() ** 2
+    def __init__(self, rows: DataFrame, vocabulary: Vocabulary, classes: int, balanced: bool):
+        self.rows, self.vocabulary = rows, vocabulary
+        self.members, self.problem, self.kernel = (), Problem(vocabulary.shard_sizes), None
+        self.common_width = vector_width(vocabulary.pipeline)
+        self.width = self.common_width + sum(vocabulary.shard_sizes.values())
+
+        def total(power: int) -> Column:
+            return F.sum(F.aggregate("values", F.lit(0.0), lambda so_far, one: so_far + one**power))
+
+        self.sizes, self.sums, self.squares = totals = np.zeros((3, classes))
+        for label, *own in rows.groupBy("label").agg(F.count("*"), total(1), total(2)).collect():
+            totals[:, label] = own
         mean_size = self.sizes.sum() / max(1, np.count_nonzero(self.sizes))
         self.class_weights = mean_size / np.maximum(self.sizes, 1) if balanced else np.ones(classes)
 
     def start(self, members: Sequence[Member], tolerance: float) -> None:
-        """Set up a descent for every member but naive Bayes, which the totals already determine."""
+        """Set up a descent for every member but naive Bayes, which sums alone determine."""
         self.members = members
         if not self.sizes.any():
             return
         for member in members:
-            width = len(self.sums)
+            width = self.common_width
             if member.kind == KERNEL_SVM:
                 self.kernel = self.kernel or self._fit_kernel()
                 width = self.kernel["projection"].shape[1]
@@ -127,14 +153,26 @@ class VoteFit:
                 # Two coupled classes each get half of the binary model's weights, and so together
                 # half of its penalty.
                 c = member.strength / 2 if len(group) == 2 else member.strength
-                self.descents[(*member, group)] = Descent(c, width, len(group), tolerance)
-
-    def model(self) -> VoteModel:
-        return VoteModel({member: self._weights(member) for member in self.members}, self.kernel)
+                descent = self.problem.descents[(*member, group)] = Descent(c, len(group), tolerance)
+                self.problem.common[(*member, group)] = WeightShard(descent, width)
+
+    def model(self, rare_shards: RDD | None) -> VoteModel:
+        """The finished vote. `rare_shards` holds this set's `(shard, {key: WeightShard})`."""
+        class_sums = None
+        if any(member.kind == NAIVE_BAYES for member in self.members):
+            class_sums = materialize(self._class_sums(), "class-sums")
+        common_sums = np.zeros((self.common_width, len(self.sizes)))
+        if class_sums is not None:
+            position, *sums = class_sums.where(F.col("position") < self.common_width).toArrow()
+            common_sums[position.to_numpy()] = np.column_stack(sums)
+        weights = {member: self._weights(member, common_sums) for member in self.members}
+        if self.vocabulary.rare is None:
+            return VoteModel(weights, self.kernel)
+        return VoteModel(weights, self.kernel, self._rare_weights(rare_shards, class_sums))
 
     def packed(self) -> RDD:
         """The rows as NumPy blocks. As an RDD, a pass over them needs no query planning."""
-        settings = len(self.sums), self.class_weights, self.kernel
+        settings = self.common_width, self.class_weights, self.kernel
 
         def pack(batches):
             while group := list(islice(batches, _BATCHES_PER_BLOCK)):
@@ -144,16 +182,44 @@ class VoteFit:
         packed = self.rows.drop("ingest_seq").mapInArrow(pack, "block binary")
         return packed.rdd.map(lambda row: pickle.loads(row.block))
 
-    def _weights(self, member: Member) -> np.ndarray:
+    def _class_sums(self) -> DataFrame:
+        """For each `position`, a column per class with the sum of its values."""
+        cells = self.rows.select("label", F.inline(F.arrays_zip("positions", "values")))
+        in_class = (F.when(F.col("label") == n, F.col("values")) for n in range(len(self.sizes)))
+        sums = (F.sum(value.otherwise(0.0)).alias(f"sum_{n}") for n, value in enumerate(in_class))
+        return cells.groupBy(F.col("positions").alias("position")).agg(*sums)
+
+    def _weights(self, member: Member, common_sums: np.ndarray) -> np.ndarray:
         if not self.sizes.any():
-            return np.zeros((len(self.sums) + 1, len(self.sizes)))
+            return np.zeros((self.common_width + 1, len(self.sizes)))
         if member.kind != NAIVE_BAYES:
             groups = self._fitted_together(member)
-            return np.hstack([self.descents[(*member, group)].best for group in groups])
-        smoothed = self.sums + member.strength
-        likelihoods, priors = smoothed / smoothed.sum(axis=0), self.sizes / self.sizes.sum()
+            return np.hstack([self.problem.common[(*member, group)].best for group in groups])
+        likelihoods = (common_sums + member.strength) / (self.sums + member.strength * self.width)
         with np.errstate(divide="ignore"):
-            return np.log(np.vstack([likelihoods, priors]))
+            return np.log(np.vstack([likelihoods, self.sizes / self.sizes.sum()]))
+
+    def _rare_weights(self, shards: RDD, class_sums: DataFrame | None) -> DataFrame:
+        """The table of rare terms, with what `_weights` gives for the common ones."""
+        table, keys, classes = self.vocabulary.rare, list(self.problem.on_terms()), len(self.sizes)
+        if keys:
+            rows = shards.flatMap(partial(_weight_rows, keys))
+            table = table.join(rows.toDF("position long, fitted array<array<double>>"), "position")
+        if class_sums is not None:
+            table = table.join(class_sums, "position")
+
+        def weights(member: Member) -> Column:
+            if member.kind == KERNEL_SVM:
+                return F.array_repeat(F.lit(0.0), classes)
+            if member.kind == NAIVE_BAYES:
+                totals = enumerate((self.sums + member.strength * self.width).tolist())
+                smoothed = ((F.col(f"sum_{n}") + member.strength) / total for n, total in totals)
+                return F.array(*map(F.log, smoothed))
+            groups = self._fitted_together(member)
+            return F.concat(*(F.col("fitted")[keys.index((*member, group))] for group in groups))
+
+        strung = F.concat(*map(weights, self.members)).alias("weights")
+        return materialize(table.select("term", "idf", "position", strung), "rare-weights")
 
     def _fitted_together(self, member: Member) -> list[tuple[int, ...]]:
         """Logistic regression couples all classes, while one-versus-rest fits each by itself."""
@@ -172,23 +238,23 @@ class VoteFit:
         landmarks = np.zeros((len(used), len(chosen)))
         landmarks[places, rows] = values
 
-        width = len(self.sums)
-        matrix_size = width * self.sizes.sum()
+        matrix_size = self.width * self.sizes.sum()
         variance = self.squares.sum() / matrix_size - (self.sums.sum() / matrix_size) ** 2
-        gamma = 1 / (width * variance) if variance > 0 else 1.0
+        gamma = 1 / (self.width * variance) if variance > 0 else 1.0
         kernel = {"gamma": np.float64(gamma), "columns": used, "landmarks": landmarks}
         strengths, axes = np.linalg.eigh(blocks.radial_similarities(cells, len(chosen), kernel))
         kept = strengths > 1e-10 * strengths.max()
         return {**kernel, "projection": axes[:, kept] / np.sqrt(strengths[kept])}
 
 
-def fit_together(fits: Sequence[VoteFit], max_passes: int) -> None:
+def fit_together(fits: Sequence[VoteFit]) -> list[VoteModel]:
     """Finish started fits in shared passes.
 
     The blocks are written to shared scratch space first. A lost executor then only has to read
     them again, and no pass ships the vocabularies that made them to every task.
     """
     spark = fits[0].rows.sparkSession
+    ship_package(spark)
     context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
     # A task holds blocks of one training set only, so it returns the gradients of that set only.
     tasks_per_set = max(1, min(cores, 2 * cores // len(fits)))
@@ -198,10 +264,18 @@ def fit_together(fits: Sequence[VoteFit], max_passes: int) -> None:
         fits[number].packed().map(lambda block: (number, block)).saveAsPickleFile(path, batchSize=1)
         return context.pickleFile(path, minPartitions=1).coalesce(tasks_per_set)
 
-    with short_lived_scratch(spark):
-        sets = in_parallel(spark, *[partial(stored_blocks, n) for n in range(len(fits))])
-        shared = context.union(sets).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            descend_together(shared, [fit.descents for fit in fits], max_passes)
-        finally:
-            shared.unpersist()
+    sets = in_parallel(spark, *[partial(stored_blocks, n) for n in range(len(fits))])
+    max_passes = int(spark.conf.get(MAX_PASSES_SETTING, None) or DEFAULT_MAX_PASSES)
+    rare = descend_together(context.union(sets), [fit.problem for fit in fits], max_passes)
+
+    def finish(number: int) -> VoteModel:
+        own = rare and rare.filter(lambda entry: entry[0][0] == number)
+        return fits[number].model(own and own.map(lambda entry: (entry[0][1], entry[1])))
+
+    return in_parallel(spark, *[partial(finish, n) for n in range(len(fits))])
+
+
+def _weight_rows(keys: Sequence[tuple], entry: tuple[int, dict]) -> Iterator[tuple[int, list]]:
+    shard, weights = entry
+    per_place = zip(*(weights[key].best[:-1].tolist() for key in keys), strict=True)
+    return enumerate(map(list, per_place), shard << SHARD_BITS)

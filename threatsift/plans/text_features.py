@@ -101,5 +101,5 @@ def _request_vectors(site: Site):
     text = recipes.request_features(site.tables.stop_words(), with_count=False)
     requests = site.four_class_requests("logs").select("ingest_seq", "logs", "count", "label")
     documents = materialize(text.with_terms(requests).drop("logs"), "terms")
-    fitted = text.fit(documents)
+    fitted = text.fit(documents).pipeline
     return fitted.transform(documents), fitted

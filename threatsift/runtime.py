@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
+from threading import Lock
 from typing import Any
 from urllib.parse import unquote
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +46,8 @@ SESSION_DEFAULTS = {
 }
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_scratch")
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -83,6 +90,25 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             filesystem.remove_temporary_folder(spark, path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable on the executors, including those that join later.
+
+    If it was itself submitted as an archive, Spark has already done so.
+    """
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
+            return
+        with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = f"{shared_folder(spark)}/threatsift-code-{uuid.uuid4().hex}"
+        filesystem.make_temporary_folder(spark, folder)
+        filesystem.write_bytes(spark, f"{folder}/threatsift-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/threatsift-tasks.zip")
+        _shipped_to.add(spark.sparkContext)
+
+
 def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or scratch space if only its result is wanted."""
     return output_dir.rstrip("/") if output_dir else scratch_folder(spark, "output")

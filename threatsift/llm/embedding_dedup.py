@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from threatsift.llm.arrays import list_array, mix, offsets_of
 from threatsift.llm.components import LINK_SCHEMA, LinkTally, with_components
 from threatsift.llm.hnsw import NO_NODE, Graph
-from threatsift.llm.tasks import ship_package
-from threatsift.runtime import as_lookup, materialize
+from threatsift.runtime import as_lookup, materialize, ship_package
 
 # Vectors are compared only within a space: the same label and the same length.
 _SPACE = ("label", "dimensions")

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threatsift.llm.arrays import bounded_runs
-from threatsift.runtime import scratch_folder
-from threatsift.sources import filesystem
+from threatsift.runtime import ship_package
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -29,22 +23,6 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 512 * 1024
 _VECTOR_RANGE = 8192
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that join later."""
-    if spark.sparkContext in _shipped_to:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{package.name}-tasks.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
-
 
 def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole strings or lists, of at most `budget` bytes or elements unless one is longer."""

@@ -21,8 +21,8 @@ from xxhash import xxh64_intdigest
 
 from threatsift.llm import storage
 from threatsift.llm.arrays import expand
-from threatsift.llm.tasks import Columns, annotate, ship_package
-from threatsift.runtime import materialize, scratch_folder
+from threatsift.llm.tasks import Columns, annotate
+from threatsift.runtime import materialize, scratch_folder, ship_package
 
 VERDICTS = ("allow", "block")
 # Spark's xxhash64 uses this seed; the probes must use it too.

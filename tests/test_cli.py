@@ -35,3 +35,9 @@ def test_missing_models_end_the_run_with_a_plain_message(spark, small_site, tmp_
     with pytest.raises(SystemExit):
         cli.main(["score_web_entries", small_site, "--models-dir", str(tmp_path)])
     assert "no saved model" in capsys.readouterr().err
+
+
+def test_a_job_that_scores_needs_its_models_named(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["score_web_entries", "in"])
+    assert "--models-dir" in capsys.readouterr().err

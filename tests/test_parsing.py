@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 
 from tests.logs import access, at, echo, lines, query
-from tests.support import rows_of
+from tests.support import add_rows, rows_of
 from threatsift.operators import database_logs, packet_logs, payloads, relay, shipping, web_logs
+from threatsift.plans import statements
 from threatsift.runtime import small_frame
 
 
@@ -227,3 +228,30 @@ def test_payload_records(spark):
         ("x\\", 2, 1),
         (long_text, 2, 1),
     ]
+
+
+def test_a_packet_with_a_repeated_key_reads_the_same_alone_and_in_a_list(spark):
+    twice = '{"src_ip": "10.0.0.1", "src_ip": "10.0.0.2"}'
+    listed = f'[7, {json.dumps(twice)}, [{twice}], null, {twice}]'
+    found = relay.packets(lines(spark, f"firewall_log|{twice}", f"firewall_log|{listed}"))
+    assert rows_of(found, "pos", "src_ip") == [(0, "10.0.0.2"), (4, "10.0.0.2")]
+
+
+def test_attacks_are_traced_to_the_connection_that_was_open(spark, either_layout, tmp_path):
+    def command(name: str, seconds: int, text: str = "SELECT 1 OR 1=1") -> str:
+        return query(text, seconds).replace("Query", name)
+
+    log = [
+        *(command("Query", 0), command("Query", 1)),
+        *(command("Connect", 1, "app@web-1 on shop"), command("Connect", 1, "tie@web-2")),
+        *(command("Quit", 1), command("Quit", 5), command("Query", 5), command("Query", 6)),
+        *(command("Query", 8), command("Connect", 7, "Access denied")),
+    ]
+    rows = [{"ingest_seq": n, "log_host": "db", "message": line} for n, line in enumerate(log)]
+    rows += [{"ingest_seq": 10 + n, "message": log[n]} for n in (1, 2)]
+    add_rows(tmp_path, "query_lines", [*rows, *({"ingest_seq": n} for n in range(20, 90))])
+    traced = statements.trace_statement_attacks(spark, tmp_path)
+    nobody, app = (None, None, None), (2, "app", "web-1")
+    assert rows_of(traced, "connect_seq", "account", "client_host") == [
+        *(nobody, app, app, nobody, (9, None, None), nobody)
+    ]

@@ -21,3 +21,11 @@ def results(spark, small_site):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_agrees_with_its_sql(results, small_site, name):
     assert_same_rows(results[name].result(), expected_table(name, small_site))
+
+
+def test_the_dashboard_of_a_rule_store_agrees_with_its_sql(spark, small_site, tmp_path):
+    JOBS["attach_techniques"](spark, small_site, output_dir=str(tmp_path))
+    folders = {"store_dir": str(tmp_path / "store"), "output_dir": str(tmp_path)}
+    for _ in range(2):
+        panels = JOBS["publish_store_dashboard"](spark, "unused", **folders).toArrow()
+    assert_same_rows(panels, expected_table("rule_dashboard_panels", small_site))

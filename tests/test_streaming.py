@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.logs import access, at, echo, unruly_site
+from tests.logs import LOGIN, access, at, echo, unruly_site
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -39,6 +41,15 @@ def forget_commit(output: Path, batch: int) -> None:
     (commits / f".{batch}.crc").unlink(missing_ok=True)
 
 
+def escaped(text: str) -> str:
+    return text.replace("\n", r"\n").replace("\r", r"\r")
+
+
+def entry(seq: int, ip: str, seconds: int) -> dict:
+    message = f"nginx_log|{ip}|GET|/|200|64|-"
+    return {"ingest_seq": seq, "received_at": at(seconds), "message": message}
+
+
 @pytest.fixture(scope="module")
 def interrupted_runs(spark, tmp_path_factory):
     """Each job's folder, and its result after three deliveries of which the second is replayed."""
@@ -83,7 +94,7 @@ def test_transport_resumes_where_it_stopped(spark, small_site, tmp_path, job, in
     assert_same_rows(result, expected_table(job.__name__, small_site))
     if text_folders:
         written = [line for name in text_folders for line in lines_in(tmp_path / "out" / name)]
-        assert sorted(written) == sorted("\n".join(result.columns[-1].to_pylist()).split("\n"))
+        assert sorted(written) == sorted(map(escaped, result.columns[-1].to_pylist()))
 
 
 def test_any_topic_name_gets_its_own_compressed_folder(spark, tmp_path):
@@ -100,19 +111,44 @@ def test_any_topic_name_gets_its_own_compressed_folder(spark, tmp_path):
     assert len(records_in(tmp_path / "out/withheld")) == 2
 
 
-def test_idle_clients_are_forgotten(spark, tmp_path):
-    def entry(seq: int, ip: str, seconds: int) -> dict:
-        message = f"nginx_log|{ip}|GET|/|200|64|-"
-        return {"ingest_seq": seq, "received_at": at(seconds), "message": message}
+def test_backfilled_files_are_read_and_every_event_is_echoed(spark, tmp_path):
+    event, options = {"topic": "web", "envelope": '{"message": "m"}'}, StreamOptions(debug=True)
+    for size, days_old in ((10_500, 0), (1, 10)):
+        add_rows(tmp_path, "shipper_events", [event] * size)
+        written = time.time() - days_old * 86_400
+        os.utime(max((tmp_path / "shipper_events.parquet").iterdir()), (written, written))
+        published = transport.route_shipper_events(
+            spark, tmp_path, output_dir=str(tmp_path / "out"), stream=options
+        )
+    assert published.count() == len(lines_in(tmp_path / "out/debug")) == 10_501
 
-    add_rows(
-        tmp_path, "relay_lines", [entry(1, "gone", 0), entry(2, "idle", 1), entry(3, "here", 71)]
-    )
-    live_counters.stream_hits_with_expiry(
-        spark, tmp_path, output_dir=str(tmp_path / "out"), idle_seconds=60, clock_skew_seconds=10
-    )
-    remembered = pq.read_table(tmp_path / "out/checkpoints/carried/visits/0")
-    assert sorted(remembered["ip"].to_pylist()) == ["here", "idle"]
+
+def test_a_line_feed_cannot_forge_an_event(spark, tmp_path):
+    forging = access(referrer="x\nnginx_log|10.6.6.6|GET|/|200|1|-")
+    record = {"ingest_seq": 1, "topic": "nginx-logs", "payload": forging.encode()}
+    statement = {"ingest_seq": 1, "feed": "mysql_log", "message": "2025-03-01T00:00:00Z a\r\nb|c"}
+    for table, rows in (("topic_records", [record]), ("spool_lines", [statement]), ("icmp_lines", [])):
+        add_rows(tmp_path, table, rows)
+    transport.preprocess_log_streams(spark, tmp_path, output_dir=str(tmp_path / "flat"))
+    transport.forward_tagged_feed(spark, tmp_path, output_dir=str(tmp_path / "sent"))
+    assert len(lines_in(tmp_path / "flat/web")) == 1
+    assert lines_in(tmp_path / "sent/feed") == [r"mysql_log|a\r\nb|c"]
+    assert transport.forward_tagged_feed(spark, tmp_path, spool_dir=str(tmp_path / "flat")).count() == 1
+
+
+def test_an_idle_visit_is_left_alone_but_continues_if_the_clock_steps_back(spark, tmp_path):
+    def stored(tier: int) -> list[tuple]:
+        state = pq.read_table(tmp_path / f"out/checkpoints/carried/visits/{tier}").to_pylist()
+        return sorted((row["ip"], row["visit_seq"]) for row in state)
+
+    deliveries = [[("a", 0), ("c", 0)], [("b", 50_400)], [("c", 50_400)], [("a", 60)]]
+    for number, delivery in enumerate(deliveries):
+        rows = [entry(10 * number + n, *one) for n, one in enumerate(delivery)]
+        add_rows(tmp_path, "relay_lines", rows)
+        hits = live_counters.stream_hits_with_expiry(spark, tmp_path, output_dir=f"{tmp_path}/out")
+    assert rows_of(hits, "visit_seq", "prior") == [(0, 0), (1, 0), (10, 0), (20, 0), (0, 1)]
+    assert stored(0) == [("c", 20)]
+    assert stored(2) == [("a", 0), ("b", 10), ("c", 20)]
 
 
 def test_late_packets_are_set_aside_and_old_ones_forgotten(spark, tmp_path):
@@ -121,18 +157,32 @@ def test_late_packets_are_set_aside_and_old_ones_forgotten(spark, tmp_path):
     add_rows(tmp_path, "icmp_lines", rows)
     live_counters.stream_flood_verdicts(spark, tmp_path, output_dir=str(tmp_path / "out"))
     assert [row["ingest_seq"] for row in records_in(tmp_path / "out/rejected")] == [4]
-    assert pq.read_table(tmp_path / "out/checkpoints/carried/packets/0").num_rows == 2
+    assert pq.read_table(tmp_path / "out/checkpoints/carried/sources/0").num_rows == 2
+
+
+def test_rotated_logs_are_imported_oldest_first_and_once(spark, tmp_path):
+    (folder := tmp_path / "access_lines").mkdir()
+    log = [access(url=LOGIN, seconds=n) for n in range(15)]
 
+    def write(name: str, start: int) -> None:
+        content = "\n".join(log[start : start + 3]).encode()
+        (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
 
-def test_imported_lines_are_numbered_on_across_batches(spark, tmp_path):
-    (tmp_path / "access_lines").mkdir()
-    log = [access(url=f"/{n}") for n in range(9)]
-    file_by_file = StreamOptions(files_per_batch=1)
-    for start in (0, 3, 6):
-        (tmp_path / f"access_lines/edge.{start}.log").write_text("\n".join(log[start : start + 3]))
+    def imported(**options) -> list[tuple]:
         table = transport.import_log_files(
-            spark, tmp_path, output_dir=str(tmp_path / "out"), stream=file_by_file
+            spark, tmp_path, output_dir=str(tmp_path / "out"), stream=StreamOptions(**options)
         )
-    assert rows_of(table, "ingest_seq", "message") == list(enumerate(log))
+        return rows_of(table, "ingest_seq", "message")
+
+    for suffix, start in (("", 9), (".1", 6), (".2.gz", 3), (".10", 0)):
+        write(f"access.log{suffix}", start)
+    assert imported(files_per_batch=2) == list(enumerate(log[:9]))
+
+    (folder / "access.log.10").rename(folder / "access.log.11")
+    for suffix, start in ((".3.gz", 3), (".2.gz", 6), (".1", 9), ("", 12)):
+        write(f"access.log{suffix}", start)
+    assert imported() == list(enumerate(log[:12]))
+    (tmp_path / "out/access_lines.parquet/batch=2/_SUCCESS").unlink()
+    assert imported() == list(enumerate(log[:12]))
     followed = live_counters.stream_request_counters(spark, tmp_path / "out")
-    assert rows_of(followed, "prior") == [0] * 9
+    assert rows_of(followed, "streak") == list(range(1, 13))

@@ -24,6 +24,8 @@ _RESULT_WRITERS = {
     "json": exports.write_json_lines,
     "csv": exports.write_csv,
 }
+# From Python, a job without models fits its own. Here a forgotten flag must not swap the model.
+_NEVER_IMPLIED = ("models_dir",)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -102,6 +104,7 @@ def _add_flags(command: argparse.ArgumentParser, target: Callable) -> None:
                 type=_utc_time if kind is datetime else kind,
                 nargs="*" if typing.get_origin(hint) is tuple else None,
                 default=default,
+                required=name in _NEVER_IMPLIED,
                 help="default: %(default)s",
             )
 

@@ -16,16 +16,24 @@ _SEAL = "_seal"
 
 def json_object(text: Column, keys: Sequence[str]) -> Column:
     """The wanted members as a struct of variants, or null unless the text is one JSON object."""
-    return _whole_value(text, _members_type(keys), lambda seal: seal[_SEAL])
+    return _whole_value(text, _members_type(keys), f'{{"{_SEAL}":%s}}', lambda seal: seal[_SEAL])
 
 
 def json_objects(text: Column, keys: Sequence[str]) -> Column:
     """One object, or a list, as an array of `json_object` structs; null for any other text.
 
-    List elements that are not objects keep their place as nulls.
+    List elements that are not objects keep their place as nulls. Each element is read as a lone
+    object would be, so both forms accept the same packets, those with a repeated key included.
     """
-    items = _whole_value(text, "variant", lambda seal: json_path(seal, _SEAL))
-    listed = items.try_cast(f"array<{_members_type(keys)}>")
+    elements = _whole_value(text, "array<string>", "[%s]", lambda seal: F.get(seal, 0))
+    # Elements arrive as text, strings unquoted. To tell which were strings, the list is read again
+    # with its objects turned into lists, which have no keys to repeat.
+    shapes = F.from_json(F.translate(text, "{:}", "[,]"), "array<variant>")
+
+    def read(element: Column, shape: Column) -> Column:
+        return F.when(json_string(shape).isNull(), json_object(element, keys))
+
+    listed = F.zip_with(elements, shapes, read)
     single = let(json_object(text, keys), lambda item: F.when(item.isNotNull(), F.array(item)))
     return F.when(text.rlike(r"\A\s*\["), listed).otherwise(single)
 
@@ -50,15 +58,17 @@ def _members_type(keys: Sequence[str]) -> str:
     return "struct<" + ", ".join(f"`{key}`: variant" for key in (*keys, _SEAL)) + ">"
 
 
-def _whole_value(text: Column, as_type: str, seal_of: Callable[[Column], Column]) -> Column:
+def _whole_value(
+    text: Column, as_type: str, seal_format: str, seal_of: Callable[[Column], Column]
+) -> Column:
     """Parse a text that must hold exactly one JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first item of a two-item list. The second item holds a hash of the text, which the text
     cannot supply itself: finding it in place proves that all of the text was one value.
     """
-    digest = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), digest.cast("string"), F.lit("}]"))
+    digest, (before, after) = F.xxhash64(text), seal_format.split("%s")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), digest.cast("string"), F.lit(f"{after}]"))
 
     def first_if_sealed(items: Column) -> Column:
         intact = (F.size(items) == 2) & (seal_of(F.get(items, 1)).try_cast("bigint") == digest)

@@ -47,3 +47,8 @@ def strip(text: Column) -> Column:
 
 def is_ipv4(text: Column) -> Column:
     return text.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z")
+
+
+def one_line(text: Column) -> Column:
+    r"""Spell line feeds and carriage returns as `\n` and `\r`, so that no text can forge a line."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))

@@ -54,6 +54,11 @@ def utc_text(instant: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
 
 
+def utc_hour_text(instant: Column) -> Column:
+    """The UTC hour that holds the instant, like `2025-03-01T09`."""
+    return F.translate(F.substring_index(utc_text(instant), ":", 1), " ", "T")
+
+
 def is_later_by(later: Column, earlier: Column, seconds: int) -> Column:
     """Whether more than `seconds` pass between two instants, to the microsecond."""
     return F.unix_micros(later) - F.unix_micros(earlier) > seconds * MICROS

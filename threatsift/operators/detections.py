@@ -96,11 +96,13 @@ class Detector:
         return _detections(judged.withColumns(unknown), DATABASE_FEED)
 
     def rejudge_statements(self, detections: DataFrame) -> DataFrame:
-        """Judge database detections anew from their line, keeping the `old_prediction`."""
-        lines = detections.withColumnRenamed("prediction", "old_prediction")
-        lines = lines.withColumn("message", F.col("log_entry"))
+        """Judge database detections anew from their line. `old_prediction` is the rules' verdict."""
+        lines = detections.drop("prediction").withColumn("message", F.col("log_entry"))
         statements = database_logs.structure_statements(lines)
-        judged = self.judge.statements(database_logs.route_statements(statements, self.rules))
+        by_rules = RuleJudge(self.rules).statements(
+            database_logs.route_statements(statements, self.rules)
+        )
+        judged = self.judge.statements(by_rules.withColumnRenamed("prediction", "old_prediction"))
         return judged.select(*detections.columns, "old_prediction")
 
     def network(self, lines: DataFrame, row_bound: int | None = None) -> DataFrame:

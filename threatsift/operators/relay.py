@@ -43,6 +43,7 @@ def tag_capture_lines(captures: DataFrame) -> DataFrame:
     return packet_logs.parse_capture_lines(captures).select(
         F.lit(PACKET_FEED).alias("event_type"),
         "ingest_seq",
+        "received_at",
         F.concat(F.lit(f"{PACKET_FEED}|"), "relay_entry").alias("message"),
     )
 

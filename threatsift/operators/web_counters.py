@@ -99,14 +99,13 @@ def prior_hits_per_visit(
     return counted.withColumn("prior", F.col("prior") - 1).drop("_last_seen")
 
 
-def open_visits(visits: DataFrame, active_since_micros: int) -> DataFrame:
-    """The hit counters of each client's latest visit, if it was still active at that time."""
+def open_visits(visits: DataFrame) -> DataFrame:
+    """The hit counters of each client's latest visit, and when the client was `last_seen`."""
     pages = visits.groupBy("ip", "visit_seq", "url").agg(F.sum("hits").alias("hits"))
     latest = visits.groupBy("ip").agg(
         F.max("visit_seq").alias("visit_seq"), F.max("received_at").alias("last_seen")
     )
-    active = latest.where(F.unix_micros("last_seen") >= active_since_micros)
-    return pages.join(as_lookup(active, "visitors"), ["ip", "visit_seq"])
+    return pages.join(as_lookup(latest, "visitors"), ["ip", "visit_seq"])
 
 
 def label_without_bursts(requests: DataFrame, bursts: DataFrame, rules: Rules) -> DataFrame:

@@ -1,7 +1,9 @@
 WITH lines AS (
     SELECT ingest_seq, topic, decode(payload) AS line FROM topic_records
 )
-SELECT ingest_seq, topic, concat_ws(' ', g.a, g.b, g.c, g.d, g.e, g.f, g.g, g.h) AS log_entry
+SELECT ingest_seq, topic, replace(replace(
+    concat_ws(' ', g.a, g.b, g.c, g.d, g.e, g.f, g.g, g.h), chr(10), '\n'), chr(13), '\r'
+) AS log_entry
 FROM (
     SELECT *, regexp_extract(
         line,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatsift.operators import database_logs, payloads, relay
+from threatsift.operators.connections import with_connections
 from threatsift.plans.site import DEFAULT_RULES, Site
-from threatsift.rules import Rules
+from threatsift.rules import Rules, is_threat
 from threatsift.sources.tables import LogTables
 
 
@@ -35,6 +37,19 @@ def signature_statement_verdicts(
     return judged.select("ingest_seq", "event_time", "route", "signature_hits", "prediction")
 
 
+def trace_statement_attacks(
+    spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Name the connection, account and client host behind each attack that the signatures find."""
+    site = Site(spark, data_dir, rules)
+    judged = database_logs.judge_by_signatures(site.routed_statements())
+    attacks = judged.where(is_threat(F.col("prediction")))
+    attacks = attacks.select("ingest_seq", "event_time", "prediction", "log_host", "thread_id")
+    may_matter = F.col("message").contains("Connect") | F.col("message").contains("Quit")
+    commands = database_logs.structure_commands(site.tables.read("query_lines").where(may_matter))
+    return with_connections(attacks, commands, site.tables.rows("query_lines"))
+
+
 def router_blind_spots(
     spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatsift.functions.text import one_line
 from threatsift.operators import database_logs, relay, shipping, web_logs
 from threatsift.operators.merging import merge_feeds
-from threatsift.runtime import small_frame
-from threatsift.sources import broker, files
+from threatsift.rules import DATABASE_FEED, WEB_FEED
+from threatsift.sources import broker
 from threatsift.sources.tables import SCHEMAS, LogTables
-from threatsift.streaming.job import ONE_PASS, MicroBatch, StreamJob, StreamOptions
+from threatsift.streaming.imports import FILES_PER_BATCH, LIVE_FILES, LogImporter
+from threatsift.streaming.job import ONE_PASS, StreamJob, StreamOptions
 
 
 def import_log_files(
@@ -19,22 +23,21 @@ def import_log_files(
     *,
     output_dir: str | None = None,
     table: str = "access_lines",
+    live_files: str = LIVE_FILES,
     stream: StreamOptions = ONE_PASS,
 ) -> DataFrame:
     """Follow a folder of rotated text logs and append its lines, numbered, to an input table.
 
-    Reads `data_dir/<table>/` and writes `output_dir/<table>.parquet`, which other jobs can follow.
+    Reads `data_dir/<table>/`, oldest file first, and writes `output_dir/<table>.parquet`, which
+    other jobs can follow. Files are known by their content, so renaming or compressing one doubles
+    nothing. Those whose name matches `live_files` are still being written and wait for rotation.
     """
-    lines = files.stream_lines(spark, f"{data_dir}/{table}", stream.files_per_batch)
-
-    def append_numbered(batch: MicroBatch) -> None:
-        first = sum(row.lines for row in batch.carried(table, "lines bigint").collect())
-        numbered = files.number_rows(batch.rows, first)
-        batch.append(f"{table}.parquet", files.as_table(numbered, SCHEMAS[table]))
-        batch.carry(table, small_frame(spark, [(first + batch.size,)], "lines bigint"))
-
-    with StreamJob(spark, output_dir, stream) as job:
-        job.for_each_batch(lines, append_numbered, name=table)
+    job = StreamJob(spark, output_dir, stream)
+    importer = LogImporter(spark, f"{data_dir}/{table}", job.folder, table, live_files)
+    most_files = stream.files_per_batch or FILES_PER_BATCH
+    while (found := importer.import_batch(most_files)) or stream.follow:
+        if not found:
+            time.sleep(stream.trigger_seconds)
     return job.read(f"{table}.parquet", SCHEMAS[table])
 
 
@@ -76,25 +79,15 @@ def preprocess_log_streams(
 ) -> DataFrame:
     """Flatten the web and database topics into the text lines that the sender follows.
 
-    Reads Kafka if `brokers` is given. Appends to the folders `web` and `database`, each at its own
-    pace, and keeps the same entries with their record numbers in `journal`.
+    Reads Kafka if `brokers` is given. Appends the entries with their record numbers to the table
+    `spool_lines`, and from there as text to the folders `web` and `database`, each at its own pace.
+    Line breaks within an entry are escaped, so every record gives exactly one line.
     """
-
-    def lines(topic: str) -> DataFrame:
-        if brokers:
-            return shipping.topic_lines(broker.read_topic(spark, brokers, topic), topic)
-        records = LogTables(spark, data_dir).stream("topic_records", stream.files_per_batch)
-        return shipping.topic_lines(records, topic)
-
-    web = web_logs.flatten_access_lines(lines(shipping.WEB_TOPIC))
-    database = database_logs.flatten_statement_lines(lines(shipping.DATABASE_TOPIC))
-    entries = merge_feeds(web, database).select("ingest_seq", "topic", "log_entry")
     with StreamJob(spark, output_dir, stream) as job:
-        job.append("web", web.select("log_entry"), "text")
-        job.append("database", database.select("log_entry"), "text")
-        job.append("journal", entries, "parquet")
-        job.echo(entries)
-    return job.read("journal", "ingest_seq bigint, topic string, log_entry string")
+        start_preprocessor(job, LogTables(spark, data_dir), brokers)
+    topic = F.when(F.col("feed") == WEB_FEED, shipping.WEB_TOPIC).otherwise(shipping.DATABASE_TOPIC)
+    spooled = job.read("spool_lines.parquet", SCHEMAS["spool_lines"])
+    return spooled.select("ingest_seq", topic.alias("topic"), F.col("message").alias("log_entry"))
 
 
 def forward_tagged_feed(
@@ -102,23 +95,58 @@ def forward_tagged_feed(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    spool_dir: str | None = None,
     stream: StreamOptions = ONE_PASS,
 ) -> DataFrame:
     """The sender: merge web, database and packet lines into one feed, each led by its type.
 
-    Appends the feed as text to `feed`, and with line numbers to `journal`. Web and database lines
-    that cannot be read go to `rejected`, tagged.
+    `spool_dir` names a preprocessor's output folder to follow in place of the table `spool_lines`.
+    Appends the feed to the table `relay_lines`, and from there as text to `feed`, with line breaks
+    escaped. Web and database lines that cannot be read go to `rejected`, tagged.
     """
-    tables = LogTables(spark, data_dir)
-    spooled = relay.tag_spool_lines(tables.stream("spool_lines", stream.files_per_batch))
-    captured = relay.tag_capture_lines(tables.stream("icmp_lines", stream.files_per_batch))
-    events, failed = merge_feeds(spooled, captured), F.col("tag").isNotNull()
+    spool = LogTables(spark, spool_dir or data_dir)
     with StreamJob(spark, output_dir, stream) as job:
-        job.append("feed", events.where(~failed).select("message"), "text")
-        job.append("journal", events.where(~failed).drop("tag"), "parquet")
-        job.append("rejected", spooled.where(failed), "json")
-        job.echo(events)
-    return job.read("journal", "event_type string, ingest_seq bigint, message string")
+        spooled = spool.stream("spool_lines", stream.files_per_batch)
+        start_sender(job, spooled, LogTables(spark, data_dir))
+    return job.read("relay_lines.parquet", "event_type string, ingest_seq bigint, message string")
+
+
+def start_preprocessor(job: StreamJob, tables: LogTables, brokers: str | None) -> DataFrame:
+    """Start the queries of `preprocess_log_streams`, and return its output as a stream."""
+
+    def lines(topic: str) -> DataFrame:
+        if brokers:
+            return shipping.topic_lines(broker.read_topic(job.spark, brokers, topic), topic)
+        records = tables.stream("topic_records", job.options.files_per_batch)
+        return shipping.topic_lines(records, topic)
+
+    def as_spool(entries: DataFrame, feed: str) -> DataFrame:
+        message = one_line(F.col("log_entry")).alias("message")
+        return entries.select("ingest_seq", F.lit(feed).alias("feed"), message)
+
+    web = web_logs.flatten_access_lines(lines(shipping.WEB_TOPIC))
+    database = database_logs.flatten_statement_lines(lines(shipping.DATABASE_TOPIC))
+    entries = merge_feeds(as_spool(web, WEB_FEED), as_spool(database, DATABASE_FEED))
+    spooled = job.hand_over("spool_lines", entries)
+    for folder, feed in (("web", WEB_FEED), ("database", DATABASE_FEED)):
+        job.append(folder, spooled.where(F.col("feed") == feed).select("message"), "text")
+    job.echo(spooled)
+    return spooled
+
+
+def start_sender(job: StreamJob, spooled: DataFrame, tables: LogTables) -> DataFrame:
+    """Start the queries of `forward_tagged_feed`, and return its output as a stream.
+
+    A packet keeps the `received_at` of its capture line. Other lines are received as they pass.
+    """
+    tagged, failed = relay.tag_spool_lines(spooled), F.col("tag").isNotNull()
+    readable = tagged.where(~failed).drop("tag").withColumn("received_at", F.current_timestamp())
+    captured = relay.tag_capture_lines(tables.stream("icmp_lines", job.options.files_per_batch))
+    job.append("rejected", tagged.where(failed), "json")
+    job.echo(merge_feeds(tagged, captured))
+    relayed = job.hand_over("relay_lines", merge_feeds(readable, captured))
+    job.append("feed", relayed.select(one_line(F.col("message"))), "text")
+    return relayed
 
 
 def _folder_name(topic: Column) -> Column:

@@ -41,7 +41,6 @@ SESSION_DEFAULTS = {
     # Each micro-batch and daily load builds the same plans again; these two make that cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

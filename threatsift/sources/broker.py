@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PARTITION_BITS = 16
+_RECORDS_PER_BATCH = 20_000_000
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Follow a topic from its start, in the layout of the `topic_records` table."""
+    """Follow a topic from its start, in the layout of the `topic_records` table.
+
+    A long backlog is worked off in several micro-batches.
+    """
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    reader = reader.option("maxOffsetsPerTrigger", _RECORDS_PER_BATCH)
     return as_topic_records(reader.load(subscribe=topic, startingOffsets="earliest"))
 
 

@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from threatsift.runtime import materialize
 from threatsift.sources import filesystem
 from threatsift.sources.files import CSV_DIALECT, file_position, number_rows
 
@@ -55,13 +56,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_labelled_requests(spark: SparkSession, path: str) -> DataFrame:
-    """An export of labelled requests. Rows without `ingest_seq` are numbered in file order."""
+    """An export of labelled requests. Rows without `ingest_seq` are numbered in file order.
+
+    Rows with a missing or malformed field are left out, with a warning that counts them.
+    """
     header = spark.read.options(**CSV_DIALECT).csv(path).columns
     if not {"logs", "label"} <= set(header) <= set(_LABELLED_TYPES):
         raise ValueError(f"{path} has the header {header}, not that of labelled requests")
     rows = read_csv(spark, path, ", ".join(f"{name} {_LABELLED_TYPES[name]}" for name in header))
     if "ingest_seq" not in header:
         rows = number_rows(rows.select(*header, *file_position())).select("ingest_seq", *header)
+    rows = materialize(rows, "labelled")
+    if unusable := rows.count() - rows.dropna().count():
+        log.warning("Left out %d incomplete rows of %s", unusable, path)
     return rows.dropna()
 
 

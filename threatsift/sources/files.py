@@ -11,20 +11,13 @@ from threatsift.functions.times import DATE
 # Standard CSV: quotes are doubled, fields may span lines, and backslashes mean nothing.
 CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `message` rows, with `ingest_seq` following file name, then line order."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
-    return number_rows(lines.select(F.col("value").alias("message"), *file_position()))
+_ROTATION_NUMBER = r"\.(\d{1,4})(?:\.(?:gz|bz2|zst|lz4))?\z"
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a folder of text logs from its start. Spark sees new files, not appended lines."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(path, lineSep="\n")
-    return lines.select(F.col("value").alias("message"), *file_position())
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Text files as `message` rows, with `ingest_seq` following `oldest_first`, then line order."""
+    lines = spark.read.option("recursiveFileLookup", True).text(list(paths), lineSep="\n")
+    return number_rows(lines.select(F.col("value").alias("message"), *file_position()))
 
 
 def read_payload_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -45,17 +38,31 @@ def file_position() -> list[Column]:
     ]
 
 
-def number_rows(scanned: DataFrame, first: int = 0) -> DataFrame:
+def log_name() -> Column:
+    """A `file_path` without the suffixes that rotation and compression give it."""
+    return F.regexp_replace("file_path", r"\.[^/]*\z", "")
+
+
+def oldest_first() -> list[Column]:
+    """The order of files: by rotation number, highest first, then by log and modification time.
+
+    The number goes first because it is right even where copying or compressing changed the times.
+    """
+    rotation = F.regexp_extract("file_path", _ROTATION_NUMBER, 1).try_cast("int")
+    return [rotation.desc_nulls_last(), log_name(), F.col("file_time"), F.col("file_path")]
+
+
+def number_rows(scanned: DataFrame) -> DataFrame:
     """Add `ingest_seq` to rows that carry `file_position()` and have not been shuffled.
 
     Rows are numbered inside the block that one task reads. Only the blocks' sizes, one row per
     block, are put in order to find where each block starts.
     """
-    block = ["file_path", "file_block"]
+    block = ["file_path", "file_time", "file_block"]
     rows = scanned.withColumn("_row", F.monotonically_increasing_id())
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    rows_before = F.sum("_rows").over(Window.orderBy(*block)) - F.col("_rows")
-    shifts = sizes.select(*block, (rows_before - F.col("_first") + first).alias("_shift"))
+    rows_before = F.sum("_rows").over(Window.orderBy(*oldest_first(), "file_block")) - F.col("_rows")
+    shifts = sizes.select(*block, (rows_before - F.col("_first")).alias("_shift"))
     numbered = rows.join(shifts, block).withColumn("ingest_seq", F.col("_row") + F.col("_shift"))
     return numbered.drop("_row", "_shift", "file_block")
 

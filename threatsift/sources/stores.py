@@ -127,6 +127,13 @@ class DetectionStore(KeyedTable):
             partition_by=("event_date", "event_type", "segment"),
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> DetectionStore:
+        """A store that an earlier job must have written."""
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(f"There is no detection store in {path}")
+        return cls(spark, path)
+
     @staticmethod
     def rows_for(detections: DataFrame, segment: int | Column = 0) -> DataFrame:
         """Detections in the layout of the store."""
@@ -152,7 +159,7 @@ class RelayStore(KeyedTable):
                 f"tag string, error string, count bigint, prediction string, {TECHNIQUE_SCHEMA}, "
                 "received_date date, feed string, segment bigint"
             ),
-            key=("ingest_seq",),
+            key=("feed", "ingest_seq"),
             partition_by=("received_date", "feed", "segment"),
         )
 

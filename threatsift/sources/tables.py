@@ -32,6 +32,9 @@ SCHEMAS = {
 
 MAX_STOP_WORDS = 100_000
 
+# By default a stream ignores files a week older than its newest, which would lose every backfill.
+_NO_FILE_AGES_OUT = "100000d"
+
 # Log text compresses so well that this much of a file already keeps one core busy parsing.
 _BYTES_WORTH_A_TASK = 256 * 1024
 # From this many bytes per core on, Spark's own splitting of the files beats an extra shuffle.
@@ -65,11 +68,14 @@ class LogTables:
         By default the whole backlog is one micro-batch, so the order of its files is free. With
         `files_per_batch`, files must have been added in `ingest_seq` order.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _NO_FILE_AGES_OUT)
+        if filesystem.exists(self.spark, f"{self.folder}/{name}.parquet/_spark_metadata"):
+            # Another stream writes this table. Its batches are taken whole, to keep their order.
+            return reader.parquet(f"{self.folder}/{name}.parquet")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, under which a stream also accepts a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}", recursiveFileLookup=True)
 
     def stop_words(self) -> tuple[str, ...]:
         """The hand-kept stop words. They are saved with each model, so the list is bounded."""

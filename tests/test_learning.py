@@ -130,7 +130,8 @@ def test_keeping_most_terms_in_tables_changes_no_probability(spark, settings, tm
 
 def test_in_a_huge_vocabulary_rare_words_count_and_unseen_ones_do_not(spark):
     words = "array_join(transform(sequence(1, 100), n -> concat('w', id, 'x', n)), ' ')"
-    rows = spark.range(2_700).selectExpr("id as ingest_seq", f"{words} as logs", "int(id % 2) as label")
+    columns = ("id as ingest_seq", f"{words} as logs", "int(id % 2) as label")
+    rows = spark.range(2_700).selectExpr(*columns)
     classifier = VoteRecipe(TextFeatures("logs"), False, (Member(LOGISTIC, 10.0),)).fit(rows)
     assert classifier.vote.rare.count() == 270_000 - DEFAULT_BROADCAST_TERMS
 
@@ -157,8 +158,10 @@ def test_calibration_recovers_the_sigmoids_behind_the_labels(spark):
 def test_a_rare_term_decides_a_class_in_the_web_forest(spark):
     texts = [(f"page{n % 40} {'fine' if n % 2 else 'failed'}", n % 2) for n in range(1_000)]
     texts += [(f"page{n} fine backdoor", 0) for n in range(10)]
-    rows = small_frame(spark, [(n, text, 0, label, 0) for n, (text, label) in enumerate(texts)], SCHEMA)
-    unseen = small_frame(spark, [(0, "page30 fine backdoor", 0, 0, 0), (1, "page30 fine", 0, 1, 0)], SCHEMA)
+    texts += [("page30 fine backdoor", None), ("page30 fine", None)]
+    numbered = [(n, text, 0, label, 0) for n, (text, label) in enumerate(texts)]
+    table = small_frame(spark, numbered, SCHEMA)
+    rows, unseen = table.where("label is not null"), table.where("label is null")
     assert rows_of(recipes.web_forest(()).fit(rows).score(unseen), "prediction") == [0, 1]
 
 

@@ -127,13 +127,14 @@ def test_a_line_feed_cannot_forge_an_event(spark, tmp_path):
     forging = access(referrer="x\nnginx_log|10.6.6.6|GET|/|200|1|-")
     record = {"ingest_seq": 1, "topic": "nginx-logs", "payload": forging.encode()}
     statement = {"ingest_seq": 1, "feed": "mysql_log", "message": "2025-03-01T00:00:00Z a\r\nb|c"}
-    for table, rows in (("topic_records", [record]), ("spool_lines", [statement]), ("icmp_lines", [])):
+    tables = {"topic_records": [record], "spool_lines": [statement], "icmp_lines": []}
+    for table, rows in tables.items():
         add_rows(tmp_path, table, rows)
     transport.preprocess_log_streams(spark, tmp_path, output_dir=str(tmp_path / "flat"))
     transport.forward_tagged_feed(spark, tmp_path, output_dir=str(tmp_path / "sent"))
     assert len(lines_in(tmp_path / "flat/web")) == 1
     assert lines_in(tmp_path / "sent/feed") == [r"mysql_log|a\r\nb|c"]
-    assert transport.forward_tagged_feed(spark, tmp_path, spool_dir=str(tmp_path / "flat")).count() == 1
+    assert transport.forward_tagged_feed(spark, tmp_path, spool_dir=f"{tmp_path}/flat").count() == 1
 
 
 def test_an_idle_visit_is_left_alone_but_continues_if_the_clock_steps_back(spark, tmp_path):

@@ -107,7 +107,7 @@ def test_an_attack_at_the_end_of_a_long_text_is_found(spark):
     ("signature", "pieces"), list(zip(XSS_SIGNATURES + SQL_SIGNATURES, NEAR_MISSES, strict=True))
 )
 def test_text_crafted_to_make_a_signature_backtrack_is_scanned_quickly(spark, signature, pieces):
-    """Each piece fills its share of 4,800 characters; then they alternate. Cubic work takes minutes."""
+    """The pieces fill 4,800 characters in blocks, then in turns. Cubic work would take a minute."""
     in_blocks = "".join(piece * (4_800 // len(pieces) // len(piece)) for piece in pieces)
     crafted = lines(spark, in_blocks, "".join(pieces) * (4_800 // len("".join(pieces))))
     signatures = XSS_SIGNATURES if signature in XSS_SIGNATURES else INJECTION_SIGNATURES

@@ -68,7 +68,8 @@ def _whole_value(
     cannot supply itself: finding it in place proves that all of the text was one value.
     """
     digest, (before, after) = F.xxhash64(text), seal_format.split("%s")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{before}"), digest.cast("string"), F.lit(f"{after}]"))
+    seal = F.concat(F.lit(before), digest.cast("string"), F.lit(after))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
 
     def first_if_sealed(items: Column) -> Column:
         intact = (F.size(items) == 2) & (seal_of(F.get(items, 1)).try_cast("bigint") == digest)

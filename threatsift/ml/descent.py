@@ -32,7 +32,7 @@ _RESULTS_MERGED_PER_TASK = 16
 
 @dataclass
 class Problem:
-    """The fits on one training set by key, with their `common` weights and the rare shards' sizes."""
+    """The fits on one training set by key, their `common` weights, and the rare shards' sizes."""
 
     shard_sizes: Mapping[int, int]
     descents: dict[tuple, Descent] = field(default_factory=dict)
@@ -100,7 +100,7 @@ class _Passes:
 
 
 class _ShardedPasses(_Passes):
-    """Passes that also shuffle rare weights to their blocks, and their gradients to their shards."""
+    """Passes that also shuffle rare weights to their blocks, and gradients back to their shards."""
 
     def __init__(self, blocks: RDD, problems: Sequence[Problem]):
         numbered = blocks.zipWithUniqueId().map(lambda pair: pair[::-1])
@@ -148,8 +148,8 @@ def _evaluate(
     (problem, block), received = numbered_block, sorted(received, key=lambda one: one[0])
     common = points.value[problem]
     whole = {
-        key: np.vstack([point[:-1], *(rare[key] for *_, rare in received if key in rare), point[-1]])
-        for key, point in common.items()
+        key: np.vstack([own[:-1], *(rare[key] for *_, rare in received if key in rare), own[-1]])
+        for key, own in common.items()
     }
     totals, by_shard = {}, defaultdict(dict)
     for key, (loss, sums) in loss_totals(block, whole, number % _PASSES_PER_CURVATURE == 0).items():
@@ -166,7 +166,8 @@ def _routes(entry: tuple) -> Iterator[tuple]:
     """Which places of which shard a block uses."""
     block_id, (problem, block) = entry
     shards, starts = np.unique(block["rare"] >> SHARD_BITS, return_index=True)
-    for shard, places in zip(shards, np.split(block["rare"] % 2**SHARD_BITS, starts)[1:], strict=True):
+    by_shard = np.split(block["rare"] % 2**SHARD_BITS, starts)[1:]
+    for shard, places in zip(shards, by_shard, strict=True):
         yield (problem, int(shard)), (block_id, places)
 
 

@@ -104,10 +104,12 @@ def with_entries(vectors: DataFrame, rare: DataFrame | None) -> DataFrame:
     positions, values = vector_entries(F.col("features"))
     nothing = F.array().cast("array<double>")
     if rare is None:
-        return vectors.withColumns({"positions": positions, "values": values, "rare_weights": nothing})
+        entries = {"positions": positions, "values": values, "rare_weights": nothing}
+        return vectors.withColumns(entries)
 
     keyed = vectors.withColumn("_terms_key", F.sha2(F.to_json("terms"), 256))
-    terms = keyed.dropDuplicates(["_terms_key"]).select("_terms_key", F.explode("terms").alias("term"))
+    different = keyed.dropDuplicates(["_terms_key"])
+    terms = different.select("_terms_key", F.explode("terms").alias("term"))
     weights = (F.col("weights") if "weights" in rare.columns else nothing).alias("weights")
     cells = terms.join(sized_for_join(rare), "term").groupBy("_terms_key", "position", weights)
     lists = cells.agg(F.sum("idf").alias("value")).groupBy("_terms_key")

@@ -18,7 +18,7 @@ _PRECONDITIONER_SHARE = 0.01
 
 
 class Move(NamedTuple):
-    """Either `shrink` the last step, or accept it and combine the remembered vectors to the next."""
+    """Either `shrink` the last step, or accept it and make the next of the remembered vectors."""
 
     shrink: float | None = None
     remembered: list[int] | None = None

@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC
 from threatsift.ml.calibration import CalibratedVoteRecipe

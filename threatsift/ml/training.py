@@ -98,7 +98,7 @@ class VoteRecipe(Recipe):
 
 
 def laid_out(rows: DataFrame) -> DataFrame:
-    """Rows arranged by `ingest_seq`, so that a seeded learner repeats its result on any input order."""
+    """Rows arranged by `ingest_seq`, so that a seeded learner's result ignores the input order."""
     size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
     return rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")

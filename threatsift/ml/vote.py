@@ -68,7 +68,7 @@ class VoteModel:
             own = (F.slice("weights", known.index(one) * classes + 1, classes) for one in members)
             rare = rare.withColumn("weights", F.concat(*own))
         sigmoids = {member: self.sigmoids[member] for member in members if member in self.sigmoids}
-        return VoteModel({member: self.weights[member] for member in members}, kernel, rare, sigmoids)
+        return VoteModel({one: self.weights[one] for one in members}, kernel, rare, sigmoids)
 
     def with_scores(self, vectors: DataFrame, name: str, as_probabilities: bool) -> DataFrame:
         """Add the column `name`: for each member in turn, an array with a score per class."""
@@ -153,7 +153,8 @@ class VoteFit:
                 # Two coupled classes each get half of the binary model's weights, and so together
                 # half of its penalty.
                 c = member.strength / 2 if len(group) == 2 else member.strength
-                descent = self.problem.descents[(*member, group)] = Descent(c, len(group), tolerance)
+                descent = Descent(c, len(group), tolerance)
+                self.problem.descents[(*member, group)] = descent
                 self.problem.common[(*member, group)] = WeightShard(descent, width)
 
     def model(self, rare_shards: RDD | None) -> VoteModel:

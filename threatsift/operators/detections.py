@@ -96,7 +96,7 @@ class Detector:
         return _detections(judged.withColumns(unknown), DATABASE_FEED)
 
     def rejudge_statements(self, detections: DataFrame) -> DataFrame:
-        """Judge database detections anew from their line. `old_prediction` is the rules' verdict."""
+        """Judge database detections anew from their line. `old_prediction` is by the rules."""
         lines = detections.drop("prediction").withColumn("message", F.col("log_entry"))
         statements = database_logs.structure_statements(lines)
         by_rules = RuleJudge(self.rules).statements(

@@ -61,7 +61,8 @@ def number_rows(scanned: DataFrame) -> DataFrame:
     block = ["file_path", "file_time", "file_block"]
     rows = scanned.withColumn("_row", F.monotonically_increasing_id())
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    rows_before = F.sum("_rows").over(Window.orderBy(*oldest_first(), "file_block")) - F.col("_rows")
+    in_order = Window.orderBy(*oldest_first(), "file_block")
+    rows_before = F.sum("_rows").over(in_order) - F.col("_rows")
     shifts = sizes.select(*block, (rows_before - F.col("_first")).alias("_shift"))
     numbered = rows.join(shifts, block).withColumn("ingest_seq", F.col("_row") + F.col("_shift"))
     return numbered.drop("_row", "_shift", "file_block")

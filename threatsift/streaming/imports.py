@@ -1,7 +1,7 @@
 """Import rotated text logs exactly once.
 
 Spark's file source knows a file by its path, but rotation moves content from name to name. It would
-read `access.log.2` again and never see the next `access.log.1`. So the importer keeps its own ledger.
+read `access.log.2` again and never see the next `access.log.1`. So the importer keeps a ledger.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class LogImporter:
     def import_batch(self, most_files: int = FILES_PER_BATCH) -> bool:
         """Look at the oldest closed files that are new or renamed. False if there were none.
 
-        The ledger is written first, but counts only once its lines are, so a crash repeats the batch.
+        The ledger is written first but counts only once its lines are, so a crash repeats a batch.
         """
         with short_lived_scratch(self.spark):
             number, ledger = self._finished_batches()
@@ -75,7 +75,7 @@ class LogImporter:
 
 
 def _fresh_contents(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files whose `content` is new to their log, and the `shift` that numbers their lines on."""
+    """The files whose `content` is new to their log, and the `shift` that numbers their lines."""
     checksum = F.sum(F.xxhash64("message").cast("decimal(38)"))
     contents = lines.groupBy("file_path").agg(
         F.concat_ws(" ", files.log_name(), F.count("*"), checksum).alias("content"),
@@ -83,7 +83,8 @@ def _fresh_contents(lines: DataFrame, ledger: DataFrame) -> DataFrame:
         F.min("ingest_seq").alias("first"),
     )
     fresh = contents.join(ledger, "content", "anti").groupBy("content", "lines")
-    fresh = fresh.agg(F.min_by("file_path", "first").alias("file_path"), F.min("first").alias("first"))
+    first_path = F.min_by("file_path", "first").alias("file_path")
+    fresh = fresh.agg(first_path, F.min("first").alias("first"))
     imported = ledger.agg(F.sum("lines")).first()[0] or 0
     start = F.sum("lines").over(Window.orderBy("first")) - F.col("lines") + imported
     return fresh.select("file_path", "content", "lines", (start - F.col("first")).alias("shift"))

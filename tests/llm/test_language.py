@@ -19,7 +19,7 @@ SCHEMA = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     dice = random.Random(0)
-    rows = [(prose(dice, 300, letters), name) for name, letters in LETTERS.items() for _ in range(40)]
+    rows = [(prose(dice, 300, LETTERS[name]), name) for name in list(LETTERS) * 40]
     rows += [(None, "aa"), ("123", "digits"), (prose(dice, 50), None), rows[0]]
     return fit_languages(small_frame(spark, rows, SCHEMA))
 

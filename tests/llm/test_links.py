@@ -35,7 +35,8 @@ def similar_texts(texts: list[str | None]) -> list[tuple[int, int]]:
         {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, min(len(words), 1)))}
         for words in map(words_of, texts)
     ]
-    shared = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
+    pairs = itertools.combinations(range(len(sets)), 2)
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in pairs)
     return [(a, b) for a, b, n in shared if n and 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
 
 
@@ -70,9 +71,11 @@ def test_the_jaccard_join_finds_exactly_the_similar_pairs(spark, settings, tiled
     texts += [*ODD_TEXTS, *ODD_TEXTS, long, f"{long} end", long[: len(long) // 2]]
     dice.shuffle(texts)
     if tiled:
-        settings({BROADCAST_BYTES_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+        settings({BROADCAST_BYTES_SETTING: "0"})
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
 
-    rows = records(jaccard_classes(documents(spark, texts), JaccardSettings(block_docs=8 if tiled else 512)))
+    blocks = JaccardSettings(block_docs=8 if tiled else 512)
+    rows = records(jaccard_classes(documents(spark, texts), blocks))
     expected = outcomes(len(texts), similar_texts(texts))
     assert [(row["n_links"], row["class_id"]) for row in rows] == expected
     assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in rows)
@@ -122,7 +125,8 @@ def test_vector_links_are_true_and_nearly_complete(spark, shard_size):
     vectors = centres[origin] + noise * random_numbers.uniform(0, 0.025, (len(origin), 1))
     vectors[-50:] = vectors[-51]
     labels = (random_numbers.random(len(origin)) < 0.1).astype(int)
-    frame = small_frame(spark, zip(itertools.count(), vectors.tolist(), labels.tolist()), EMBEDDINGS)
+    numbered = zip(itertools.count(), vectors.tolist(), labels.tolist())
+    frame = small_frame(spark, numbered, EMBEDDINGS)
 
     found = find_duplicates(frame, DedupSettings(shard_size=shard_size, search_beam=2))
     close = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)

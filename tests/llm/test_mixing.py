@@ -22,7 +22,8 @@ def targets_of(sizes: Counter, weights: dict) -> dict:
     while True:
         sharing = {source: weight for source, weight in weights.items() if source not in capped}
         level = (sizes.total() - sum(capped.values())) / sum(sharing.values())
-        over = {source: 3 * sizes[source] for source in sharing if level * weights[source] > 3 * sizes[source]}
+        caps = {source: 3 * sizes[source] for source in sharing}
+        over = {source: cap for source, cap in caps.items() if level * weights[source] > cap}
         if not over:
             return capped | {source: level * weight for source, weight in sharing.items()}
         capped |= over

@@ -19,7 +19,7 @@ def covered_words(words: list[str], n: int) -> list[str]:
 
 def measures(text: str | None) -> dict[str, int]:
     words, lines = words_of(text), Counter((text or "").split("\n"))
-    repeats = [words_of(line) for line in (lines - Counter(set(lines))).elements() if words_of(line)]
+    repeats = list(filter(None, map(words_of, (lines - Counter(set(lines))).elements())))
     return {
         "n_words": len(words),
         "word_chars": len("".join(words)),
@@ -62,7 +62,8 @@ def test_verdicts_at_the_limits(spark):
 
 
 def test_clashing_columns_are_replaced_and_others_passed_on(spark):
-    docs = small_frame(spark, [(None, "a b", "x", "y")], "doc_id long, body string, KEPT string, t string")
+    schema = "doc_id long, body string, KEPT string, t string"
+    docs = small_frame(spark, [(None, "a b", "x", "y")], schema)
     judged = judge_repetition(docs, text="body")
     assert "KEPT" not in judged.columns
     assert judged.select("doc_id", "kept", "t", "n_words").first() == (None, False, "y", 2)

@@ -66,7 +66,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
         held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(600)]
         labels = [(n, int((n % 5 == 0) != (flipped and held))) for n, held in enumerate(held_out)]
         documents(spark, texts_of(4, 600)).write.parquet(f"{folder}/documents.parquet")
-        small_frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        labelled = small_frame(spark, labels, "doc_id long, toxic int")
+        labelled.write.parquet(f"{folder}/labels.parquet")
         rows = records(queries.toxicity_scores(spark, str(folder)))
         assert [row["held_out"] for row in rows] == held_out
         return rows

@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each step hooks every tree to its smallest neighbour, flattens the trees, and drops the edges
     inside them. The number of trees halves at least every second step. A hub is only ever the key
-    of a partial aggregate or of a splittable join, and every step is stored, so lineage stays short.
+    of a partial aggregate or of a splittable join. Every step is stored, so lineage stays short.
     """
     edges = _between_trees(edges)
     forest = edges.limit(0)

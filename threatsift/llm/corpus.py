@@ -51,7 +51,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
-    """The multilingual tokenizer in `tokenizer_dir`, by default the folder `TOKENIZER_DIR` names."""
+    """The multilingual tokenizer in `tokenizer_dir`, by default in `$TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"Name the folder that holds {RANK_FILE}, or set TOKENIZER_DIR")

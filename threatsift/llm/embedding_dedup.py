@@ -130,7 +130,8 @@ def _search_shards(graphs: DataFrame, settings: DedupSettings) -> DataFrame:
     )
 
     def search(task: tuple[pa.Scalar, ...], target: pa.Table, asking: pa.Table) -> pa.Table:
-        return _search(target.sort_by("place"), asking.sort_by("place"), task[1] == task[2], settings)
+        same = task[1] == task[2]
+        return _search(target.sort_by("place"), asking.sort_by("place"), same, settings)
 
     task = ("space", "shard", "asking")
     paired = targets.groupBy(*task).cogroup(queries.groupBy(*task))
@@ -144,7 +145,8 @@ def _search(target: pa.Table, asking: pa.Table, same: bool, settings: DedupSetti
     beam, recall = index.audited_beam(queries, own)
 
     members = [target] if same else [target, asking]
-    tally = LinkTally(*(np.concatenate([one[name] for one in members]) for name in ("node", "copies")))
+    nodes, copies = (np.concatenate([one[name] for one in members]) for name in ("node", "copies"))
+    tally = LinkTally(nodes, copies)
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         block = slice(start, start + _QUERIES_AT_ONCE)
         asker, neighbour = index.neighbours(queries[block], own[block], beam)

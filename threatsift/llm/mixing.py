@@ -70,7 +70,8 @@ def plan_mix(
     layout = as_lookup(rows.groupBy("source").agg(needed.alias("shards")), "mix-layout")
     rows = _join(rows, layout, "source").withColumn("shard", F.pmod("draw", "shards"))
     shards = rows.groupBy("source", "shard").agg(F.sum("size").alias("ring"))
-    quotas = as_lookup(_shard_quotas(materialize(shards, "mix-shards"), weights, settings), "quotas")
+    shards = materialize(shards, "mix-shards")
+    quotas = as_lookup(_shard_quotas(shards, weights, settings), "mix-quotas")
 
     in_ring = Window.partitionBy("source", "shard").orderBy("draw", "size")
     end = F.sum("size").over(in_ring.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -134,11 +134,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.read_documents(spark, data_dir)
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sizes = materialize(sizes, "document-sizes")
-    plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, corpus.SOURCE_WEIGHTS), F.col("size"))
+    weights = mixing.cyclic_weights(sizes, corpus.SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(sizes, weights, F.col("size"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode its ids again; report a digest of each."""
     codec = corpus.load_codec(tokenizer_dir)
     encoded = codec.encode(corpus.read_documents(spark, data_dir)).select(

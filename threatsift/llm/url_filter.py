@@ -52,7 +52,8 @@ class RuleIndex:
         parts = (F.regexp_extract(F.col(url), _HOST_AND_PATH, group) for group in (1, 2))
         host, path = (F.coalesce(part, F.lit("")) for part in parts)
         split = pages.withColumns({"host": _ascii_lower(host), "path": path})
-        found = annotate(split, F.concat("host", "path"), self._match, "rule string, verdict string")
+        address = F.concat("host", "path")
+        found = annotate(split, address, self._match, "rule string, verdict string")
         return found.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
     def _match(self, addresses: pa.Array) -> Columns:
@@ -66,7 +67,8 @@ class RuleIndex:
         best = np.full(len(addresses), -1)
         best[rows] = hits[first]
         best = pa.array(best, mask=best < 0)
-        return {"rule": candidates.take(best), "verdict": pa.array(verdicts, pa.string()).take(best)}
+        verdict = pa.array(verdicts, pa.string()).take(best)
+        return {"rule": candidates.take(best), "verdict": verdict}
 
     def _candidates(self, address: str) -> list[str]:
         """Every rule of a shape in the index that would fit this address, the best first."""
@@ -102,7 +104,7 @@ def build_rule_index(
     max_index_bytes: int = 16 * 1024**3,
     digest_bits: int = 64,
 ) -> RuleIndex:
-    """Sort `rules` (host, path, verdict) by digest into shard files, and hand them to the executors.
+    """Sort `rules` (host, path, verdict) by digest into shard files for the executors to map.
 
     Rules without a host, or whose verdict is neither `allow` nor `block`, are ignored. A null path
     is empty and fits every page of the host; any other gets a leading `/` if it lacks one. A rule

@@ -146,7 +146,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     groups = hashed.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeated = as_lookup(groups.where(F.col("n") > 1).drop("n"), "warc-originals")
     original = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-    return hashed.join(repeated, "digest", "left").select(*pages.columns, original.alias("original"))
+    joined = hashed.join(repeated, "digest", "left")
+    return joined.select(*pages.columns, original.alias("original"))
 
 
 def _train_dictionary(pages: DataFrame, date: str, settings: WarcSettings) -> bytes:

@@ -71,8 +71,9 @@ def test_the_next_word_has_a_distribution(model):
     leaves = weights.classes.leaves(tokens)
     for leaf in range(len(weights.classes.words) + 1):
         leaves[-1] = leaf
-        ((_, owners, _, chosen, probabilities),) = weights._predict(tokens, sizes, leaves)
-        total += probabilities.ravel()[chosen][owners == 2].prod()
+        paths = weights.classes.paths.take(leaves)
+        (choices,) = weights._predict(tokens, sizes, paths)
+        total += choices.probabilities.take(choices.made[-len(paths[-1]) :]).prod()
     assert total == pytest.approx(1, abs=1e-4)
 
 

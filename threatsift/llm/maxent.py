@@ -12,6 +12,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,10 @@ from threatsift.runtime import materialize, sized_for_join
 
 CHOICES = 8
 _END_OF_TEXT, _START_OF_TEXT = 0, 1
-_TOKENS_PER_STEP = 4096
+_TOKENS_PER_STEP = 1024
 _TOKENS_PER_COUNT = 2_000_000
+# A row of weights as one item, which NumPy moves far faster than a row of separate numbers.
+_ROW = np.dtype((np.void, 4 * CHOICES))
 _PARTIAL_SCORES = "n_tokens long, log_counts double, log_choices double, rare array<long>"
 
 
@@ -60,14 +63,14 @@ class MaxentSettings:
 class WordClasses:
     """Nested classes over the frequent `words` and one more leaf for all others: a Huffman tree.
 
-    `slots` holds `class * CHOICES + place` for each leaf and then for each class but the outermost,
-    which is the last. `log_shares` are the maximum-likelihood unigram weights of each class.
+    `paths` lists, for each leaf, the choices that lead to it as `class * CHOICES + place`.
+    `log_shares` are the maximum-likelihood unigram weights of each class's members.
     """
 
     words: pd.Index
     log_counts: np.ndarray
     rare_mass: int
-    slots: np.ndarray
+    paths: pa.ListArray
     log_shares: np.ndarray
 
     @staticmethod
@@ -89,21 +92,24 @@ class WordClasses:
         with np.errstate(divide="ignore"):
             log_shares = np.log(members / members.sum(axis=1, keepdims=True)).astype(np.float32)
         log_counts = np.append(np.log10(counts + 1), 0)
-        return WordClasses(pd.Index(words), log_counts, masses[-1], slots, log_shares)
+        paths = _paths(slots, len(masses))
+        return WordClasses(pd.Index(words), log_counts, masses[-1], paths, log_shares)
 
     def leaves(self, tokens: np.ndarray) -> np.ndarray:
         return self.words.get_indexer(tokens) % (len(self.words) + 1)
 
-    def choices(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every choice on the way to each leaf: for which token, in which class, and what."""
-        tokens, items, steps = np.arange(len(leaves)), leaves, []
-        while len(items):
-            classes, places = np.divmod(self.slots[items], CHOICES)
-            steps.append((tokens, classes, places))
-            inner = classes < len(self.log_shares) - 1
-            tokens, items = tokens[inner], classes[inner] + len(self.words) + 1
-        tokens, classes, places = map(np.concatenate, zip(*steps, strict=True))
-        return tokens, classes, places
+
+class _Choices(NamedTuple):
+    """The choices behind a mini-batch of tokens.
+
+    `rows` and their `weights` are by feature and choice. `made` points at the true outcomes in the
+    flattened `probabilities`.
+    """
+
+    rows: np.ndarray
+    weights: np.ndarray
+    probabilities: np.ndarray
+    made: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -117,14 +123,14 @@ class Weights:
 
     def score(self, texts: pa.Array) -> Columns:
         tokens, sizes = _tokens(texts)
-        leaves, log_choices = self.classes.leaves(tokens), np.zeros(len(tokens))
-        for step, owners, _, chosen, probabilities in self._predict(tokens, sizes, leaves):
-            log_choices[step] = np.bincount(owners, np.log10(probabilities.ravel()[chosen]))
+        paths = self.classes.paths.take(leaves := self.classes.leaves(tokens))
+        made = [one.probabilities.take(one.made) for one in self._predict(tokens, sizes, paths)]
+        log_choices = np.log10(np.concatenate(made)).astype(np.float64)
         bounds, rare = offsets_of(sizes), np.flatnonzero(leaves == len(self.classes.words))
         return {
             "n_tokens": sizes,
             "log_counts": np.add.reduceat(self.classes.log_counts[leaves], bounds[:-1]),
-            "log_choices": np.add.reduceat(log_choices, bounds[:-1]),
+            "log_choices": np.add.reduceat(log_choices, paths.offsets.to_numpy()[bounds[:-1]]),
             "rare": list_array(tokens[rare], np.searchsorted(rare, bounds)),
         }
 
@@ -133,7 +139,8 @@ class Weights:
 
         Returns each row's change times its precision, and its further uses: the terms of `merged`.
         """
-        local = replace(self, table=self.table.copy(), uses=self.uses.copy())
+        # A plain copy would keep its unpickled data type, for which `add.at` is 30 times slower.
+        local = replace(self, table=self.table.astype(np.float32), uses=self.uses.astype(float))
         for batch in batches:
             for texts in slices(batch["text"]):
                 local._learn(texts)
@@ -149,29 +156,39 @@ class Weights:
 
     def _learn(self, texts: pa.Array) -> None:
         tokens, sizes = _tokens(texts)
-        # Seen as complex numbers, the weights take their scattered additions two at a time.
-        cells, across = self.table.view(np.complex64).ravel(), np.arange(CHOICES // 2)
-        for _, _, rows, chosen, errors in self._predict(tokens, sizes, self.classes.leaves(tokens)):
-            errors.ravel()[chosen] -= 1
+        paths = self.classes.paths.take(self.classes.leaves(tokens))
+        writer = np.empty(len(self.table), np.int32)
+        for rows, weights, errors, made in self._predict(tokens, sizes, paths):
+            errors.ravel()[made] -= 1
             np.add.at(self.uses, rows.ravel(), 1.0)
-            for used in rows:
-                steps = errors / -self._precision(used)[:, None]
-                at = used[:, None] * len(across) + across
-                np.add.at(cells, at.ravel(), steps.view(np.complex64).ravel())
-
-    def _predict(self, tokens: np.ndarray, sizes: np.ndarray, leaves: np.ndarray) -> Iterator[tuple]:
-        """For each mini-batch of tokens, its choices: their tokens, rows, outcomes and softmax."""
+            steps = np.einsum("sc,fs->fsc", errors, -1 / self._precision(rows))
+            weights += steps
+            # Rows are written back whole. Where one occurs twice, the overwritten steps are added.
+            rows, order = rows.ravel(), np.arange(rows.size, dtype=np.int32)
+            self.table.view(_ROW).put(rows, weights.view(_ROW))
+            writer.put(rows, order)
+            lost = np.flatnonzero(writer.take(rows) != order)
+            cells = rows[lost] * CHOICES + np.arange(CHOICES)[:, None]
+            owed = steps.reshape(-1, CHOICES).take(lost, axis=0).T
+            np.add.at(self.table.ravel(), cells.ravel(), owed.ravel())
+
+    def _predict(
+        self, tokens: np.ndarray, sizes: np.ndarray, paths: pa.ListArray
+    ) -> Iterator[_Choices]:
         contexts = _contexts(tokens, sizes, self.settings.features)
+        offsets, slots = paths.offsets.to_numpy(), paths.values.to_numpy()
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            owners, classes, places = self.classes.choices(leaves[step])
-            rows = (contexts[:, step].take(owners, axis=1) + classes) & (len(self.table) - 1)
-            logits = self.classes.log_shares.take(classes, axis=0)
-            for used in rows:
-                logits += self.table.take(used, axis=0)
-            odds = np.exp(logits, out=logits)
-            odds /= odds @ np.ones((CHOICES, 1), np.float32)
-            yield step, owners, rows, np.arange(len(places)) * CHOICES + places, odds
+            bounds = offsets[start : start + _TOKENS_PER_STEP + 1]
+            chosen = slots[bounds[0] : bounds[-1]].astype(np.int64)
+            classes = chosen // CHOICES
+            rows = contexts[:, start : start + _TOKENS_PER_STEP].repeat(np.diff(bounds), axis=1)
+            rows += classes
+            rows &= len(self.table) - 1
+            weights = self.table.take(rows, axis=0)
+            odds = np.exp(weights.sum(axis=0) + self.classes.log_shares.take(classes, axis=0))
+            odds /= odds @ np.ones((CHOICES, CHOICES), np.float32)
+            made = chosen + (np.arange(len(chosen)) - classes) * CHOICES
+            yield _Choices(rows, weights, odds, made)
 
     def _precision(self, rows: np.ndarray | slice) -> np.ndarray:
         return (self.settings.prior + self.settings.curvature * self.uses[rows]).astype(np.float32)
@@ -195,7 +212,7 @@ class MaxentModel:
         """
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        rows = annotate(rows, F.col("text"), lambda texts: weights.value.score(texts), _PARTIAL_SCORES)
+        rows = annotate(rows, F.col("text"), lambda run: weights.value.score(run), _PARTIAL_SCORES)
         rows = rows.drop("text").withColumn("row", F.monotonically_increasing_id())
         rows = materialize(rows, "partial-scores")
 
@@ -248,10 +265,24 @@ def _trained_on(texts: DataFrame, weights: Weights) -> Weights:
     return weights.merged(sums)
 
 
+def _paths(slots: np.ndarray, n_leaves: int) -> pa.ListArray:
+    """`slots` has the choice that leads to each leaf, then to each class. The last is outermost."""
+    leaves = items = np.arange(n_leaves)
+    levels = []
+    while len(items):
+        levels.append((leaves, slots[items]))
+        items = slots[items] // CHOICES + n_leaves
+        leaves, items = leaves[items < len(slots) - 1], items[items < len(slots) - 1]
+    owners, chosen = map(np.concatenate, zip(*levels, strict=True))
+    by_leaf = chosen[np.argsort(owners, kind="stable")].astype(np.int32)
+    return list_array(by_leaf, offsets_of(np.bincount(owners)))
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and how many each has."""
     words = split_words(pc.ascii_lower(texts))
-    return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_OF_TEXT), words.counts + 1
+    tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_OF_TEXT)
+    return tokens, words.counts + 1
 
 
 def _contexts(

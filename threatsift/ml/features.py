@@ -10,8 +10,10 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,27 +70,31 @@ class TextFeatures:
         spark = documents.sparkSession
         configured = spark.conf.get(BROADCAST_TERMS_SETTING, None) or DEFAULT_BROADCAST_TERMS
         limit = self.max_terms or int(configured)
-        terms = documents.select(F.explode_outer("terms").alias("term")).dropna().groupBy("term")
         # Chosen here, because CountVectorizer breaks ties between equally common terms freely.
-        with cached(terms.count().orderBy(F.desc("count"), "term").limit(limit)) as common:
+        with (
+            cached(term_statistics(documents, documents.count())) as statistics,
+            cached(statistics.orderBy(F.desc("occurrences"), "term").limit(limit)) as common,
+        ):
             if not (size := common.count()):
                 # Vectors cannot be empty, so a corpus without terms gets one that no text contains.
                 return self.fit(spark.sql("SELECT array('') AS terms"))
-            pipeline = self._fit_stages(documents, common, size)
+            pipeline = self._fit_stages(common, size)
             if self.max_terms or size < limit:
                 return Vocabulary(pipeline)
-            others = term_statistics(documents, documents.count()).join(common, "term", "anti")
-            return _with_rare_terms(pipeline, materialize(others, "rare-terms"), limit)
+            others = materialize(statistics.join(common, "term", "anti"), "rare-terms")
+            return _with_rare_terms(pipeline, others, limit)
 
-    def _fit_stages(self, documents: DataFrame, common: DataFrame, size: int) -> PipelineModel:
+    def _fit_stages(self, common: DataFrame, size: int) -> PipelineModel:
+        singles = common.select(F.array("term").alias("terms"), "idf")
         counter = CountVectorizer(vocabSize=size, inputCol="terms", outputCol="_counts")
-        counter = counter.fit(common.select(F.array("term").alias("terms")))
-        idf = IDF(inputCol="_counts").fit(counter.transform(documents)).idf
+        counter = counter.fit(singles)
+        positions, _ = vector_entries(F.col("_counts"))
+        placed = counter.transform(singles).select(positions[0].alias("position"), "idf").toArrow()
+        idf = Vectors.dense(np.array(placed.sort_by("position")["idf"]))
         unit_length = "_unit" if self.with_count else "features"
         stages = [
             counter,
-            # Adding one keeps terms that occur in every document, which Spark's IDF would zero.
-            ElementwiseProduct(scalingVec=idf + 1, inputCol="_counts", outputCol="_weighted"),
+            ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
             Normalizer(inputCol="_weighted", outputCol=unit_length),
         ]
         if self.with_count:

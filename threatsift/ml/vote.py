@@ -32,6 +32,7 @@ from threatsift.ml.features import Vocabulary, vector_width, with_entries
 from threatsift.ml.lbfgs import Descent, WeightShard
 from threatsift.operators.splits import draw_per_label
 from threatsift.runtime import in_parallel, materialize, scratch_folder, ship_package
+from threatsift.sources import filesystem
 
 LANDMARKS = 240
 # A guard against a fit that never ends. Reaching it fails the job.
@@ -259,9 +260,10 @@ def fit_together(fits: Sequence[VoteFit]) -> list[VoteModel]:
     context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
     # A task holds blocks of one training set only, so it returns the gradients of that set only.
     tasks_per_set = max(1, min(cores, 2 * cores // len(fits)))
+    folder = scratch_folder(spark, "blocks")
 
     def stored_blocks(number: int) -> RDD:
-        path = f"{scratch_folder(spark, 'blocks')}/blocks"
+        path = f"{folder}/{number}"
         fits[number].packed().map(lambda block: (number, block)).saveAsPickleFile(path, batchSize=1)
         return context.pickleFile(path, minPartitions=1).coalesce(tasks_per_set)
 
@@ -273,7 +275,9 @@ def fit_together(fits: Sequence[VoteFit]) -> list[VoteModel]:
         own = rare and rare.filter(lambda entry: entry[0][0] == number)
         return fits[number].model(own and own.map(lambda entry: (entry[0][1], entry[1])))
 
-    return in_parallel(spark, *[partial(finish, n) for n in range(len(fits))])
+    models = in_parallel(spark, *[partial(finish, n) for n in range(len(fits))])
+    filesystem.remove_temporary_folder(spark, folder)
+    return models
 
 
 def _weight_rows(keys: Sequence[tuple], entry: tuple[int, dict]) -> Iterator[tuple[int, list]]:

@@ -101,10 +101,11 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
             for source in package.rglob("*.py"):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        folder = f"{shared_folder(spark)}/threatsift-code-{uuid.uuid4().hex}"
+        name = f"threatsift-code-{uuid.uuid4().hex}"
+        folder = f"{shared_folder(spark)}/{name}"
         filesystem.make_temporary_folder(spark, folder)
-        filesystem.write_bytes(spark, f"{folder}/threatsift-tasks.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder}/threatsift-tasks.zip")
+        filesystem.write_bytes(spark, f"{folder}/{name}.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder}/{name}.zip")
         _shipped_to.add(spark.sparkContext)
 
 

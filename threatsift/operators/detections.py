@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from threatsift.rules import (
     Rules,
     class_name,
 )
+from threatsift.runtime import in_parallel, materialize
 
 
 class RawLogs(NamedTuple):
@@ -82,18 +84,33 @@ class Detector:
         self, lines: DataFrame, row_bound: int | None = None, carried: DataFrame | None = None
     ) -> DataFrame:
         """`carried` holds the failed-login streaks left open by earlier lines."""
-        needed = ("ingest_seq", "event_time", "ip", "url", "status", *self.judge.request_columns)
-        requests = web_logs.structure_requests(lines).select(*needed, self._text)
-        streaks = failed_login_streaks(requests, self.rules, row_bound, carried)
-        judged = self.judge.requests(streaks.withColumnRenamed("streak", "count"))
-        return _detections(judged.withColumnRenamed("ip", "source_ip"), WEB_FEED)
+        requests = self._request_fields(web_logs.structure_requests(lines))
+        return self._web(requests, row_bound, carried)
 
     def database(self, lines: DataFrame) -> DataFrame:
-        statements = database_logs.structure_statements(lines)
-        narrow = statements.select("ingest_seq", "event_time", "statement", self._text)
-        judged = self.judge.statements(database_logs.route_statements(narrow, self.rules))
-        unknown = {"source_ip": F.lit(None).cast("string"), "count": F.lit(None).cast("bigint")}
-        return _detections(judged.withColumns(unknown), DATABASE_FEED)
+        return self._database(database_logs.structure_statements(lines))
+
+    def with_rejects(
+        self, logs: RawLogs, web_bound: int, packet_bound: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The detections in all three logs and their `unreadable_lines`, from one stored parse."""
+        requests, commands, packets = parse_logs(logs)
+        command_fields = ("ingest_seq", "event_time", "message", "command", "is_statement")
+        narrow = (
+            self._request_fields(requests),
+            commands.select(*command_fields, F.col("query_or_message").alias("statement")),
+            self._packet_fields(packets),
+        )
+        stores = [partial(materialize, rows, "parsed") for rows in narrow]
+        parsed = RawLogs(*in_parallel(requests.sparkSession, *stores))
+        timed, seconds = F.col("event_time").isNotNull(), self.rules.window_seconds
+        counted = trailing_counts(parsed.icmp_lines.where(timed), seconds, packet_bound)
+        detections = merge_feeds(
+            self._web(parsed.access_lines.where(timed), web_bound),
+            self.counted_packets(counted),
+            self._database(parsed.query_lines.where("is_statement")),
+        )
+        return detections, _unreadable(parsed)
 
     def rejudge_statements(self, detections: DataFrame) -> DataFrame:
         """Judge database detections anew from their line. `old_prediction` is by the rules."""
@@ -111,29 +128,51 @@ class Detector:
 
     def packets_in(self, lines: DataFrame) -> DataFrame:
         """The first half of `network`, for callers that count in their own way."""
-        packets = packet_logs.structure_packets(lines)
-        return packets.select("ingest_seq", "event_time", "src_ip", "icmp_type", self._text)
+        return self._packet_fields(packet_logs.structure_packets(lines))
 
     def counted_packets(self, counted: DataFrame) -> DataFrame:
         """The second half of `network`."""
         judged = self.judge.packets(counted)
         return _detections(judged.withColumnRenamed("src_ip", "source_ip"), PACKET_FEED)
 
+    def _request_fields(self, requests: DataFrame) -> DataFrame:
+        needed = ("ingest_seq", "event_time", "ip", "url", "status", *self.judge.request_columns)
+        return requests.select(*needed, self._text)
+
+    def _packet_fields(self, packets: DataFrame) -> DataFrame:
+        return packets.select("ingest_seq", "event_time", "src_ip", "icmp_type", self._text)
+
+    def _web(
+        self, requests: DataFrame, row_bound: int | None, carried: DataFrame | None = None
+    ) -> DataFrame:
+        streaks = failed_login_streaks(requests, self.rules, row_bound, carried)
+        judged = self.judge.requests(streaks.withColumnRenamed("streak", "count"))
+        return _detections(judged.withColumnRenamed("ip", "source_ip"), WEB_FEED)
+
+    def _database(self, statements: DataFrame) -> DataFrame:
+        narrow = statements.select("ingest_seq", "event_time", "statement", self._text)
+        judged = self.judge.statements(database_logs.route_statements(narrow, self.rules))
+        unknown = {"source_ip": F.lit(None).cast("string"), "count": F.lit(None).cast("bigint")}
+        return _detections(judged.withColumns(unknown), DATABASE_FEED)
+
 
 def as_streaks(web_detections: DataFrame) -> DataFrame:
     """Web detections under the column names that `open_streaks` reads."""
     return web_detections.withColumnsRenamed({"source_ip": "ip", "count": "streak"})
 
 
+def parse_logs(logs: RawLogs) -> RawLogs:
+    """All lines of the three logs with their typed fields, which are null where unreadable."""
+    return RawLogs(
+        web_logs.parse_access_lines(logs.access_lines),
+        database_logs.parse_command_lines(logs.query_lines),
+        packet_logs.parse_capture_lines(logs.icmp_lines),
+    )
+
+
 def unreadable_lines(logs: RawLogs) -> DataFrame:
     """The lines that give no event because they are malformed, for someone to look into."""
-    untimed, no_command = F.col("event_time").isNull(), F.col("command").isNull()
-    rejected = {
-        WEB_FEED: web_logs.parse_access_lines(logs.access_lines).where(untimed),
-        DATABASE_FEED: database_logs.parse_command_lines(logs.query_lines).where(no_command),
-        PACKET_FEED: packet_logs.parse_capture_lines(logs.icmp_lines).where(untimed),
-    }
-    return merge_feeds(*[set_aside(rows, feed, "unreadable") for feed, rows in rejected.items()])
+    return _unreadable(parse_logs(logs))
 
 
 def set_aside(lines: DataFrame, feed: str, reason: str) -> DataFrame:
@@ -142,6 +181,16 @@ def set_aside(lines: DataFrame, feed: str, reason: str) -> DataFrame:
     return lines.select(kind, "ingest_seq", why, "message")
 
 
+def _unreadable(parsed: RawLogs) -> DataFrame:
+    untimed, no_command = F.col("event_time").isNull(), F.col("command").isNull()
+    rejected = {
+        WEB_FEED: parsed.access_lines.where(untimed),
+        DATABASE_FEED: parsed.query_lines.where(no_command),
+        PACKET_FEED: parsed.icmp_lines.where(untimed),
+    }
+    return merge_feeds(*[set_aside(rows, feed, "unreadable") for feed, rows in rejected.items()])
+
+
 def _detections(judged: DataFrame, feed: str) -> DataFrame:
     return judged.select(
         F.lit(feed).alias("event_type"),

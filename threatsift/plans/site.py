@@ -128,6 +128,10 @@ class Site:
             self._sourced(detector), detector.database(self.tables.read("query_lines"))
         )
 
+    def detections_and_rejects(self, judge: Judge | None = None) -> tuple[DataFrame, DataFrame]:
+        bounds = self.access_rows, self.tables.rows("icmp_lines")
+        return Detector(self.rules, judge).with_rejects(self.raw_logs(), *bounds)
+
     def sourced_detections(self) -> DataFrame:
         """Rule detections, without text, from the two logs that name a source address."""
         return self._sourced(Detector(self.rules, keep_text=False))

@@ -66,7 +66,8 @@ def read_labelled_requests(spark: SparkSession, path: str) -> DataFrame:
     rows = read_csv(spark, path, ", ".join(f"{name} {_LABELLED_TYPES[name]}" for name in header))
     if "ingest_seq" not in header:
         rows = number_rows(rows.select(*header, *file_position())).select("ingest_seq", *header)
-    rows = materialize(rows, "labelled")
+    # One task reads a whole file, since a record may span lines.
+    rows = materialize(rows.repartition("ingest_seq"), "labelled")
     if unusable := rows.count() - rows.dropna().count():
         log.warning("Left out %d incomplete rows of %s", unusable, path)
     return rows.dropna()

@@ -21,12 +21,16 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_payload_csv(spark: SparkSession, path: str) -> DataFrame:
-    """`Query,Label` files as one uniformly quoted record per row. Bad records become null."""
+    """`Query,Label` files as one uniformly quoted record per row. Bad records become null.
+
+    Records may span lines, so one task must read a whole file. Its rows are spread right after.
+    """
     schema = "text string, label string, unreadable string"
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord="unreadable", **CSV_DIALECT)
     quoted = F.concat(F.lit('"'), F.replace("text", F.lit('"'), F.lit('""')), F.lit('",'), "label")
     message = F.when(F.col("unreadable").isNull(), quoted)
-    return number_rows(records.select(message.alias("message"), *file_position()))
+    numbered = number_rows(records.select(message.alias("message"), *file_position()))
+    return numbered.repartition("ingest_seq")
 
 
 def file_position() -> list[Column]:

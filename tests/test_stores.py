@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.logs import LOGIN, access, at, echo, query
-from tests.support import add_rows, assert_same_rows, expected_table
-from threatsift.plans import detection
+from tests.support import add_rows, assert_same_rows, expected_table, rows_of
+from threatsift.plans import dashboards, detection
 from threatsift.runtime import small_frame
-from threatsift.sources.stores import KeyedTable
+from threatsift.sources.stores import DetectionStore, KeyedTable
 
 DAY = 86_400
 SCHEMA = "id int, value string, part int"
@@ -86,3 +86,34 @@ def test_daily_loads_carry_streaks_and_revise_what_late_lines_affect(spark, tmp_
     everything = data_files(store)
     load_and_compare()
     assert data_files(store) == everything
+
+
+def test_compaction_merges_closed_days_once_and_takes_late_rows(spark, tmp_path):
+    store = DetectionStore(spark, str(tmp_path / "store"))
+    schema = "event_type string, ingest_seq long, event_time timestamp, prediction string"
+    unused = ("'' as source_ip", "'' as log_entry", "0L as count")
+
+    def deliver(segment: int, *days: int | None) -> None:
+        times = enumerate((None if day is None else at(day * DAY) for day in days), 10 * segment)
+        rows = small_frame(spark, [("nginx_log", *row, "bypass") for row in times], schema)
+        store.replace_partitions(store.rows_for(rows.selectExpr("*", *unused), segment))
+
+    def compact() -> list[tuple]:
+        settings = {"output_dir": str(tmp_path), "before": at(2 * DAY)}
+        merged = detection.compact_detection_store(spark, store.path, **settings)
+        return rows_of(merged, "closed", "files")
+
+    deliver(0, 0, 1, 2, None)
+    deliver(1, 0, 1, 2, None)
+    untouched = data_files(tmp_path / "store")
+    assert compact() == [(True, 1), (True, 1), (False, 2), (False, 2)] * 2
+    assert data_files(tmp_path / "store") == untouched
+
+    first_day, _ = sorted(data_files(tmp_path / "archive"))
+    deliver(2, 1)
+    compact()
+    deliver(2, 1)
+    assert compact()[7:] == [(False, 2), (True, 1)]
+    assert first_day.exists()
+    (total,) = dashboards.threat_summary(spark, "unused", store_dir=f"{tmp_path}/archive").collect()
+    assert total.events == 9

@@ -17,6 +17,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of one folder, without looking into any of them."""
+    system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, such as model weights, a report or a progress marker."""
     system, location = _resolve(spark, path)

@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,11 +21,15 @@ Batches = Iterator[pa.RecordBatch]
 
 # Text is worked on in slices this large, so that the arrays made from it stay in the CPU's cache.
 SLICE_BYTES = 512 * 1024
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3 * 1024 * 1024
+
 _VECTOR_RANGE = 8192
+_VECTORS_PER_CORE = 8
 
 
 def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole strings or lists, of at most `budget` bytes or elements unless one is longer."""
+    """Runs of whole strings or lists, of at most `budget` bytes or elements if they fit in that."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     for run in bounded_runs(measure(values).fill_null(0).to_numpy() + 1, budget):
         yield values[run]
@@ -42,7 +46,7 @@ def annotate(
 
     Only `source` travels to Python; the other columns wait in the JVM.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -60,7 +64,7 @@ def map_batches(
     df: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its columns by name."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Batches) -> Batches:
@@ -74,7 +78,7 @@ def sum_partitions(df: DataFrame, tally: Callable[[Batches], np.ndarray], size:
     """Add up the vectors of fixed `size` that `tally` makes of each partition.
 
     Each range of the vector is added up on an executor, one addend at a time, so that a single
-    vector is collected however many partitions there are.
+    vector is collected. The number of addends follows the size of the cluster, not of the data.
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:
@@ -92,6 +96,9 @@ def sum_partitions(df: DataFrame, tally: Callable[[Batches], np.ndarray], size:
         for start, part in sums.items():
             yield {"start": [start], "part": [part.tobytes()]}
 
+    spark = df.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.coalesce(max(usual, _VECTORS_PER_CORE * spark.sparkContext.defaultParallelism))
     ranges = map_batches(df, cut, "start long, dtype string, part binary").repartition("start")
     total = np.zeros(size)
     for start, part in map_batches(ranges, add, "start long, part binary").collect():
@@ -127,3 +134,14 @@ def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch,
         unfinished = [batch.slice(offset) for offset in offsets[-1:]]
     for batch in unfinished:
         yield batch, np.array([0, batch.num_rows])
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and keep Arrow batches small unless the session has chosen their size.
+
+    Ten thousand documents make a batch of tens of megabytes, which is held several times over on
+    its way to Python and back.
+    """
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))

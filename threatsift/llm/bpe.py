@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import itertools
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from threatsift.llm.arrays import binary_array, bounded_runs, bytes_of, list_array, offsets_of
-from threatsift.llm.tasks import Columns, annotate
+from threatsift.llm.tasks import SLICE_BYTES, Columns, annotate
 from threatsift.llm.words import starts_character
 
-# Each different word of this much text is merged only once.
-_ENCODE_BYTES = 8 * 1024 * 1024
+_ENCODE_BYTES = 4 * 1024 * 1024
+_REMEMBERED_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CALL = 16 * 1024
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -46,6 +46,25 @@ _CHARACTER_BYTES = {ord(character): byte for byte, character in enumerate(BYTE_C
 _SPACE_ENDINGS = _space_endings()
 
 
+class _Memory:
+    """The ids of the words that a worker met first, which soon include nearly all common ones."""
+
+    def __init__(self) -> None:
+        self.pieces, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def look_up(self, pieces: pa.Array, merge: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of different pieces. New ones are merged, and kept while there is room."""
+        matches = pc.index_in(self.pieces, pieces).fill_null(len(pieces)).to_numpy()
+        places = np.full(len(pieces) + 1, -1)
+        places[matches] = np.arange(len(matches))
+        new = np.flatnonzero(places[:-1] < 0)
+        places[new] = len(matches) + np.arange(len(new))
+        ids = pa.concat_arrays([self.ids, merge(pieces.take(new))])
+        if ids.nbytes + self.pieces.nbytes <= _REMEMBERED_BYTES:
+            self.pieces, self.ids = pa.concat_arrays([self.pieces, pieces.take(new)]), ids
+        return ids.take(places[:-1])
+
+
 @dataclass(frozen=True)
 class BytePairCodec:
     """A tokenizer without special tokens, and the bytes that each of its ids stands for.
@@ -56,6 +75,7 @@ class BytePairCodec:
 
     tokenizer: Tokenizer
     token_bytes: pa.Array
+    _memory: _Memory = field(default_factory=_Memory, repr=False)
 
     @staticmethod
     def from_rank_file(path: str) -> BytePairCodec:
@@ -122,7 +142,7 @@ class BytePairCodec:
         data, text_offsets = bytes_of(texts)
         cuts = _safe_cuts(data, text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids = self._merge(pieces.dictionary).take(pieces.indices)
+        ids = self._memory.look_up(pieces.dictionary, self._merge).take(pieces.indices)
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
@@ -140,7 +160,7 @@ class BytePairCodec:
         data, text_offsets = bytes_of(texts)
         bounds, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
         starts, ends = np.empty((2, len(flat)), np.int32)
-        for run in bounded_runs(np.diff(text_offsets), _ENCODE_BYTES // 16):
+        for run in bounded_runs(np.diff(text_offsets), SLICE_BYTES):
             tokens = slice(bounds[run.start], bounds[run.stop])
             text_starts = text_offsets[run] - text_offsets[run.start]
             part = data[text_offsets[run.start] : text_offsets[run.stop]]

@@ -178,7 +178,8 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _in_tiles(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, *order)
+    """Dealt by range, because by hash several full tiles could meet in one task."""
+    return rows.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, *order)
 
 
 def _prune(

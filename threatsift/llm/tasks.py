@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,7 @@ ARROW_BATCH_BYTES = 3 * 1024 * 1024
 
 _VECTOR_RANGE = 8192
 _VECTORS_PER_CORE = 8
+_RANGE_SCHEMA = "start long, dtype string, part binary"
 
 
 def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -40,21 +42,21 @@ def annotate(
     source: Column,
     compute: Callable[[pa.Array], Columns],
     schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    budget: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, computed from `source`. They replace columns of the same name.
 
-    Only `source` travels to Python; the other columns wait in the JVM.
+    Only `source` travels to Python, where it is cut into `slices`; other columns wait in the JVM.
     """
     _prepare(df.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for values in slices(batch, slice_bytes):
-                yield pa.RecordBatch.from_pydict(compute(values), layout).to_struct_array()
+    def computed(batch: pa.Array) -> pa.Array:
+        _release_memory()
+        parts = (pa.RecordBatch.from_pydict(compute(run), layout) for run in slices(batch, budget))
+        return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     result = computed(source)
     return df.withColumns({name: result[name] for name in struct.names})
@@ -70,6 +72,7 @@ def map_batches(
     def computed(batches: Batches) -> Batches:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _release_memory()
 
     return df.mapInArrow(computed, schema)
 
@@ -85,24 +88,24 @@ def sum_partitions(df: DataFrame, tally: Callable[[Batches], np.ndarray], size:
         vector = tally(batches).ravel()
         for start in range(0, size, _VECTOR_RANGE):
             if (part := vector[start : start + _VECTOR_RANGE]).any():
-                yield {"start": [start], "dtype": [part.dtype.str], "part": [part.tobytes()]}
+                yield _packed(start, part)
 
     def add(batches: Batches) -> Iterator[Columns]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for start, dtype, part in zip(*batch.columns, strict=True):
-                addend = np.frombuffer(part.as_buffer(), dtype.as_py()).astype(np.float64)
-                sums[start.as_py()] = sums.get(start.as_py(), 0) + addend
+            for row in batch.to_pylist():
+                addend = _unpacked(row).astype(np.float64)
+                sums[row["start"]] = sums.get(row["start"], 0) + addend
         for start, part in sums.items():
-            yield {"start": [start], "part": [part.tobytes()]}
+            yield _packed(start, part)
 
     spark = df.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df = df.coalesce(max(usual, _VECTORS_PER_CORE * spark.sparkContext.defaultParallelism))
-    ranges = map_batches(df, cut, "start long, dtype string, part binary").repartition("start")
+    ranges = map_batches(df, cut, _RANGE_SCHEMA).repartition("start")
     total = np.zeros(size)
-    for start, part in map_batches(ranges, add, "start long, part binary").collect():
-        total[start : start + _VECTOR_RANGE] = np.frombuffer(part)
+    for row in map_batches(ranges, add, _RANGE_SCHEMA).collect():
+        total[row.start : row.start + _VECTOR_RANGE] = _unpacked(row)
     return total
 
 
@@ -145,3 +148,17 @@ def _prepare(spark: SparkSession) -> None:
     ship_package(spark)
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, or a reused worker would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+
+
+def _packed(start: int, part: np.ndarray) -> Columns:
+    """A range of a vector as one row. Counts are mostly zeros, so they travel compressed."""
+    return {"start": [start], "dtype": [part.dtype.str], "part": [zstandard.compress(part, 1)]}
+
+
+def _unpacked(row: Mapping[str, Any]) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(row["part"]), row["dtype"])

@@ -49,9 +49,9 @@ class WeightShard:
         scaling = self._scaling_from(*curvature) if curvature else self._scaling
         self._observed = gradient, scaling, steps, changes
 
-        flat = changes.reshape(len(changes), -1).T
+        # Not by BLAS, whose idle threads would go on spinning on the cores that the tasks need.
         scaled = _precondition(changes, *scaling)
-        products = [(left.reshape(len(left), -1) @ flat).ravel() for left in (steps, scaled)]
+        products = [np.einsum("afc,bfc->ab", left, changes).ravel() for left in (steps, scaled)]
         return np.r_[np.square(self.trial[:-1]).sum(), (self._gradient * step).sum(), *products]
 
     def apply(self, move: Move) -> None:
@@ -60,8 +60,8 @@ class WeightShard:
             self.trial = self.best + (self.trial - self.best) * move.shrink
             return
         self._gradient, self._scaling, steps, changes = observed
-        along_steps = np.tensordot(move.of_steps.astype(self._precision), steps, 1)
-        combined = np.tensordot(move.of_changes.astype(self._precision), changes, 1)
+        along_steps = np.einsum("v,vfc->fc", move.of_steps.astype(self._precision), steps)
+        combined = np.einsum("v,vfc->fc", move.of_changes.astype(self._precision), changes)
         self.best = self.trial
         self.trial = self.best - along_steps - _precondition(combined[None], *self._scaling)[0]
         self._steps, self._changes = steps[move.remembered], changes[move.remembered]

@@ -77,6 +77,16 @@ def test_the_next_word_has_a_distribution(model):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_every_step_reaches_a_row_that_a_batch_uses_many_times():
+    dice = np.random.default_rng(0)
+    expected = dice.standard_normal((64, maxent.CHOICES), np.float32)
+    table, rows = maxent._aligned_copy(expected), dice.zipf(1.5, 500) % 64
+    steps = dice.standard_normal((len(rows), maxent.CHOICES), np.float32)
+    np.add.at(expected, rows, steps)
+    maxent._add_to_rows(table, rows, table[rows], steps, np.empty(len(table), np.int32))
+    np.testing.assert_allclose(table, expected, atol=1e-4)
+
+
 def test_null_and_repeated_keys_keep_their_own_rows(spark, model):
     rows = [(None, "Ü1 Ü2", 0), (7, "Ü1 Ü2", 0), (7, "Ü1 Ü2", 0)]
     scored = model.score(small_frame(spark, rows, f"{DOCUMENTS}, score int")).collect()

@@ -32,6 +32,8 @@ _TOKENS_PER_STEP = 1024
 _TOKENS_PER_COUNT = 2_000_000
 # A row of weights as one item, which NumPy moves far faster than a row of separate numbers.
 _ROW = np.dtype((np.void, 4 * CHOICES))
+_CACHE_LINE_BYTES = 64
+_ROW_SUMS = np.ones((CHOICES, CHOICES), np.float32)
 _PARTIAL_SCORES = "n_tokens long, log_counts double, log_choices double, rare array<long>"
 
 
@@ -140,18 +142,18 @@ class Weights:
         Returns each row's change times its precision, and its further uses: the terms of `merged`.
         """
         # A plain copy would keep its unpickled data type, for which `add.at` is 30 times slower.
-        local = replace(self, table=self.table.astype(np.float32), uses=self.uses.astype(float))
+        local = replace(self, table=_aligned_copy(self.table), uses=self.uses.astype(float))
         for batch in batches:
             for texts in slices(batch["text"]):
                 local._learn(texts)
-        change = (local.table - self.table) * local._precision(slice(None))[:, None]
+        change = (local.table - self.table) * self._precision(local.uses)[:, None]
         return np.column_stack([change, local.uses - self.uses]).astype(np.float32)
 
     def merged(self, sums: np.ndarray) -> Weights:
         """Combine the partitions' changes, each weighted by how much of a row it has seen."""
         sums = sums.reshape(-1, CHOICES + 1)
         used = replace(self, uses=self.uses + sums[:, -1])
-        change = sums[:, :-1] / used._precision(slice(None))[:, None]
+        change = sums[:, :-1] / self._precision(used.uses)[:, None]
         return replace(used, table=(self.table + change).astype(np.float32))
 
     def _learn(self, texts: pa.Array) -> None:
@@ -159,39 +161,39 @@ class Weights:
         paths = self.classes.paths.take(self.classes.leaves(tokens))
         writer = np.empty(len(self.table), np.int32)
         for rows, weights, errors, made in self._predict(tokens, sizes, paths):
-            errors.ravel()[made] -= 1
-            np.add.at(self.uses, rows.ravel(), 1.0)
-            steps = np.einsum("sc,fs->fsc", errors, -1 / self._precision(rows))
-            weights += steps
-            # Rows are written back whole. Where one occurs twice, the overwritten steps are added.
-            rows, order = rows.ravel(), np.arange(rows.size, dtype=np.int32)
-            self.table.view(_ROW).put(rows, weights.view(_ROW))
-            writer.put(rows, order)
-            lost = np.flatnonzero(writer.take(rows) != order)
-            cells = rows[lost] * CHOICES + np.arange(CHOICES)[:, None]
-            owed = steps.reshape(-1, CHOICES).take(lost, axis=0).T
-            np.add.at(self.table.ravel(), cells.ravel(), owed.ravel())
+            rows, errors = rows.ravel(), errors.ravel()
+            errors[made] -= 1
+            np.add.at(self.uses, rows, 1.0)
+            rates = -1 / self._precision(self.uses.take(rows, mode="clip"))
+            steps = rates.repeat(CHOICES).reshape(len(weights), -1)
+            steps *= errors
+            _add_to_rows(self.table, rows, weights, steps.reshape(weights.shape), writer)
 
     def _predict(
         self, tokens: np.ndarray, sizes: np.ndarray, paths: pa.ListArray
     ) -> Iterator[_Choices]:
         contexts = _contexts(tokens, sizes, self.settings.features)
         offsets, slots = paths.offsets.to_numpy(), paths.values.to_numpy()
+        depths = np.diff(offsets).astype(np.int64)
         for start in range(0, len(tokens), _TOKENS_PER_STEP):
-            bounds = offsets[start : start + _TOKENS_PER_STEP + 1]
-            chosen = slots[bounds[0] : bounds[-1]].astype(np.int64)
+            end = min(start + _TOKENS_PER_STEP, len(tokens))
+            chosen = slots[offsets[start] : offsets[end]].astype(np.int64)
             classes = chosen // CHOICES
-            rows = contexts[:, start : start + _TOKENS_PER_STEP].repeat(np.diff(bounds), axis=1)
+            rows = contexts[:, start:end].repeat(depths[start:end], axis=1)
             rows += classes
             rows &= len(self.table) - 1
-            weights = self.table.take(rows, axis=0)
-            odds = np.exp(weights.sum(axis=0) + self.classes.log_shares.take(classes, axis=0))
-            odds /= odds @ np.ones((CHOICES, CHOICES), np.float32)
-            made = chosen + (np.arange(len(chosen)) - classes) * CHOICES
+            # The rows are within bounds, and "clip" is the cheapest way of checking that.
+            weights = self.table.take(rows, axis=0, mode="clip")
+            odds = self.classes.log_shares.take(classes, axis=0, mode="clip")
+            for of_feature in weights:
+                odds += of_feature
+            np.exp(odds, out=odds)
+            odds /= odds @ _ROW_SUMS
+            made = np.arange(0, odds.size, CHOICES) + (chosen & (CHOICES - 1))
             yield _Choices(rows, weights, odds, made)
 
-    def _precision(self, rows: np.ndarray | slice) -> np.ndarray:
-        return (self.settings.prior + self.settings.curvature * self.uses[rows]).astype(np.float32)
+    def _precision(self, uses: np.ndarray) -> np.ndarray:
+        return self.settings.prior + self.settings.curvature * uses.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -265,6 +267,32 @@ def _trained_on(texts: DataFrame, weights: Weights) -> Weights:
     return weights.merged(sums)
 
 
+def _aligned_copy(table: np.ndarray) -> np.ndarray:
+    """A copy in which no row lies across two cache lines."""
+    memory = np.empty(table.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(table.shape, np.float32, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[:] = table
+    return copy
+
+
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, weights: np.ndarray, steps: np.ndarray, writer: np.ndarray
+) -> None:
+    """`np.add.at(table, rows, steps)`, given the rows' present `weights`, which it uses up.
+
+    Rows are written back whole, and `writer`, scratch space with a place for each row, notes which
+    step was written. Only the steps that were overwritten are then added one by one, with two
+    weights read as one complex number, which halves the additions.
+    """
+    weights += steps
+    table.view(_ROW).put(rows, weights.view(_ROW))
+    writer[rows] = order = np.arange(len(rows), dtype=writer.dtype)
+    lost = np.flatnonzero(writer.take(rows, mode="clip") != order)
+    rows, owed = rows.take(lost), steps.reshape(-1, CHOICES).take(lost, axis=0)
+    for column, amounts in zip(table.view(np.complex64).T, owed.view(np.complex64).T, strict=True):
+        np.add.at(column, rows, amounts)
+
+
 def _paths(slots: np.ndarray, n_leaves: int) -> pa.ListArray:
     """`slots` has the choice that leads to each leaf, then to each class. The last is outermost."""
     leaves = items = np.arange(n_leaves)
@@ -290,11 +318,15 @@ def _contexts(
 ) -> np.ndarray:
     """The hash of each feature's words before each token (feature by token)."""
     _, place = expand(sizes)
+    earlier = {
+        back: np.where(place >= back, np.roll(tokens, back), _START_OF_TEXT).view(np.uint64)
+        for back in set().union(*features)
+    }
     hashes = np.repeat(mix(np.arange(len(features)))[:, None], len(tokens), axis=1)
     for row, distances in zip(hashes, features, strict=True):
         for back in distances:
             row *= GOLDEN
-            row += np.where(place >= back, np.roll(tokens, back), _START_OF_TEXT).view(np.uint64)
+            row += earlier[back]
     return mix(hashes).view(np.int64)
 
 

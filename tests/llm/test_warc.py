@@ -65,6 +65,19 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary(spark, medium_
     assert next(warc.read_records(index[7]["file"], index[7]["offset"]))["page_id"] == 7
 
 
+def test_a_file_is_the_same_in_whatever_order_its_pages_arrive(spark, tmp_path):
+    rows = [*ODD_PAGES, (6, "http://c.test/", "<p>fetched again</p>")]
+
+    def written(name: str, pages: list[tuple]) -> bytes:
+        folder, time = tmp_path / name, datetime(2025, 3, 1, tzinfo=UTC)
+        small_frame(spark, pages, PAGES).coalesce(1).write.parquet(f"{folder}/pages")
+        warc.write_archives(spark.read.parquet(f"{folder}/pages"), str(folder), captured_at=time)
+        (file,) = folder.glob("*.warc.zst")
+        return file.read_bytes()
+
+    assert written("first", rows) == written("second", rows[::-1])
+
+
 def test_an_empty_table_writes_no_file(spark, tmp_path):
     index = warc.write_archives(small_frame(spark, [], PAGES), str(tmp_path))
     assert warc.read_archives(index).collect() == [] and list(tmp_path.iterdir()) == []

@@ -97,7 +97,9 @@ def write_archives(
                 places = {"file": [path] * len(offsets), "offset": offsets, "length": lengths}
                 yield {"page_id": batch["page_id"], **places}
 
-    marked = _with_originals(pages, settings.min_revisit_bytes)
+    # In a fixed order all attempts of a task write the same bytes. So the index stays true even if
+    # an attempt that was given up for lost finishes last and replaces the file.
+    marked = _with_originals(pages, settings.min_revisit_bytes).sortWithinPartitions(*pages.columns)
     index = map_batches(marked, write, "page_id long, file string, offset long, length long")
     return materialize(index, "warc-index")
 

@@ -124,6 +124,17 @@ def test_arrival_counts(spark, packets, either_layout):
     assert rows_of(counted, "ingest_seq", "count") == expected
 
 
+@pytest.mark.parametrize("fullest_window", [0, 1, 8])
+def test_stragglers_that_fill_a_whole_block(spark, fullest_window):
+    """After seven lone stragglers, those of one instant start exactly at a block's edge."""
+    lone = [100 * n for n in range(7)] if fullest_window else []
+    times = [1000, *lone, *[800] * fullest_window]
+    rows = [(seq, "a", at(seconds), "request") for seq, seconds in enumerate(times)]
+    marked = flood_windows.mark_late(small_frame(spark, rows, PACKET_SCHEMA), 1000, len(rows))
+    counted = flood_windows.arrival_counts(materialize(marked), 60, len(rows))
+    assert rows_of(counted, "count") == [1, *[1] * len(lone), *range(1, fullest_window + 1)]
+
+
 def test_a_gap_of_exactly_a_minute_continues_a_flood(spark):
     rows = [("a", at(seconds), 100 + n) for n, seconds in enumerate((-1, -1, 59, 119, 179.000001))]
     flooding = small_frame(spark, rows, "src_ip string, event_time timestamp, count long")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from threatsift.functions.times import MICROS, is_later_by
 from threatsift.operators.packet_logs import REQUEST
 from threatsift.operators.running import OrderedGroups
+from threatsift.runtime import materialize
 
 
 def with_request_weight(packets: DataFrame) -> DataFrame:
@@ -118,15 +119,19 @@ def _count_until(
 def _partial_counts_among(packets: DataFrame, seconds: int) -> DataFrame:
     """Counts that add up, per packet, to the requests in its window that did not arrive later.
 
-    Time is tiled with blocks of 1, 2, 4, ... microseconds. A request registers in its block of
-    each size, and any window is an exact union of at most two blocks per size. Running sums per
-    block, in arrival order, therefore answer all windows without comparing any two packets.
+    A source's packets are numbered in time order and tiled with blocks of 1, 2, 4, ... packets, up
+    to the size of the fullest window. A request registers in its block of each size, and any
+    window is an exact union of at most two blocks per size. Running sums per block, in arrival
+    order, therefore answer all windows without comparing any two packets.
     """
-    sizes = (seconds * MICROS + 1).bit_length()
-    time, level = F.unix_micros("event_time"), F.col("_level")
+    if not (total := packets.count()):
+        return packets.select("ingest_seq", F.col("requests").alias("count"))
+    placed = materialize(_with_window_places(packets, seconds, total), "stragglers")
+    place, level = F.col("_place"), F.col("_level")
+    sizes = placed.agg(F.max("_in_window")).first()[0].bit_length()
 
-    def block_of(micros: Column) -> Column:
-        return F.call_function("shiftright", micros, level)
+    def block_of(number: Column) -> Column:
+        return F.call_function("shiftright", number, level)
 
     def visit(applies: Column, block: Column, adds: Column, asks: bool) -> Column:
         fields = (block.alias("_block"), adds.alias("_adds"), F.lit(asks).alias("_asks"))
@@ -134,20 +139,28 @@ def _partial_counts_among(packets: DataFrame, seconds: int) -> DataFrame:
 
     # The blocks from `first` up to, but excluding, `end` lie wholly inside the window. Those that
     # pair up into a block of the next size are left to that size.
-    first, end = -block_of(seconds * MICROS - time), block_of(time + 1)
+    first, end = -block_of(F.col("_in_window") - place - 1), block_of(place + 1)
     nothing = F.lit(0).cast("bigint")
     visits = F.array(
-        visit(F.col("requests") > 0, block_of(time), F.col("requests"), asks=False),
+        visit(F.col("requests") > 0, block_of(place), F.col("requests"), asks=False),
         visit((first < end) & (F.pmod(first, 2) == 1), first, nothing, asks=True),
         visit((first < end) & (F.pmod(end, 2) == 1), end - 1, nothing, asks=True),
     )
     blocks = (
-        packets.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(sizes - 1))))
+        placed.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(sizes - 1))))
         .select("src_ip", "ingest_seq", "_level", F.inline(visits))
         .where(F.col("_block").isNotNull())
     )
-    by_block = OrderedGroups(
-        ["src_ip", "_level", "_block"], ["ingest_seq"], 2 * sizes * packets.count()
-    )
+    by_block = OrderedGroups(["src_ip", "_level", "_block"], ["ingest_seq"], 2 * sizes * total)
     answers = by_block.sum(blocks, "count", F.col("_adds"))
     return answers.where("_asks").select("ingest_seq", "count")
+
+
+def _with_window_places(packets: DataFrame, seconds: int, row_bound: int) -> DataFrame:
+    """Add `_place` in the source's time order. A window is the `_in_window` places up to it."""
+    counted = _count_until(packets, "event_time", F.lit(1), seconds, row_bound)
+    timed = counted.withColumn("_time", F.unix_micros("event_time"))
+    by_time = OrderedGroups(["src_ip"], ["_time", "ingest_seq"], row_bound)
+    return by_time.row_number(timed, "_place").select(
+        "src_ip", "ingest_seq", "requests", "_place", F.col("count").alias("_in_window")
+    )

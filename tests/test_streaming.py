@@ -6,12 +6,13 @@ import gzip
 import json
 import os
 import time
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.logs import LOGIN, access, at, echo, unruly_site
+from tests.logs import LOGIN, access, at, echo, lines, query, unruly_site
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -21,8 +22,11 @@ from tests.support import (
     rows_of,
     side_by_side,
 )
+from threatsift.operators.detections import Detector, RawLogs
 from threatsift.plans import live_counters, live_detection, transport
-from threatsift.streaming import StreamOptions
+from threatsift.rules import Rules
+from threatsift.streaming import StreamOptions, detection
+from threatsift.streaming.job import MicroBatch
 
 COUNTING_JOBS = [
     live_detection.stream_threat_dashboard,
@@ -161,6 +165,22 @@ def test_late_packets_are_set_aside_and_old_ones_forgotten(spark, tmp_path):
     assert pq.read_table(tmp_path / "out/checkpoints/carried/sources/0").num_rows == 2
 
 
+def test_a_live_line_is_either_judged_or_set_aside(spark, tmp_path):
+    logs = RawLogs(
+        lines(spark, access(), "junk"),
+        lines(spark, query("SELECT 1"), "junk"),
+        lines(spark, echo(seconds=700), "junk", echo(seconds=0)),
+    )
+    with ExitStack() as resources:
+        batch = MicroBatch(detection.as_one_stream(logs), 0, str(tmp_path), resources)
+        found, rejected = detection.detect(batch, Detector(Rules()), lateness_seconds=600)
+        judged, rejected = found.select("event_type", "ingest_seq").collect(), rejected.collect()
+    feeds = ("firewall_log", "mysql_log", "nginx_log")
+    assert sorted(judged) == [(feed, 0) for feed in feeds]
+    unreadable = [(feed, 1, "unreadable", "junk") for feed in feeds]
+    assert sorted(rejected) == sorted([*unreadable, ("firewall_log", 2, "late", echo(seconds=0))])
+
+
 def test_rotated_logs_are_imported_oldest_first_and_once(spark, tmp_path):
     (folder := tmp_path / "access_lines").mkdir()
     log = [access(url=LOGIN, seconds=n) for n in range(15)]

@@ -85,32 +85,50 @@ class Detector:
     ) -> DataFrame:
         """`carried` holds the failed-login streaks left open by earlier lines."""
         requests = self._request_fields(web_logs.structure_requests(lines))
-        return self._web(requests, row_bound, carried)
+        return self.parsed_requests(requests, row_bound, carried)
 
     def database(self, lines: DataFrame) -> DataFrame:
-        return self._database(database_logs.structure_statements(lines))
+        return self.parsed_statements(database_logs.structure_statements(lines))
 
-    def with_rejects(
-        self, logs: RawLogs, web_bound: int, packet_bound: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The detections in all three logs and their `unreadable_lines`, from one stored parse."""
+    def parse(self, logs: RawLogs) -> RawLogs:
+        """All lines of the logs with the fields that detection reads, null where unreadable."""
         requests, commands, packets = parse_logs(logs)
-        command_fields = ("ingest_seq", "event_time", "message", "command", "is_statement")
-        narrow = (
+        command_fields = ("ingest_seq", "event_time", self._text, "command", "is_statement")
+        return RawLogs(
             self._request_fields(requests),
             commands.select(*command_fields, F.col("query_or_message").alias("statement")),
             self._packet_fields(packets),
         )
-        stores = [partial(materialize, rows, "parsed") for rows in narrow]
-        parsed = RawLogs(*in_parallel(requests.sparkSession, *stores))
-        timed, seconds = F.col("event_time").isNotNull(), self.rules.window_seconds
-        counted = trailing_counts(parsed.icmp_lines.where(timed), seconds, packet_bound)
+
+    def parsed_requests(
+        self, requests: DataFrame, row_bound: int | None, carried: DataFrame | None = None
+    ) -> DataFrame:
+        """The second half of `web`."""
+        streaks = failed_login_streaks(requests, self.rules, row_bound, carried)
+        judged = self.judge.requests(streaks.withColumnRenamed("streak", "count"))
+        return _detections(judged.withColumnRenamed("ip", "source_ip"), WEB_FEED)
+
+    def parsed_statements(self, statements: DataFrame) -> DataFrame:
+        """The second half of `database`."""
+        narrow = statements.select("ingest_seq", "event_time", "statement", self._text)
+        judged = self.judge.statements(database_logs.route_statements(narrow, self.rules))
+        unknown = {"source_ip": F.lit(None).cast("string"), "count": F.lit(None).cast("bigint")}
+        return _detections(judged.withColumns(unknown), DATABASE_FEED)
+
+    def with_rejects(
+        self, logs: RawLogs, web_bound: int, packet_bound: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The detections in all three logs and their `unreadable_lines`, from one stored parse."""
+        stores = [partial(materialize, rows, "parsed") for rows in self.parse(logs)]
+        parsed = RawLogs(*in_parallel(logs.access_lines.sparkSession, *stores))
+        requests, statements, packets = readable_events(parsed)
+        counted = trailing_counts(packets, self.rules.window_seconds, packet_bound)
         detections = merge_feeds(
-            self._web(parsed.access_lines.where(timed), web_bound),
+            self.parsed_requests(requests, web_bound),
             self.counted_packets(counted),
-            self._database(parsed.query_lines.where("is_statement")),
+            self.parsed_statements(statements),
         )
-        return detections, _unreadable(parsed)
+        return detections, unreadable_lines(parsed)
 
     def rejudge_statements(self, detections: DataFrame) -> DataFrame:
         """Judge database detections anew from their line. `old_prediction` is by the rules."""
@@ -142,19 +160,6 @@ class Detector:
     def _packet_fields(self, packets: DataFrame) -> DataFrame:
         return packets.select("ingest_seq", "event_time", "src_ip", "icmp_type", self._text)
 
-    def _web(
-        self, requests: DataFrame, row_bound: int | None, carried: DataFrame | None = None
-    ) -> DataFrame:
-        streaks = failed_login_streaks(requests, self.rules, row_bound, carried)
-        judged = self.judge.requests(streaks.withColumnRenamed("streak", "count"))
-        return _detections(judged.withColumnRenamed("ip", "source_ip"), WEB_FEED)
-
-    def _database(self, statements: DataFrame) -> DataFrame:
-        narrow = statements.select("ingest_seq", "event_time", "statement", self._text)
-        judged = self.judge.statements(database_logs.route_statements(narrow, self.rules))
-        unknown = {"source_ip": F.lit(None).cast("string"), "count": F.lit(None).cast("bigint")}
-        return _detections(judged.withColumns(unknown), DATABASE_FEED)
-
 
 def as_streaks(web_detections: DataFrame) -> DataFrame:
     """Web detections under the column names that `open_streaks` reads."""
@@ -170,9 +175,11 @@ def parse_logs(logs: RawLogs) -> RawLogs:
     )
 
 
-def unreadable_lines(logs: RawLogs) -> DataFrame:
-    """The lines that give no event because they are malformed, for someone to look into."""
-    return _unreadable(parse_logs(logs))
+def readable_events(parsed: RawLogs) -> RawLogs:
+    """The requests, statements and packets among the lines of `Detector.parse`."""
+    timed = F.col("event_time").isNotNull()
+    requests, commands, packets = parsed
+    return RawLogs(requests.where(timed), commands.where("is_statement"), packets.where(timed))
 
 
 def set_aside(lines: DataFrame, feed: str, reason: str) -> DataFrame:
@@ -181,7 +188,8 @@ def set_aside(lines: DataFrame, feed: str, reason: str) -> DataFrame:
     return lines.select(kind, "ingest_seq", why, "message")
 
 
-def _unreadable(parsed: RawLogs) -> DataFrame:
+def unreadable_lines(parsed: RawLogs) -> DataFrame:
+    """The lines of `Detector.parse` that are malformed, for someone to look into."""
     untimed, no_command = F.col("event_time").isNull(), F.col("command").isNull()
     rejected = {
         WEB_FEED: parsed.access_lines.where(untimed),

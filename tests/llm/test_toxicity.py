@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, records
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, records
 from threatsift.llm import corpus, queries
 from threatsift.llm.toxicity import ToxicitySettings, fit_toxicity
 from threatsift.runtime import small_frame
@@ -50,6 +50,43 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_every_typical_term_gets_a_weight(spark):
+    dice = random.Random(5)
+    insults = ["".join(dice.choices("qrstuvwxyz", k=9)) for _ in range(1000)]
+    toxic = [f"{insult} {dice.choice(VOCABULARY)}" for insult in insults * 8]
+    clean = [" ".join(dice.choices(VOCABULARY, k=2)) for _ in range(4 * len(toxic))]
+    fitted = fit_toxicity(documents(spark, toxic), documents(spark, toxic + clean), 0.2)
+    assert len(fitted.terms) > 2900 and (fitted.weights[:-1] > 0).all()
+    rows = records(fitted.score(documents(spark, insults + VOCABULARY)))
+    assert [row["predicted"] for row in rows] == [1] * len(insults) + [0] * len(VOCABULARY)
+
+
+@pytest.mark.parametrize("near", [False, True], ids=["exact copies", "near copies"])
+def test_a_long_toxic_text_counts_once_however_often_it_is_copied(spark, near):
+    dice = random.Random(6)
+    ordinary = prose(dice, 3000)
+    copies = [f"{ordinary} zorgly {prose(dice, int(near))}" for _ in range(400)]
+    rows = [*enumerate(texts_of(1, 1500) + copies), *[(None, copies[0])] * 20]
+    labels = [(n, int(n % 5 == 0 or n >= 1500)) for n in range(0, 1900, 3)]
+    fitted = corpus.toxicity_model(
+        small_frame(spark, rows, DOCUMENTS), small_frame(spark, labels, "doc_id long, toxic int")
+    )
+    scored = records(fitted.score(documents(spark, [*texts_of(2, 500), ordinary])))
+    assert [row["predicted"] for row in scored] == [1, 0, 0, 0, 0] * 100 + [0]
+    assert len(fitted.terms) < 50
+
+
+def test_a_confirmed_text_stands_for_its_clean_near_copies(spark):
+    dice = random.Random(7)
+    clean = [" ".join(dice.choices(VOCABULARY, k=80)) for _ in range(100)]
+    toxic = [f"{text} zorgly" for text in clean[:15]]
+    copies = [f"{text} {word}" for text in clean[: len(toxic)] for word in VOCABULARY[:10]]
+    docs = documents(spark, toxic + clean + copies)
+    labels = docs.selectExpr("doc_id", f"doc_id < {len(toxic)} as toxic")
+    rows = records(corpus.toxicity_model(docs, labels).score(docs))
+    assert all(row["predicted"] == (row["doc_id"] < len(toxic)) for row in rows)
+
+
 def test_without_toxic_labels_nothing_is_toxic(spark):
     docs = documents(spark, texts_of(3, 10))
     labels = small_frame(spark, [(0, None), (None, 1), (99, 1)], "doc_id long, toxic int")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatsift.llm.bpe import BytePairCodec
+from threatsift.llm.jaccard import jaccard_classes, kept_rows
 from threatsift.llm.toxicity import ToxicityModel, fit_toxicity
-from threatsift.runtime import as_lookup
+from threatsift.runtime import as_lookup, materialize
 from threatsift.sources import filesystem
 
 # Dealt to the sources in turn, in the order of their names.
@@ -39,15 +40,20 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the documents that `labels` marks toxic, with all of `docs` as unlabelled text.
 
-    The labelled documents are taken to be a fair sample, so their toxic share is the class prior.
-    That is the only use of the clean labels. Null labels, and labels of other documents, are
-    ignored; a document with several labels is toxic if one says so.
+    A group of exact or near copies counts once, or the ordinary words of one much-copied text would
+    pass for toxic. The labelled groups are taken to be a fair sample, so their toxic share is the
+    class prior. Clean labels are never examples. Null labels, and labels of other documents, are
+    ignored; a group with several labels is toxic if one says so.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    docs = docs.select("doc_id", "text")
-    (prior,) = verdicts.join(docs, "doc_id", "semi").agg(F.avg("toxic")).first()
+    # Texts go by their hashes, so that copies with null or repeated ids are grouped too.
+    text_id = F.xxhash64("text")
+    labelled = docs.select("doc_id", text_id.alias("text_id")).join(verdicts, "doc_id")
+    verdicts = labelled.groupBy(F.col("text_id").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
+    texts, verdicts = _one_per_group(docs.select(text_id.alias("doc_id"), "text"), verdicts)
+    (prior,) = verdicts.agg(F.avg("toxic")).first()
     confirmed = as_lookup(verdicts.where(F.col("toxic") == 1).select("doc_id"), "confirmed-toxic")
-    return fit_toxicity(docs.join(confirmed, "doc_id", "semi"), docs, prior or 0.0)
+    return fit_toxicity(texts.join(confirmed, "doc_id", "semi"), texts, prior or 0.0)
 
 
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
@@ -56,3 +62,13 @@ def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     if not folder:
         raise ValueError(f"Name the folder that holds {RANK_FILE}, or set TOKENIZER_DIR")
     return BytePairCodec.from_rank_file(os.path.join(folder, RANK_FILE))
+
+
+def _one_per_group(texts: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One text of each group of copies, a toxic one if there is any, and these texts' verdicts."""
+    members = jaccard_classes(texts).select("doc_id", "class_id", "n_rows")
+    members = materialize(members.join(verdicts, "doc_id", "left"), "group-members")
+    chosen = members.groupBy("class_id").agg(F.max(F.struct("toxic", "doc_id")).alias("one"))
+    chosen = materialize(chosen.select("one.*"), "group-verdicts")
+    classes = members.join(chosen.select("doc_id", F.lit(True).alias("kept")), "doc_id", "left")
+    return kept_rows(texts, classes.fillna({"kept": False})), chosen

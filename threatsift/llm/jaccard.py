@@ -136,7 +136,13 @@ def drop_near_duplicates(
 
     Rows without an id cannot be compared and all stay.
     """
-    classes = jaccard_classes(docs, settings, key, text)
+    return kept_rows(docs, jaccard_classes(docs, settings, key, text), key, text)
+
+
+def kept_rows(
+    docs: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row of each document that `classes` (doc_id, kept, n_rows) keeps. Unlisted rows stay."""
     affected = classes.where(~F.col("kept") | (F.col("n_rows") > 1)).select("doc_id", "kept")
     affected = as_lookup(affected, "duplicates")
     rows = docs.select(F.col(key).alias("doc_id"), F.struct("*").alias("row"))

@@ -29,15 +29,14 @@ _TYPICAL_WORDS = 256
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    Terms are counted in all texts. Those that are typical of the confirmed examples become the
-    features: at most `max_features`, each with a likelihood-ratio statistic of `min_evidence` and
-    an implied precision of `min_precision`. The weights are then fitted on uniform samples of at
-    most `max_positives` and `max_unlabelled` texts.
+    Terms are counted in all texts. Every term that is typical of the confirmed examples, with a
+    likelihood-ratio statistic of `min_evidence` and an implied precision of `min_precision`,
+    becomes a feature; only the hash buckets bound their number. The weights are then fitted on
+    uniform samples of at most `max_positives` and `max_unlabelled` texts.
     """
 
     max_positives: int = 20_000
     max_unlabelled: int = 50_000
-    max_features: int = 2048
     min_evidence: float = 8.0
     min_precision: float = 0.7
     l2: float = 1e-6
@@ -191,9 +190,7 @@ def _typical_terms(
     pooled = (toxic + mixed) / (in_positives[-1] + in_unlabelled[-1])
     evidence = 2 * (toxic * np.log(toxic_rate / pooled) + mixed * np.log(mixed_rate / pooled))
     precise = toxic_rate / mixed_rate > max(1.0, settings.min_precision / prior)
-    typical = np.flatnonzero(precise & (evidence >= settings.min_evidence))
-    best = typical[np.argsort(-evidence[typical], kind="stable")[: settings.max_features]]
-    return np.sort(seen[best])
+    return seen[precise & (evidence >= settings.min_evidence)]
 
 
 def _sample(rows: DataFrame, terms: np.ndarray, limit: int) -> _Examples:

@@ -8,6 +8,7 @@ from tests.logs import LOGIN, access, at, echo, query
 from tests.support import add_rows, assert_same_rows, expected_table, rows_of
 from threatsift.plans import dashboards, detection
 from threatsift.runtime import small_frame
+from threatsift.sources.archive import DetectionArchive, read_detections
 from threatsift.sources.stores import DetectionStore, KeyedTable
 
 DAY = 86_400
@@ -117,3 +118,28 @@ def test_compaction_merges_closed_days_once_and_takes_late_rows(spark, tmp_path)
     assert first_day.exists()
     (total,) = dashboards.threat_summary(spark, "unused", store_dir=f"{tmp_path}/archive").collect()
     assert total.events == 9
+
+
+def test_the_archive_shows_late_rows_and_revisions_before_the_next_compaction(spark, tmp_path):
+    store = DetectionStore(spark, str(tmp_path / "store"))
+    archive = DetectionArchive(spark, str(tmp_path / "archive"))
+    schema = "event_type string, ingest_seq long, event_time timestamp, prediction string"
+    unused = ("'' as source_ip", "'' as log_entry", "0L as count")
+
+    def deliver(segment: int, *rows: tuple) -> None:
+        detections = small_frame(spark, rows, schema).selectExpr("*", *unused)
+        store.upsert(store.rows_for(detections, segment))
+
+    web = [("nginx_log", day, at(day * DAY), "bypass") for day in (0, 1, 3)]
+    deliver(0, *web, ("mysql_log", 4, at(0), "bypass"))
+    archive.compact(store, at(3 * DAY).date(), 1 << 20)
+    # A revised verdict, a late row of a merged day, and the first row of another closed day.
+    deliver(0, ("nginx_log", 1, at(DAY), "revised"))
+    deliver(1, ("nginx_log", 5, at(0), "bypass"), ("nginx_log", 6, at(2 * DAY), "bypass"))
+
+    stored = store.read()
+    seen = read_detections(spark, archive.path).select(*stored.columns)
+    assert stored.count() == 6 and sorted(seen.collect()) == sorted(stored.collect())
+    rows = archive.read().collect()
+    assert [row.ingest_seq for row in rows if "/archive/" in row.file] == [4]
+    assert [row.ingest_seq for row in rows if not row.closed] == [3]

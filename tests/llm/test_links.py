@@ -6,11 +6,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose, records, words_of
 from threatsift.llm.components import connected_components
-from threatsift.llm.embedding_dedup import DedupSettings, find_duplicates
+from threatsift.llm.embedding_dedup import DedupSettings, _search, find_duplicates
 from threatsift.llm.hnsw import NO_NODE, Graph
 from threatsift.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_classes
 from threatsift.runtime import BROADCAST_BYTES_SETTING, small_frame
@@ -140,6 +141,28 @@ def test_vector_links_are_true_and_nearly_complete(spark, shard_size):
     assert min(row.recall for row in audits) >= 0.98 and max(row.beam for row in audits) > 2
 
 
+@pytest.mark.parametrize("later", [1, 299], ids=["same block", "later block"])
+@pytest.mark.parametrize("finders", [[0], [1], [0, 1]], ids=["earlier", "later", "both"])
+def test_a_pair_counts_once_whichever_end_finds_it(monkeypatch, later, finders):
+    vectors, ends = unit(np.random.default_rng(0).standard_normal((300, 64))), [0, later]
+    vectors[later] = vectors[0] + 0.001
+
+    def search(graph, queries, beam, own):
+        found = np.full((len(queries), beam), NO_NODE)
+        found[:, 0] = own
+        for end in finders:
+            found[own == ends[end], 1] = ends[1 - end]
+        return found
+
+    monkeypatch.setattr(Graph, "search", search)
+    # An audit would notice these misses and have the shard scanned, which finds both directions.
+    unaudited = DedupSettings(min_recall=0)
+    lists = [[NO_NODE] * 2 * unaudited.degree] * 300
+    columns = {"node": range(300), "copies": [1] * 300, "vector": vectors.tolist(), "lists": lists}
+    rows = _search(pa.table(columns), pa.table(columns), True, unaudited).to_pylist()[:-1]
+    assert [(row["node"], row["root"], row["linked"]) for row in rows] == [(0, 0, 1), (later, 0, 1)]
+
+
 def test_odd_vectors_link_to_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(vector, 1) for vector in unusable * 2] + [([1.0, 0.0], None)] * 2

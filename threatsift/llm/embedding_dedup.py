@@ -147,16 +147,36 @@ def _search(target: pa.Table, asking: pa.Table, same: bool, settings: DedupSetti
     members = [target] if same else [target, asking]
     nodes, copies = (np.concatenate([one[name] for one in members]) for name in ("node", "copies"))
     tally = LinkTally(nodes, copies)
+    seen = _SeenPairs(len(target)) if same else None
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         block = slice(start, start + _QUERIES_AT_ONCE)
         asker, neighbour = index.neighbours(queries[block], own[block], beam)
         asker += start if same else start + len(target)
-        # Within one shard, a pair belongs to its later node, which chose the other as a neighbour.
-        tally.add(asker[asker > neighbour], neighbour[asker > neighbour])
+        if same:
+            asker, neighbour = seen.first_finds(asker, neighbour)
+        tally.add(asker, neighbour)
     audit = pa.table([[beam], [recall]], schema=pa.schema(_AUDIT_FIELDS))
     return pa.concat_tables([pa.table(tally.columns()), audit], promote_options="default")
 
 
+class _SeenPairs:
+    """A bit for each pair within a shard, so that it counts once whichever of its ends find it."""
+
+    def __init__(self, size: int) -> None:
+        self._size, self._bits = size, np.zeros(size * size // 8 + 1, np.uint8)
+
+    def first_finds(
+        self, asker: np.ndarray, neighbour: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of different nodes that are new. Each call must bring later askers."""
+        pairs = np.minimum(asker, neighbour) * self._size + np.maximum(asker, neighbour)
+        byte, bit = pairs >> 3, (1 << (pairs & 7)).astype(np.uint8)
+        forward = asker < neighbour
+        np.bitwise_or.at(self._bits, byte[forward], bit[forward])
+        new = forward | ((asker > neighbour) & (self._bits[byte] & bit == 0))
+        return asker[new], neighbour[new]
+
+
 @dataclass(frozen=True)
 class _ShardIndex:
     """A shard's graph, with its unit vectors in double precision to verify what the graph finds."""

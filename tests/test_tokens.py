@@ -17,6 +17,7 @@ from tests.logs import lines
 from tests.support import assert_same_rows, expected_table, rows_of
 from threatsift.functions import tokens
 from threatsift.functions.tokens import INJECTION_SIGNATURES, SQL_SIGNATURES, XSS_SIGNATURES
+from threatsift.operators import tfidf
 from threatsift.plans import text_features
 
 FRAGMENTS = [
@@ -147,6 +148,17 @@ def test_token_jobs(spark, medium_site, job, prepare, signatures):
     assert sorted(job(spark, medium_site).collect()) == sorted(expected)
 
 
+def test_more_documents_are_weighed_by_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(tfidf, "_MOST_OCCURRENCES_PER_TASK", 300)
+    columns = ("id as ingest_seq", "array('hot', 'hot', concat('w', id)) as terms")
+    documents = spark.range(2_000).selectExpr(*columns)
+    weights = tfidf.term_weights(documents, tfidf.term_statistics(documents, 2_000))
+    found = weights.withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 4_000 and max(Counter(row.task for row in found).values()) <= 300
+    hot = 2 / math.hypot(2, math.log(2_001 / 2) + 1)
+    assert [row.weight for row in found if row.term == "hot"] == pytest.approx([hot] * 2_000)
+
+
 def test_statement_weights(spark, medium_site):
     payloads = expected_table("clean_labelled_payloads", medium_site).to_pylist()
     corpus = [p["query_text"] for p in payloads if p["corpus"] == "xss" and p["label"] in (0, 2)]

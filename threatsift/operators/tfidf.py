@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatsift.runtime import as_lookup
+from threatsift.runtime import as_lookup, materialize
+
+_MOST_OCCURRENCES_PER_TASK = 1_000_000
+# Hashing deals many small parts more evenly than one for each task.
+_PARTS_PER_TASK = 8
 
 
 def smooth_idf(total_documents: int, documents: Column) -> Column:
@@ -43,11 +47,23 @@ def commonest_terms(statistics: DataFrame, top: int) -> DataFrame:
 
 
 def term_weights(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per document and known `term`, with its TF-IDF `weight` at unit length."""
-    terms = documents.select("ingest_seq", F.explode_outer("terms").alias("term"))
-    known = terms.join(as_lookup(vocabulary.select("term", "idf"), "terms"), "term")
+    """One row per document and known `term`, with its TF-IDF `weight` at unit length.
+
+    Each part of the documents looks a term up once, so no task gets all of a frequent term. The
+    number of tasks grows with the input, and their size does not.
+    """
+    stored = materialize(documents.select("ingest_seq", "terms"), "terms")
+    occurrences = stored.agg(F.sum(F.array_size("terms"))).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, 1 + occurrences // _MOST_OCCURRENCES_PER_TASK)
+    dealt = stored.withColumn("_part", F.pmod(F.xxhash64("ingest_seq"), tasks * _PARTS_PER_TASK))
+    dealt, keys = dealt.repartition(tasks, "_part"), ["_part", "term"]
+    terms = dealt.select("ingest_seq", "_part", F.explode("terms").alias("term"))
+    lookup = as_lookup(vocabulary.select("term", "idf"), "terms")
+    found = terms.select(keys).distinct().repartition(tasks, "term").join(lookup, "term")
+    known = terms.repartition(tasks, *keys).join(found.repartition(tasks, *keys), keys)
     # One shuffle by document serves both the sum and the window.
-    known = known.repartition("ingest_seq")
+    known = known.repartition(tasks, "ingest_seq")
     raw = known.groupBy("ingest_seq", "term").agg(F.sum("idf").alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("ingest_seq")))
     return raw.withColumn("weight", F.col("weight") / length)

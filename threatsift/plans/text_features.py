@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threatsift.functions import tokens
 from threatsift.ml import recipes
 from threatsift.ml.features import feature_name, vector_entries
+from threatsift.ml.training import laid_out
 from threatsift.operators import tfidf
 from threatsift.operators.payloads import XSS_CORPUS
 from threatsift.plans.site import DEFAULT_RULES, Site
@@ -62,7 +63,7 @@ def statement_tfidf_features(
     """Weigh the terms of logged markup statements by TF-IDF fitted on the labelled XSS corpus."""
     site, text = Site(spark, data_dir, rules), recipes.XSS_TERMS
     corpus = site.examples(XSS_CORPUS, XSS)
-    vocabulary = tfidf.term_statistics(text.with_terms(corpus), corpus.count())
+    vocabulary = tfidf.term_statistics(text.with_terms(laid_out(corpus)), corpus.count())
     statements = text.with_terms(site.routed_statements().where(F.col("route") == ROUTE_XSS))
     return tfidf.term_weights(statements, vocabulary)
 

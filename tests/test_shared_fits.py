@@ -60,3 +60,12 @@ def test_a_set_fitted_beside_others_gets_its_own_model(spark, settings, max_term
     settings({BROADCAST_TERMS_SETTING: "40"})
     _, beside_others = recipe.fit_each(rows, [F.lit(True), inside])
     np.testing.assert_allclose(member_probabilities(beside_others, rows), expected, atol=2e-3)
+
+
+def test_scoring_with_rare_terms_computes_its_input_once(spark, settings):
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    rows, reads = examples(spark, 2), spark.sparkContext.accumulator(0)
+    classifier = VoteRecipe(TEXT, False, (Member(NAIVE_BAYES, 1.0),)).fit(rows)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    scored = classifier.score(rows.withColumn("logs", counted("logs")))
+    assert len(scored.collect()) == reads.value == 90

@@ -62,6 +62,13 @@ def test_a_set_fitted_beside_others_gets_its_own_model(spark, settings, max_term
     np.testing.assert_allclose(member_probabilities(beside_others, rows), expected, atol=2e-3)
 
 
+def test_a_kernel_fit_shuffles_no_blocks_however_many_terms_there_are(spark, settings, monkeypatch):
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    monkeypatch.delattr(descent, "_ShardedPasses")
+    classifier = VoteRecipe(TEXT, False, (Member(KERNEL_SVM, 0.1),)).fit(examples(spark, 3))
+    assert classifier.vote.rare.count() == 6
+
+
 def test_scoring_with_rare_terms_computes_its_input_once(spark, settings):
     settings({BROADCAST_TERMS_SETTING: "4"})
     rows, reads = examples(spark, 2), spark.sparkContext.accumulator(0)

@@ -69,6 +69,16 @@ def test_a_kernel_fit_shuffles_no_blocks_however_many_terms_there_are(spark, set
     assert classifier.vote.rare.count() == 6
 
 
+def test_a_fit_leaves_only_its_weights_in_the_shared_folder(spark, settings, monkeypatch):
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    monkeypatch.setattr(descent, "_PASSES_PER_CHECKPOINT", 2)
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("part-*"))
+    VoteRecipe(TEXT, False, (Member(LINEAR_SVM, 0.1),), 0.1).fit(examples(spark, 2))
+    left = set(folder.rglob("part-*")) - before
+    assert left and all("rare-weights" in str(file) for file in left)
+
+
 def test_scoring_with_rare_terms_computes_its_input_once(spark, settings):
     settings({BROADCAST_TERMS_SETTING: "4"})
     rows, reads = examples(spark, 2), spark.sparkContext.accumulator(0)

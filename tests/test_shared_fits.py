@@ -62,6 +62,18 @@ def test_a_set_fitted_beside_others_gets_its_own_model(spark, settings, max_term
     np.testing.assert_allclose(member_probabilities(beside_others, rows), expected, atol=2e-3)
 
 
+def test_words_of_one_text_are_fitted_as_one_but_weighed_apart(spark, settings, packed):
+    rows = with_own_words(examples(spark, 2))
+    singly = rows.withColumn("logs", F.expr("concat(if(fold = 0, 'a', 'b'), ingest_seq)"))
+    recipe = VoteRecipe(TextFeatures("logs"), False, (Member(LOGISTIC, 1.0),), 1e-6)
+    expected = member_probabilities(recipe.fit(rows), singly)
+
+    settings({BROADCAST_TERMS_SETTING: "10"})
+    divided = recipe.fit(rows)
+    assert (divided.vote.rare.count(), len(packed[-1].rare)) == (180, 90)
+    np.testing.assert_allclose(member_probabilities(divided, singly), expected, atol=1e-4)
+
+
 def test_a_kernel_fit_shuffles_no_blocks_however_many_terms_there_are(spark, settings, monkeypatch):
     settings({BROADCAST_TERMS_SETTING: "4"})
     monkeypatch.delattr(descent, "_ShardedPasses")

@@ -98,3 +98,15 @@ def test_scoring_with_rare_terms_computes_its_input_once(spark, settings):
     counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
     scored = classifier.score(rows.withColumn("logs", counted("logs")))
     assert len(scored.collect()) == reads.value == 90
+
+
+def test_a_stored_shard_holds_each_remembered_step_once():
+    fit = descent.Descent(1.0, 1, 1e-12)
+    shard, sizes = descent.WeightShard(fit, 5_000), []
+    bends = np.linspace(1, 1_000, 5_001)[:, None]
+    for _ in range(15):
+        misses = shard.trial - 1
+        products = shard.observe(np.stack([bends * misses, 0 * bends, 0 * bends]))
+        sizes.append(len(pickle.dumps(shard)) / shard.trial.nbytes)
+        shard.apply(fit.advance((bends * misses**2).sum() / 2, products))
+    assert 20 < max(sizes) < 32

@@ -101,6 +101,6 @@ def _request_vectors(site: Site):
     """Labelled requests with the text part of their features, and the stages that made it."""
     text = recipes.request_features(site.tables.stop_words(), with_count=False)
     requests = site.four_class_requests("logs").select("ingest_seq", "logs", "count", "label")
-    documents = materialize(text.with_terms(requests).drop("logs"), "terms")
+    documents = materialize(text.with_tokens(requests).drop("logs"), "terms")
     fitted = text.fit(documents).pipeline
-    return fitted.transform(documents), fitted
+    return fitted.transform(text.spelled_out(documents)), fitted

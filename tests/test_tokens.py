@@ -98,6 +98,13 @@ def test_tokens_of_random_fragments(spark, signatures, dice):
         assert [tuple(token.values()) for token in result] == scan(text, signatures), repr(text)
 
 
+def test_signatures_are_tried_only_where_one_can_start(spark):
+    assert tokens._any_of(XSS_SIGNATURES).startswith("(?:(?=[&<ajo])")
+    loose = [["a?b"], ["a|b"], ["[ab]"], ["a{0,1}b"]]
+    counts = (tokens.count_signatures(F.col("message"), signatures) for signatures in loose)
+    assert lines(spark, "b").select(*counts).first() == (1, 1, 1, 1)
+
+
 def test_an_attack_at_the_end_of_a_long_text_is_found(spark):
     text = "w" * 200_000 + " word" * 20_000 + "<script>x</script>"
     tokenized = lines(spark, text).select(tokens.xss_tokens(F.col("message"))).first()[0]

@@ -51,6 +51,8 @@ _FLAGS = "(?Ud)"
 _LAZY_HOP = re.compile(r"\.[*+]\?(?:[a-z>;]|\\[()])+(?=\.[*+]\?)")
 _HANDLER_SEARCH = r"[^>]*?on\w+"
 _RUN = re.compile(r"\\[sw][*+]")
+# A signature whose every match starts with its first character.
+_PLAIN_START = re.compile(r"[A-Za-z0-9<&/](?![*?{])[^|]*")
 
 
 def word_tokens(text: Column, stop_words: Sequence[str] = ()) -> Column:
@@ -111,7 +113,12 @@ def _any_of(signatures: Sequence[str]) -> str:
     - Every "on" in a word leads to that word's end, so a search for handlers tries a word once.
     - Nothing that follows a run of spaces or word characters can use a part of it, so none is
       given back.
+
+    Most characters start no signature, which one look at them shows.
     """
     choices = _LAZY_HOP.sub(r"(?>\g<0>)", "|".join(signatures))
     choices = _RUN.sub(r"\g<0>+", choices.replace(_HANDLER_SEARCH, f"(?>{_HANDLER_SEARCH})+?"))
+    if signatures and all(map(_PLAIN_START.fullmatch, signatures)):
+        starts = "".join(sorted({signature[0] for signature in signatures}))
+        choices = f"(?=[{starts}])(?:{choices})"
     return "(?:" + choices.replace(r"\w", _WORD).replace(r"\b", _WORD_EDGE) + ")"

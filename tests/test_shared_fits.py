@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -81,6 +82,19 @@ def test_a_kernel_fit_shuffles_no_blocks_however_many_terms_there_are(spark, set
     assert classifier.vote.rare.count() == 6
 
 
+def test_a_kernel_fit_caches_sparse_rows_and_needs_few_passes(spark, settings, monkeypatch):
+    cached, persist = [], RDD.persist
+
+    def watched(blocks, level):
+        cached.extend(blocks.collect())
+        return persist(blocks, level)
+
+    monkeypatch.setattr(RDD, "persist", watched)
+    settings({vote.MAX_PASSES_SETTING: "15"})
+    VoteRecipe(TEXT, False, (Member(KERNEL_SVM, 50.0),), 1e-6).fit(examples(spark, 3, 5_000))
+    assert 0 < len(pickle.dumps(cached)) / 5_000 < 100
+
+
 def test_a_fit_leaves_only_its_weights_in_the_shared_folder(spark, settings, monkeypatch):
     settings({BROADCAST_TERMS_SETTING: "4"})
     monkeypatch.setattr(descent, "_PASSES_PER_CHECKPOINT", 2)

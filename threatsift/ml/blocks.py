@@ -1,7 +1,7 @@
 """NumPy arithmetic on one block of rows.
 
-A *design* is a block's feature matrix: either a dense array, or a sparse matrix in the form that
-`sparse` builds. Weight matrices have one row per feature and then one for the intercepts.
+A *design* is a block's sparse feature matrix, in the form that `sparse` builds. Weight matrices
+have one row per feature and then one for the intercepts.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ LINEAR_SVM, KERNEL_SVM, LOGISTIC, NAIVE_BAYES = "linear", "rbf", "logistic", "na
 SHARD_BITS = 32
 
 # Keeps what one multiplication gathers within the processor's cache.
-_CELLS_PER_BAND = 8_192
+_CELLS_PER_BAND, _BYTES_GATHERED = 8_192, 512 * 1024
+# Bounds the dense similarities that a task holds while it fits a kernel.
+_KERNEL_ROWS_AT_ONCE = 4_000
 
 
 class Fit(NamedTuple):
@@ -41,6 +43,15 @@ class Reweighting(NamedTuple):
     count_position: int
 
 
+class KernelRows(NamedTuple):
+    """Some rows as `near_landmarks` gives them, with their labels and weights."""
+
+    design: tuple
+    squares: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+
+
 def sparse(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> tuple:
     """A sparse matrix as bands of equally long rows, each of which multiplies as a dense array."""
     by_row, lengths = np.argsort(_narrow(rows, height), kind="stable"), np.bincount(rows)
@@ -56,28 +67,38 @@ def sparse(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: in
     return height, bands
 
 
-def times(design, dense: np.ndarray) -> np.ndarray:
-    if isinstance(design, np.ndarray):
-        return design @ dense
+def times(design: tuple, dense: np.ndarray) -> np.ndarray:
     height, bands = design
     product = np.zeros((height, dense.shape[1]), dense.dtype)
     for rows, columns, values in bands:
-        product[rows] = (values[:, None] @ dense.take(columns, axis=0))[:, 0]
+        at_once = 1 + _BYTES_GATHERED // (columns.shape[1] * dense.shape[1] * dense.itemsize)
+        for start in range(0, len(rows), at_once):
+            some = slice(start, start + at_once)
+            product[rows[some]] = (values[some, None] @ dense.take(columns[some], axis=0))[:, 0]
     return product
 
 
-def radial_similarities(cells: tuple, height: int, kernel: dict) -> np.ndarray:
-    """`exp(-gamma * squared distance)` from every row to every landmark of the kernel."""
+def near_landmarks(cells: tuple, height: int, kernel: dict) -> tuple[tuple, np.ndarray]:
+    """The rows' design over the columns that the landmarks use, and their squared lengths."""
     rows, columns, values = cells
     shared = np.isin(columns, kernel["columns"])
     among_landmarks = np.searchsorted(kernel["columns"], columns[shared])
-    dots = times(sparse(rows[shared], among_landmarks, values[shared], height), kernel["landmarks"])
-    lengths = np.bincount(rows, values**2, height)[:, None] + (kernel["landmarks"] ** 2).sum(axis=0)
-    return np.exp(-kernel["gamma"] * np.maximum(lengths - 2 * dots, 0))
+    among_landmarks = _narrow(among_landmarks, len(kernel["columns"]))
+    design = sparse(rows[shared], among_landmarks, values[shared], height)
+    return design, np.bincount(rows, values**2, height)
+
 
+def similarities(design: tuple, squares: np.ndarray, kernel: dict) -> np.ndarray:
+    """`exp(-gamma * squared distance)` from every row to every landmark of the kernel."""
+    exponents = times(design, kernel["landmarks"])
+    exponents -= squares[:, None] / 2
+    exponents -= np.einsum("fl,fl->l", kernel["landmarks"], kernel["landmarks"]) / 2
+    exponents *= 2 * kernel["gamma"]
+    return np.exp(np.minimum(exponents, 0, out=exponents), out=exponents)
 
-def kernel_design(cells: tuple, height: int, kernel: dict) -> np.ndarray:
-    return radial_similarities(cells, height, kernel) @ kernel["projection"]
+
+def radial_similarities(cells: tuple, height: int, kernel: dict) -> np.ndarray:
+    return similarities(*near_landmarks(cells, height, kernel), kernel)
 
 
 @dataclass
@@ -89,8 +110,8 @@ class Block:
     """
 
     problem: int
-    design: np.ndarray | tuple
-    transposed: tuple | None
+    design: tuple
+    transposed: tuple
     labels: np.ndarray
     weights: np.ndarray
     common: np.ndarray
@@ -103,8 +124,7 @@ class Block:
         return np.ascontiguousarray(times(self.design, weights).T)
 
     def feature_sums(self, terms: np.ndarray, subsets: np.ndarray, power: int) -> np.ndarray:
-        by_feature = self.transposed or self.design.T
-        by_feature = by_feature if power == 1 else _squared(by_feature)
+        by_feature = self.transposed if power == 1 else _squared(self.transposed)
         return times(by_feature, np.ascontiguousarray(terms.T))
 
 
@@ -162,11 +182,16 @@ class TrainingRows:
         scales = np.where(self._is_count, 1, self._scales(subset)[self.rows])
         return self._values * self._ratios(subset) * scales * self.inside[subset, self.rows]
 
-    def kernel_block(self, subset: int, class_weights: np.ndarray, kernel: dict) -> Block:
-        cells = self.rows, self.columns, self.values(subset)
-        design = kernel_design(cells, self.height, kernel).astype(np.float32)
-        weights, columns = self._row_weights(class_weights)[subset], np.arange(design.shape[1])
-        return Block(subset, design, None, self.labels, weights, columns, columns[:0])
+    def kernel_rows(self, subset: int, class_weights: np.ndarray, kernel: dict) -> list[KernelRows]:
+        values, pieces = self.values(subset), []
+        weights = class_weights[subset, self.labels] * self.inside[subset]
+        for start in range(0, self.height, _KERNEL_ROWS_AT_ONCE):
+            end = min(start + _KERNEL_ROWS_AT_ONCE, self.height)
+            own = slice(*np.searchsorted(self.rows, [start, end]))
+            cells = self.rows[own] - start, self.columns[own], values[own]
+            near = near_landmarks(cells, end - start, kernel)
+            pieces.append(KernelRows(*near, self.labels[start:end], weights[start:end]))
+        return pieces
 
     def term_block(self, class_weights: np.ndarray) -> Block:
         """Terms that share a slot, which lie side by side, become one entry of the same length."""
@@ -244,10 +269,10 @@ def member_scores(entries: Entries, models: list, kernel: dict | None) -> list[n
     """
     rows, columns, stored, height, rare = entries
     cells, rare = (rows, columns, stored), rare.reshape(-1, len(models), models[0][1].shape[1])
-    mapped, plain, scores = kernel and kernel_design(cells, height, kernel), None, []
+    near, plain, scores = kernel and radial_similarities(cells, height, kernel), None, []
     for number, (kind, weights) in enumerate(models):
         if kind == KERNEL_SVM and kernel:
-            scores.append(mapped @ weights[:-1] + weights[-1])
+            scores.append(near @ (kernel["projection"] @ weights[:-1]) + weights[-1])
             continue
         if plain is None:
             local = _after_common(columns, len(weights) - 1, np.arange(len(rare)))
@@ -295,9 +320,7 @@ def _narrow(places: np.ndarray, bound: int) -> np.ndarray:
     return places.astype(np.min_scalar_type(bound))
 
 
-def _squared(design):
-    if isinstance(design, np.ndarray):
-        return design**2
+def _squared(design: tuple) -> tuple:
     return design[0], [(rows, columns, values**2) for rows, columns, values in design[1]]
 
 

@@ -3,7 +3,8 @@
 MLlib's `LinearSVC` is binary and has neither probabilities nor kernels. Here a support vector
 classifier is one-versus-rest with a squared hinge loss, and the radial kernel is approximated from
 landmark rows (the Nystroem method; Williams and Seeger, 2001). Every member of a vote is then a
-linear model, so all of them are fitted together by `threatsift.ml.descent`.
+linear model. Those over terms are fitted together by `threatsift.ml.descent`, and those over
+landmarks by `threatsift.ml.kernel_fit`.
 
 Logistic regression on its own takes the same path: with a penalty on unscaled TF-IDF weights,
 MLlib's needs hundreds of passes where this needs tens.
@@ -12,6 +13,7 @@ MLlib's needs hundreds of passes where this needs tens.
 from __future__ import annotations
 
 import io
+import math
 import pickle
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -26,9 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml import blocks
-from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES, Block, Fit, TrainingRows
+from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES, Fit, TrainingRows
 from threatsift.ml.descent import Problem, descend_together
 from threatsift.ml.features import Vocabulary, with_vector_inputs
+from threatsift.ml.kernel_fit import fit_on_kernel
 from threatsift.ml.lbfgs import Descent
 from threatsift.ml.vectors import VECTOR_INPUTS, Vectorizer
 from threatsift.operators.splits import draw_per_label
@@ -40,6 +43,7 @@ MAX_PASSES_SETTING = "spark.threatsift.maxFitPasses"
 DEFAULT_MAX_PASSES = 5_000
 
 _BATCHES_PER_BLOCK = 2
+_KERNELS_AT_ONCE = 5
 
 
 class Member(NamedTuple):
@@ -170,22 +174,21 @@ class VoteFit:
         if on_kernel:
             drawn = in_parallel(self.spark, *[partial(self._fit_kernel, n) for n in self.trained])
             kernels = dict(zip(self.trained, drawn, strict=True))
-        kernel_problems = {
-            n: self._kernel_problem(self._descents([n], on_kernel, tolerance), n, kernel)
-            for n, kernel in kernels.items()
-        }
         others = [member for member in self.members if member.kind != KERNEL_SVM]
         if on_terms := self._descents(self.trained, others, tolerance):
             term_problems[0] = self._term_problem(on_terms)
 
         max_passes = int(self.spark.conf.get(MAX_PASSES_SETTING, None) or DEFAULT_MAX_PASSES)
-        (fitted, slots), (of_kernels, _), class_sums = in_parallel(
+        fit_set = partial(self._kernel_weights, on_kernel, tolerance, max_passes)
+        (fitted, slots), class_sums, *of_kernels = in_parallel(
             self.spark,
             partial(descend_together, self.spark, term_problems, max_passes),
-            partial(descend_together, self.spark, kernel_problems, max_passes),
             self._class_sums,
+            *(partial(fit_set, subset, kernel) for subset, kernel in kernels.items()),
+            at_once=2 + _KERNELS_AT_ONCE,
         )
-        fitted |= of_kernels
+        for own in of_kernels:
+            fitted |= own
         common_sums = np.zeros((self.common_width, self.subsets * self.classes))
         if class_sums is not None:
             position, *sums = class_sums.where(F.col("position") < self.common_width).toArrow()
@@ -262,17 +265,22 @@ class VoteFit:
         packed, rows = self._packed(self.vectors, pack), self.vectors.count()
         return Problem(packed, descents, rows, self.common_width, self.vocabulary.shards)
 
-    def _kernel_problem(self, descents: dict[Fit, Descent], subset: int, kernel: dict) -> Problem:
-        """A kernel's weights belong to its landmarks, so its blocks hold no terms or shards."""
+    def _kernel_weights(
+        self, members: list[Member], tolerance: float, max_passes: int, subset: int, kernel: dict
+    ) -> dict[Fit, np.ndarray]:
+        """A kernel's weights belong to its landmarks, so its fits need no shards."""
         settings = {"subset": subset, "class_weights": self.class_weights, "kernel": kernel}
-        packed = self._packed(self._rows_of(subset), partial(TrainingRows.kernel_block, **settings))
-        width = kernel["projection"].shape[1]
-        return Problem(packed, descents, int(self.sizes[subset].sum()), width)
+        packed = self._packed(self._rows_of(subset), partial(TrainingRows.kernel_rows, **settings))
+        fits = [fit for member in members for fit in self._fits(subset, member)]
+        # Sets that are fitted side by side share the cores, and each task returns whole Hessians.
+        cores, sets = self.spark.sparkContext.defaultParallelism, len(self.trained)
+        tasks = min(cores, math.ceil(2 * cores / min(sets, _KERNELS_AT_ONCE)))
+        return fit_on_kernel(packed.flatMap(iter), kernel, fits, tolerance, max_passes, tasks)
 
     def _rows_of(self, subset: int) -> DataFrame:
         return self.vectors.where(F.col("subsets")[subset])
 
-    def _packed(self, vectors: DataFrame, as_block: Callable[[TrainingRows], Block]) -> RDD:
+    def _packed(self, vectors: DataFrame, as_block: Callable[[TrainingRows], object]) -> RDD:
         """The rows as NumPy blocks. As an RDD, a pass over them needs no query planning."""
         settings = self.spark.sparkContext.broadcast((as_block, self._read))
 

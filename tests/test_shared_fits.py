@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.test_learning import TEXT, examples
-from threatsift.ml import descent, vote
+from threatsift.ml import blocks, descent, vote
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.features import BROADCAST_TERMS_SETTING, TextFeatures
 from threatsift.ml.training import VoteRecipe
@@ -114,6 +114,19 @@ def test_scoring_with_rare_terms_computes_its_input_once(spark, settings):
     assert len(scored.collect()) == reads.value == 90
 
 
+@pytest.mark.parametrize("power", [1, 2])
+def test_rows_beyond_their_margin_are_not_multiplied(monkeypatch, power):
+    dice, multiplied, times = np.random.default_rng(0), [], blocks.times
+    matrix = dice.random((10_000, 12)) * (dice.random((10_000, 12)) < 0.2)
+    terms = dice.normal(size=(4, 10_000)) * (dice.random((4, 10_000)) < [[0.01], [1], [0], [0.02]])
+    (rows, columns), values = np.nonzero(matrix), matrix[matrix > 0]
+    designs = blocks.sparse(rows, columns, values, 10_000), blocks.sparse(columns, rows, values, 12)
+    block = blocks.Block(0, *designs, np.zeros(10_000), np.ones(10_000), np.arange(12), rows[:0])
+    monkeypatch.setattr(blocks, "times", lambda x, y: multiplied.append(y.shape[1]) or times(x, y))
+    np.testing.assert_allclose(block.feature_sums(terms, None, power), (terms @ matrix**power).T)
+    assert multiplied == [1]
+
+
 def test_a_stored_shard_holds_each_remembered_step_once():
     fit = descent.Descent(1.0, 1, 1e-12)
     shard, sizes = descent.WeightShard(fit, 5_000), []

@@ -95,6 +95,15 @@ def test_a_kernel_fit_caches_sparse_rows_and_needs_few_passes(spark, settings, m
     assert 0 < len(pickle.dumps(cached)) / 5_000 < 100
 
 
+def test_naive_bayes_takes_its_class_totals_from_the_sums_per_term(spark, settings, monkeypatch):
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    monkeypatch.delattr(vote.VoteFit, "_totals")
+    bayes = Member(NAIVE_BAYES, 0.5)
+    fitted = VoteRecipe(TEXT, False, (bayes,)).fit(examples(spark, 3)).vote
+    weights = [*fitted.weights[bayes][:-1], *(row.weights for row in fitted.rare.collect())]
+    np.testing.assert_allclose(np.exp(weights).sum(axis=0), 1)
+
+
 def test_a_fit_leaves_only_its_weights_in_the_shared_folder(spark, settings, monkeypatch):
     settings({BROADCAST_TERMS_SETTING: "4"})
     monkeypatch.setattr(descent, "_PASSES_PER_CHECKPOINT", 2)

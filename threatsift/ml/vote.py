@@ -159,8 +159,7 @@ class VoteFit:
         in_each = (F.count_if(F.col("subsets")[n]) for n in range(self.subsets))
         for label, *sizes in self.vectors.groupBy("label").agg(*in_each).collect():
             self.sizes[:, label] = sizes
-        needs_totals = any(member.kind in (NAIVE_BAYES, KERNEL_SVM) for member in members)
-        self.sums, self.squares = self._totals() if needs_totals else (None, None)
+        self.sums = self.squares = None
         self.trained = [n for n in range(self.subsets) if self.sizes[n].any()]
         self.class_weights = np.ones_like(self.sizes)
         if balanced:
@@ -172,6 +171,7 @@ class VoteFit:
         on_kernel = [member for member in self.members if member.kind == KERNEL_SVM]
         kernels, term_problems = {}, {}
         if on_kernel:
+            self.sums, self.squares = self._totals()
             drawn = in_parallel(self.spark, *[partial(self._fit_kernel, n) for n in self.trained])
             kernels = dict(zip(self.trained, drawn, strict=True))
         others = [member for member in self.members if member.kind != KERNEL_SVM]
@@ -193,6 +193,8 @@ class VoteFit:
         if class_sums is not None:
             position, *sums = class_sums.where(F.col("position") < self.common_width).toArrow()
             common_sums[position.to_numpy()] = np.column_stack(sums)
+            whole = class_sums.agg(*map(F.sum, class_sums.columns[1:])).fillna(0.0).first()
+            self.sums = np.reshape(tuple(whole), self.sizes.shape)
         rare = self._rare_weights(list(on_terms), slots, class_sums, rare_path)
 
         def model(subset: int, sums: np.ndarray) -> VoteModel:

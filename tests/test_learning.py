@@ -14,7 +14,7 @@ from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.calibration import fit_sigmoids
 from threatsift.ml.classifier import Classifier
 from threatsift.ml.features import BROADCAST_TERMS_SETTING, DEFAULT_BROADCAST_TERMS, TextFeatures
-from threatsift.ml.training import VoteRecipe
+from threatsift.ml.training import MLlibRecipe, VoteRecipe
 from threatsift.ml.validation import cross_validate, search_votes
 from threatsift.ml.vote import MAX_PASSES_SETTING, Member
 from threatsift.runtime import small_frame
@@ -165,6 +165,17 @@ def test_a_rare_term_decides_a_class_in_the_web_forest(spark):
     assert rows_of(recipes.web_forest(()).fit(rows).score(unseen), "prediction") == [0, 1]
 
 
+@pytest.mark.parametrize("size", [1_000_000, 2_000_000])
+def test_more_payloads_are_boosted_by_more_tasks_not_larger_ones(spark, monkeypatch, size):
+    def largest_task(recipe, documents, subsets):
+        tasks = documents.selectExpr("spark_partition_id() as task").groupBy("task").count()
+        return [max(rows for _, rows in tasks.collect())]
+
+    monkeypatch.setattr(MLlibRecipe, "_fit_all", largest_task)
+    rows = spark.range(size).selectExpr("id as ingest_seq", "'' as statement", "0 as label")
+    assert recipes.injection_boosting().fit(rows) < 21_000
+
+
 def test_a_search_without_rows_has_no_scores(spark):
     search = search_votes(small_frame(spark, [], SCHEMA), TEXT, recipes.TWO_MEMBER_GRID, False)
     assert search.scores.isEmpty()

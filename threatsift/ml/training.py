@@ -21,6 +21,8 @@ from threatsift.runtime import cached, in_parallel, materialize, scratch_folder,
 
 # Below the first size a task costs more to start than to run; the second bounds its memory.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 4_000, 100_000
+# MLlib's trees hold a bin for every row and feature, however sparse the rows are.
+_MOST_BINS_PER_TASK = 10_000_000
 # Side by side, fits fill each other's idle moments, but each caches its own copy of the rows.
 _FITS_AT_ONCE = 3
 
@@ -37,7 +39,11 @@ class Recipe(ABC):
 
     def fit_each(self, rows: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         """One classifier per condition. Its vocabulary and weights see only the matching rows."""
-        return self._fit_all(self.text.with_tokens(laid_out(rows)).drop(self.text.column), subsets)
+        documents = self.text.with_tokens(laid_out(rows, self._most_rows_per_task()))
+        return self._fit_all(documents.drop(self.text.column), subsets)
+
+    def _most_rows_per_task(self) -> int:
+        return _MOST_ROWS_PER_TASK
 
     @abstractmethod
     def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
@@ -54,6 +60,9 @@ class MLlibRecipe(Recipe):
         if not self.text.max_terms:
             raise ValueError("An MLlib model lives on one machine, so its features need max_terms")
 
+    def _most_rows_per_task(self) -> int:
+        return min(_MOST_ROWS_PER_TASK, max(1, _MOST_BINS_PER_TASK // self.text.max_terms))
+
     def _fit_all(self, documents: DataFrame, subsets: Sequence[Column]) -> list[Classifier]:
         with cached(documents):
             fits = [partial(self._fit_one, documents.where(subset)) for subset in subsets]
@@ -130,10 +139,10 @@ class VoteRecipe(Recipe):
         return [Classifier(classes, self.text, pipeline, vote) for pipeline, vote in paired]
 
 
-def laid_out(rows: DataFrame) -> DataFrame:
+def laid_out(rows: DataFrame, most_per_task: int = _MOST_ROWS_PER_TASK) -> DataFrame:
     """Rows arranged by `ingest_seq`, so that a seeded learner's result ignores the input order."""
     size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // _MOST_ROWS_PER_TASK)
+    tasks = max(min(cores, size // _FEWEST_ROWS_PER_TASK), 1 + size // most_per_task)
     return rows.repartition(tasks, "ingest_seq").sortWithinPartitions("ingest_seq")
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark import RDD
 
 from tests.support import rows_of
+from tests.test_learning import examples
 from threatsift.ml import forest, recipes
 from threatsift.ml.classifier import Classifier
 from threatsift.ml.vectors import Entries
@@ -37,6 +38,14 @@ def test_a_forest_over_thousands_of_terms_caches_short_rows_and_survives_saving(
     assert rows_of(reloaded, "prediction") == rows_of(rows, "label")
 
 
+def test_the_forest_is_the_same_however_its_rows_are_divided_into_blocks(spark, settings):
+    rows, recipe = examples(spark, 3), recipes.web_forest((), max_depth=3)
+    whole = recipe.fit(rows).forest
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    divided = recipe.fit(rows).forest
+    np.testing.assert_equal([divided.splits, divided.shares], [whole.splits, whole.shares])
+
+
 def test_each_leaf_takes_the_split_with_the_least_impurity():
     dice, salt, weights = np.random.default_rng(0), np.uint64(12_345), np.array([1, 2.5, 0.5])
     matrix = dice.integers(8, size=(400, 5)) * (dice.random((400, 5)) < [1, 0.5, 0.2, 0.1, 0])

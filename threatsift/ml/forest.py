@@ -155,7 +155,9 @@ class _Columns(NamedTuple):
     def at(self, positions: np.ndarray) -> _Columns:
         bounds = np.searchsorted(self.codes, np.stack([positions, positions + 1]) << _BIN_BITS)
         spans = [slice(0), *map(slice, *bounds.tolist())]
-        return _Columns(*(np.concatenate([array[span] for span in spans]) for array in self))
+        codes, rows = ([array[span] for span in spans] for array in self)
+        # Widened once here, or NumPy would do so for every look-up by row.
+        return _Columns(np.concatenate(codes), np.concatenate(rows, dtype=np.intp))
 
     def descend(self, leaves: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """The rows' `leaves` after the `splits` of one level of one tree."""

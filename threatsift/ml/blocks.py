@@ -6,14 +6,16 @@ have one row per feature and then one for the intercepts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from threatsift.ml.parts import Picks, narrow, split_into_parts
 from threatsift.ml.vectors import Entries, Vectorizer
 
 LINEAR_SVM, KERNEL_SVM, LOGISTIC, NAIVE_BAYES = "linear", "rbf", "logistic", "naive_bayes"
@@ -25,6 +27,10 @@ SHARD_BITS = 32
 _CELLS_PER_BAND, _BYTES_GATHERED = 8_192, 512 * 1024
 # Picking out the rows that count pays off in a block this large, for less than this share of them.
 _FEWEST_ROWS_TO_PICK_FROM, _MOST_SHARE_PICKED = 8_000, 0.03
+# Parts pay off in a block this large, if they hold less than this share of its entries.
+_FEWEST_ROWS_TO_SPLIT, _MOST_SHARE_IN_PARTS = 8_000, 0.6
+# Bounds the scores that are worked on at once, however many fits there are.
+_SCORES_AT_ONCE = 480_000
 # Bounds the dense similarities that a task holds while it fits a kernel.
 _KERNEL_ROWS_AT_ONCE = 4_000
 
@@ -54,9 +60,28 @@ class KernelRows(NamedTuple):
     weights: np.ndarray
 
 
+class Parts(NamedTuple):
+    """The parts that each row `holds` and their `holders`. A row is their sum times its scale."""
+
+    holds: Picks
+    holders: Picks
+    scales: np.ndarray
+
+    def sums(self, terms: np.ndarray, few: np.ndarray, power: int) -> np.ndarray:
+        """Per part and line, the sum of `scale^power * term`. `few` marks lines of mostly 0."""
+        scaled, size = terms * self.scales**power, len(self.holders.places)
+        if not few.any():
+            return self.holders.times(scaled.T)
+        sums = np.empty((len(terms), size), terms.dtype)
+        sums[few] = self.holds.sums_of_nonzero(scaled[few], size)
+        if not few.all():
+            sums[~few] = self.holders.times(scaled[~few].T).T
+        return np.ascontiguousarray(sums.T)
+
+
 def sparse(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> tuple:
     """A sparse matrix as bands of equally long rows, each of which multiplies as a dense array."""
-    by_row, lengths = np.argsort(_narrow(rows, height), kind="stable"), np.bincount(rows)
+    by_row, lengths = np.argsort(narrow(rows, height), kind="stable"), np.bincount(rows)
     lengths = lengths[present := np.flatnonzero(lengths).astype(np.int32)]
     starts = np.cumsum(lengths) - lengths
     bands = []
@@ -73,6 +98,9 @@ def times(design: tuple, dense: np.ndarray) -> np.ndarray:
     height, bands = design
     product = np.zeros((height, dense.shape[1]), dense.dtype)
     for rows, columns, values in bands:
+        if columns.shape[1] == 1:
+            product[rows] = values * dense.take(columns[:, 0], axis=0)
+            continue
         at_once = 1 + _BYTES_GATHERED // (columns.shape[1] * dense.shape[1] * dense.itemsize)
         for start in range(0, len(rows), at_once):
             some = slice(start, start + at_once)
@@ -85,7 +113,7 @@ def near_landmarks(cells: tuple, height: int, kernel: dict) -> tuple[tuple, np.n
     rows, columns, values = cells
     shared = np.isin(columns, kernel["columns"])
     among_landmarks = np.searchsorted(kernel["columns"], columns[shared])
-    among_landmarks = _narrow(among_landmarks, len(kernel["columns"]))
+    among_landmarks = narrow(among_landmarks, len(kernel["columns"]))
     design = sparse(rows[shared], among_landmarks, values[shared], height)
     return design, np.bincount(rows, values**2, height)
 
@@ -108,7 +136,7 @@ class Block:
     """Rows packed once for many passes. Scores and their derivatives have a line per class.
 
     The design's columns are the `common` features and then the `rare` slots that occur here.
-    `problem` names the fits that read it.
+    Its rows are the block's `parts`, if it has any. `problem` names the fits that read it.
     """
 
     problem: int
@@ -118,27 +146,32 @@ class Block:
     weights: np.ndarray
     common: np.ndarray
     rare: np.ndarray
+    parts: Parts | None = field(default=None, kw_only=True)
 
     def row_weights(self, subsets: np.ndarray) -> np.ndarray:
         return self.weights
 
     def scores(self, weights: np.ndarray, subsets: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(times(self.design, weights).T)
+        scores = times(self.design, weights)
+        if self.parts:
+            return np.ascontiguousarray(self.parts.holds.times(scores).T) * self.parts.scales
+        return np.ascontiguousarray(scores.T)
 
     def feature_sums(self, terms: np.ndarray, subsets: np.ndarray, power: int) -> np.ndarray:
         """Rows beyond their margin have terms of 0, and soon that is nearly every row."""
         height, width = len(self.labels), self.transposed[0]
         few = np.count_nonzero(counting := terms != 0, axis=1) < _MOST_SHARE_PICKED * height
         few &= height >= _FEWEST_ROWS_TO_PICK_FROM
+        if self.parts:
+            return times(_raised(self.transposed, power), self.parts.sums(terms, few, power))
         sums = np.empty((width, len(terms)), terms.dtype)
         if few.any():
             lines, rows = np.divmod(np.flatnonzero(counting[few]), height)
             picked = rows, lines, terms[np.flatnonzero(few)[lines], rows]
             sums[:, few] = _sums_of_picked(self.design, picked, (width, few.sum()), power)
         if not few.all():
-            by_feature = self.transposed if power == 1 else _squared(self.transposed)
             others = terms[~few] if few.any() else terms
-            sums[:, ~few] = times(by_feature, np.ascontiguousarray(others.T))
+            sums[:, ~few] = times(_raised(self.transposed, power), np.ascontiguousarray(others.T))
         return sums
 
 
@@ -166,7 +199,7 @@ class SharedBlock(Block):
         return scores
 
     def feature_sums(self, terms: np.ndarray, subsets: np.ndarray, power: int) -> np.ndarray:
-        sums = super().feature_sums(terms * (self.scales**power)[subsets], subsets, power)
+        sums = super().feature_sums(terms * self.scales[subsets] ** power, subsets, power)
         sums *= (self.ratios**power).take(subsets, axis=1)
         for column in self.count_columns:
             sums[column] = terms @ self.counts**power
@@ -183,7 +216,7 @@ class TrainingRows:
     def __init__(self, batch: pa.RecordBatch, vectorizer: Vectorizer, reweighting: Reweighting):
         self._common_ratios, self.height = reweighting.ratios, len(batch)
         self.width, self.subsets = reweighting.ratios.shape
-        self.rows, self.columns, self._values, _, rare = vectorizer.entries_of(batch)
+        self.rows, self.columns, self._values, _, rare, self._lengths = vectorizer.entries_of(batch)
         self.labels = batch["label"].to_numpy()
         inside = batch["subsets"].flatten().to_numpy(zero_copy_only=False)
         self.inside = inside.reshape(-1, self.subsets).T
@@ -214,24 +247,39 @@ class TrainingRows:
         is_first = (np.diff(slots, prepend=-1) != 0) | (np.diff(self.rows, prepend=-1) != 0)
         lengths = np.sqrt(np.bincount(np.cumsum(is_first) - 1, self._values**2))
         first = np.flatnonzero(is_first)
-        values = np.where(self._is_rare[first], lengths, self._values[first]).astype(np.float32)
+        values = np.where(self._is_rare[first], lengths, self._values[first])
         used, examples, columns = np.unique(slots[first], return_index=True, return_inverse=True)
         rows, columns, examples = self.rows[first], columns.astype(np.int32), first[examples]
+        parts, (rows, columns, values) = self._in_parts(rows, columns, values)
+        height = len(parts.holders.places) if parts else self.height
         packed = (
-            sparse(rows, _narrow(columns, len(used)), values, self.height),
-            sparse(columns, _narrow(rows, self.height), values, len(used)),
+            sparse(rows, narrow(columns, len(used)), values, height),
+            sparse(columns, narrow(rows, height), values, len(used)),
             self.labels,
             self._row_weights(class_weights),
             used[used < self.width],
             used[used >= self.width],
         )
         if self.subsets == 1:
-            return Block(0, *packed)
+            return Block(0, *packed, parts=parts)
         ratios = np.stack([self._ratios(n)[examples] for n in range(self.subsets)], axis=1)
         scales = np.stack([self._scales(n) for n in range(self.subsets)])
         counts = np.bincount(self.rows, self._values * self._is_count, self.height)
         factors = (array.astype(np.float32) for array in (ratios, scales, counts))
-        return SharedBlock(0, *packed, *factors, np.flatnonzero(self._is_count[examples]))
+        count_columns = np.flatnonzero(self._is_count[examples])
+        return SharedBlock(0, *packed, *factors, count_columns, parts=parts)
+
+    def _in_parts(
+        self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray
+    ) -> tuple[Parts | None, tuple]:
+        """The rows' parts and their entries or, if rows share too little, their own entries."""
+        if self.height >= _FEWEST_ROWS_TO_SPLIT:
+            unscaled = values * self._lengths[rows]
+            (holders, held), entries = split_into_parts(rows, columns, unscaled, self.height)
+            if len(entries[0]) < _MOST_SHARE_IN_PARTS * len(rows):
+                scales = (1 / self._lengths).astype(np.float32)
+                return Parts(Picks.of(holders, held), Picks.of(held, holders), scales), entries
+        return None, (rows, columns, values.astype(np.float32))
 
     def _row_weights(self, class_weights: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(class_weights[:, self.labels] * self.inside, np.float32)
@@ -260,16 +308,35 @@ def loss_totals(
     """Sum over the block what the `fits`, whose `weights` lie side by side, need for a step.
 
     Each gets its loss, and per feature the sum of `x * slope`: the gradient. `with_curvature` adds
-    the sums of `x * curvature` and `x^2 * curvature`. All fits share the matrix products.
+    the sums of `x * curvature` and `x^2 * curvature`. Fits share the matrix products.
     """
+    if not block.parts:
+        return _totals_at_once(block, fits, weights, with_curvature)
+    starts = np.cumsum([0, *(len(fit.classes) for fit in fits)])
+    turns = starts[:-1] * len(block.labels) // _SCORES_AT_ONCE
+    losses, sums = [], []
+    for first, end in pairwise([*np.unique(turns, return_index=True)[1], len(fits)]):
+        own = np.ascontiguousarray(weights[:, starts[first] : starts[end]])
+        own_losses, own_sums = _totals_at_once(block, fits[first:end], own, with_curvature)
+        losses += own_losses
+        sums.append(own_sums)
+    return losses, np.concatenate(sums, axis=2)
+
+
+def _totals_at_once(
+    block: Block, fits: Sequence[Fit], weights: np.ndarray, with_curvature: bool
+) -> tuple[list[float], np.ndarray]:
     subsets = np.array([fit.subset for fit in fits for _ in fit.classes])
     scores = block.scores(weights[:-1], subsets) + weights[-1, :, None]
     per_fit = map(partial(_loss_terms, labels=block.labels), fits, by_fit(scores, fits, 0))
-    row_weights = block.row_weights(subsets)
-    losses, slopes, curvatures = (
-        np.vstack(terms) * row_weights for terms in zip(*per_fit, strict=True)
-    )
-    wanted = [(slopes, 1), (curvatures, 1), (curvatures, 2)] if with_curvature else [(slopes, 1)]
+    row_weights = np.broadcast_to(block.row_weights(subsets), scores.shape)
+    weighted = np.empty((2 + with_curvature, *scores.shape), scores.dtype)
+    by_own = by_fit(row_weights, fits, 0), by_fit(weighted, fits, 1)
+    for own_terms, own_weights, own in zip(per_fit, *by_own, strict=True):
+        for lines in own:
+            np.multiply(next(own_terms), own_weights, out=lines)
+    losses, slopes = weighted[:2]
+    wanted = [(slopes, 1), *((bends, power) for bends in weighted[2:] for power in (1, 2))]
     sums = np.empty((len(wanted), *weights.shape), slopes.dtype)
     for own, (terms, power) in zip(sums, wanted, strict=True):
         own[:-1], own[-1] = block.feature_sums(terms, subsets, power), terms.sum(axis=1)
@@ -281,7 +348,7 @@ def member_scores(entries: Entries, models: list, kernel: dict | None) -> list[n
 
     The `rare_weights` of a term are those of all models and classes.
     """
-    rows, columns, stored, height, rare = entries
+    rows, columns, stored, height, rare, _ = entries
     cells, rare = (rows, columns, stored), rare.reshape(-1, len(models), models[0][1].shape[1])
     near, plain, scores = kernel and radial_similarities(cells, height, kernel), None, []
     for number, (kind, weights) in enumerate(models):
@@ -335,25 +402,26 @@ def _after_common(columns: np.ndarray, width: int, rare_places: np.ndarray) -> n
     return local.astype(np.int32, copy=False)
 
 
-def _loss_terms(fit: Fit, scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+def _loss_terms(fit: Fit, scores: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
     """The loss and its first two derivatives, for scores that have a line per class."""
-    is_class = labels == np.array(fit.classes)[:, None]
+    is_class = labels == np.array(fit.classes, labels.dtype)[:, None]
     if fit.kind == LOGISTIC:
         shifted = scores - scores.max(axis=0)
         log_chances = shifted - np.log(np.exp(shifted).sum(axis=0))
         chances = np.exp(log_chances)
-        return -log_chances * is_class, chances - is_class, chances * (1 - chances)
-    side = np.float32(2) * is_class - 1
-    shortfall = np.maximum(0, 1 - side * scores)
-    return shortfall**2, -2 * side * shortfall, np.float32(2) * (shortfall > 0)
-
-
-def _narrow(places: np.ndarray, bound: int) -> np.ndarray:
-    return places.astype(np.min_scalar_type(bound))
-
-
-def _squared(design: tuple) -> tuple:
-    return design[0], [(rows, columns, values**2) for rows, columns, values in design[1]]
+        yield from (-log_chances * is_class, chances - is_class)
+        yield chances * (1 - chances)
+    else:
+        side = np.float32(2) * is_class - 1
+        shortfall = np.maximum(0, 1 - side * scores)
+        yield from (shortfall**2, -2 * side * shortfall)
+        yield np.float32(2) * (shortfall > 0)
+
+
+def _raised(design: tuple, power: int) -> tuple:
+    if power == 1:
+        return design
+    return design[0], [(rows, columns, values**power) for rows, columns, values in design[1]]
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

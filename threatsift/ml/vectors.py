@@ -16,13 +16,17 @@ VECTOR_INPUTS = ("_tokens", "_count", "_cells")
 
 
 class Entries(NamedTuple):
-    """What `height` vectors store, by row and column. `rare_weights` are those of rare columns."""
+    """What `height` vectors store, by row and column. `rare_weights` are those of rare columns.
+
+    A row's terms were divided by its entry in `lengths`.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     height: int
     rare_weights: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ class Vectorizer:
         columns = np.r_[columns, np.full(len(counting), len(self.terms)), rare_columns]
         rows = np.r_[rows, counting, rare_rows].astype(np.int32)
         by_row = np.argsort(rows, kind="stable")
-        return Entries(rows[by_row], columns[by_row], values[by_row], height, rare_weights)
+        return Entries(rows[by_row], columns[by_row], values[by_row], height, rare_weights, lengths)
 
     def entries_of(self, batch: pa.RecordBatch) -> Entries:
         return self.entries(*(batch[name] for name in VECTOR_INPUTS))

@@ -146,3 +146,25 @@ def test_a_stored_shard_holds_each_remembered_step_once():
         sizes.append(len(pickle.dumps(shard)) / shard.trial.nbytes)
         shard.apply(fit.advance((bends * misses**2).sum() / 2, products))
     assert 20 < max(sizes) < 32
+
+
+@pytest.fixture
+def widths(monkeypatch):
+    """The number of weights per term that each sharded pass of a test tries."""
+    seen, run = [], descent._ShardedPasses.run
+
+    def watched(passes, trials, number):
+        seen.extend(weights.shape[1] for _, weights in trials.values())
+        return run(passes, trials, number)
+
+    monkeypatch.setattr(descent._ShardedPasses, "run", watched)
+    return seen
+
+
+def test_shards_hold_one_weight_per_term_for_two_classes(spark, settings, widths):
+    rows, recipe = examples(spark, 2), VoteRecipe(TEXT, False, (Member(LOGISTIC, 1.0),), 1e-6)
+    expected = member_probabilities(recipe.fit(rows), rows)
+
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    np.testing.assert_allclose(member_probabilities(recipe.fit(rows), rows), expected, atol=2e-4)
+    assert set(widths) == {1}

@@ -19,6 +19,8 @@ from threatsift.ml.parts import Picks, narrow, split_into_parts
 from threatsift.ml.vectors import Entries, Vectorizer
 
 LINEAR_SVM, KERNEL_SVM, LOGISTIC, NAIVE_BAYES = "linear", "rbf", "logistic", "naive_bayes"
+# Logistic regression on two classes, fitted as the difference between their weights.
+BINARY_LOGISTIC = "binary_logistic"
 
 # A feature's position holds its shard above this many bits. Common terms are shard 0.
 SHARD_BITS = 32
@@ -405,7 +407,14 @@ def _after_common(columns: np.ndarray, width: int, rare_places: np.ndarray) -> n
 def _loss_terms(fit: Fit, scores: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
     """The loss and its first two derivatives, for scores that have a line per class."""
     is_class = labels == np.array(fit.classes, labels.dtype)[:, None]
-    if fit.kind == LOGISTIC:
+    if fit.kind == BINARY_LOGISTIC:
+        side = np.float32(2) * is_class - 1
+        losses = np.maximum(-side * scores, 0) + np.log1p(np.exp(-np.abs(scores)))
+        misses = -np.expm1(-losses)
+        yield from (losses, -side * misses)
+        # Halved, which scales the steps like those of two coupled classes.
+        yield misses * (1 - misses) / 2
+    elif fit.kind == LOGISTIC:
         shifted = scores - scores.max(axis=0)
         log_chances = shifted - np.log(np.exp(shifted).sum(axis=0))
         chances = np.exp(log_chances)

@@ -28,7 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatsift.ml import blocks
-from threatsift.ml.blocks import KERNEL_SVM, LOGISTIC, NAIVE_BAYES, Fit, TrainingRows
+from threatsift.ml.blocks import (
+    BINARY_LOGISTIC,
+    KERNEL_SVM,
+    LOGISTIC,
+    NAIVE_BAYES,
+    Fit,
+    TrainingRows,
+)
 from threatsift.ml.descent import Problem, descend_together
 from threatsift.ml.features import Vocabulary, with_vector_inputs
 from threatsift.ml.kernel_fit import fit_on_kernel
@@ -44,6 +51,8 @@ DEFAULT_MAX_PASSES = 5_000
 
 _BATCHES_PER_BLOCK = 2
 _KERNELS_AT_ONCE = 5
+# The weights of two classes, as shares of their difference.
+_MIRRORED = (-0.5, 0.5)
 
 
 class Member(NamedTuple):
@@ -247,9 +256,15 @@ class VoteFit:
         classes = tuple(range(self.classes))
         if member.kind == NAIVE_BAYES:
             return []
+        if self._is_mirrored(member):
+            return [Fit(subset, BINARY_LOGISTIC, member.strength, (1,))]
         groups = [classes] if member.kind == LOGISTIC else [(one,) for one in classes]
         return [Fit(subset, *member, group) for group in groups]
 
+    def _is_mirrored(self, member: Member) -> bool:
+        """Two classes have opposite weights, so shards, which every pass rewrites, hold one."""
+        return member.kind == LOGISTIC and self.classes == 2 and self.vocabulary.shards > 0
+
     def _descents(
         self, subsets: Sequence[int], members: Sequence[Member], tolerance: float
     ) -> dict[Fit, Descent]:
@@ -301,7 +316,8 @@ class VoteFit:
         if subset not in self.trained:
             return np.zeros((self.common_width + 1, self.classes))
         if member.kind != NAIVE_BAYES:
-            return np.hstack([fitted[fit] for fit in self._fits(subset, member)])
+            own = np.hstack([fitted[fit] for fit in self._fits(subset, member)])
+            return own * _MIRRORED if self._is_mirrored(member) else own
         likelihoods = (common_sums + member.strength) / self._smoothed_sums(subset, member)
         with np.errstate(divide="ignore"):
             return np.log(np.vstack([likelihoods, self.sizes[subset] / self.sizes[subset].sum()]))
@@ -330,7 +346,8 @@ class VoteFit:
                     for label, total in enumerate(self._smoothed_sums(subset, member).tolist())
                 ]
             own = ((fit, label) for fit in self._fits(subset, member) for label in fit.classes)
-            return [F.col("fitted")[columns.index(column)] * F.col("share") for column in own]
+            own = [F.col("fitted")[columns.index(column)] * F.col("share") for column in own]
+            return [own[0] * half for half in _MIRRORED] if self._is_mirrored(member) else own
 
         def strung(subset: int) -> Column:
             own = (weight for member in self.members for weight in weights(subset, member))

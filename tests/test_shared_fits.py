@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.test_learning import TEXT, examples
-from threatsift.ml import blocks, descent, vote
+from threatsift.ml import blocks, descent, lbfgs, vote
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.features import BROADCAST_TERMS_SETTING, TextFeatures
 from threatsift.ml.training import VoteRecipe
@@ -168,3 +168,10 @@ def test_shards_hold_one_weight_per_term_for_two_classes(spark, settings, widths
     settings({BROADCAST_TERMS_SETTING: "4"})
     np.testing.assert_allclose(member_probabilities(recipe.fit(rows), rows), expected, atol=2e-4)
     assert set(widths) == {1}
+
+
+def test_a_long_history_is_not_read_once_for_each_pair_of_vectors(monkeypatch):
+    left, right = np.random.default_rng(0).random((2, 5, 40_001, 2), np.float32)
+    expected = np.einsum("afc,bfc->ab", left[1:].astype(float), right)
+    monkeypatch.delattr(np, "einsum")
+    np.testing.assert_allclose(lbfgs._inner_products(left[1:], right), expected, rtol=1e-6)

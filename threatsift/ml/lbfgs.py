@@ -15,6 +15,9 @@ import numpy as np
 _STEPS_REMEMBERED = 10
 # A full diagonal preconditioner over-corrects on text (Hsia, Chiang and Lin, 2018).
 _PRECONDITIONER_SHARE = 0.01
+# Longer vectors overflow the processor's cache, so they are multiplied in pieces. Those are too
+# short for BLAS to start threads, which would go on spinning on the cores that the tasks need.
+_LONGEST_WHOLE_VECTOR, _PIECE = 2**16, 1_024
 
 
 class Move(NamedTuple):
@@ -51,9 +54,8 @@ class WeightShard:
         # A shard is stored in this state after every pass, so it must not hold its history twice.
         self._steps = self._changes = None
 
-        # Not by BLAS, whose idle threads would go on spinning on the cores that the tasks need.
         scaled = _precondition(changes, *scaling)
-        products = [np.einsum("afc,bfc->ab", left, changes).ravel() for left in (steps, scaled)]
+        products = [_inner_products(left, changes).ravel() for left in (steps, scaled)]
         return np.r_[np.square(self.trial[:-1]).sum(), (self._gradient * step).sum(), *products]
 
     def apply(self, move: Move) -> None:
@@ -122,6 +124,16 @@ class Descent:
         return Move(None, remembered, of_steps, of_changes)
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each vector of `left` with each of `right`."""
+    if (size := right[0].size) <= _LONGEST_WHOLE_VECTOR:
+        return np.einsum("afc,bfc->ab", left, right)
+    left, right, end = left.reshape(-1, size), right.reshape(-1, size), size - size % _PIECE
+    rows = left[:, :end].reshape(len(left), -1, _PIECE).transpose(1, 0, 2)
+    columns = right[:, :end].reshape(len(right), -1, _PIECE).transpose(1, 2, 0)
+    return (rows @ columns).sum(axis=0, dtype=float) + left[:, end:] @ right[:, end:].T
+
+
 def _precondition(vectors: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
     scaled = vectors.copy()
     scaled[:, :-1] -= centre * vectors[:, -1:]

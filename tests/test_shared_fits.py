@@ -175,3 +175,27 @@ def test_a_long_history_is_not_read_once_for_each_pair_of_vectors(monkeypatch):
     expected = np.einsum("afc,bfc->ab", left[1:].astype(float), right)
     monkeypatch.delattr(np, "einsum")
     np.testing.assert_allclose(lbfgs._inner_products(left[1:], right), expected, rtol=1e-6)
+
+
+def test_fits_take_turns_on_many_rare_terms_and_end_alike(spark, settings, monkeypatch, widths):
+    settings({BROADCAST_TERMS_SETTING: "40"})
+    rows = with_own_words(examples(spark, 3))
+    members = tuple(Member(LINEAR_SVM, c) for c in (0.01, 0.02, 0.03, 0.04))
+    recipe = VoteRecipe(TextFeatures("logs"), False, members, 0.1)
+    in_turns = member_probabilities(recipe.fit(rows), rows)
+    assert max(widths) == 9
+
+    monkeypatch.setattr(descent, "_FEWEST_FITS_PER_PASS", 12)
+    np.testing.assert_allclose(in_turns, member_probabilities(recipe.fit(rows), rows), atol=1e-5)
+    assert max(widths) == 12
+
+
+def test_a_finished_fit_keeps_only_its_weights():
+    fit = descent.Descent(1.0, 1, 1e-3)
+    shard, bends = descent.WeightShard(fit, 5_000), np.linspace(1, 10, 5_001)[:, None]
+    while not fit.done:
+        misses = shard.trial - 1
+        products = shard.observe(np.stack([bends * misses, 0 * bends, 0 * bends]))
+        shard.apply(fit.advance((bends * misses**2).sum() / 2, products))
+    np.testing.assert_allclose(shard.best[:-1], (bends / (1 + bends))[:-1], atol=0.01)
+    assert len(pickle.dumps(shard)) < 1.1 * shard.best.nbytes

@@ -199,3 +199,18 @@ def test_a_finished_fit_keeps_only_its_weights():
         shard.apply(fit.advance((bends * misses**2).sum() / 2, products))
     np.testing.assert_allclose(shard.best[:-1], (bends / (1 + bends))[:-1], atol=0.01)
     assert len(pickle.dumps(shard)) < 1.1 * shard.best.nbytes
+
+
+def test_the_tables_of_the_rare_term_join_are_gone_before_the_passes(spark, settings, monkeypatch):
+    settings({BROADCAST_TERMS_SETTING: "4"})
+    folder, held = Path(urlparse(shared_folder(spark)).path), []
+    before = set(folder.glob("*/table"))
+
+    def watched(*arguments):
+        held.extend(table.parent.name for table in set(folder.glob("*/table")) - before)
+        return descent.descend_together(*arguments)
+
+    monkeypatch.setattr(vote, "descend_together", watched)
+    VoteRecipe(TEXT, False, (Member(NAIVE_BAYES, 1.0),)).fit(examples(spark, 2))
+    purposes = [name.removeprefix("threatsift-").rpartition("-")[0] for name in held]
+    assert (purposes.count("terms"), purposes.count("rare-cells")) == (1, 0)

@@ -66,3 +66,9 @@ def test_parts_sum_the_few_rows_short_of_their_margin(shares):
     matrix[rows.rows, rows.columns] = rows.values(0)
     sums = rows.term_block(np.ones((1, 3))).feature_sums(terms * rows.inside, None, 2)
     np.testing.assert_allclose(sums, (terms @ matrix**2).T, rtol=1e-5, atol=1e-5)
+
+
+def test_an_unweighted_training_set_adds_little_more_than_a_scale_to_a_row():
+    alone, five = (len(pickle.dumps(requests(n).term_block(np.ones((n, 3))))) for n in (1, 5))
+    scale, flag, count = 4, 1, 4
+    assert (five - alone) / HEIGHT < 5 * (scale + flag) + count

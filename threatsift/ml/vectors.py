@@ -18,7 +18,7 @@ VECTOR_INPUTS = ("_tokens", "_count", "_cells")
 class Entries(NamedTuple):
     """What `height` vectors store, by row and column. `rare_weights` are those of rare columns.
 
-    A row's terms were divided by its entry in `lengths`.
+    If the rows were brought to unit length, `lengths` are what their terms were divided by.
     """
 
     rows: np.ndarray
@@ -26,7 +26,7 @@ class Entries(NamedTuple):
     values: np.ndarray
     height: int
     rare_weights: np.ndarray
-    lengths: np.ndarray
+    lengths: np.ndarray | None = None
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tests.test_learning import TEXT, examples
+from threatsift import runtime
 from threatsift.ml import blocks, descent, lbfgs, vote
 from threatsift.ml.blocks import KERNEL_SVM, LINEAR_SVM, LOGISTIC, NAIVE_BAYES
 from threatsift.ml.features import BROADCAST_TERMS_SETTING, TextFeatures
@@ -203,13 +204,17 @@ def test_a_finished_fit_keeps_only_its_weights():
 
 def test_the_tables_of_the_rare_term_join_are_gone_before_the_passes(spark, settings, monkeypatch):
     settings({BROADCAST_TERMS_SETTING: "4"})
-    folder, held = Path(urlparse(shared_folder(spark)).path), []
-    before = set(folder.glob("*/table"))
+    written, held, store = [], [], runtime.stored_at
+
+    def noted(table, path):
+        written.append(Path(urlparse(path).path))
+        return store(table, path)
 
     def watched(*arguments):
-        held.extend(table.parent.name for table in set(folder.glob("*/table")) - before)
+        held.extend(table.parent.name for table in written if table.exists())
         return descent.descend_together(*arguments)
 
+    monkeypatch.setattr(runtime, "stored_at", noted)
     monkeypatch.setattr(vote, "descend_together", watched)
     VoteRecipe(TEXT, False, (Member(NAIVE_BAYES, 1.0),)).fit(examples(spark, 2))
     purposes = [name.removeprefix("threatsift-").rpartition("-")[0] for name in held]

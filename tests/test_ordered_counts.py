@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.logs import at
 from tests.support import rows_of
-from threatsift.operators import episodes, flood_windows
+from threatsift.operators import episodes, flood_windows, running
 from threatsift.operators.running import ROWS_PER_SLICE_SETTING, OrderedGroups
 from threatsift.runtime import materialize, small_frame
 
@@ -140,3 +140,20 @@ def test_a_gap_of_exactly_a_minute_continues_a_flood(spark):
     flooding = small_frame(spark, rows, "src_ip string, event_time timestamp, count long")
     found = episodes.flood_episodes(flooding, 60).select("packets", "peak_count")
     assert sorted(found.collect()) == [(1, 104), (4, 103)]
+
+
+def test_restarts_outside_the_steps_of_their_group_are_not_sorted(spark, settings, monkeypatch):
+    settings({ROWS_PER_SLICE_SETTING: "100"})
+    sliced, with_slice = [], running._with_slice
+
+    def watched(rows, *arguments):
+        sliced.append(rows.count())
+        return with_slice(rows, *arguments)
+
+    monkeypatch.setattr(running, "_with_slice", watched)
+    rows = spark.range(1_000).selectExpr("id as ingest_seq", "nullif(id % 10, 0) as key")
+    runs = {7: 1, 500: 1, 510: 2, 530: 1, 540: 2}
+    step = F.col("ingest_seq").isin(*runs).cast("int")
+    counted = OrderedGroups(["key"], ["ingest_seq"], 1_000).run_length(rows, "run", step)
+    assert rows_of(counted, "key", "run") == [(n % 10 or None, runs.get(n, 0)) for n in range(1000)]
+    assert sliced == [6]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,7 +152,9 @@ def fit_estimator(estimator: Estimator, vectors: DataFrame, classes: Sequence[in
     """Fit an MLlib classifier on rows with a `label` and a `weight`, as `Classifier` expects it."""
     without_metadata = F.col("features").alias("features", metadata={"ml_attr": {}})
     rows = vectors.select("weight", _class_place(classes), without_metadata)
-    model = estimator.setWeightCol("weight").fit(rows)
+    # Trees read their input three times before they keep it, while naive Bayes only sums it.
+    with nullcontext() if isinstance(estimator, NaiveBayes) else cached(rows):
+        model = estimator.setWeightCol("weight").fit(rows)
     return model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
